@@ -102,10 +102,13 @@ def write_stats_files(sensor_days: DataFrame, folder: str) -> None:
 
 
 def run_locate_stats(tables: Tables, out: str, files: str) -> DataFrame:
-    """Read daily statistics files and add each sensor's place. Sensors without one are reported in ``unplaced/``."""
-    stats = read_csv(tables.spark, files, DAILY_STATS_LAYOUT, "id_campaign bigint").withColumnRenamed("day", "stat_date")
+    """Read daily statistics files into ``located/`` with each sensor's place; report the rest in ``unplaced/``."""
+    stats = read_csv(tables.spark, files, DAILY_STATS_LAYOUT, "id_campaign bigint")
+    stats = materialise(stats.withColumnRenamed("day", "stat_date"))
+    located = locate(stats, tables["sensor_positions"])
+    write_report(located, f"{out}/located", "all")
     write_report(unplaced_sensors(stats, tables["sensor_positions"]), f"{out}/unplaced", "all")
-    return locate(stats, tables["sensor_positions"])
+    return located
 
 
 def run_percentile_trim(tables: Tables, out: str, percent: float = 95) -> DataFrame:

@@ -70,10 +70,13 @@ def fit_segments(visits: DataFrame, segments: int = SEGMENTS) -> Segmentation |
         return None
     vector = _standardised(means, deviations)
     vectors = repeatable_layout(visits.groupBy(*FEATURES).count(), count)
-    k_means = KMeans(k=segments, seed=SEED, weightCol="count", maxIter=100, tol=1e-3)
-    model = k_means.fit(vectors.withColumn("features", array_to_vector(F.array(*vector))))
-    found = _occupied(vectors, vector, [centre.tolist() for centre in model.clusterCenters()])
-    # With very few distinct vectors k-means may leave a segment empty; the worst-served vector then opens one.
+    centres = [[0.0] * len(FEATURES)]
+    if len(vectors.take(segments + 1)) > segments:
+        k_means = KMeans(k=segments, seed=SEED, weightCol="count", initSteps=segments, maxIter=100, tol=1e-3)
+        model = k_means.fit(vectors.withColumn("features", array_to_vector(F.array(*vector))))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    found = _occupied(vectors, vector, centres)
+    # With very few distinct vectors some segments are still empty; the worst-served vector opens the next one.
     while len(found) < segments:
         centres = [centre for _, centre in found]
         worst = F.max(F.struct(_nearest(vector, centres).squared, F.array(*vector)))

@@ -61,5 +61,8 @@ class Lookup:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
 ) -> DataFrame:
-    """Join ``rows`` with a :class:`Lookup` that is needed only once."""
+    """Join ``rows`` with a :class:`Lookup`, unless its input files are so small that Spark broadcasts it unasked."""
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate <= _broadcast_limit(rows.sparkSession):
+        return rows.join(lookup, list(on), how)
     return Lookup(lookup, salts).join_to(rows, on, how)

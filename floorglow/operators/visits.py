@@ -53,7 +53,8 @@ def merge_into_visits(
 
 def site_visits(readings: DataFrame) -> DataFrame:
     """The visits of devices to sites, each with the ``opening_gap`` since that day's previous visit."""
-    return merge_into_visits(stretches(readings, DEVICE), DEVICE, F.max("gap").alias("opening_gap"))
+    opening_gap = F.min_by("gap", "first_second").alias("opening_gap")
+    return merge_into_visits(stretches(readings, DEVICE), DEVICE, opening_gap)
 
 
 def mark_moments(moments: DataFrame, keys: Sequence[str], max_gap: int = VISIT_GAP) -> DataFrame:

@@ -3,3 +3,26 @@
 Queries that stand for a job run it over all sites into a fresh folder under ``spark.checkpoint.dir``. The
 ``*_sql`` modules state the same results in plain DuckDB SQL, which the tests compare the queries with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of this package's query modules, by name."""
+    names = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        if not module.__name__.endswith("_sql")
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

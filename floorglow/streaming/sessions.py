@@ -6,7 +6,7 @@ state holds only the devices heard in the last hour and a half.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,18 +31,16 @@ _SESSION_GAP = f"{VISIT_GAP}.5 seconds"
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def _measures() -> dict[str, Column]:
-    return {
-        "first_second": F.min("second"),
-        "last_second": F.max("second"),
-        "readings": F.count("*"),
-        "max_rssi": F.max("rssi"),
-    }
-
-
 def _as_visits(sessions: DataFrame) -> DataFrame:
-    ends = [timestamp_of("first_second").alias("first_seen"), timestamp_of("last_second").alias("last_seen")]
-    return sessions.select(*DEVICE, *ends, "readings", "max_rssi", "day")
+    """Sessions, whose aggregates are named ``count`` and ``max`` as in Spark's state, as rows of the visit table."""
+    return sessions.select(
+        *DEVICE,
+        timestamp_of(F.unix_seconds("session_window.start")).alias("first_seen"),
+        timestamp_of(F.unix_seconds("session_window.end") - VISIT_GAP).alias("last_seen"),
+        F.col("count").alias("readings"),
+        F.col("max").alias("max_rssi"),
+        "day",
+    )
 
 
 def start_visit_sessions(feed: DataFrame, out: str, interval: str | None = None) -> list[StreamingQuery]:
@@ -57,7 +55,7 @@ def start_visit_sessions(feed: DataFrame, out: str, interval: str | None = None)
         .withColumn("event_time", F.timestamp_seconds("second"))
         .withWatermark("event_time", _WATERMARK_DELAY)
         .groupBy(*DEVICE, "day", F.session_window("event_time", _SESSION_GAP))
-        .agg(*(measure.alias(name) for name, measure in _measures().items()))
+        .agg(F.count("*").alias("count"), F.max("rssi").alias("max"))
     )
     visits = _as_visits(sessions).writeStream.format("parquet").partitionBy("day").option("path", f"{out}/visits")
     set_aside = rows.where(untimely).select(feed.columns).writeStream.format("parquet").option("path", f"{out}/set_aside")
@@ -77,7 +75,7 @@ def read_visit_sessions(spark: SparkSession, out: str) -> DataFrame:
     if not Folder(spark, f"{out}/progress/visits/commits").names():
         return empty_table(spark, VISIT_SCHEMA)
     finished = spark.read.schema(VISIT_SCHEMA).parquet(f"{out}/visits")
-    state = spark.read.format("statestore").load(f"{out}/progress/visits").select("value.*")
-    # The state ends with the measures, in their order but under the bare names of their functions.
-    still_open = state.toDF(*state.columns[: -len(_measures())], *_measures())
+    # In an application that has run no stream, asking for the streams sets up what the state reader needs.
+    _ = spark.streams
+    still_open = spark.read.format("statestore").load(f"{out}/progress/visits").select("value.*")
     return finished.unionByName(_as_visits(still_open))
