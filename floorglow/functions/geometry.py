@@ -1,88 +1,93 @@
 """Plane geometry on rings.
 
-A ring is an array of edges ``(x1, y1, x2, y2)`` held in one column, so testing a point against a floor
-or an area needs neither a join per edge nor a shuffle.
+A ring is an array of edges ``(x1, y1, x2, y2)`` held in one column, so testing a point against a floor or an
+area needs neither a join per edge nor a shuffle. Arguments are column names or SQL expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EDGE_TOLERANCE = 1e-6
 SMALLEST_AREA = 1e-6
 
+# The extent of the edge ``e`` that the lambdas below work on.
+_DX, _DY = "(e.x2 - e.x1)", "(e.y2 - e.y1)"
 
-def ring_edges(vertices: Column) -> Column:
-    """The edges between consecutive ``(x, y)`` vertices, the last vertex joined to the first."""
-
-    def edge(vertex: Column, position: Column) -> Column:
-        following = vertices[(position + 1) % F.size(vertices)]
-        return F.struct(vertex.x.alias("x1"), vertex.y.alias("y1"), following.x.alias("x2"), following.y.alias("y2"))
 
-    return F.transform(vertices, edge)
+def ring_edges(vertices: str) -> Column:
+    """The edges between consecutive ``(x, y)`` vertices, the last vertex joined to the first."""
+    following = f"{vertices}[(i + 1) % size({vertices})]"
+    edge = f"struct(v.x AS x1, v.y AS y1, {following}.x AS x2, {following}.y AS y2)"
+    return F.expr(f"transform({vertices}, (v, i) -> {edge})")
 
 
-def _sum_over(ring: Column, term: Callable[[Column], Column]) -> Column:
-    return F.aggregate(ring, F.lit(0.0), lambda total, edge: total + term(edge))
+def _sum_over(ring: str, term: str) -> str:
+    return f"aggregate({ring}, 0D, (total, e) -> total + {term})"
 
 
-def _distance_to_edge(edge: Column, x: Column, y: Column) -> Column:
-    dx, dy = edge.x2 - edge.x1, edge.y2 - edge.y1
-    along = F.try_divide((x - edge.x1) * dx + (y - edge.y1) * dy, dx * dx + dy * dy)
+def _distance_to_edge(x: str, y: str) -> str:
+    along = f"try_divide(({x} - e.x1) * {_DX} + ({y} - e.y1) * {_DY}, {_DX} * {_DX} + {_DY} * {_DY})"
     # ``greatest`` skips the null that an edge of no length gives.
-    nearest = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    return F.hypot(x - edge.x1 - nearest * dx, y - edge.y1 - nearest * dy)
+    nearest = f"least(greatest({along}, 0D), 1D)"
+    return f"hypot({x} - e.x1 - {nearest} * {_DX}, {y} - e.y1 - {nearest} * {_DY})"
 
 
-def distance_to_ring(ring: Column, x: Column, y: Column) -> Column:
+def distance_to_ring(ring: str, x: str, y: str) -> Column:
     """The shortest distance from a point to any edge."""
-    return F.array_min(F.transform(ring, lambda edge: _distance_to_edge(edge, x, y)))
+    return F.expr(f"array_min(transform({ring}, e -> {_distance_to_edge(x, y)}))")
+
+
+def _alongside(axis: str, value: str) -> str:
+    ends = f"e.{axis}1, e.{axis}2"
+    return f"{value} >= least({ends}) - {2 * EDGE_TOLERANCE} AND {value} <= greatest({ends}) + {2 * EDGE_TOLERANCE}"
 
 
-def covers(ring: Column, x: Column, y: Column) -> Column:
+def _covers(ring: str, edges: str, x: str, y: str) -> str:
+    """The test of :func:`covers`, for which ``edges`` need only hold those of the ring at the height of the point."""
+    crosses_ray = f"(e.y1 > {y}) != (e.y2 > {y}) AND {x} < e.x1 + try_divide(({y} - e.y1) * {_DX}, {_DY})"
+    touches = f"{_alongside('x', x)} AND {_distance_to_edge(x, y)} <= {EDGE_TOLERANCE}"
+    inside = f"aggregate({edges}, false, (odd, e) -> odd != ({crosses_ray}))"
+    return f"array_size({ring}) >= 3 AND ({inside} OR exists({edges}, e -> {touches}))"
+
+
+def covers(ring: str, x: str, y: str) -> Column:
     """Whether a point is inside the ring by the even-odd rule, or on an edge. Two vertices cover nothing."""
+    return F.expr(_covers(ring, ring, x, y))
 
-    def crosses_ray(edge: Column) -> Column:
-        crossing_x = edge.x1 + F.try_divide((y - edge.y1) * (edge.x2 - edge.x1), edge.y2 - edge.y1)
-        return ((edge.y1 > y) != (edge.y2 > y)) & (x < crossing_x)
 
-    inside = F.aggregate(ring, F.lit(False), lambda odd, edge: odd != crosses_ray(edge))
-    on_edge = F.exists(ring, lambda edge: _distance_to_edge(edge, x, y) <= EDGE_TOLERANCE)
-    return (F.array_size(ring) >= 3) & (inside | on_edge)
+def grid_mask(ring: str, xs: str, ys: str) -> Column:
+    """For every node of the grid with axes ``xs`` and ``ys``, row by row, whether the ring covers it."""
+    lines = f"transform({ys}, y -> struct(y AS y, filter({ring}, e -> {_alongside('y', 'y')}) AS edges))"
+    node_covered = _covers(ring, "line.edges", "x", "line.y")
+    return F.expr(f"flatten(transform({lines}, line -> transform({xs}, x -> {node_covered})))")
 
 
-def perimeter(ring: Column) -> Column:
+def perimeter(ring: str) -> Column:
     """The total length of the edges."""
-    return _sum_over(ring, lambda edge: F.hypot(edge.x2 - edge.x1, edge.y2 - edge.y1))
+    return F.expr(_sum_over(ring, f"hypot({_DX}, {_DY})"))
 
 
-def _triangle_area(ring: Column, edge: Column) -> Column:
+def _triangle_area(ring: str) -> str:
     """The signed area between an edge and the first vertex; it keeps its digits far from the origin."""
-    x0, y0 = ring[0].x1, ring[0].y1
-    return ((edge.x1 - x0) * (edge.y2 - y0) - (edge.x2 - x0) * (edge.y1 - y0)) / 2
+    x0, y0 = f"{ring}[0].x1", f"{ring}[0].y1"
+    return f"((e.x1 - {x0}) * (e.y2 - {y0}) - (e.x2 - {x0}) * (e.y1 - {y0})) / 2"
 
 
-def signed_area(ring: Column) -> Column:
+def signed_area(ring: str) -> Column:
     """The shoelace area, positive for a counter-clockwise ring and exactly 0 for a sliver."""
-    area = _sum_over(ring, lambda edge: _triangle_area(ring, edge))
-    return F.when(F.abs(area) < SMALLEST_AREA, 0.0).otherwise(area)
+    area = _sum_over(ring, _triangle_area(ring))
+    return F.expr(f"if(abs({area}) < {SMALLEST_AREA}, 0D, {area})")
 
 
-def centroid(ring: Column, axis: str) -> Column:
+def centroid(ring: str, axis: str) -> Column:
     """The ``"x"`` or ``"y"`` coordinate of the polygon's centre of mass; null for a sliver."""
-    start, end = f"{axis}1", f"{axis}2"
-    moment = _sum_over(ring, lambda edge: _triangle_area(ring, edge) * (ring[0][start] + edge[start] + edge[end]) / 3)
-    return F.try_divide(moment, signed_area(ring))
+    moment = _sum_over(ring, f"{_triangle_area(ring)} * ({ring}[0].{axis}1 + e.{axis}1 + e.{axis}2) / 3")
+    return F.try_divide(F.expr(moment), signed_area(ring))
 
 
-def even_steps(low: Column, high: Column, count: int) -> Column:
-    """An array of ``count`` evenly spaced values, both ends included."""
-    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda step: low + step * (high - low) / (count - 1))
-
-
-def grid_mask(ring: Column, xs: Column, ys: Column) -> Column:
-    """For every node of the grid with axes ``xs`` and ``ys``, row by row, whether the ring covers it."""
-    return F.flatten(F.transform(ys, lambda y: F.transform(xs, lambda x: covers(ring, x, y))))
+def even_steps(values: str, count: int) -> Column:
+    """An array of ``count`` evenly spaced numbers from the least to the greatest of an array."""
+    low, high = f"array_min({values})", f"array_max({values})"
+    return F.expr(f"transform(sequence(0, {count - 1}), step -> {low} + step * ({high} - {low}) / {count - 1})")

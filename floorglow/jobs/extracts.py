@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -42,11 +43,11 @@ class ClientFiles:
             return own
         return own.where(F.coalesce("client", F.lit("")) == F.url_encode(F.lit(self.selection.client)))
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace this run's folders, and no others, with ``rows``."""
+    def write(self, rows: DataFrame, distribute: Callable[..., DataFrame] = rebalanced) -> None:
+        """Replace this run's folders, and no others, with ``rows``, which ``distribute`` deals out to tasks."""
         by = list(self._folders())
         filed = rows.withColumns({"client": F.url_encode("client"), "period": F.lit(self.period.label)})
-        write_csv(rebalanced(filed, *by), self.root, self.layout, by, self._owned)
+        write_csv(distribute(filed, *by), self.root, self.layout, by, self._owned)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows in this run's folders."""
@@ -55,14 +56,11 @@ class ClientFiles:
         return stored.withColumn("client", F.url_decode(F.coalesce("client", F.lit("")))).drop("period")
 
 
-def site_extract(tables: Tables, selection: Selection, period: Period, per_day: bool = False) -> DataFrame:
-    """The readings of devices that were inside a selected site, with visit numbers.
-
-    Sensors are tied to sites by the registry. With ``per_day``, every day has its own threshold and verdicts.
-    """
+def site_extract(tables: Tables, selection: Selection, period: Period) -> DataFrame:
+    """The readings of devices that were inside a selected site, with visit numbers; the registry gives the site."""
     registry = selection.restrict(tables["sensors"], tables["sensors"])
     measurements = tables["measurements"].where(period.contains()).drop("loaded_at")
-    return present_readings(readings(assign_by_registry(measurements, registry)), [*SITE, "day"] if per_day else SITE)
+    return present_readings(readings(assign_by_registry(measurements, registry)))
 
 
 def client_extract(tables: Tables, client: str | None, period: Period) -> DataFrame:
@@ -81,25 +79,25 @@ def run_visit_extract(
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
-    """Write each site's visit extract for a period with both ends included, and return the files' rows.
+    """Write each site's visit extract for a period with both ends included, and return its rows.
 
     A site that several clients list is filed under the one that lists most of its sensors.
     """
     selection, period = Selection(client, campaign), Period(start, end)
     owners = selection.listings(tables["sensors"]).groupBy(*SITE).agg(F.mode("client", True).alias("client"))
-    files = ClientFiles(out, EXTRACT_LAYOUT, selection, period, per_site=True)
-    files.write(join_lookup(site_extract(tables, selection, period), owners, SITE))
-    return files.read(tables.spark)
+    rows = site_extract(tables, selection, period)
+    ClientFiles(out, EXTRACT_LAYOUT, selection, period, per_site=True).write(join_lookup(rows, owners, SITE))
+    return rows
 
 
 def run_client_extract(
     tables: Tables, out: str, client: str | None = None, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
-    """Write each client's visit extract for a period whose end is left out, and return the files' rows."""
+    """Write each client's visit extract for a period whose end is left out, and return its rows."""
     period = Period(start, end, end_included=False)
-    files = ClientFiles(out, EXTRACT_LAYOUT, Selection(client), period)
-    files.write(client_extract(tables, client, period))
-    return files.read(tables.spark)
+    rows = client_extract(tables, client, period)
+    ClientFiles(out, EXTRACT_LAYOUT, Selection(client), period).write(rows)
+    return rows
 
 
 def run_hourly_slices(

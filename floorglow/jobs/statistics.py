@@ -17,6 +17,7 @@ from floorglow.operators.sensor_stats import (
     frame_contacts,
     locate,
     screened_contacts,
+    summarise_days_and_period,
     summarise_sensors,
     unplaced_sensors,
 )
@@ -33,6 +34,12 @@ class SensorStats(NamedTuple):
     period: DataFrame
     daily: DataFrame
 
+    @classmethod
+    def split(cls, both: DataFrame) -> SensorStats:
+        """Compute statistics in which the period has a null day, and take them apart."""
+        both = materialise(both)
+        return cls(period=both.where("day IS NULL").drop("day"), daily=both.where("day IS NOT NULL"))
+
 
 def placed_stats(contacts: DataFrame, positions: DataFrame) -> SensorStats:
     """The statistics of the placed sensors, with their coordinates."""
@@ -71,8 +78,8 @@ def run_screened_stats(
 ) -> SensorStats:
     """Write the look-back statistics without equipment, employees, onlookers and outliers, by period and by day."""
     selection = Selection(client, campaign)
-    contacts = materialise(lookback_contacts(tables, selection, run_date, lookback_days))
-    stats = placed_stats(contacts, tables["sensor_positions"])
+    contacts = lookback_contacts(tables, selection, run_date, lookback_days)
+    stats = SensorStats.split(locate(summarise_days_and_period(contacts, SENSOR), tables["sensor_positions"]))
     for name, rows in stats._asdict().items():
         write_report(rows, f"{out}/{name}", f"{selection.label}_{Period.before(run_date, lookback_days).label}")
     return stats
@@ -81,19 +88,13 @@ def run_screened_stats(
 def run_stats_export(
     tables: Tables, out: str, client: str | None = None, start: datetime | None = None, end: datetime | None = None
 ) -> SensorStats:
-    """Write each client's statistics as CSV straight from raw measurements, and return the files' rows."""
+    """Write each client's statistics as CSV straight from raw measurements, and return them."""
     period = Period(start, end, end_included=False)
-    contacts = materialise(frame_contacts(client_extract(tables, client, period), "client"))
-
-    def export(name: str, layout: str, *keys: str) -> DataFrame:
-        files = ClientFiles(f"{out}/{name}", layout, Selection(client), period)
-        files.write(summarise_sensors(contacts, ["client", *keys]))
-        return files.read(tables.spark)
-
-    return SensorStats(
-        period=export("period", PERIOD_STATS_LAYOUT, "id_sensor"),
-        daily=export("daily", DAILY_STATS_LAYOUT, "id_sensor", "day"),
-    )
+    contacts = frame_contacts(client_extract(tables, client, period), "client")
+    stats = SensorStats.split(summarise_days_and_period(contacts, ["client", "id_sensor"]))
+    ClientFiles(f"{out}/period", PERIOD_STATS_LAYOUT, Selection(client), period).write(stats.period, spread)
+    ClientFiles(f"{out}/daily", DAILY_STATS_LAYOUT, Selection(client), period).write(stats.daily, spread)
+    return stats
 
 
 def write_stats_files(sensor_days: DataFrame, folder: str) -> None:

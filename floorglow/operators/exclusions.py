@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorglow.functions.clock import HOUR, second_of_day
-from floorglow.operators.joins import join_lookup
-from floorglow.operators.readings import DEVICE, SITE
-from floorglow.operators.visits import SENSOR_DEVICE, span_seconds
-from floorglow.session import materialise
+from floorglow.operators.joins import SALTS, join_lookup
+from floorglow.operators.readings import DEVICE, SITE, sightings
+from floorglow.operators.visits import sensor_visits, span_seconds
 
 # Cut-offs of the device rules; durations and times of day are in seconds.
 STAFF_VISIT_NUMBER = 5
@@ -41,31 +40,26 @@ def flag_workers(site_visits: DataFrame) -> DataFrame:
     )
 
 
-def flag_devices(sensor_visits: DataFrame, days_per_device: bool = False) -> DataFrame:
-    """Judge every device by its visits to single sensors; a visit may be listed more than once.
+def flag_devices(sighted: DataFrame, days_per_device: bool = False) -> DataFrame:
+    """Judge every device in some sightings by its visits to single sensors.
 
     Fixed equipment stays five hours at one sensor. Employees keep returning to a sensor, arrive before opening
     time, or stay two hours when the data covers more than three days: the site's days or, with
     ``days_per_device``, the device's own. Viewers are heard by five sensors at most.
     """
-    sensor_days = materialise(
-        sensor_visits.groupBy(*SENSOR_DEVICE, "day").agg(
+    devices = (
+        sensor_visits(sighted)
+        .groupBy(*DEVICE)
+        .agg(
             F.max(span_seconds()).alias("longest"),
             F.max("visit").alias("visits"),
             F.min(second_of_day("first_second")).alias("arrival"),
+            F.count_distinct("id_sensor").alias("sensors"),
         )
     )
-    devices = sensor_days.groupBy(*DEVICE).agg(
-        F.max("longest").alias("longest"),
-        F.max("visits").alias("visits"),
-        F.min("arrival").alias("arrival"),
-        F.count_distinct("id_sensor").alias("sensors"),
-    )
-    days = F.count_distinct("day").alias("days")
-    if days_per_device:
-        devices = devices.join(sensor_days.groupBy(*DEVICE).agg(days), DEVICE)
-    else:
-        devices = join_lookup(devices, sensor_days.groupBy(*SITE).agg(days), SITE)
+    counted_for, salts = (DEVICE, 1) if days_per_device else (SITE, SALTS)
+    days = sighted.groupBy(*counted_for).agg(F.count_distinct("day").alias("days"))
+    devices = join_lookup(devices, days, counted_for, salts=salts)
     is_employee = (
         (F.col("visits") >= STAFF_VISIT_NUMBER)
         | (F.col("arrival") < OPENING_TIME)
@@ -86,9 +80,7 @@ def drop_blacklisted_vendors(measurements: DataFrame, campaigns: DataFrame, blac
     return join_lookup(measurements, banned, ["id_campaign", "vendor"], "left_anti").select(measurements.columns)
 
 
-def review_vendors(
-    measurements: DataFrame, sensor_visits: DataFrame, campaigns: DataFrame, blacklist: DataFrame
-) -> DataFrame:
+def review_vendors(measurements: DataFrame, campaigns: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Per client and maker: how many of its devices are fixed equipment, and whether it is on the list.
 
     A device's maker is the one that its measurements name most often.
@@ -101,7 +93,8 @@ def review_vendors(
         .agg(F.min(F.struct("rarity", "vendor")).vendor.alias("vendor"))
     )
     return (
-        sensor_visits.groupBy(*DEVICE)
+        sensor_visits(sightings(measurements))
+        .groupBy(*DEVICE)
         .agg((F.max(span_seconds()) >= FIXED_STAY).alias("is_fixed"))
         .join(makers, DEVICE)
         .groupBy("id_campaign", "vendor")

@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorglow.operators.readings import SENSOR
+from floorglow.operators.readings import SENSOR, SITE
 from floorglow.operators.sensor_stats import locate
+from floorglow.session import spread
 
 # The mapped metrics and the statistic behind each.
 METRICS = {"signal": "mean_rssi", "time": "mean_minutes"}
@@ -21,8 +22,6 @@ SITE_METRIC = ["id_campaign", "metric"]
 ARCHIVE_FIELD = ["id_campaign", "stat_date", "metric"]
 DAILY_FIELD = ["id_campaign", "day", "metric"]
 
-_POINT = ["id_sensor", "x", "y", "value"]
-
 
 def metric_values(stats: DataFrame, metrics: Mapping[str, str] = METRICS) -> DataFrame:
     """One row per row of ``stats`` and ``metric`` that has a ``value`` there."""
@@ -31,10 +30,17 @@ def metric_values(stats: DataFrame, metrics: Mapping[str, str] = METRICS) -> Dat
     return named.unpivot(others, list(metrics), "metric", "value").where(F.col("value").isNotNull())
 
 
+def gather(rows: DataFrame, keys: Sequence[str], members: Sequence[str], name: str) -> DataFrame:
+    """One row per key, whose column ``name`` holds the ``members`` of its few rows as sorted parallel arrays."""
+    listed = F.expr(f"sort_array(collect_list(struct({', '.join(members)}))) AS {name}")
+    arrays = ", ".join(f"{name}.{member} AS {member}" for member in members)
+    groups = spread(rows.select(*keys, *members), *keys).groupBy(*keys).agg(listed)
+    return groups.selectExpr(*keys, f"struct({arrays}) AS {name}")
+
+
 def gather_fields(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per field. Its ``points`` hold parallel arrays of sensor, place and value, in sensor order."""
-    gathered = points.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("points"))
-    return gathered.withColumn("points", F.struct(*(F.col("points")[name].alias(name) for name in _POINT)))
+    """One row per field, with the sensors, places and values of its ``points`` in sensor order."""
+    return gather(points, keys, ["id_sensor", "x", "y", "value"], "points")
 
 
 def archive_fields(sensor_days: DataFrame, positions: DataFrame) -> DataFrame:
@@ -49,7 +55,5 @@ def period_fields(sensor_days: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def site_places(positions: DataFrame) -> DataFrame:
-    """One row per site. Its ``places`` hold parallel arrays of all placed sensors, in sensor order."""
-    members = ["id_sensor", "x", "y"]
-    gathered = positions.groupBy("id_campaign").agg(F.sort_array(F.collect_list(F.struct(*members))).alias("places"))
-    return gathered.withColumn("places", F.struct(*(F.col("places")[name].alias(name) for name in members)))
+    """One row per site, with the ``places`` of all its placed sensors in sensor order."""
+    return gather(positions, SITE, ["id_sensor", "x", "y"], "places")

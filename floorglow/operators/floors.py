@@ -16,12 +16,20 @@ MODELLING_GRID = 30
 
 AREA = ["id_campaign", "area"]
 
+# The indices and coordinates of the ``node`` with a given row-by-row number on the axes ``xs`` and ``ys``.
+NODE_COLUMNS = [
+    "node % size(xs) AS gx",
+    "int(node div size(xs)) AS gy",
+    "xs[node % size(xs)] AS x",
+    "ys[node div size(xs)] AS y",
+]
+
 
 def rings(vertices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per outline or area, with the edges of its ``ring``."""
     in_order = F.sort_array(F.collect_list(F.struct("seq", "x", "y")))
     gathered = spread(vertices, *keys).groupBy(*keys).agg(in_order.alias("vertices"))
-    return gathered.select(*keys, geometry.ring_edges(F.col("vertices")).alias("ring"))
+    return gathered.select(*keys, geometry.ring_edges("vertices").alias("ring"))
 
 
 def floor_grids(outlines: DataFrame, size: int) -> DataFrame:
@@ -32,25 +40,15 @@ def floor_grids(outlines: DataFrame, size: int) -> DataFrame:
     """
     if size < 2:
         raise ValueError(f"A grid needs at least two nodes a side, not {size}")
-    ring = F.col("ring")
-    axes = {
-        "xs": geometry.even_steps(F.array_min(ring.x1), F.array_max(ring.x1), size),
-        "ys": geometry.even_steps(F.array_min(ring.y1), F.array_max(ring.y1), size),
-    }
-    grid = F.struct("xs", "ys", geometry.grid_mask(ring, F.col("xs"), F.col("ys")).alias("covered"))
+    axes = {"xs": geometry.even_steps("ring.x1", size), "ys": geometry.even_steps("ring.y1", size)}
+    grid = F.struct("xs", "ys", geometry.grid_mask("ring", "xs", "ys").alias("covered"))
     return rings(outlines, SITE).withColumns(axes).select(*SITE, grid.alias("grid")).hint("shuffle_hash")
 
 
-def node_columns(node: Column, xs: Column, ys: Column) -> list[Column]:
-    """``gx``, ``gy``, ``x`` and ``y`` of the node with a given row-by-row number."""
-    gx, gy = node % F.size(xs), F.floor(node / F.size(xs)).cast("int")
-    return [gx.alias("gx"), gy.alias("gy"), xs[gx].alias("x"), ys[gy].alias("y")]
-
-
 def grid_nodes(grids: DataFrame) -> DataFrame:
     """One row per node of every grid."""
     nodes = grids.select(*SITE, "grid.*").select(*SITE, "xs", "ys", F.posexplode_outer("covered").alias("node", "covered"))
-    return nodes.select(*SITE, *node_columns(F.col("node"), F.col("xs"), F.col("ys")), "covered")
+    return nodes.selectExpr(*SITE, *NODE_COLUMNS, "covered")
 
 
 def label_areas(areas: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -71,8 +69,8 @@ def label_areas(areas: DataFrame, campaigns: DataFrame) -> DataFrame:
             *AREA,
             "area_no",
             F.concat_ws(". ", "area_no", "area").alias("label"),
-            geometry.centroid(F.col("ring"), "x").alias("x"),
-            geometry.centroid(F.col("ring"), "y").alias("y"),
+            geometry.centroid("ring", "x").alias("x"),
+            geometry.centroid("ring", "y").alias("y"),
             legend("x"),
             legend("y"),
             "ring",
@@ -83,12 +81,12 @@ def label_areas(areas: DataFrame, campaigns: DataFrame) -> DataFrame:
 def sensor_areas(positions: DataFrame, areas: DataFrame) -> DataFrame:
     """Every pair of a placed sensor and an area of its site that covers it."""
     pairs = rings(areas, AREA).join(positions, SITE)
-    return pairs.where(geometry.covers(F.col("ring"), F.col("x"), F.col("y"))).select(*AREA, "id_sensor")
+    return pairs.where(geometry.covers("ring", "x", "y")).select(*AREA, "id_sensor")
 
 
 def area_nodes(areas: DataFrame, grids: DataFrame) -> DataFrame:
     """One row per area that holds map cells, with the numbers of their ``nodes``."""
-    mask = geometry.grid_mask(F.col("ring"), F.col("grid.xs"), F.col("grid.ys"))
+    mask = geometry.grid_mask("ring", "grid.xs", "grid.ys")
     nodes = F.array_compact(F.transform(mask, lambda inside, node: F.when(inside & F.col("grid.covered")[node], node)))
     per_area = spread(rings(areas, AREA), *SITE).join(grids, SITE)
     # Exploding none or one list drops empty areas without a filter that would work the mask out a second time.
@@ -97,15 +95,15 @@ def area_nodes(areas: DataFrame, grids: DataFrame) -> DataFrame:
 
 def measure_areas(areas: DataFrame, campaigns: DataFrame, positions: DataFrame) -> DataFrame:
     """Each area's size and perimeter in metres, the sensors inside it, and the way to the nearest one."""
-    ring, x, y, scale = F.col("ring"), F.col("x"), F.col("y"), F.col("units_per_metre")
+    scale = F.col("units_per_metre")
     measured = (
         rings(areas, AREA)
-        .withColumns({"size": F.abs(geometry.signed_area(ring)), "perimeter": geometry.perimeter(ring)})
+        .withColumns({"size": F.abs(geometry.signed_area("ring")), "perimeter": geometry.perimeter("ring")})
         .join(positions, SITE, "left")
         .groupBy(*AREA, "size", "perimeter")
         .agg(
-            F.count_if(geometry.covers(ring, x, y)).alias("sensors_inside"),
-            F.min(geometry.distance_to_ring(ring, x, y)).alias("nearest"),
+            F.count_if(geometry.covers("ring", "x", "y")).alias("sensors_inside"),
+            F.min(geometry.distance_to_ring("ring", "x", "y")).alias("nearest"),
         )
     )
     return measured.join(campaigns, SITE, "left").select(

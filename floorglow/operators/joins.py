@@ -5,14 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from floorglow.session import materialise
+from floorglow.session import estimated_bytes, materialise
 
 SALTS = 32
-_WORD = 8
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -21,18 +20,17 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _bytes_of(value: Column, data_type: DataType) -> Column:
-    """A generous count of the bytes that a value takes in a Spark row."""
-    slot = F.lit(_WORD).cast("long")
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for a generous count of the bytes that a value takes in a Spark row."""
     if isinstance(data_type, StringType):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif isinstance(data_type, StructType):
-        content = sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
+        content = " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)
     elif isinstance(data_type, ArrayType):
-        content = F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, data_type.elementType))
+        content = f"aggregate({value}, 8L, (total, item) -> total + {_bytes_of('item', data_type.elementType)})"
     else:
-        return slot
-    return slot + F.coalesce(content + _WORD, F.lit(0))
+        return "8L"
+    return f"16L + coalesce({content}, 0)"
 
 
 class Lookup:
@@ -47,7 +45,8 @@ class Lookup:
     def __init__(self, table: DataFrame, salts: int = SALTS):
         self._table = materialise(table)
         self._salts = salts
-        self._bytes = self._table.agg(F.sum(_bytes_of(F.struct(*table.columns), table.schema))).first()[0] or 0
+        row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
+        self._bytes = self._table.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` with the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -62,7 +61,6 @@ def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
 ) -> DataFrame:
     """Join ``rows`` with a :class:`Lookup`, unless its input files are so small that Spark broadcasts it unasked."""
-    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate <= _broadcast_limit(rows.sparkSession):
+    if estimated_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
         return rows.join(lookup, list(on), how)
     return Lookup(lookup, salts).join_to(rows, on, how)

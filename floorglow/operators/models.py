@@ -15,12 +15,12 @@ RMSE_TOLERANCE = 1e-7
 
 def is_usable() -> Column:
     """Whether a row's parameters describe a valid covariance of a known family and trend."""
-    family, sigmasq, tausq, kappa = (F.col(name) for name in ("cov_model", "sigmasq", "tausq", "kappa"))
-    known = F.col("trend").isin(*TERM_COUNTS) & family.isin(FAMILIES)
-    has_variance = (sigmasq >= 0) & (tausq >= 0) & (sigmasq + tausq > 0)
-    has_range = (family == PURE_NUGGET) | (F.col("phi") > 0)
-    has_shape = ~family.isin(SHAPED_FAMILIES) | ((kappa > 0) & ((family != "powered.exponential") | (kappa <= 2)))
-    return F.coalesce(known & has_variance & has_range & has_shape, F.lit(False))
+    return F.expr(f"""
+        trend IN {tuple(TERM_COUNTS)} AND cov_model IN {tuple(FAMILIES)}
+        AND sigmasq >= 0 AND tausq >= 0 AND sigmasq + tausq > 0
+        AND (cov_model = '{PURE_NUGGET}' OR phi > 0)
+        AND (cov_model NOT IN {tuple(SHAPED_FAMILIES)} OR coalesce(kappa, 0) > 0)
+        AND (cov_model != 'powered.exponential' OR kappa <= 2)""")
 
 
 def model_column() -> Column:

@@ -99,7 +99,7 @@ def minute_centres(readings: DataFrame, positions: DataFrame) -> DataFrame:
 def locate_devices(centres: DataFrame, outlines: DataFrame) -> DataFrame:
     """The centres that rest on enough sensors, with whether they lie ``on_floor``; null without an outline."""
     enough = centres.where(F.col("sensors") >= SENSORS_FOR_CENTRE).select(*_DEVICE_MINUTE, "sensors", "x", "y")
-    on_floor = covers(F.col("ring"), F.col("x"), F.col("y")).alias("on_floor")
+    on_floor = covers("ring", "x", "y").alias("on_floor")
     return join_lookup(enough, rings(outlines, SITE), SITE, "left").select(*enough.columns, on_floor)
 
 

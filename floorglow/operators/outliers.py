@@ -9,9 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorglow.operators.joins import join_lookup
-from floorglow.operators.quantiles import LOWER_QUARTILE, UPPER_QUARTILE, exact_quantiles, value_counts
+from floorglow.operators.quantiles import (
+    LOWER_QUARTILE,
+    UPPER_QUARTILE,
+    exact_quantiles,
+    quantile,
+    rank_values,
+    value_counts,
+)
 from floorglow.operators.readings import SENSOR, SITE
 
+LIMITS = ["lower_limit", "upper_limit"]
 FENCE_FACTOR = 1.5
 TOLERANCE = 1e-9
 
@@ -31,10 +39,11 @@ def within_limits() -> Column:
     return F.col("rssi").between(F.col("lower_limit"), F.col("upper_limit"))
 
 
-def iqr_limits(signal_counts: DataFrame) -> DataFrame:
-    """Each site's interquartile fences, from the counts of its signal levels."""
-    quartiles = exact_quantiles(signal_counts, SITE, "rssi", {"q1": LOWER_QUARTILE, "q3": UPPER_QUARTILE})
-    return quartiles.withColumns(_fences(F.col("q1"), F.col("q3"))).drop("q1", "q3")
+def fence_counts(signal_counts: DataFrame) -> DataFrame:
+    """Give the counts of each site's signal levels that site's interquartile fences as limits."""
+    q1, q3 = (quantile("rssi", share, within=SITE) for share in (LOWER_QUARTILE, UPPER_QUARTILE))
+    with_quartiles = rank_values(signal_counts, SITE, "rssi").withColumns({"q1": q1, "q3": q3})
+    return with_quartiles.withColumns(_fences(F.col("q1"), F.col("q3"))).select(*signal_counts.columns, *LIMITS)
 
 
 def _with_signal(measurements: DataFrame) -> DataFrame:
@@ -44,7 +53,7 @@ def _with_signal(measurements: DataFrame) -> DataFrame:
 def with_iqr_limits(measurements: DataFrame) -> DataFrame:
     """Give every row that has a site and a signal the interquartile fences of its site."""
     rows = _with_signal(measurements)
-    return join_lookup(rows, iqr_limits(value_counts(rows, SITE, "rssi")), SITE)
+    return join_lookup(rows, fence_counts(value_counts(rows, SITE, "rssi")).select(*SITE, *LIMITS).distinct(), SITE)
 
 
 def with_central_limits(measurements: DataFrame, percent: float = 95) -> DataFrame:
@@ -59,7 +68,7 @@ def with_central_limits(measurements: DataFrame, percent: float = 95) -> DataFra
 
 def trim_effects(limited: DataFrame) -> DataFrame:
     """Per site and sensor: the rows below, within and above the limits, and the mean of those within."""
-    return limited.groupBy(*SENSOR, "lower_limit", "upper_limit").agg(
+    return limited.groupBy(*SENSOR, *LIMITS).agg(
         F.count_if(F.col("rssi") < F.col("lower_limit")).alias("rows_below"),
         F.count_if(within_limits()).alias("rows_kept"),
         F.count_if(F.col("rssi") > F.col("upper_limit")).alias("rows_above"),

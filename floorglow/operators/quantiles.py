@@ -31,16 +31,17 @@ def rank_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
-def quantile(value: str, share: Fraction) -> Column:
+def quantile(value: str, share: Fraction, within: Sequence[str] = ()) -> Column:
     """Aggregate ranked counts to the value at position ``(n - 1) * share``, interpolated linearly.
 
     The position is worked out in whole numbers, so a quantile that falls on a value is exactly that value.
+    Given the keys ``within`` which the counts were ranked, this is a window function instead.
     """
-    position = (F.col("total_weight") - 1) * share.numerator
-    reach = F.col("weight_so_far") * share.denominator
-    below = F.min(F.when(reach > position, F.col(value))).cast("double")
-    above = F.min(F.when(reach - share.denominator >= position, F.col(value))).cast("double")
-    return below + (above - below) * F.max(position % share.denominator) / share.denominator
+    over = f"OVER (PARTITION BY {', '.join(within)})" if within else ""
+    position, steps = f"(total_weight - 1) * {share.numerator}", share.denominator
+    below = f"double(min(if(weight_so_far * {steps} > {position}, {value}, NULL)) {over})"
+    above = f"double(min(if((weight_so_far - 1) * {steps} >= {position}, {value}, NULL)) {over})"
+    return F.expr(f"{below} + ({above} - {below}) * max({position} % {steps}) {over} / {steps}")
 
 
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorglow.functions.clock import MINUTE, floor_to
@@ -18,18 +18,24 @@ _EVENT = ["minute", "mac_address"]
 
 
 def _witnessed_pairs(heard: DataFrame) -> DataFrame:
-    """Pairs of sensors with a device that both heard in one minute. A device's equal minutes are expanded once."""
-    events = heard.groupBy(*_EVENT).agg(F.sort_array(F.collect_list("id_sensor")).alias("members"))
-    return member_pairs(events.select("mac_address", "members").distinct(), ["mac_address"])
+    """Pairs of sensors, each with devices that both heard in one minute.
+
+    Three devices settle every link within a set of sensors, so further devices of the same set are not expanded.
+    """
+    members = F.sort_array(F.array_distinct(F.flatten(F.collect_list("sensors")))).alias("members")
+    events = heard.groupBy(*_EVENT).agg(members).select("mac_address", "members").distinct()
+    place = F.row_number().over(Window.partitionBy("members").orderBy("mac_address"))
+    return member_pairs(events.withColumn("place", place).where(F.col("place") <= DEVICES_PER_LINK), ["mac_address"])
 
 
-def _add_flood_witnesses(witnessed: DataFrame, flooded: DataFrame) -> DataFrame:
+def _add_flood_witnesses(witnessed: DataFrame, floods: DataFrame) -> DataFrame:
     """Count the events that reach very many sensors, such as a spoofed address, without pairing all of those.
 
     Either a link has an ordinary witness, and floods are only looked up for that pair, or all its witnesses are
     floods, and then both of its sensors heard that many different flooding devices.
     """
     witnessed = materialise(witnessed.distinct())
+    flooded = materialise(floods.select(*_EVENT, F.explode("sensors").alias("id_sensor")))
     seconded = (
         witnessed.select("a", "b")
         .distinct()
@@ -38,28 +44,37 @@ def _add_flood_witnesses(witnessed: DataFrame, flooded: DataFrame) -> DataFrame:
     )
     devices = flooded.groupBy("id_sensor").agg(F.count_distinct("mac_address").alias("devices"))
     often_flooded = flooded.join(devices.where(F.col("devices") >= DEVICES_PER_LINK), "id_sensor", "left_semi")
-    return witnessed.unionByName(seconded.drop("minute")).unionByName(_witnessed_pairs(often_flooded))
+    by_floods_alone = _witnessed_pairs(often_flooded.withColumn("sensors", F.array("id_sensor")))
+    return witnessed.unionByName(seconded.drop("minute")).unionByName(by_floods_alone)
 
 
 def sensor_links(heard: DataFrame, widest_plain_event: int = WIDEST_PLAIN_EVENT) -> DataFrame:
-    """The pairs ``a < b`` that heard three or more devices together, from distinct rows of minute, device and sensor."""
-    floods = materialise(heard.groupBy(*_EVENT).count().where(F.col("count") > widest_plain_event).select(*_EVENT))
-    if floods.isEmpty():
+    """The pairs ``a < b`` that heard three or more devices together.
+
+    An *event* is one device in one minute; ``heard`` lists its ``sensors`` in one or more rows.
+    """
+    widths = heard.groupBy(*_EVENT).agg(F.sum(F.size("sensors")).alias("width"))
+    too_wide = materialise(widths.where(F.col("width") > widest_plain_event).select(*_EVENT))
+    if too_wide.isEmpty():
         witnessed = _witnessed_pairs(heard)
     else:
-        plain, flooded = (join_lookup(heard, floods, _EVENT, how) for how in ("left_anti", "left_semi"))
-        witnessed = _add_flood_witnesses(_witnessed_pairs(plain), flooded)
+        plain, floods = (join_lookup(heard, too_wide, _EVENT, how) for how in ("left_anti", "left_semi"))
+        witnessed = _add_flood_witnesses(_witnessed_pairs(plain), floods)
     devices = witnessed.groupBy("a", "b").agg(F.count_distinct("mac_address").alias("devices"))
     return devices.where(F.col("devices") >= DEVICES_PER_LINK).select("a", "b")
 
 
 def cluster_sensors(measurements: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each reporting sensor's cluster of linked sensors, and the site under which most of those are listed."""
-    rows = readings(measurements, owner="id_sensor")
-    heard = materialise(rows.select(floor_to("second", MINUTE).alias("minute"), "mac_address", "id_sensor").distinct())
+    # The stamped site only cuts an event into parts of one shop's size; it has no bearing on the links.
+    heard = materialise(
+        readings(measurements, owner="id_sensor")
+        .groupBy(floor_to("second", MINUTE).alias("minute"), "mac_address", "id_campaign")
+        .agg(F.collect_set("id_sensor").alias("sensors"))
+    )
     components = connected_components(sensor_links(heard)).toDF("id_sensor", "cluster_id")
     members = materialise(
-        heard.select("id_sensor")
+        heard.select(F.explode("sensors").alias("id_sensor"))
         .distinct()
         .join(components, "id_sensor", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "id_sensor"))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from floorglow.functions.clock import MINUTE, seconds_between
 from floorglow.operators.exclusions import flag_devices
 from floorglow.operators.joins import join_lookup
-from floorglow.operators.outliers import iqr_limits, within_limits
+from floorglow.operators.outliers import LIMITS, fence_counts, within_limits
 from floorglow.operators.quantiles import MEDIAN, exact_quantiles, value_counts
 from floorglow.operators.readings import DEVICE, SENSOR, SITE, collapse_pings
-from floorglow.operators.visits import SENSOR_DEVICE, SENSOR_VISIT_GAP, mark_moments, sensor_visits, span_seconds
+from floorglow.operators.visits import SENSOR_DEVICE, SENSOR_VISIT_GAP, mark_moments, span_seconds
 from floorglow.session import materialise
 
 LOOKBACK_DAYS = 6
@@ -70,18 +70,26 @@ def screened_contacts(sightings: DataFrame) -> DataFrame:
     Devices are judged first, on compact visits, so the always-on ones are gone before any ping is sorted.
     Visits keep the length they had before outliers were removed.
     """
-    shoppers = flag_devices(sensor_visits(sightings)).where(~F.col("excluded")).select(*DEVICE)
+    shoppers = flag_devices(sightings).where(~F.col("excluded")).select(*DEVICE)
     theirs = join_lookup(sightings.select(*SENSOR_DEVICE, "day", "second", "rssi"), shoppers, DEVICE, salts=1)
     pings = materialise(
         mark_moments(collapse_pings(theirs), SENSOR_DEVICE, SENSOR_VISIT_GAP).select(
             *SENSOR, *_VISIT, "rssi", (span_seconds() / MINUTE).alias("span_minutes")
         )
     )
-    counts = value_counts(pings, SITE, "rssi")
-    kept_counts = counts.join(iqr_limits(counts), SITE).where(within_limits())
-    cut_offs = exact_quantiles(kept_counts, [*SITE, "lower_limit", "upper_limit"], "rssi", {"median": MEDIAN})
+    kept_counts = fence_counts(value_counts(pings, SITE, "rssi")).where(within_limits())
+    cut_offs = exact_quantiles(kept_counts, [*SITE, *LIMITS], "rssi", {"median": MEDIAN})
     kept = join_lookup(pings, cut_offs, SITE).where(within_limits())
-    return _contacts(kept, "id_campaign", F.col("rssi") >= F.col("median"), F.max("span_minutes").alias("span_minutes"))
+    span = F.max("span_minutes").alias("span_minutes")
+    return _contacts(kept, "id_campaign", F.col("rssi") >= F.col("median"), span)
+
+
+def _statistics() -> list[Column]:
+    return [
+        F.expr("sum(rssi_sum) / sum(pings) AS mean_rssi"),
+        F.expr("nullif(count(DISTINCT if(strong_pings > 0, mac_address, NULL)), 0) AS device_count"),
+        F.expr("try_divide(sum(strong_pings * span_minutes), sum(strong_pings)) AS mean_minutes"),
+    ]
 
 
 def summarise_sensors(contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,12 +97,12 @@ def summarise_sensors(contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Every ping weighs the same, so a long visit counts more than a short one.
     """
-    strong = F.col("strong_pings")
-    return contacts.groupBy(*keys).agg(
-        (F.sum("rssi_sum") / F.sum("pings")).alias("mean_rssi"),
-        F.nullif(F.count_distinct(F.when(strong > 0, F.col("mac_address"))), F.lit(0)).alias("device_count"),
-        F.try_divide(F.sum(strong * F.col("span_minutes")), F.sum(strong)).alias("mean_minutes"),
-    )
+    return contacts.groupBy(*keys).agg(*_statistics())
+
+
+def summarise_days_and_period(contacts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same statistics per key and ``day``, and for the whole period under a null day, in one pass."""
+    return contacts.groupingSets([[*keys, "day"], keys], *keys, "day").agg(*_statistics())
 
 
 def locate(stats: DataFrame, positions: DataFrame) -> DataFrame:

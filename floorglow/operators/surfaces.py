@@ -12,7 +12,7 @@ from floorglow.functions.colour import CLASSES, CYAN_TO_RED, FLAT_RANGE, colour_
 from floorglow.functions.geometry import even_steps
 from floorglow.operators.fields import SITE_METRIC
 from floorglow.operators.fieldwise import solve_each
-from floorglow.operators.floors import node_columns
+from floorglow.operators.floors import NODE_COLUMNS
 from floorglow.operators.interpolation import NEGLIGIBLE_DIFFERENCE, NORMAL_95
 from floorglow.operators.readings import SITE
 
@@ -30,7 +30,7 @@ def cells(surfaces: DataFrame, keep: Sequence[str], *layers: str) -> DataFrame:
     """One row per cell on the floor: the ``keep`` columns, ``gx``, ``gy``, ``x``, ``y`` and each layer's value."""
     nodes = surfaces.select(*keep, "xs", "ys", F.posexplode(F.arrays_zip(*layers)).alias("node", "cell"))
     on_floor = nodes.where(F.col("cell")[layers[0]].isNotNull())
-    return on_floor.select(*keep, *node_columns(F.col("node"), F.col("xs"), F.col("ys")), "cell.*")
+    return on_floor.selectExpr(*keep, *NODE_COLUMNS, "cell.*")
 
 
 def _mean(values: Column) -> Column:
@@ -79,7 +79,7 @@ def raster_rows(surfaces: DataFrame, keys: Sequence[str], stops: Sequence[str] =
 
 def tick_values() -> Column:
     """The values on the colour legend of a surface that has its extremes, rounded to two decimals."""
-    steps = even_steps(F.col("min_prediction"), F.col("max_prediction"), LEGEND_TICKS)
+    steps = even_steps("array(min_prediction, max_prediction)", LEGEND_TICKS)
     return F.transform(steps, lambda value: F.round(value, 2))
 
 

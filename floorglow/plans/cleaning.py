@@ -8,9 +8,8 @@ from floorglow.jobs.statistics import run_percentile_trim
 from floorglow.operators.exclusions import drop_blacklisted_vendors, review_vendors
 from floorglow.operators.fields import ARCHIVE_FIELD, metric_values
 from floorglow.operators.outliers import flag_field_outliers, with_iqr_limits, within_limits
-from floorglow.operators.readings import SENSOR, sightings
+from floorglow.operators.readings import SENSOR
 from floorglow.operators.sensor_stats import locate
-from floorglow.operators.visits import sensor_visits
 from floorglow.session import scratch_folder
 from floorglow.sources.tables import Tables
 
@@ -25,9 +24,7 @@ def vendor_blacklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_blacklist_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each client, which makers its fixed equipment comes from and whether its list names them."""
     tables = Tables(spark, data_dir)
-    measurements = tables["measurements"]
-    visits = sensor_visits(sightings(measurements))
-    return review_vendors(measurements, visits, tables["campaigns"], tables["vendor_blacklist"])
+    return review_vendors(tables["measurements"], tables["campaigns"], tables["vendor_blacklist"])
 
 
 def rssi_iqr_trim(spark: SparkSession, data_dir: str) -> DataFrame:

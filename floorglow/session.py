@@ -1,4 +1,4 @@
-"""Session set-up, the cluster's shared folder, and the two ways the library steers execution."""
+"""Session set-up, the cluster's shared folder, and the few ways in which the library steers execution."""
 
 from __future__ import annotations
 
@@ -15,9 +15,18 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lists and sketches here are small, so keep hashing them instead of sorting after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Rows are narrow and compress well, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job runs many short queries: keep their generated code, and spend less on describing them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SMALL_TABLE_BYTES = 16 * 1024**2
+
 
 def build_session(
     app_name: str = "floorglow", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,6 +65,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimiser expects ``rows`` to have, going by their input files. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash ``rows`` over all cores ahead of a step that does much work per row.
 
@@ -64,3 +78,8 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     spark = rows.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(partitions, *keys)
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Spread a table that is too small for its scan to be split over the cores; leave a larger one where it is."""
+    return spread(rows, *rows.columns) if estimated_bytes(rows) < _SMALL_TABLE_BYTES else rows

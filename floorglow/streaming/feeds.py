@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from floorglow.functions.clock import clock_second
+from floorglow.functions.clock import clock_literal
 from floorglow.operators.readings import SITE
 from floorglow.session import spread
 from floorglow.sources.extract_lines import TEXT_FILE_SCHEMA
@@ -19,6 +22,8 @@ from floorglow.sources.tables import SCHEMAS
 REPLAY_BATCHES = 3
 LINES_PER_FILE = 10_000
 
+_DELIVERIES_IN_PREPARATION = 2
+
 StartJob = Callable[[DataFrame], list[StreamingQuery]]
 
 
@@ -49,21 +54,27 @@ def await_all(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay_measurements(measurements: DataFrame, folder: str, job: StartJob, batches: int = REPLAY_BATCHES) -> None:
+def replay_measurements(measurements: DataFrame, landing: str, job: StartJob, batches: int = REPLAY_BATCHES) -> None:
     """Backfill a streaming job from archived measurements, delivered unchanged in their order of arrival.
 
     The job is started for each delivery and stops when it has caught up, as it would under a scheduler.
+    Meanwhile the later deliveries are laid out under hidden names, which the feed ignores.
     """
     spark = measurements.sparkSession
-    arrival = clock_second("loaded_at")
-    first, last = measurements.agg(F.min(arrival), F.max(arrival)).first()
-    delivery = F.floor((arrival - first) * batches / (F.lit(last) - first + 1))
-    measurements.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    feed = Folder(spark, folder)
-    for number in range(batches):
-        if feed.exists(f"waiting/delivery={number}"):
-            feed.move(f"waiting/delivery={number}", f"landing/{number}")
-            await_all(job(measurement_feed(spark, f"{folder}/landing")))
+    first, last = measurements.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first is None:
+        return
+    cuts = [clock_literal(first + (last - first + timedelta(seconds=1)) * part / batches) for part in range(batches + 1)]
+
+    def lay_out(number: int) -> int:
+        delivery = measurements.where((F.col("loaded_at") >= cuts[number]) & (F.col("loaded_at") < cuts[number + 1]))
+        delivery.write.parquet(f"{landing}/_{number}")
+        return number
+
+    with ThreadPoolExecutor(_DELIVERIES_IN_PREPARATION) as pool:
+        for number in pool.map(inheritable_thread_target(spark)(lay_out), range(batches)):
+            Folder(spark, landing).move(f"_{number}", str(number))
+            await_all(job(measurement_feed(spark, landing)))
 
 
 def replay_extract_lines(lines: DataFrame, landing: str, job: StartJob, batches: int = REPLAY_BATCHES) -> None:

@@ -38,8 +38,7 @@ def spark():
             "spark.sql.session.timeZone": "Pacific/Auckland",
             # Tiny inputs never repay the optimising compiler or long plan descriptions.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.maxPlanStringLength": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -24,7 +24,7 @@ from floorglow.operators.quantiles import exact_quantiles, value_counts
 from floorglow.operators.readings import sightings
 from floorglow.operators.sensor_network import sensor_links
 from floorglow.operators.surfaces import cells, hot_zones
-from floorglow.operators.visits import merge_into_visits, sensor_visits
+from floorglow.operators.visits import merge_into_visits
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, ring, shop
 
@@ -64,9 +64,9 @@ def test_quantiles_from_counts_equal_those_of_the_values(spark):
 
 def test_long_stays_can_be_judged_by_the_days_of_the_device_itself(make_tables):
     frames = [frame(at=at) for at in range(0, 7300, 100)] + [frame(device="E", at=day * 86400) for day in range(4)]
-    visits = sensor_visits(sightings(make_tables(measurements=frames)["measurements"]))
+    sighted = sightings(make_tables(measurements=frames)["measurements"])
     for days_per_device, employees in [(False, ["D"]), (True, [])]:
-        flagged = flag_devices(visits, days_per_device).where("is_employee")
+        flagged = flag_devices(sighted, days_per_device).where("is_employee")
         assert [row.mac_address for row in flagged.collect()] == employees
 
 
@@ -112,8 +112,9 @@ def test_sensor_links_are_exact_when_some_events_are_floods(spark):
     for (_, device), sensors in events.items():
         for pair in itertools.combinations(sorted(sensors), 2):
             witnesses[pair].add(device)
-    heard = [(*event, sensor) for event, sensors in events.items() for sensor in sensors]
-    links = sensor_links(spark.createDataFrame(heard, "minute long, mac_address string, id_sensor int"), widest_plain_event=4)
+    parts = [(*event, part) for event, sensors in events.items() for part in (sensors[:2], sensors[1:])]
+    heard = spark.createDataFrame(parts, "minute long, mac_address string, sensors array<int>")
+    links = sensor_links(heard, widest_plain_event=5)
     assert_same_rows(links, [dict(a=a, b=b) for (a, b), devices in witnesses.items() if len(devices) >= 3])
 
 
