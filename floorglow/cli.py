@@ -26,6 +26,7 @@ JOBS: dict[str, Callable] = {
     "load-extracts": extracts.run_extract_load,
     "merge-visits": visit_table.run_visit_merge,
     "export-stats": statistics.run_stats_export,
+    "locate-export": statistics.run_locate_export,
     "locate-stats": statistics.run_locate_stats,
     "screened-stats": statistics.run_screened_stats,
     "trim-signals": statistics.run_percentile_trim,
@@ -69,8 +70,10 @@ _OPTIONS: dict[str, tuple[Callable, str]] = {
     "lookback_days": (int, "days before the run date to use"),
     "days_per_step": (int, "days to publish in one pass"),
     "train": (training.parse_flag, "true to fit models, false to use the latest stored ones"),
+    "shoppers_only": (training.parse_flag, "true to leave out staff, equipment and fleeting devices"),
     "rerun": (training.parse_flag, "true to redo days that are already published"),
     "extracts": (str, "output folder of the extract command, to read instead of the extract_lines table"),
+    "export": (str, "output folder of the export-stats command"),
     "files": (str, "folder of daily statistics files"),
     "pictures": (str, "folder to draw the maps in as well"),
     "quarter_turns": (int, "counter-clockwise quarter turns of each picture"),
@@ -137,7 +140,8 @@ def _run(arguments: argparse.Namespace) -> DataFrame | Sequence[DataFrame] | Non
         tables = replace(tables, overrides={"stored_models": store.read()})
     if arguments.command == "stream":
         feed = feeds.extract_file_feed if arguments.job == "extract-files" else feeds.measurement_feed
-        feeds.await_all(STREAMS[arguments.job](feed(spark, arguments.landing), tables, arguments.out, arguments.interval))
+        arriving = feed(spark, arguments.landing)
+        feeds.await_all(STREAMS[arguments.job](arriving, tables, arguments.out, arguments.interval))
         return None
     job = JOBS[arguments.command]
     return job(tables, arguments.out, **{p.name: getattr(arguments, p.name) for p in _job_parameters(job)})

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from floorglow.functions.clock import HOUR, clock_literal, seconds_between
 from floorglow.jobs.scope import Period, Selection
-from floorglow.operators.joins import join_lookup
 from floorglow.operators.presence import present_readings
 from floorglow.operators.readings import SENSOR, SITE, assign_by_registry, listed_sensors, readings
 from floorglow.session import materialise
@@ -56,19 +55,15 @@ class ClientFiles:
         return stored.withColumn("client", F.url_decode(F.coalesce("client", F.lit("")))).drop("period")
 
 
-def site_extract(tables: Tables, selection: Selection, period: Period) -> DataFrame:
-    """The readings of devices that were inside a selected site, with visit numbers; the registry gives the site."""
-    registry = selection.restrict(tables["sensors"], tables["sensors"])
-    measurements = tables["measurements"].where(period.contains()).drop("loaded_at")
-    return present_readings(readings(assign_by_registry(measurements, registry)))
+def period_readings(tables: Tables, period: Period) -> DataFrame:
+    """The readings of a period, whatever site they are stamped with, as the extracts take them."""
+    return readings(tables["measurements"].where(period.contains()).drop("loaded_at"), need_site=False)
 
 
 def client_extract(tables: Tables, client: str | None, period: Period) -> DataFrame:
-    """As :func:`site_extract`, but with all of a client's sensors taken as one shop."""
-    registry = Selection(client).listings(tables["sensors"])
-    measurements = tables["measurements"].where(period.contains()).drop("loaded_at")
-    rows = assign_by_registry(measurements, registry, "client").withColumn("id_campaign", F.col("stamped_campaign"))
-    return present_readings(readings(rows, "client"), ["client"]).drop("id_campaign")
+    """The readings of devices that were inside, with visit numbers, taking all of a client's sensors as one shop."""
+    listed = listed_sensors(Selection(client).listings(tables["sensors"]), "client")
+    return present_readings(period_readings(tables, period), listed, ["client"])
 
 
 def run_visit_extract(
@@ -78,18 +73,26 @@ def run_visit_extract(
     campaign: int | None = None,
     start: datetime | None = None,
     end: datetime | None = None,
+    shoppers_only: bool = False,
 ) -> DataFrame:
     """Write each site's visit extract for a period with both ends included, and return its rows.
 
-    A site that several clients list is filed under the one that lists most of its sensors.
+    It holds the readings of the devices that were inside, without staff and equipment if ``shoppers_only``.
+    The registry ties sensors to sites; a site that several clients list is filed under the one with most listings.
     """
-    selection, period = Selection(client, campaign), Period(start, end)
-    owners = selection.listings(tables["sensors"]).groupBy(*SITE).agg(F.mode("client", True).alias("client"))
-    rows = site_extract(tables, selection, period)
-    ClientFiles(out, EXTRACT_LAYOUT, selection, period, per_site=True).write(join_lookup(rows, owners, SITE))
+    selection, period, sensors = Selection(client, campaign), Period(start, end), tables["sensors"]
+    owners = selection.listings(sensors).groupBy(*SITE).agg(F.mode("client", deterministic=True).alias("client"))
+    listed = listed_sensors(sensors).join(owners, SITE)
+    rows = present_readings(period_readings(tables, period), listed, SITE, shoppers_only)
+    ClientFiles(out, EXTRACT_LAYOUT, selection, period, per_site=True).write(rows)
     return rows
 
 
+def read_visit_extract(spark: SparkSession, folder: str, selection: Selection, period: Period) -> DataFrame:
+    """The rows that :func:`run_visit_extract` wrote to ``folder`` for a period."""
+    return ClientFiles(folder, EXTRACT_LAYOUT, selection, period, per_site=True).read(spark)
+
+
 def run_client_extract(
     tables: Tables, out: str, client: str | None = None, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
@@ -109,16 +112,22 @@ def run_hourly_slices(
     """
     hours = (end - start) // timedelta(hours=1)
     selection, period = Selection(client, campaign), Period(start, start + timedelta(hours=hours), end_included=False)
-    registry, run = selection.listings(tables["sensors"]), f"{selection.label}_{period.label}"
-    rows = assign_by_registry(tables["measurements"].where(period.contains()).drop("vendor", "loaded_at"), registry)
-    write_report(rows.select(*SENSOR, "mac_address", "date_time", "rssi"), out, run)
-
-    written = read_partitions(tables.spark, f"{out}/run={run}", SLICE_ROWS_SCHEMA, by=[])
-    filled = written.groupBy(*SENSOR, F.floor(seconds_between(clock_literal(start), "date_time") / HOUR).alias("hour")).agg(
-        F.count("*").alias("row_count"), F.count_distinct("mac_address").alias("devices"), F.avg("rssi").alias("mean_rssi")
+    listed, run = listed_sensors(selection.listings(tables["sensors"])), f"{selection.label}_{period.label}"
+    heard = tables["measurements"].where(period.contains()).select("id_sensor", "mac_address", "date_time", "rssi")
+    write_report(assign_by_registry(heard, listed).select(*SITE, *heard.columns), out, run)
+
+    filled = (
+        read_partitions(tables.spark, out, f"{SLICE_ROWS_SCHEMA}, run string", by=["run"])
+        .where(F.col("run") == run)
+        .groupBy(*SENSOR, F.floor(seconds_between(clock_literal(start), "date_time") / HOUR).alias("hour"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("mac_address").alias("devices"),
+            F.avg("rssi").alias("mean_rssi"),
+        )
     )
     every_hour = F.explode(F.slice(F.sequence(F.lit(0), F.lit(hours)), 1, hours))
-    slices = listed_sensors(registry).withColumn("hour", every_hour)
+    slices = listed.withColumn("hour", every_hour)
     one_hour = F.expr("INTERVAL '1' HOUR")
     slice_start = clock_literal(start) + one_hour * F.col("hour")
     return (

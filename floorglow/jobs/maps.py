@@ -112,10 +112,12 @@ def run_archived_day_maps(
     day: date | None = None,
     cov_model: str = "wave",
     trend: str = "cte",
+    pictures: str | None = None,
 ) -> DataFrame:
     """Redraw one archived day in metres with the latest model of a hand-picked family and trend.
 
-    Without a ``day``, each site's last archived day is drawn.
+    Without a ``day``, each site's last archived day is used. Given a folder of ``pictures``, the maps are
+    also drawn there.
     """
     scales = Selection(client).listings(tables["campaigns"]).select(*SITE, "units_per_metre")
     archive = tables["sensor_days"].join(scales, SITE, "left_semi")
@@ -125,6 +127,8 @@ def run_archived_day_maps(
     grids = floor_grids(tables["outlines"].join(scales, SITE, "left_semi"), PRODUCTION_GRID)
     fields = archive_fields(that_day, tables["sensor_positions"])
     surfaces = krige_surfaces(fields, latest_models(picked), grids, ARCHIVE_FIELD, ["fit_date"]).drop("variance")
+    if pictures is not None:
+        draw_surfaces(tables, with_colour_classes(surfaces), ARCHIVE_FIELD, pictures)
     in_metres = {axis: F.transform(axis, lambda units: units / F.col("units_per_metre")) for axis in ("xs", "ys")}
     surfaces = materialise(surfaces.join(scales.hint("shuffle_hash"), SITE).withColumns(in_metres))
     write_surfaces(surfaces, out, [*SITE, "stat_date"])

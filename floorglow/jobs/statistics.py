@@ -7,10 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from floorglow.jobs.extracts import ClientFiles, client_extract
+from floorglow.jobs.extracts import ClientFiles, client_extract, read_visit_extract
 from floorglow.jobs.scope import Period, Selection
 from floorglow.operators.outliers import trim_effects, with_central_limits, within_limits
-from floorglow.operators.readings import SENSOR, SITE, assign_by_registry, sightings
+from floorglow.operators.readings import SENSOR, SITE, assign_by_registry, listed_sensors, sightings
 from floorglow.operators.sensor_stats import (
     LOOKBACK_DAYS,
     extract_contacts,
@@ -22,7 +22,7 @@ from floorglow.operators.sensor_stats import (
     unplaced_sensors,
 )
 from floorglow.session import materialise, spread
-from floorglow.sources.csv_files import DAILY_STATS_LAYOUT, EXTRACT_LAYOUT, PERIOD_STATS_LAYOUT, read_csv, write_csv
+from floorglow.sources.csv_files import DAILY_STATS_LAYOUT, PERIOD_STATS_LAYOUT, read_csv, write_csv
 from floorglow.sources.extract_lines import good_lines, parse_lines
 from floorglow.sources.partitions import write_report
 from floorglow.sources.tables import Tables
@@ -57,15 +57,16 @@ def extract_stats(
     if extracts is None:
         rows = good_lines(parse_lines(selection.restrict(tables["extract_lines"], tables["sensors"])))
     else:
-        rows = ClientFiles(extracts, EXTRACT_LAYOUT, selection, period, per_site=True).read(tables.spark)
+        rows = read_visit_extract(tables.spark, extracts, selection, period)
     return placed_stats(extract_contacts(rows.where(period.contains())), tables["sensor_positions"])
 
 
 def lookback_contacts(tables: Tables, selection: Selection, run_date: date, lookback_days: int) -> DataFrame:
     """The screened contacts of the days before ``run_date``, with sensors tied to sites by the registry."""
-    recent = tables["measurements"].where(Period.before(run_date, lookback_days).contains()).drop("vendor", "loaded_at")
-    registry = selection.restrict(tables["sensors"], tables["sensors"])
-    return screened_contacts(sightings(assign_by_registry(recent, registry)))
+    recent = sightings(tables["measurements"].where(Period.before(run_date, lookback_days).contains()), need_site=False)
+    listed = listed_sensors(selection.restrict(tables["sensors"], tables["sensors"]))
+    narrow = recent.select("id_sensor", "mac_address", "day", "second", "rssi")
+    return screened_contacts(assign_by_registry(narrow, listed))
 
 
 def run_screened_stats(
@@ -85,6 +86,11 @@ def run_screened_stats(
     return stats
 
 
+def _export_files(root: str, selection: Selection, period: Period) -> dict[str, ClientFiles]:
+    layouts = {"period": PERIOD_STATS_LAYOUT, "daily": DAILY_STATS_LAYOUT}
+    return {name: ClientFiles(f"{root}/{name}", layout, selection, period) for name, layout in layouts.items()}
+
+
 def run_stats_export(
     tables: Tables, out: str, client: str | None = None, start: datetime | None = None, end: datetime | None = None
 ) -> SensorStats:
@@ -92,8 +98,8 @@ def run_stats_export(
     period = Period(start, end, end_included=False)
     contacts = frame_contacts(client_extract(tables, client, period), "client")
     stats = SensorStats.split(summarise_days_and_period(contacts, ["client", "id_sensor"]))
-    ClientFiles(f"{out}/period", PERIOD_STATS_LAYOUT, Selection(client), period).write(stats.period, spread)
-    ClientFiles(f"{out}/daily", DAILY_STATS_LAYOUT, Selection(client), period).write(stats.daily, spread)
+    for name, files in _export_files(out, Selection(client), period).items():
+        files.write(getattr(stats, name), spread)
     return stats
 
 
@@ -112,6 +118,25 @@ def run_locate_stats(tables: Tables, out: str, files: str) -> DataFrame:
     return located
 
 
+def run_locate_export(
+    tables: Tables,
+    out: str,
+    export: str,
+    client: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> SensorStats:
+    """Read both files of a statistics export, and write them with each sensor's place at each site of the client."""
+    selection, period = Selection(client), Period(start, end, end_included=False)
+    owners = tables["campaigns"].select(*SITE, "client")
+    places = tables["sensor_positions"].select(*SENSOR, "x", "y").join(owners, SITE)
+    located = {}
+    for name, files in _export_files(export, selection, period).items():
+        located[name] = materialise(files.read(tables.spark).join(places, ["client", "id_sensor"]))
+        write_report(located[name], f"{out}/{name}", f"{selection.label}_{period.label}")
+    return SensorStats(**located)
+
+
 def run_percentile_trim(tables: Tables, out: str, percent: float = 95) -> DataFrame:
     """Write the measurements within the central ``percent`` of their site's signals; return the effect per sensor."""
     measurements = tables["measurements"]

@@ -19,7 +19,9 @@ class PathLossFit:
     power at one metre. The cost of a place is how far they disagree.
     """
 
-    def __init__(self, counts: np.ndarray, x: np.ndarray, y: np.ndarray, level: np.ndarray, units_per_metre: np.ndarray):
+    def __init__(
+        self, counts: np.ndarray, x: np.ndarray, y: np.ndarray, level: np.ndarray, units_per_metre: np.ndarray
+    ):
         self._counts, self._x, self._y, self._level = counts, x, y, level
         self._starts = np.cumsum(counts) - counts
         self._to_square_metres = np.repeat(units_per_metre**-2.0, counts)

@@ -58,11 +58,11 @@ def registry_positions(sensors: DataFrame) -> DataFrame:
 def reconcile_registry(sensors: DataFrame, positions: DataFrame, measurements: DataFrame) -> DataFrame:
     """Per site and sensor known to any of the three tables, what each says about it."""
     listings = sensors.where(F.col("id_campaign").isNotNull()).groupBy(*SENSOR).agg(F.count("*").alias("listings"))
-    surveyed = (
-        positions.select(*SENSOR, F.col("x").alias("surveyed_x"), F.col("y").alias("surveyed_y"))
+    placed = (
+        positions.select(*SENSOR, F.col("x").alias("placed_x"), F.col("y").alias("placed_y"))
         .join(registry_positions(sensors), SENSOR, "left")
         .groupBy(*SENSOR, F.lit(True).alias("placed"))
-        .agg(F.max(F.hypot(F.col("x") - F.col("surveyed_x"), F.col("y") - F.col("surveyed_y"))).alias("drift"))
+        .agg(F.max(F.hypot(F.col("x") - F.col("placed_x"), F.col("y") - F.col("placed_y"))).alias("drift"))
     )
     reporting = (
         measurements.where(F.col("id_campaign").isNotNull())
@@ -71,7 +71,7 @@ def reconcile_registry(sensors: DataFrame, positions: DataFrame, measurements: D
     )
     sites_listing = F.count("listings").over(Window.partitionBy("id_sensor"))
     return (
-        listings.join(surveyed, SENSOR, "full")
+        listings.join(placed, SENSOR, "full")
         .join(reporting, SENSOR, "full")
         .withColumn("other_sites", sites_listing - F.col("listings").isNotNull().cast("long"))
         .fillna({"listings": 0, "placed": False, "row_count": 0})
@@ -144,16 +144,16 @@ def find_outages(measurements: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def extract_funnel(measurements: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per listed site and stage of the visit extract, the rows, devices and sensors that are left."""
-    rows = assign_by_registry(measurements.drop("vendor", "loaded_at"), sensors)
+    listed = listed_sensors(sensors)
     complete = F.isnotnull("mac_address") & F.isnotnull("rssi")
-    passing = device_presence(readings(rows)).where("passes").select(*DEVICE, "passes")
+    passing = device_presence(readings(measurements, need_site=False), listed).where("passes").select(*DEVICE, "passes")
+    heard = measurements.groupBy("id_sensor", "mac_address").agg(
+        F.count("*").alias("registered"),
+        F.count_if(complete).alias("complete"),
+        F.count_if(complete & (F.col("rssi") >= SIGNAL_FLOOR)).alias("strong"),
+    )
     contacts = (
-        rows.groupBy(*DEVICE, "id_sensor")
-        .agg(
-            F.count("*").alias("registered"),
-            F.count_if(complete).alias("complete"),
-            F.count_if(complete & (F.col("rssi") >= SIGNAL_FLOOR)).alias("strong"),
-        )
+        assign_by_registry(heard, listed)
         .join(passing, DEVICE, "left")
         .withColumn("present", F.when(F.col("passes"), F.col("strong")).otherwise(0))
     )
@@ -171,5 +171,5 @@ def extract_funnel(measurements: DataFrame, sensors: DataFrame) -> DataFrame:
             F.count("id_sensor").alias("sensors"),
         )
     )
-    every_stage = listed_sensors(sensors).select(*SITE).distinct().withColumn("stage", F.explode(F.lit(FUNNEL_STAGES)))
+    every_stage = listed.select(*SITE).distinct().withColumn("stage", F.explode(F.lit(FUNNEL_STAGES)))
     return every_stage.join(counted, [*SITE, "stage"], "left").fillna(0, ["row_count", "devices", "sensors"])

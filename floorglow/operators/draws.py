@@ -86,7 +86,9 @@ def surface_draws(
         draw,
         keys,
         takes=["map_hash", "points", "model", "grid"],
-        returns="cells bigint, draw array<int>, floor_min array<double>, floor_mean array<double>, floor_max array<double>",
+        returns=(
+            "cells bigint, draw array<int>, floor_min array<double>, floor_mean array<double>, floor_max array<double>"
+        ),
     )
     extent = ["floor_min", "floor_mean", "floor_max"]
     return unnest(solved, "draw", *extent).select(*keys, "draw", "cells", *extent)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorglow.functions.clock import HOUR, second_of_day
-from floorglow.operators.joins import SALTS, join_lookup
+from floorglow.operators.joins import join_lookup
 from floorglow.operators.readings import DEVICE, SITE, sightings
 from floorglow.operators.visits import sensor_visits, span_seconds
 
@@ -41,7 +41,7 @@ def flag_workers(site_visits: DataFrame) -> DataFrame:
 
 
 def flag_devices(sighted: DataFrame, days_per_device: bool = False) -> DataFrame:
-    """Judge every device in some sightings by its visits to single sensors.
+    """Judge every device in some sightings by its visits to single sensors, and count its ``frames``.
 
     Fixed equipment stays five hours at one sensor. Employees keep returning to a sensor, arrive before opening
     time, or stay two hours when the data covers more than three days: the site's days or, with
@@ -55,11 +55,14 @@ def flag_devices(sighted: DataFrame, days_per_device: bool = False) -> DataFrame
             F.max("visit").alias("visits"),
             F.min(second_of_day("first_second")).alias("arrival"),
             F.count_distinct("id_sensor").alias("sensors"),
+            F.sum("frames").alias("frames"),
         )
     )
-    counted_for, salts = (DEVICE, 1) if days_per_device else (SITE, SALTS)
-    days = sighted.groupBy(*counted_for).agg(F.count_distinct("day").alias("days"))
-    devices = join_lookup(devices, days, counted_for, salts=salts)
+    days = F.count_distinct("day").alias("days")
+    if days_per_device:
+        devices = devices.join(sighted.groupBy(*DEVICE).agg(days), DEVICE)
+    else:
+        devices = join_lookup(devices, sighted.groupBy(*SITE).agg(days), SITE)
     is_employee = (
         (F.col("visits") >= STAFF_VISIT_NUMBER)
         | (F.col("arrival") < OPENING_TIME)
@@ -67,6 +70,7 @@ def flag_devices(sighted: DataFrame, days_per_device: bool = False) -> DataFrame
     )
     flags = devices.select(
         *DEVICE,
+        "frames",
         (F.col("longest") >= FIXED_STAY).alias("is_fixed"),
         is_employee.alias("is_employee"),
         (F.col("sensors") <= VIEWER_SENSORS).alias("is_viewer"),

@@ -47,7 +47,7 @@ def floor_grids(outlines: DataFrame, size: int) -> DataFrame:
 
 def grid_nodes(grids: DataFrame) -> DataFrame:
     """One row per node of every grid."""
-    nodes = grids.select(*SITE, "grid.*").select(*SITE, "xs", "ys", F.posexplode_outer("covered").alias("node", "covered"))
+    nodes = grids.select(*SITE, "grid.xs", "grid.ys", F.posexplode_outer("grid.covered").alias("node", "covered"))
     return nodes.selectExpr(*SITE, *NODE_COLUMNS, "covered")
 
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from floorglow.session import estimated_bytes, materialise
+from floorglow.session import estimated_bytes, materialise, parallelism
 
 SALTS = 32
+HEAVY_KEYS = 1000
+
+# Spark's broadcast threshold is meant for compressed files, while lookups are measured uncompressed.
+_COMPRESSION_RATIO = 6
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -36,31 +40,41 @@ def _bytes_of(value: str, data_type: DataType) -> str:
 class Lookup:
     """A table that is computed once and measured, to be joined without sending a hot key's rows to one task.
 
-    Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the large side stays where it is. Beyond
-    that, every key is split ``salts`` ways by a hash of the row, which a retried task repeats exactly, and
-    adaptive execution splits whatever is still oversized. Pass ``salts=1`` where the key is already fine-grained
-    and copies of the lookup would cost more than they save.
+    If it is small it is broadcast, and the large side stays where it is. Otherwise keys are split by a *salt*
+    and the lookup's rows are copied to every part. Where a ``weight`` column tells how many rows each key has,
+    only the heaviest keys are split, but over the whole cluster; without one, every key is split a few ways.
     """
 
-    def __init__(self, table: DataFrame, salts: int = SALTS):
+    def __init__(self, table: DataFrame, weight: str | None = None):
         self._table = materialise(table)
-        self._salts = salts
+        self._weight = weight
         row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
         self._bytes = self._table.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
+    def _salt_counter(self, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """A transform that gives either side of the join the number of ``salts`` of each row's key."""
+        if self._weight is None:
+            return lambda side: side.withColumn("salts", F.lit(SALTS))
+        heaviest = self._table.orderBy(F.desc(self._weight)).limit(HEAVY_KEYS)
+        heavy = materialise(heaviest.select(*on, F.lit(parallelism(heaviest.sparkSession)).alias("salts")).distinct())
+        return lambda side: side.join(F.broadcast(heavy), list(on), "left").fillna({"salts": 1})
+
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` with the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self._bytes <= _broadcast_limit(rows.sparkSession):
+        if self._bytes <= _COMPRESSION_RATIO * _broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(self._table), list(on), how)
-        salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(self._salts)))
-        copies = self._table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
+        count_salts = self._salt_counter(on)
+        # The partition number parts even exact copies of a row, and a retried task arrives at the same salts.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("salts"))
+        salted = count_salts(rows).select(*rows.columns, salt.alias("salt"))
+        copies = count_salts(self._table).selectExpr("*", "explode(sequence(0, salts - 1)) AS salt").drop("salts")
         return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", weight: str | None = None
 ) -> DataFrame:
     """Join ``rows`` with a :class:`Lookup`, unless its input files are so small that Spark broadcasts it unasked."""
     if estimated_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
         return rows.join(lookup, list(on), how)
-    return Lookup(lookup, salts).join_to(rows, on, how)
+    return Lookup(lookup, weight).join_to(rows, on, how)

@@ -65,7 +65,8 @@ def models_as_of(site_days: DataFrame, stored: DataFrame) -> DataFrame:
     """
     described = F.struct("fit_date", "trend", "cov_model").alias("fitted")
     fits = stored.select(*SITE_METRIC, F.col("fit_date").alias("stat_date"), described)
-    dates = site_days.select("id_campaign", "stat_date").distinct().withColumn("metric", F.explode(F.lit(list(METRICS))))
+    every_metric = F.explode(F.lit(list(METRICS)))
+    dates = site_days.select("id_campaign", "stat_date").distinct().withColumn("metric", every_metric)
     timeline = Window.partitionBy(*SITE_METRIC).orderBy("stat_date", F.col("fitted").isNull())
     return (
         dates.unionByName(fits, allowMissingColumns=True)

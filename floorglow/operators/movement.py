@@ -107,7 +107,8 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         heard = batch["heard"]
         sensor_x, sensor_y, level = (member.to_numpy() for member in heard.flatten().flatten())
-        fit = PathLossFit(heard.value_lengths().to_numpy(), sensor_x, sensor_y, level, batch["units_per_metre"].to_numpy())
+        counts, units_per_metre = heard.value_lengths().to_numpy(), batch["units_per_metre"].to_numpy()
+        fit = PathLossFit(counts, sensor_x, sensor_y, level, units_per_metre)
         start, low, high = ([batch[axis + end].to_numpy() for axis in "xy"] for end in ("", "_low", "_high"))
         results = dict(zip(["x", "y", "power", "cost"], fit.minimise(start, low, high)))
         yield pa.RecordBatch.from_pydict({name: batch[name] for name in [*_DEVICE_MINUTE, "sensors"]} | results)

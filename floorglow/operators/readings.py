@@ -19,29 +19,29 @@ DEVICE = ["id_campaign", "mac_address"]
 SENSOR = ["id_campaign", "id_sensor"]
 
 
-def sightings(measurements: DataFrame, owner: str = "id_campaign") -> DataFrame:
-    """The measurements that have a device, a signal and an ``owner``: a site, or a client."""
-    known = F.col(owner).isNotNull() & F.col("mac_address").isNotNull() & F.col("rssi").isNotNull()
-    return measurements.where(known).withColumns({"day": F.to_date("date_time"), "second": clock_second("date_time")})
+def sightings(measurements: DataFrame, need_site: bool = True) -> DataFrame:
+    """The measurements with a device and a signal, and with a site unless that is to come from elsewhere."""
+    needed = ["mac_address", "rssi", *(SITE if need_site else [])]
+    complete = measurements.where(" AND ".join(f"{name} IS NOT NULL" for name in needed))
+    return complete.withColumns({"day": F.to_date("date_time"), "second": clock_second("date_time")})
 
 
-def readings(measurements: DataFrame, owner: str = "id_campaign", floor: int = SIGNAL_FLOOR) -> DataFrame:
+def readings(measurements: DataFrame, need_site: bool = True, floor: int = SIGNAL_FLOOR) -> DataFrame:
     """The sightings whose signal reaches ``floor``; weaker ones come from outside the shop."""
-    return sightings(measurements.where(F.col("rssi") >= floor), owner)
+    return sightings(measurements.where(F.col("rssi") >= floor), need_site)
 
 
 def listed_sensors(sensors: DataFrame, owner: str = "id_campaign") -> DataFrame:
-    """The registry's distinct pairs of ``owner`` and sensor."""
+    """The registry's distinct pairs of a sensor and its ``owner``: a site, or a client."""
     return sensors.where(F.col(owner).isNotNull()).select(owner, "id_sensor").distinct()
 
 
-def assign_by_registry(measurements: DataFrame, sensors: DataFrame, owner: str = "id_campaign") -> DataFrame:
-    """Give each measurement once to every site or client that lists its sensor.
+def assign_by_registry(measurements: DataFrame, listed: DataFrame) -> DataFrame:
+    """Give each measurement once to every owner under which its sensor is ``listed``.
 
     The site that the sensor itself stamped on the row is kept as ``stamped_campaign``.
     """
-    stamped = measurements.withColumnRenamed("id_campaign", "stamped_campaign")
-    return join_lookup(stamped, listed_sensors(sensors, owner), ["id_sensor"])
+    return join_lookup(measurements.withColumnRenamed("id_campaign", "stamped_campaign"), listed, ["id_sensor"])
 
 
 def collapse_pings(rows: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def cluster_sensors(measurements: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each reporting sensor's cluster of linked sensors, and the site under which most of those are listed."""
     # The stamped site only cuts an event into parts of one shop's size; it has no bearing on the links.
     heard = materialise(
-        readings(measurements, owner="id_sensor")
+        readings(measurements, need_site=False)
         .groupBy(floor_to("second", MINUTE).alias("minute"), "mac_address", "id_campaign")
         .agg(F.collect_set("id_sensor").alias("sensors"))
     )

@@ -70,8 +70,8 @@ def screened_contacts(sightings: DataFrame) -> DataFrame:
     Devices are judged first, on compact visits, so the always-on ones are gone before any ping is sorted.
     Visits keep the length they had before outliers were removed.
     """
-    shoppers = flag_devices(sightings).where(~F.col("excluded")).select(*DEVICE)
-    theirs = join_lookup(sightings.select(*SENSOR_DEVICE, "day", "second", "rssi"), shoppers, DEVICE, salts=1)
+    verdicts = flag_devices(sightings).select(*DEVICE, "frames", "excluded")
+    theirs = join_lookup(sightings, verdicts, DEVICE, weight="frames").where(~F.col("excluded"))
     pings = materialise(
         mark_moments(collapse_pings(theirs), SENSOR_DEVICE, SENSOR_VISIT_GAP).select(
             *SENSOR, *_VISIT, "rssi", (span_seconds() / MINUTE).alias("span_minutes")

@@ -52,7 +52,9 @@ def rolling_reach(daily_sketches: DataFrame, days: int = REACH_DAYS) -> DataFram
     return merged.select(*SITE, "day", "days_present", _estimate(F.col("devices")).alias("approx_reach"))
 
 
-def approximate_quantiles(rows: DataFrame, keys: Sequence[str], value: str, ranks: Sequence[int], out_of: int) -> DataFrame:
+def approximate_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Sequence[int], out_of: int
+) -> DataFrame:
     """Per group and ``rank`` out of ``out_of``: the group's ``size`` and a ``value`` of its own near that rank."""
     shares = [rank / out_of for rank in ranks]
     groups = rows.groupBy(*keys).agg(
@@ -68,7 +70,8 @@ def _frequent_in_partition(batches: Iterator[pa.RecordBatch], counters: int) ->
     unattributed = 0
     for batch in batches:
         tally = pa.table(batch["mac_address"].value_counts().flatten(), schema=summary.schema)
-        merged = pa.concat_tables([summary, tally]).group_by("mac_address", use_threads=False).aggregate([("rows", "sum")])
+        both = pa.concat_tables([summary, tally])
+        merged = both.group_by("mac_address", use_threads=False).aggregate([("rows", "sum")])
         rows = merged["rows_sum"].to_numpy()
         cut = np.partition(rows, -counters - 1)[-counters - 1] if len(rows) > counters else 0
         unattributed += int(np.minimum(rows, cut).sum())
@@ -84,7 +87,9 @@ def chatty_devices(measurements: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters = math.ceil(4 / share)
     addresses = measurements.select("mac_address").where(F.isnotnull("mac_address"))
-    summaries = addresses.mapInArrow(lambda part: _frequent_in_partition(part, counters), "mac_address string, rows bigint")
+    summaries = addresses.mapInArrow(
+        lambda batches: _frequent_in_partition(batches, counters), "mac_address string, rows bigint"
+    )
     merged = materialise(summaries.groupBy("mac_address").agg(F.sum("rows").alias("approx_rows")))
     total = merged.agg(F.sum("approx_rows")).first()[0] or 0
     chatty = merged.where(F.isnotnull("mac_address") & (F.col("approx_rows") >= total * share / 2))

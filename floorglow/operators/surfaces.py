@@ -42,7 +42,7 @@ def with_extremes(surfaces: DataFrame) -> DataFrame:
 
     They come out of a generator, which keeps the optimiser from moving them into per-cell expressions.
     """
-    extremes = F.struct(F.array_min("prediction").alias("min_prediction"), F.array_max("prediction").alias("max_prediction"))
+    extremes = F.expr("struct(array_min(prediction) AS min_prediction, array_max(prediction) AS max_prediction)")
     return surfaces.select("*", F.inline(F.array(extremes)))
 
 
@@ -74,7 +74,8 @@ def raster_rows(surfaces: DataFrame, keys: Sequence[str], stops: Sequence[str] =
     colours = F.transform("colour_class", lambda number: scale[F.coalesce(number, F.lit(CLASSES))])
     rows = F.transform("ys", lambda _, gy: F.slice("colour_class", gy * width + 1, width))
     classes = with_colour_classes(made(surfaces)).select(*keys, "xs", "ys", "colour_class")
-    return classes.select(*keys, F.posexplode(rows).alias("gy", "colour_class")).select(*keys, "gy", colours.alias("colours"))
+    per_row = classes.select(*keys, F.posexplode(rows).alias("gy", "colour_class"))
+    return per_row.select(*keys, "gy", colours.alias("colours"))
 
 
 def tick_values() -> Column:

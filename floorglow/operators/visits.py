@@ -121,8 +121,10 @@ def sensor_visits(sightings: DataFrame) -> DataFrame:
     ``pings`` counts the distinct seconds heard, which each minute holds as the bits of one number.
     """
     second_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("second", F.lit(MINUTE)).cast("int"))
-    minutes = stretches(sightings, SENSOR_DEVICE, F.bit_count(F.bit_or(second_bit)).alias("pings"), width=MINUTE)
-    visits = merge_into_visits(minutes, SENSOR_DEVICE, F.sum("pings").alias("pings"), max_gap=SENSOR_VISIT_GAP)
+    per_minute = [F.bit_count(F.bit_or(second_bit)).alias("pings"), F.count("*").alias("frames")]
+    minutes = stretches(sightings, SENSOR_DEVICE, *per_minute, width=MINUTE)
+    totals = [F.sum(name).alias(name) for name in ("pings", "frames")]
+    visits = merge_into_visits(minutes, SENSOR_DEVICE, *totals, max_gap=SENSOR_VISIT_GAP)
     return visits.withColumn("visit", F.col("visit") + 1)
 
 

@@ -58,4 +58,5 @@ def model_variogram_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable stored model's semivariance beside the observed one, bin by bin."""
     plain = variograms.variograms(_fields(spark, data_dir), ARCHIVE_FIELD, variograms.PLAIN)
     curves = variograms.model_curves(plain, usable_models(Tables(spark, data_dir)["stored_models"]), ARCHIVE_FIELD)
-    return curves.select(*ARCHIVE_FIELD, "bin", "fit_date", "cov_model", "distance", "semivariance", "model_semivariance")
+    compared = ["distance", "semivariance", "model_semivariance"]
+    return curves.select(*ARCHIVE_FIELD, "bin", "fit_date", "cov_model", *compared)

@@ -56,7 +56,7 @@ def sensor_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device at a site, flagged as fixed equipment, an employee or an onlooker."""
-    return flag_devices(sightings(Tables(spark, data_dir)["measurements"]))
+    return flag_devices(sightings(Tables(spark, data_dir)["measurements"])).drop("frames")
 
 
 def signal_floor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ DWELL_PER_CENT = (50, 90, 99)
 def approx_unique_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct devices per shop and day, per shop and per client."""
     tables = Tables(spark, data_dir)
-    return sketches.unique_devices(sketches.daily_device_sketches(readings(tables["measurements"])), tables["campaigns"])
+    daily_sketches = sketches.daily_device_sketches(readings(tables["measurements"]))
+    return sketches.unique_devices(daily_sketches, tables["campaigns"])
 
 
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,12 @@ def visit_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _in_file_order(rows, "id_campaign")
 
 
+def shopper_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit extract without the devices that come too often, stay too long or hardly stay at all."""
+    rows = run_visit_extract(Tables(spark, data_dir), scratch_folder(spark, "shopper-extract"), shoppers_only=True)
+    return _in_file_order(rows, "id_campaign")
+
+
 def client_visit_extract(
     spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END
 ) -> DataFrame:

@@ -7,6 +7,12 @@ WITH {extract("id_campaign")}
 SELECT id_campaign, id_sensor, rssi, date_time, stamped_campaign, mac_address, vendor, date_diaria, visit
 FROM numbered"""
 
+SHOPPER_EXTRACT = f"""{VISIT_EXTRACT}
+SEMI JOIN (SELECT id_campaign, mac_address
+           FROM (SELECT id_campaign, mac_address, day, visit, sum(gap) AS permanency FROM numbered GROUP BY ALL)
+           GROUP BY ALL HAVING max(visit) < 5 AND max(permanency) BETWEEN 30 AND 7200)
+    USING (id_campaign, mac_address)"""
+
 CLIENT_VISIT_EXTRACT = f"""
 WITH {extract("client", REPORTING_PERIOD)}
 SELECT client, id_sensor, rssi, date_time, stamped_campaign AS id_campaign, mac_address, vendor, date_diaria, visit

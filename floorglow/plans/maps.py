@@ -49,7 +49,8 @@ def single_day_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells, in metres, of each site's last archived day under its wave model."""
     redrawn = maps.run_archived_day_maps(Tables(spark, data_dir), scratch_folder(spark, "day-maps"))
     in_metres = [F.col("x").alias("x_metres"), F.col("y").alias("y_metres")]
-    return cells(redrawn, ARCHIVE_FIELD, "prediction").select(*SITE_METRIC, "gx", "gy", "stat_date", *in_metres, "prediction")
+    on_floor = cells(redrawn, ARCHIVE_FIELD, "prediction")
+    return on_floor.select(*SITE_METRIC, "gx", "gy", "stat_date", *in_metres, "prediction")
 
 
 def stored_model_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from floorglow.functions.clock import unpadded_day
 from floorglow.jobs.statistics import (
     extract_stats,
+    run_locate_export,
     run_locate_stats,
     run_screened_stats,
     run_stats_export,
@@ -24,15 +25,30 @@ from floorglow.sources.tables import Tables
 
 LOOKBACK_RUN_DATE = PERIOD_END.date()
 
+_EXPORTED = ["client", "id_sensor", "date_diaria", "mean_rssi", "device_count", "mean_minutes"]
+
+
+def _by_day_and_all(stats: SensorStats) -> DataFrame:
+    daily = stats.daily.withColumn("date_diaria", unpadded_day("day")).drop("day")
+    return daily.unionByName(stats.period.withColumn("date_diaria", F.lit("all")))
+
 
 def sensor_stats_export(
     spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END
 ) -> DataFrame:
     """Each client's exported signal, devices and stay per sensor: by day, and for the period under the day ``all``."""
     stats = run_stats_export(Tables(spark, data_dir), scratch_folder(spark, "stats-export"), start=start, end=end)
-    daily = stats.daily.withColumn("date_diaria", unpadded_day("day")).drop("day")
-    both = daily.unionByName(stats.period.withColumn("date_diaria", F.lit("all")))
-    return both.select("client", "id_sensor", "date_diaria", "mean_rssi", "device_count", "mean_minutes")
+    return _by_day_and_all(stats).select(_EXPORTED)
+
+
+def exported_stats_locate(
+    spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END
+) -> DataFrame:
+    """The same export, read back from its two files and placed on the floor plans of the client's sites."""
+    tables, out = Tables(spark, data_dir), scratch_folder(spark, "located-export")
+    run_stats_export(tables, f"{out}/export", start=start, end=end)
+    located = run_locate_export(tables, out, f"{out}/export", start=start, end=end)
+    return _by_day_and_all(located).select(*_EXPORTED, "id_campaign", "x", "y")
 
 
 def stats_files_locate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ FROM (SELECT *, epoch(max(seen_at) OVER same_visit - min(seen_at) OVER same_visi
       FROM numbered WINDOW same_visit AS (PARTITION BY client, mac_address, day, visit)) spans
 GROUP BY client, id_sensor, ROLLUP (spans.date_diaria)"""
 
+EXPORTED_STATS_LOCATE = f"""
+SELECT exported.*, id_campaign, x, y
+FROM ({SENSOR_STATS_EXPORT}) exported
+JOIN campaigns USING (client) JOIN sensor_positions USING (id_campaign, id_sensor)"""
+
 STATS_FILES_LOCATE = "SELECT d.*, x, y FROM sensor_days d JOIN sensor_positions USING (id_campaign, id_sensor)"
 
 LOOKBACK_SENSOR_MEANS = """

@@ -70,14 +70,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of partitions that keeps the whole cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash ``rows`` over all cores ahead of a step that does much work per row.
 
     Adaptive execution sizes partitions by bytes and would hand such small rows to a few tasks.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def replay_measurements(measurements: DataFrame, landing: str, job: StartJob, ba
     first, last = measurements.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     if first is None:
         return
-    cuts = [clock_literal(first + (last - first + timedelta(seconds=1)) * part / batches) for part in range(batches + 1)]
+    length = (last - first + timedelta(seconds=1)) / batches
+    cuts = [clock_literal(first + length * number) for number in range(batches + 1)]
 
     def lay_out(number: int) -> int:
         delivery = measurements.where((F.col("loaded_at") >= cuts[number]) & (F.col("loaded_at") < cuts[number + 1]))

@@ -65,7 +65,8 @@ def sensor_days() -> Rollup:
     keys = [*SENSOR, "day"]
 
     def reduce(batch: DataFrame) -> DataFrame:
-        return readings(batch).groupBy(*keys, "mac_address").agg(*signal_totals(), F.max("date_time").alias("last_seen"))
+        last_seen = F.max("date_time").alias("last_seen")
+        return readings(batch).groupBy(*keys, "mac_address").agg(*signal_totals(), last_seen)
 
     def finish(devices: DataFrame) -> DataFrame:
         return devices.groupBy(*keys).agg(
@@ -88,9 +89,11 @@ def sliding_audience() -> Rollup:
 
     def reduce(batch: DataFrame) -> DataFrame:
         # Readings are totalled per slide first, so it is totals that are copied into the overlapping windows.
-        slides = readings(batch).groupBy(*DEVICE, floor_to("second", AUDIENCE_SLIDE).alias("slide")).agg(*signal_totals())
+        slide = floor_to("second", AUDIENCE_SLIDE).alias("slide")
+        slides = readings(batch).groupBy(*DEVICE, slide).agg(*signal_totals())
         window = F.window(timestamp_of("slide"), f"{AUDIENCE_WINDOW} seconds", f"{AUDIENCE_SLIDE} seconds")
-        ends = {"window_start": F.col("window.start"), "window_end": F.col("window.end"), "day": F.to_date("window.start")}
+        start, end = F.col("window.start"), F.col("window.end")
+        ends = {"window_start": start, "window_end": end, "day": F.to_date(start)}
         return slides.withColumn("window", window).withColumns(ends).drop("slide", "window")
 
     def finish(devices: DataFrame) -> DataFrame:
@@ -129,6 +132,7 @@ def long_stay_alerts() -> Rollup:
         )
 
     schema = (
-        "id_campaign bigint, mac_address string, first_seen timestamp_ntz, alert string, alert_at timestamp_ntz, day date"
+        "id_campaign bigint, mac_address string, first_seen timestamp_ntz, alert string, "
+        "alert_at timestamp_ntz, day date"
     )
     return Rollup(keys, reduce, finish, schema)

@@ -58,14 +58,16 @@ def start_visit_sessions(feed: DataFrame, out: str, interval: str | None = None)
         .agg(F.count("*").alias("count"), F.max("rssi").alias("max"))
     )
     visits = _as_visits(sessions).writeStream.format("parquet").partitionBy("day").option("path", f"{out}/visits")
-    set_aside = rows.where(untimely).select(feed.columns).writeStream.format("parquet").option("path", f"{out}/set_aside")
+    untimely_rows = rows.where(untimely).select(feed.columns)
+    set_aside = untimely_rows.writeStream.format("parquet").option("path", f"{out}/set_aside")
 
     # A query copies the settings when it starts, so the caller's session can have its own value back at once.
     settings = feed.sparkSession.conf
     before = settings.get(_MERGE_BEFORE_SHUFFLE)
     settings.set(_MERGE_BEFORE_SHUFFLE, True)
     try:
-        return [start(visits, f"{out}/progress/visits", interval), start(set_aside, f"{out}/progress/set_aside", interval)]
+        writers = {"visits": visits, "set_aside": set_aside}
+        return [start(writer, f"{out}/progress/{name}", interval) for name, writer in writers.items()]
     finally:
         settings.set(_MERGE_BEFORE_SHUFFLE, before)
 

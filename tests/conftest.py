@@ -37,11 +37,15 @@ def spark():
             # A zone with daylight saving, on which no result may depend.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             # Tiny inputs never repay the optimising compiler or long plan descriptions.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.maxPlanStringLength": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Jobs on a handful of rows spend their time planning. Sessions made from this one have the usual settings.
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
     yield session
     session.stop()
 
@@ -53,7 +57,7 @@ def dataset(spark, request, tmp_path_factory):
         folder = write_tables(tmp_path_factory.mktemp("tables"), odd_rows(), added_to=root / "sf0.001")
     else:
         folder = str(root / name)
-    with Dataset(spark, folder) as opened:
+    with Dataset(spark.newSession(), folder) as opened:
         yield opened
 
 

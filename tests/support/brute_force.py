@@ -85,7 +85,8 @@ def independent(trend: str, xy: np.ndarray) -> bool:
 def usable(model) -> bool:
     if model is None or model.trend not in TERMS or model.cov_model not in [*RHO, "pure.nugget"]:
         return False
-    shape = model.cov_model not in SHAPED or 0 < model.kappa <= (2 if model.cov_model == "powered.exponential" else math.inf)
+    largest_kappa = 2 if model.cov_model == "powered.exponential" else math.inf
+    shape = model.cov_model not in SHAPED or 0 < model.kappa <= largest_kappa
     reach = model.phi > 0 or model.cov_model == "pure.nugget"
     return shape and reach and min(model.sigmasq, model.tausq) >= 0 and max(model.sigmasq, model.tausq) > 0
 
@@ -120,13 +121,15 @@ def leave_one_out(model, points: pd.DataFrame) -> list[dict]:
         others = points.drop(index)
         if len(others) and suits(model, places(others)):
             (predicted,), (variance,) = krige(model, others, np.array([[point.x, point.y]]))
-            results.append(dict(id_sensor=point.id_sensor, observed=point.value, predicted=predicted, variance=variance))
+            estimate = dict(predicted=predicted, variance=variance)
+            results.append(dict(id_sensor=point.id_sensor, observed=point.value) | estimate)
     return results
 
 
 def log_likelihoods(matrices: np.ndarray, trend: str, points: pd.DataFrame) -> np.ndarray:
     """The likelihood under each of a stack of covariance matrices, by explicit generalised least squares."""
-    design, values = terms(trend, places(points), places(points)), (points.value - points.value.mean()).to_numpy()[:, None]
+    design = terms(trend, places(points), places(points))
+    values = (points.value - points.value.mean()).to_numpy()[:, None]
     precision = np.linalg.inv(matrices)
     residuals = values - design @ np.linalg.solve(design.T @ precision @ design, design.T @ precision @ values)
     squares = (residuals.mT @ precision @ residuals)[..., 0, 0]
@@ -170,7 +173,8 @@ def variogram(points: pd.DataFrame, variant: str = "v1", runs: int = 0) -> list[
     for number, members in sorted(bins.items()):
         observed, *shuffled = sum((by_point[i] - by_point[j]) ** 2 / 2 for i, j in members) / len(members)
         bounds = dict(lower_bound=min(shuffled), upper_bound=max(shuffled)) if runs else {}
-        rows.append(dict(bin=number, distance=(number - 0.5) * widest / 13, pairs=len(members), semivariance=observed, **bounds))
+        midpoint = (number - 0.5) * widest / 13
+        rows.append(dict(bin=number, distance=midpoint, pairs=len(members), semivariance=observed, **bounds))
     return rows
 
 

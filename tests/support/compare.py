@@ -28,7 +28,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         rows = rows.reset_index(drop=True).astype({name: float for name in actual if actual[name].dtype.kind == "f"})
         return rows.loc[rows.round(6).sort_values(exact_first).index, exact_first].reset_index(drop=True)
 
-    pd.testing.assert_frame_equal(in_order(actual), in_order(expected), check_dtype=False, rtol=tolerance, atol=tolerance)
+    closeness = dict(check_dtype=False, rtol=tolerance, atol=tolerance)
+    pd.testing.assert_frame_equal(in_order(actual), in_order(expected), **closeness)
 
 
 def data_files(folder: str | Path) -> set[Path]:

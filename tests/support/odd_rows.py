@@ -8,7 +8,7 @@ from tests.support.tables import PLACES, combined, frame, listing, model, number
 
 EDGE = 901
 EDGE_CLIENT = "Łódź / 50% = mall"
-AWKWARD_VENDORS = ["", None, "a,b", 'say "hi"', '"', " padded ", "two\nlines", "cr\r\nlf", "back\\", '\\",', "null", "星"]
+AWKWARD_VENDORS = ["", None, "a,b", 'say "hi"', '"', " padded ", "a\nb", "a\r\nb", "back\\", '\\",', "null", "星"]
 
 DAMAGED_LINES = {
     "": "field_count",
@@ -64,7 +64,7 @@ def _edge_frames() -> list[dict]:
     rows += track("bridged", [0, 3000, 9000]) + burst("bridged", 1500, 1, delay=2 * 86400)
     rows += burst("bridged", -4000, 1, delay=4 * 86400)
     # A time that the test session's zone skips, both ends of the reporting period, and a clock before 1970.
-    for start in (datetime(2025, 9, 28, 2, 30), datetime(2025, 9, 26), datetime(2025, 10, 4), datetime(1969, 12, 31, 23, 59)):
+    for start in map(datetime.fromisoformat, ("2025-09-28 02:30", "2025-09-26", "2025-10-04", "1969-12-31 23:59")):
         rows += track("clocks", [0, 59.5, 1799], start=start, delay=60 if start.year > 1970 else 1_759_100_000)
     rows += [frame("unlisted", site=EDGE), frame(f"S{EDGE}-0", "gaps", site=None), frame("spare", "gaps", site=999)]
     return rows + [frame("", "gaps", site=EDGE)]
@@ -110,7 +110,8 @@ def _edge_site() -> dict[str, list[dict]]:
         ],
         device_tags=[
             dict(id_campaign=EDGE, mac_address=device, device_role=role)
-            for device, role in [("gaps", "staff"), ("gaps", "fixed"), ("resent", "passer"), ("resent", "other"), ("", None)]
+            for device, roles in {"gaps": ["staff", "fixed"], "resent": ["passer", "other"], "": [None]}.items()
+            for role in roles
         ],
     )
 
@@ -137,7 +138,9 @@ def odd_rows() -> dict[str, list[dict]]:
     one_shared_spot["stored_models"] += [model(903, day=2, tausq=0.0)]
     one_shared_spot["measurements"] += [frame("S903-0", "gaps", site=903)]
     one_shared_spot["sensor_days"] = [
-        row for row in one_shared_spot["sensor_days"] if (row["id_sensor"], row["stat_date"]) != ("S903-5", date(2025, 8, 18))
+        row
+        for row in one_shared_spot["sensor_days"]
+        if (row["id_sensor"], row["stat_date"]) != ("S903-5", date(2025, 8, 18))
     ]
     return combined(
         shop(EDGE, EDGE_CLIENT),

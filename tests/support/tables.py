@@ -57,7 +57,8 @@ def model(site=1, metric="signal", day=1, **changes) -> dict:
 
 def extract_line(measurement: dict, visit: int = 0) -> str:
     moment = measurement["date_time"]
-    fields = [measurement["id_sensor"], measurement["rssi"], f"{moment:%Y-%m-%d %H:%M:%S}.0", measurement["id_campaign"]]
+    written = f"{moment:%Y-%m-%d %H:%M:%S}.0"
+    fields = [measurement["id_sensor"], measurement["rssi"], written, measurement["id_campaign"]]
     fields += [measurement["mac_address"], measurement["vendor"], f"{moment.year}-{moment.month}-{moment.day}", visit]
     return ",".join(map(str, fields))
 

@@ -72,7 +72,8 @@ def test_spatial_dependence_test(dataset, envelopes):
     expected = []
     for key, points, variants in envelopes:
         dependent = [variant for variant, rows in variants.items() if brute_force.leaves_envelope(rows)]
-        counts = dict(points=len(points), variants_tested=sum(map(bool, variants.values())), variants_dependent=len(dependent))
+        tested = sum(map(bool, variants.values()))
+        counts = dict(points=len(points), variants_tested=tested, variants_dependent=len(dependent))
         expected.append(key | counts | dict(first_variant=next(iter(dependent), None), dependent=bool(dependent)))
     assert_same_rows(dataset.result(dependence.spatial_dependence_test), expected)
 
@@ -83,9 +84,10 @@ def test_model_variogram_curves(dataset, envelopes):
         key
         | {name: row[name] for name in ("bin", "distance", "semivariance")}
         | dict(fit_date=model.fit_date, cov_model=model.cov_model)
-        | dict(model_semivariance=model.tausq + model.sigmasq * (1 - brute_force.rho(model, np.array([row["distance"]]))[0]))
+        | dict(model_semivariance=model.tausq + model.sigmasq * (1 - rho))
         for key, _, variants in envelopes
         for model in filter(brute_force.usable, brute_force.models_of(stored, key))
         for row in variants["v1"]
+        for rho in brute_force.rho(model, np.array([row["distance"]]))
     ]
     assert_same_rows(dataset.result(dependence.model_variogram_curves), expected)

@@ -11,21 +11,24 @@ import pytest
 
 from floorglow.jobs import extracts, statistics
 from floorglow.jobs.reach import read_rolling_reach, run_reach_summaries
+from floorglow.jobs.scope import Period, Selection
 from floorglow.jobs.visit_table import run_visit_merge, visit_table
 from floorglow.sources.folders import Folder
 from tests.support.compare import assert_same_rows, data_files
-from tests.support.odd_rows import DAMAGED_LINES
+from tests.support.odd_rows import AWKWARD_VENDORS, DAMAGED_LINES, odd_rows
 from tests.support.tables import NOON, combined, frame, listing, numbered_lines, shop
 
 DAY = 86400
 
 
 def csv_records(folder: str) -> list[list[str]]:
-    return sorted(record for path in data_files(folder) for record in csv.reader(path.read_text().splitlines()) if record)
+    lines = [line for path in data_files(folder) for line in path.read_text().splitlines() if line]
+    return sorted(csv.reader(lines))
 
 
 def test_extract_files_have_the_eight_fields_and_both_ends_of_the_period(make_tables, out):
-    frames = [frame(at=-0.001), frame(at=0, vendor='A, "B"'), frame(at=1801.25, vendor=None), frame(at=3600), frame(at=3600.001)]
+    inside = [frame(at=0, vendor='A, "B"'), frame(at=1801.25, vendor=None), frame(at=3600)]
+    frames = [frame(at=-0.001), *inside, frame(at=3600.001)]
     tables = make_tables(measurements=frames, sensors=[listing("S0")])
     extracts.run_visit_extract(tables, out, "north", 1, NOON, NOON + timedelta(hours=1))
     assert csv_records(f"{out}/client=north/id_campaign=1/period=2025-09-29T120000_2025-09-29T130000") == [
@@ -35,6 +38,12 @@ def test_extract_files_have_the_eight_fields_and_both_ends_of_the_period(make_ta
     ]
 
 
+def test_awkward_text_and_times_survive_the_extract_files(spark, make_tables, out):
+    rows = extracts.run_visit_extract(make_tables(**odd_rows()), out).drop("second").toArrow()
+    assert set(AWKWARD_VENDORS) <= set(rows["vendor"].to_pylist())
+    assert_same_rows(extracts.read_visit_extract(spark, out, Selection(), Period()), rows)
+
+
 def test_an_extract_rerun_replaces_only_its_own_folders_even_with_nothing(make_tables, out):
     tables = make_tables(**combined(shop(1), shop(2), shop(3, "south & east")))
     assert extracts.run_visit_extract(tables, out).count() == 3 * 64
@@ -70,7 +79,8 @@ def test_unplaced_sensors_are_reported(spark, make_tables, out):
     tables = make_tables(**site | dict(sensor_positions=site["sensor_positions"][1:]))
     statistics.write_stats_files(tables["sensor_days"], f"{out}/files")
     assert statistics.run_locate_stats(tables, out, f"{out}/files").count() == 21
-    assert [(row.id_sensor, row.rows_dropped) for row in spark.read.parquet(f"{out}/unplaced").collect()] == [("S1-0", 3)]
+    (unplaced,) = spark.read.parquet(f"{out}/unplaced").collect()
+    assert (unplaced.id_sensor, unplaced.rows_dropped) == ("S1-0", 3)
 
 
 def test_loading_extract_lines_twice_adds_no_duplicates(spark, make_tables, out):

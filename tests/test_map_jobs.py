@@ -53,9 +53,10 @@ def test_maps_from_freshly_written_extracts_equal_those_from_the_same_lines(make
     assert_same_rows(summarise_surfaces(from_files, DAILY_FIELD), summarise_surfaces(from_lines, DAILY_FIELD))
 
 
-def test_an_archived_day_is_redrawn_in_metres_for_one_client(spark, make_tables, out):
+def test_an_archived_day_is_redrawn_in_metres_for_one_client(spark, make_tables, out, tmp_path):
     tables = make_tables(**combined(shop(1), shop(2, "south")))
-    maps.run_archived_day_maps(tables, out, "south", date(2025, 8, 18), cov_model="exponential")
+    maps.run_archived_day_maps(tables, out, "south", date(2025, 8, 18), "exponential", pictures=str(tmp_path))
+    assert {path.name for path in data_files(tmp_path / "2/2025-08-18")} == {"signal.png", "time.png"}
     written = [(row.id_campaign, row.stat_date, row.xs[-1]) for row in maps.read_surfaces(spark, out).collect()]
     assert written == [(2, date(2025, 8, 18), 5.0)] * 2
 
@@ -83,7 +84,8 @@ def test_pictures_are_turned_and_lettered_upright(make_tables, tmp_path):
     tables = make_tables(**combined(shop(1, days=1), shop(2, days=1) | dict(areas=[], campaigns=[])))
     folder = tmp_path / "pictures é 100%"
     listed = maps.run_map_pictures(tables, str(folder)).collect()
-    assert {folder / row.path: row.file_bytes for row in listed} == {path: path.stat().st_size for path in data_files(folder)}
+    sizes = {path: path.stat().st_size for path in data_files(folder)}
+    assert {folder / row.path: row.file_bytes for row in listed} == sizes
     assert len(listed) == 4
 
     pixels = decode_png(folder / "1/2025-09-29/signal.png")

@@ -74,7 +74,9 @@ def test_every_daily_map_has_a_picture(dataset):
 
 def test_single_day_heat_map(dataset):
     last_day = dataset.table("sensor_days").groupby("id_campaign").stat_date.max()
-    fields = [(key, points) for key, points in archive_fields(dataset) if key["stat_date"] == last_day[key["id_campaign"]]]
+    fields = [
+        (key, points) for key, points in archive_fields(dataset) if key["stat_date"] == last_day[key["id_campaign"]]
+    ]
     waves = dataset.table("stored_models").query("cov_model == 'wave' and trend == 'cte'")
     cells = brute_force.surfaces(fields, waves, floor_cells(dataset, 80)).merge(dataset.table("campaigns"))
     expected = cells.assign(x_metres=cells.x / cells.units_per_metre, y_metres=cells.y / cells.units_per_metre)
@@ -82,7 +84,8 @@ def test_single_day_heat_map(dataset):
 
 
 def test_stored_model_heat_map(dataset):
-    expected = brute_force.surfaces(extract_period_fields(dataset), dataset.table("stored_models"), floor_cells(dataset, 30))
+    stored = dataset.table("stored_models")
+    expected = brute_force.surfaces(extract_period_fields(dataset), stored, floor_cells(dataset, 30))
     assert_matches(dataset, maps.stored_model_heat_map, expected)
 
 
@@ -147,7 +150,8 @@ def test_next_sensor_placement(dataset):
         model = brute_force.latest_model(production, dict(id_campaign=site, metric="signal"))
         known, free = brute_force.places(positions), cells[cells.id_campaign == site]
         for pick in (1, 2, 3) if brute_force.suits(model, known) and len(free) else ():
-            free = free.assign(pick=pick, variance=brute_force.kriging_weights(model, known, brute_force.places(free))[1])
+            _, variance = brute_force.kriging_weights(model, known, brute_force.places(free))
+            free = free.assign(pick=pick, variance=variance)
             chosen = free[free.variance >= free.variance.max() * (1 - 1e-7)].head(1)
             expected.append(chosen)
             known, free = np.vstack([known, brute_force.places(chosen)]), free.drop(chosen.index)

@@ -46,7 +46,7 @@ def columns(points: pd.DataFrame) -> np.ndarray:
 @given(st.floats(0.05, 20) | st.sampled_from([0.5, 1.0, 1.5, 2.5, 3.5, 4.0]))
 def test_matern_equals_its_bessel_form(kappa):
     t = np.append(0, np.geomspace(1e-4, 200, 60))
-    np.testing.assert_allclose(CORRELATIONS["matern"](t, kappa), brute_force.RHO["matern"](t, kappa), rtol=0, atol=1e-11)
+    assert abs(CORRELATIONS["matern"](t, kappa) - brute_force.RHO["matern"](t, kappa)).max() < 1e-11
 
 
 @repeatable

@@ -11,13 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from floorglow.operators import graphs, sketches
+from floorglow.operators import graphs, joins, sketches
 from floorglow.operators.draws import cell_draws, surface_draws
 from floorglow.operators.exclusions import flag_devices
 from floorglow.operators.fields import ARCHIVE_FIELD, archive_fields
 from floorglow.operators.floors import floor_grids
 from floorglow.operators.interpolation import krige_surfaces
-from floorglow.operators.joins import Lookup
 from floorglow.operators.models import latest_models
 from floorglow.operators.presence import presence_threshold
 from floorglow.operators.quantiles import exact_quantiles, value_counts
@@ -54,7 +53,8 @@ def test_quantiles_from_counts_equal_those_of_the_values(spark):
     rng = random.Random(2)
     groups = {size: [rng.randint(-9, 9) for _ in range(size)] for size in range(1, 90)}
     shares = {f"q{number}": Fraction(number, 40) for number in (0, 1, 10, 20, 39, 40)}
-    rows = spark.createDataFrame([(key, value) for key in groups for value in [*groups[key], None]], "key int, value int")
+    with_nulls = [(key, value) for key in groups for value in [*groups[key], None]]
+    rows = spark.createDataFrame(with_nulls, "key int, value int")
     expected = [
         dict(key=key) | {name: np.quantile(values, float(share)) for name, share in shares.items()}
         for key, values in groups.items()
@@ -70,24 +70,28 @@ def test_long_stays_can_be_judged_by_the_days_of_the_device_itself(make_tables):
         assert [row.mac_address for row in flagged.collect()] == employees
 
 
+@pytest.mark.parametrize("weight", [None, "rows"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_joins_like_a_plain_one(no_broadcast, how):
+def test_a_salted_lookup_joins_like_a_plain_one(no_broadcast, monkeypatch, how, weight):
+    monkeypatch.setattr(joins, "HEAVY_KEYS", 4)
     rows = no_broadcast.range(300).selectExpr("nullif(id % 7, 6) AS key", "id div 2 AS value")
-    table = no_broadcast.range(8).selectExpr("nullif(id div 2, 3) AS key", "array(named_struct('text', string(id))) AS more")
-    salted = Lookup(table).join_to(rows, ["key"], how)
+    table = no_broadcast.range(8).selectExpr("nullif(id div 2, 3) AS key", "id AS rows", "array(struct('x')) AS more")
+    salted = joins.Lookup(table, weight).join_to(rows, ["key"], how)
     assert Counter(map(str, salted.collect())) == Counter(map(str, rows.join(table, "key", how).collect()))
 
 
-def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(no_broadcast):
+@pytest.mark.parametrize("weight", [None, "key"])
+def test_a_lookup_too_large_to_broadcast_spreads_even_copies_of_one_row(no_broadcast, weight):
     no_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "1kb")
     no_broadcast.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = no_broadcast.range(4000, numPartitions=1).selectExpr("id div 4000 AS key", "id")
+    copies = no_broadcast.range(4000, numPartitions=40).selectExpr("id div 4000 AS key")
 
     def partitions_used(text_length: int) -> int:
         table = no_broadcast.range(1).selectExpr("id AS key", f"repeat('x', {text_length}) AS text")
-        return Lookup(table).join_to(rows, ["key"]).select(F.spark_partition_id()).distinct().count()
+        return joins.Lookup(table, weight).join_to(copies, ["key"]).select(F.spark_partition_id()).distinct().count()
 
-    assert (partitions_used(100), partitions_used(2000)) == (1, 4)
+    assert partitions_used(100) == 40
+    assert 1 < partitions_used(10_000) <= 4
 
 
 def test_tiles_give_every_pair_once(spark):
@@ -100,14 +104,17 @@ def test_components_of_a_long_chain_a_star_and_a_clique(spark):
     nodes = random.Random(3).sample(range(1000), 260)
     chain, star, clique = nodes[:200], nodes[200:250], nodes[250:]
     links = [*itertools.pairwise(chain), *((max(star), leaf) for leaf in star if leaf != max(star))]
-    pairs = spark.createDataFrame([sorted(link) for link in [*links, *itertools.combinations(clique, 2)]], "a int, b int")
+    links += itertools.combinations(clique, 2)
+    pairs = spark.createDataFrame([sorted(link) for link in links], "a int, b int")
     expected = [dict(node=node, component=min(group)) for group in (chain, star, clique) for node in group]
     assert_same_rows(graphs.connected_components(pairs), expected)
 
 
 def test_sensor_links_are_exact_when_some_events_are_floods(spark):
     rng = random.Random(4)
-    events = {(minute, f"D{rng.randrange(25)}"): rng.sample(range(24), rng.choice([1, 2, 3, 4, 9])) for minute in range(60)}
+    events = {
+        (minute, f"D{rng.randrange(25)}"): rng.sample(range(24), rng.choice([1, 2, 3, 4, 9])) for minute in range(60)
+    }
     witnesses = defaultdict(set)
     for (_, device), sensors in events.items():
         for pair in itertools.combinations(sorted(sensors), 2):
@@ -119,15 +126,18 @@ def test_sensor_links_are_exact_when_some_events_are_floods(spark):
 
 
 def test_chatty_devices_are_found_among_many_more_addresses_than_counters(spark):
-    address = "CASE WHEN id % 3 = 0 THEN 'flood' WHEN id % 90 = 1 THEN 'busy' WHEN id % 300 = 2 THEN 'mild' ELSE string(id) END"
+    address = """CASE WHEN id % 3 = 0 THEN 'flood' WHEN id % 90 = 1 THEN 'busy' WHEN id % 300 = 2 THEN 'mild'
+                      ELSE string(id) END"""
     found = sketches.chatty_devices(spark.range(90_000).selectExpr(f"{address} AS mac_address"), share=0.01).collect()
     assert {row.total_rows for row in found} == {90_000}
-    assert {row.mac_address: row.approx_rows for row in found} == pytest.approx({"flood": 30_000, "busy": 1000}, abs=225)
+    estimates = {row.mac_address: row.approx_rows for row in found}
+    assert estimates == pytest.approx({"flood": 30_000, "busy": 1000}, abs=225)
 
 
 def test_large_audiences_are_estimated_closely_whatever_the_order_and_repeats(spark):
     def reach(rows) -> list[int]:
-        readings = rows.selectExpr("1 AS id_campaign", "date_from_unix_date(int(id % 2)) AS day", "string(id) AS mac_address")
+        day = "date_from_unix_date(int(id % 2)) AS day"
+        readings = rows.selectExpr("1 AS id_campaign", day, "string(id) AS mac_address")
         return [row.approx_reach for row in sketches.rolling_reach(sketches.daily_device_sketches(readings)).collect()]
 
     in_order = reach(spark.range(100_000, numPartitions=1))

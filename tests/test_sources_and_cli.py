@@ -27,7 +27,8 @@ def test_tables_can_be_in_other_formats(spark, make_tables, out, file_format, op
 
 
 def test_rows_from_a_connector_get_the_declared_types(spark):
-    loose = frame() | dict(date_time=1_759_147_200_250, loaded_at="2025-09-29 12:01:00", id_campaign="7", rssi="n/a", extra=1)
+    times = dict(date_time=1_759_147_200_250, loaded_at="2025-09-29 12:01:00")
+    loose = frame() | times | dict(id_campaign="7", rssi="n/a", extra=1)
     (row,) = conform(spark.createDataFrame([loose]), "measurements").collect()
     assert row.asDict() == frame(at=0.25, delay=59.75, site=7, rssi=None)
 
@@ -36,7 +37,7 @@ def test_extract_files_are_read_from_site_folders(spark, tmp_path):
     (tmp_path / "id_campaign=3").mkdir()
     (tmp_path / "id_campaign=3" / "part-00000").write_text(f"{extract_line(frame())}\n\n")
     lines = parse_lines(read_text_files(spark, str(tmp_path))).collect()
-    assert [(line.id_campaign, line.status) for line in lines] == [(3, "ok"), (3, "field_count")]
+    assert sorted((line.id_campaign, line.status) for line in lines) == [(3, "field_count"), (3, "ok")]
 
 
 def test_a_published_file_is_never_replaced(spark, out):
@@ -67,7 +68,7 @@ def test_a_period_cannot_end_before_it_starts():
 
 
 def test_every_query_gives_no_rows_on_empty_tables(spark, make_tables):
-    with Dataset(spark, make_tables().root) as empty:
+    with Dataset(spark.newSession(), make_tables().root) as empty:
         empty.start(*all_queries().values())
         assert [name for name, query in all_queries().items() if empty.arrow(query).num_rows] == []
 
@@ -93,5 +94,6 @@ def test_queries_and_live_jobs_run_from_the_command_line(spark, make_tables, out
 
 def test_an_unknown_client_is_a_usage_error(make_tables, out, capsys):
     with pytest.raises(SystemExit):
-        cli.main(["train", "--tables", make_tables().root, "--out", out, "--run-date", "2025-10-01", "--client", "west"])
+        choice = ["--run-date", "2025-10-01", "--client", "west"]
+        cli.main(["train", "--tables", make_tables().root, "--out", out, *choice])
     assert "Unknown client: west" in capsys.readouterr().err

@@ -75,7 +75,8 @@ def test_a_late_row_merges_alerts_and_none_that_is_superseded_remains(spark, bat
     alerts = live_tables.long_stay_alerts()
 
     def stored() -> list[tuple]:
-        return sorted((seconds(row.first_seen), row.alert, seconds(row.alert_at)) for row in alerts.read(spark, out).collect())
+        rows = alerts.read(spark, out).collect()
+        return sorted((seconds(row.first_seen), row.alert, seconds(row.alert_at)) for row in rows)
 
     alerts.apply(batch(*(frame(at=at) for at in range(0, 20000, 1500) if at != 9000)), 0, out)
     assert stored() == [(0, "staff", 7500), (10500, "staff", 18000)]
@@ -118,7 +119,8 @@ def test_live_maps_follow_the_newest_day_and_leave_unchanged_sites_alone(spark,
     tables = make_tables(**combined(shop(1) | dict(stored_models=[model(trend="1st")]), shop(2)))
 
     def stored() -> list[tuple]:
-        return sorted((row.id_campaign, row.day.day, row.status) for row in live_maps.read_live_maps(spark, out).collect())
+        rows = live_maps.read_live_maps(spark, out).collect()
+        return sorted((row.id_campaign, row.day.day, row.status) for row in rows)
 
     live_maps.update_live_maps(tables["measurements"], 0, tables, out)
     assert stored() == [(1, 30, "made"), (2, 30, "made")]
@@ -131,13 +133,15 @@ def test_live_maps_follow_the_newest_day_and_leave_unchanged_sites_alone(spark,
 def test_extract_files_are_loaded_once_across_restarts(spark, tmp_path, out):
     site = tmp_path / "landing" / "id_campaign=4"
     site.mkdir(parents=True)
-    for name, lines in [("a", [extract_line(frame()), "cut,off"]), ("b", [extract_line(frame(rssi=-70), v) for v in (0, 1)])]:
+    files = {"a": [extract_line(frame()), "cut,off"], "b": [extract_line(frame(rssi=-70), visit) for visit in (0, 1)]}
+    for name, lines in files.items():
         (site / name).write_text("\n".join(lines) + "\n")
         feeds.await_all(ingest.start_extract_ingest(feeds.extract_file_feed(spark, str(site.parent)), out))
     (totals,) = ingest.extract_totals().read(spark, out).collect()
     assert (totals.id_campaign, totals.line_count, totals.devices, totals.visits) == (4, 3, 1, 2)
     assert spark.read.parquet(f"{out}/lines").count() == 3
-    assert [(row.raw_line, row.reason) for row in spark.read.parquet(f"{out}/quarantine").collect()] == [("cut,off", "field_count")]
+    (rejected,) = spark.read.parquet(f"{out}/quarantine").collect()
+    assert (rejected.raw_line, rejected.reason) == ("cut,off", "field_count")
 
 
 def test_a_job_with_an_interval_keeps_running(spark, make_tables, batch, tmp_path, out):
@@ -149,6 +153,7 @@ def test_a_job_with_an_interval_keeps_running(spark, make_tables, batch, tmp_pat
         for sensor, inside in [("S0", 0), ("S1", 1)]:
             batch(frame(sensor)).write.mode("append").parquet(str(landing))
             query.processAllAvailable()
-            assert [(row.devices_heard, row.devices_inside) for row in presence.read(spark, out).collect()] == [(1, inside)]
+            (minute,) = presence.read(spark, out).collect()
+            assert (minute.devices_heard, minute.devices_inside) == (1, inside)
     finally:
         query.stop()
