@@ -17,6 +17,11 @@ def square_root(covariance: np.ndarray) -> np.ndarray:
         return axes * np.sqrt(np.maximum(variances, np.abs(variances).max() * 1e-15))
 
 
+def weighted(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Apply columns of weights that add up to 1, in such a way that equal values give exactly that value."""
+    return values[0] + (values - values[0]) @ weights
+
+
 class KrigingSystem:
     """A model's equations at some places, factorised once for any values and any target places.
 
@@ -51,16 +56,16 @@ class KrigingSystem:
         explained = self._whiten @ self._covariance_with(x, y)
         return explained, (self._trend.terms_at(x, y) @ self._to_coefficients).T - self._basis.T @ explained
 
-    def predict(self, values: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The estimate of a new value at each target place, and its error variance."""
+    def weights(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each sensor's weight (rows) at each target place, and the error variance for a new value there."""
         explained, left = self._loadings(x, y)
-        white = self._whiten @ (values - values[0])
         variance = self._model.sigmasq + self._model.tausq - (explained**2).sum(axis=0) + (left**2).sum(axis=0)
-        return values[0] + white @ explained + (white @ self._basis) @ left, np.maximum(variance, 0)
+        return self._whiten.T @ (explained + self._basis @ left), np.maximum(variance, 0)
 
-    def error_variance(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """The error variance at each target place, which does not depend on the values."""
-        return self.predict(np.zeros(len(self._x)), x, y)[1]
+    def predict(self, values: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The estimate at each target place, and its error variance."""
+        weights, variance = self.weights(x, y)
+        return weighted(values, weights), variance
 
     def error_covariance(self, x: np.ndarray, y: np.ndarray, target_correlation: np.ndarray) -> np.ndarray:
         """The covariance of the errors at the target places, given the model's correlation between them."""

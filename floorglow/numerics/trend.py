@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 # The number of terms of each trend; they are the first of 1, x, y, x², y², xy.
@@ -36,13 +38,14 @@ class Trend:
         """Whether the places determine every coefficient; sensors on one line determine no plane."""
         return self.size == 1 or np.linalg.matrix_rank(self.terms, rtol=_RANK_TOLERANCE) == self.size
 
+    @cached_property
+    def _basis(self) -> np.ndarray | None:
+        return np.linalg.qr(self.terms).Q if len(self.terms) > self.size and self.is_independent() else None
+
     def residuals(self, values: np.ndarray) -> np.ndarray | None:
         """What least squares leaves unexplained; ``None`` unless the places over-determine the trend."""
-        if len(values) <= self.size or not self.is_independent():
-            return None
-        basis = np.linalg.qr(self.terms).Q
         centred = values - values[0]
-        return centred - basis @ (basis.T @ centred)
+        return None if self._basis is None else centred - self._basis @ (centred @ self._basis)
 
     def in_plan_units(self, coefficients: np.ndarray) -> np.ndarray:
         """Turn coefficients of these scaled terms into coefficients of the terms in plan coordinates."""

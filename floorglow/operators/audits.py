@@ -116,19 +116,20 @@ def find_outages(measurements: DataFrame, sensors: DataFrame) -> DataFrame:
 
     The site's active hours are numbered, and consecutive silent ones differ equally from their own row number.
     """
-    listed = listed_sensors(sensors).withColumn("site_sensors", F.count("*").over(Window.partitionBy(*SITE)))
+    listed = listed_sensors(sensors)
+    rosters = listed.groupBy(*SITE).agg(F.collect_list("id_sensor").alias("listed"))
     reports = measurements.select(*SENSOR, floor_to(clock_second("date_time"), HOUR).alias("hour")).distinct()
     timeline = Window.partitionBy(*SITE).orderBy("hour")
     active_hours = (
         reports.join(listed, SENSOR)
-        .groupBy(*SITE, "hour", "site_sensors")
+        .groupBy(*SITE, "hour")
         .agg(F.collect_list("id_sensor").alias("reporting"))
-        .where(2 * F.size("reporting") >= F.col("site_sensors"))
+        .join(rosters, SITE)
+        .where(2 * F.size("reporting") >= F.size("listed"))
         .withColumns({"hour_no": F.row_number().over(timeline), "is_last": F.lead("hour").over(timeline).isNull()})
     )
     return (
-        active_hours.join(listed.select(*SENSOR), SITE)
-        .where(~F.array_contains("reporting", F.col("id_sensor")))
+        active_hours.withColumn("id_sensor", F.explode(F.array_except("listed", "reporting")))
         .withColumn("run", F.col("hour_no") - F.row_number().over(Window.partitionBy(*SENSOR).orderBy("hour")))
         .groupBy(*SENSOR, "run")
         .agg(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import OrderedDict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
 from types import SimpleNamespace
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from floorglow.session import spread
 
@@ -17,14 +20,32 @@ from floorglow.session import spread
 _ROWS_PER_RESULT_BATCH = 64
 
 
+class Recent:
+    """A task's last few results of a costly step. The same sensors report day after day, so most are used again."""
+
+    def __init__(self, size: int):
+        self._size = size
+        self._results: OrderedDict[Hashable, Any] = OrderedDict()
+
+    def get(self, key: Hashable, compute: Callable[..., Any], *arguments) -> Any:
+        """The result remembered under ``key``, or else that of ``compute(*arguments)``."""
+        if key not in self._results:
+            self._results[key] = compute(*arguments)
+            if len(self._results) > self._size:
+                self._results.popitem(last=False)
+        self._results.move_to_end(key)
+        return self._results[key]
+
+
 def _arguments(column: pa.Array) -> list:
     """A column's values for Python: arrays become numpy views and structs become objects with attributes."""
     if pa.types.is_struct(column.type):
         members = {field.name: _arguments(child) for field, child in zip(column.type, column.flatten())}
         values = [SimpleNamespace(**dict(zip(members, row))) for row in zip(*members.values())]
     elif pa.types.is_list(column.type):
-        items, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-        values = [items[start:end] for start, end in zip(offsets, offsets[1:])]
+        items = column.flatten().to_numpy(zero_copy_only=False)
+        ends = accumulate(column.value_lengths().fill_null(0).to_pylist(), initial=0)
+        values = [items[start:end] for start, end in pairwise(ends)]
     else:
         return column.to_pylist()
     return [value if valid else None for value, valid in zip(values, column.is_valid().to_pylist())]
@@ -41,7 +62,8 @@ def solve_each(
     """Spread ``rows`` over the cluster by ``keys`` and call ``solve`` with the ``takes`` columns of each.
 
     Every dictionary that it yields becomes a row of the ``returns`` columns, after the row's ``keys`` and
-    ``carry`` columns. Missing entries and NaN become null.
+    ``carry`` columns. Missing entries and NaN become null. Rows that differ only by the day within a month come
+    one after another, so that ``solve`` can keep what they share in a :class:`Recent`.
     """
     kept = [*keys, *carry]
     result_type = StructType.fromDDL(returns)
@@ -61,7 +83,9 @@ def solve_each(
                     yield output
 
     schema = StructType([*(rows.schema[name] for name in kept), *result_type]).toNullable()
-    return spread(rows.select(*dict.fromkeys([*kept, *takes])), *keys).mapInArrow(solve_batches, schema)
+    by_month = [F.trunc(key, "month") if rows.schema[key].dataType == DateType() else key for key in keys]
+    in_order = spread(rows.select(*dict.fromkeys([*kept, *takes])), *by_month).sortWithinPartitions(*by_month)
+    return in_order.mapInArrow(solve_batches, schema)
 
 
 def unnest(rows: DataFrame, *arrays: str) -> DataFrame:

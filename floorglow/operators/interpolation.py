@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorglow.numerics.covariance import distances
-from floorglow.numerics.kriging import KrigingSystem
+from floorglow.numerics.kriging import KrigingSystem, weighted
 from floorglow.operators.fields import SITE_METRIC
-from floorglow.operators.fieldwise import solve_each, unnest
+from floorglow.operators.fieldwise import Recent, solve_each, unnest
 from floorglow.operators.readings import SITE
 
 NORMAL_95 = 1.96
@@ -37,6 +37,12 @@ def _per_node(grid, per_cell: np.ndarray) -> np.ndarray:
     return values
 
 
+def _cell_weights(points, model, grid) -> tuple[np.ndarray, np.ndarray] | tuple[None, None]:
+    system = KrigingSystem.if_suited(points.x, points.y, model)
+    gx, gy = floor_cells(grid)
+    return system.weights(grid.xs[gx], grid.ys[gy]) if system else (None, None)
+
+
 def with_model_and_grid(fields: DataFrame, models: DataFrame, grids: DataFrame) -> DataFrame:
     """Each field once per model of its site and metric, with its site's grid; either may be missing."""
     return fields.join(models, SITE_METRIC, "left").join(grids, SITE, "left")
@@ -50,25 +56,25 @@ def krige_surfaces(
     ``keys`` identify a surface. ``status`` is ``made``, or it says why the arrays are null: ``no_model`` (none, or
     not usable), ``no_outline`` (none, or it covers no node) or ``unsuited_model``.
     """
-
-    def krige(points, model, grid) -> Iterator[dict]:
-        if model is None:
-            yield dict(status="no_model")
-        elif grid is None or not grid.covered.any():
-            yield dict(status="no_outline")
-        elif (system := KrigingSystem.if_suited(points.x, points.y, model)) is None:
+    recent = Recent(size=8)
+
+    def krige(site: int, points, model, grid) -> Iterator[dict]:
+        if model is None or grid is None or not grid.covered.any():
+            yield dict(status="no_model" if model is None else "no_outline")
+            return
+        layout = (site, points.x.tobytes(), points.y.tobytes(), *vars(model).values())
+        weights, variance = recent.get(layout, _cell_weights, points, model, grid)
+        if weights is None:
             yield dict(status="unsuited_model")
         else:
-            gx, gy = floor_cells(grid)
-            prediction, variance = system.predict(points.value, grid.xs[gx], grid.ys[gy])
-            surface = dict(prediction=_per_node(grid, prediction), variance=_per_node(grid, variance))
-            yield dict(status="made", xs=grid.xs, ys=grid.ys, **surface)
+            prediction = _per_node(grid, weighted(points.value, weights))
+            yield dict(status="made", xs=grid.xs, ys=grid.ys, prediction=prediction, variance=_per_node(grid, variance))
 
     return solve_each(
         with_model_and_grid(fields, models, grids).withColumn("point_count", F.size("points.value").cast("long")),
         krige,
         keys,
-        takes=["points", "model", "grid"],
+        takes=["id_campaign", "points", "model", "grid"],
         returns="status string, xs array<double>, ys array<double>, prediction array<double>, variance array<double>",
         carry=[*carry, "point_count"],
     )
@@ -156,7 +162,7 @@ def propose_sensors(places: DataFrame, models: DataFrame, grids: DataFrame, pick
         free = np.lexsort([gy, gx])
         system = KrigingSystem.if_suited(x, y, model)
         for pick in range(1, min(picks, len(free)) + 1 if system else 0):
-            variance = system.error_variance(grid.xs[gx[free]], grid.ys[gy[free]])
+            _, variance = system.weights(grid.xs[gx[free]], grid.ys[gy[free]])
             choice = np.argmax(variance >= variance.max() * (1 - TIED_VARIANCE))
             cell, free = free[choice], np.delete(free, choice)
             yield dict(pick=pick, gx=gx[cell], gy=gy[cell], variance=variance[choice])

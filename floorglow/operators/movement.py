@@ -14,7 +14,7 @@ from floorglow.numerics.path_loss import PathLossFit
 from floorglow.operators.floors import rings, sensor_areas
 from floorglow.operators.joins import join_lookup
 from floorglow.operators.readings import DEVICE, SENSOR, SITE
-from floorglow.operators.visits import VISIT_GAP
+from floorglow.operators.visits import VISIT_GAP, device_days
 from floorglow.session import spread
 
 SENSORS_FOR_CENTRE = 3
@@ -30,7 +30,7 @@ def _moments(readings: DataFrame) -> DataFrame:
     ``seconds`` is the time until then, and 0 at the end of a visit.
     """
     best = F.min(F.struct((-F.col("rssi")).alias("loss"), "id_sensor")).id_sensor
-    in_order = Window.partitionBy(*DEVICE, "day").orderBy("second")
+    in_order = device_days(DEVICE).orderBy("second")
     wait = F.lead("second").over(in_order) - F.col("second")
     continues = wait <= VISIT_GAP
     return (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from floorglow.functions.clock import MINUTE, floor_to, second_of_day, timestamp_of
@@ -25,6 +25,11 @@ def span_seconds() -> Column:
     return F.col("last_second") - F.col("first_second")
 
 
+def device_days(keys: Sequence[str], *finer: str) -> WindowSpec:
+    """A window per key and day. It leads with the device, whose address settles most comparisons of the sort."""
+    return Window.partitionBy(*sorted(keys, key=lambda key: key != "mac_address"), "day", *finer)
+
+
 def stretches(rows: DataFrame, keys: Sequence[str], *measures: Column, width: int = VISIT_GAP) -> DataFrame:
     """Merge rows per key, day and ``slot`` of ``width`` seconds, keeping the first and last second heard."""
     return rows.groupBy(*keys, "day", floor_to("second", width).alias("slot")).agg(
@@ -34,7 +39,7 @@ def stretches(rows: DataFrame, keys: Sequence[str], *measures: Column, width: in
 
 def number_visits(parts: DataFrame, keys: Sequence[str], max_gap: int | Column = VISIT_GAP) -> DataFrame:
     """Give stretches, which may overlap, the ``gap`` before them and their ``visit``, from 0 each day."""
-    in_order = Window.partitionBy(*keys, "day").orderBy("first_second")
+    in_order = device_days(keys).orderBy("first_second")
     heard_until = F.max("last_second").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     with_gap = parts.withColumn("gap", F.coalesce(F.col("first_second") - heard_until, F.lit(0)))
     return with_gap.withColumn("visit", F.count(F.when(F.col("gap") > max_gap, 1)).over(in_order))
@@ -60,7 +65,7 @@ def site_visits(readings: DataFrame) -> DataFrame:
 def mark_moments(moments: DataFrame, keys: Sequence[str], max_gap: int = VISIT_GAP) -> DataFrame:
     """Give rows already reduced to one per ``second`` their ``gap``, ``visit`` and the visit's two ends."""
     instants = moments.withColumns({"first_second": F.col("second"), "last_second": F.col("second")})
-    visit = Window.partitionBy(*keys, "day", "visit")
+    visit = device_days(keys, "visit")
     return number_visits(instants, keys, max_gap).withColumns(
         {"first_second": F.min("second").over(visit), "last_second": F.max("second").over(visit)}
     )
@@ -80,7 +85,7 @@ def running_permanency(readings: DataFrame) -> DataFrame:
         "readings",
         F.col("gap").alias("gap_seconds"),
         "visit",
-        (net + opening_gap.over(Window.partitionBy(*DEVICE, "day", "visit"))).alias("permanency_seconds"),
+        (net + opening_gap.over(device_days(DEVICE, "visit"))).alias("permanency_seconds"),
         net.alias("net_seconds"),
     )
 

@@ -8,9 +8,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-SETTINGS = {
+# Settings that only take effect when a session starts. A job runs many short queries, so their generated code
+# is kept and shared, and Python call sites are not recorded for each column.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
     # Split a hot join partition even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lists and sketches here are small, so keep hashing them instead of sorting after 128 groups.
@@ -18,24 +26,30 @@ SETTINGS = {
     # Rows are narrow and compress well, so even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A job runs many short queries: keep their generated code, and spend less on describing them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _SMALL_TABLE_BYTES = 16 * 1024**2
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def build_session(
     app_name: str = "floorglow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings. They affect speed only, never results."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    if master is not None:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Return a session with the recommended settings. They affect speed only, so any other session will do too."""
+    builder = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults = dict(DEFAULT_SETTINGS)
+    if _is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    chosen = spark.sparkContext.getConf()
+    for name, value in defaults.items():
+        if not chosen.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
             folder = tempfile.mkdtemp(prefix="floorglow-")
         context.setCheckpointDir(folder)

@@ -22,6 +22,10 @@ class Folder:
         """Whether the folder, or the given path inside it, exists."""
         return self._files.exists(self._child(name))
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names directly inside the folder, without hidden ones."""
         if not self.exists():

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark import inheritable_thread_target
@@ -23,8 +24,10 @@ REPLAY_BATCHES = 3
 LINES_PER_FILE = 10_000
 
 _DELIVERIES_IN_PREPARATION = 2
+_REPLAY_INTERVAL = "50 milliseconds"
 
-StartJob = Callable[[DataFrame], list[StreamingQuery]]
+# Starts a job on a feed with a trigger interval.
+StartJob = Callable[[DataFrame, str | None], list[StreamingQuery]]
 
 
 def measurement_feed(spark: SparkSession, landing: str) -> DataFrame:
@@ -44,38 +47,47 @@ def start(writer: DataStreamWriter, progress: str, interval: str | None) -> Stre
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for a job's queries, and leave none running if one fails."""
+@contextmanager
+def _running(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        yield queries
     finally:
         for query in queries:
             query.stop()
 
 
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for a job's queries, and leave none running if one fails."""
+    with _running(queries):
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+
+
 def replay_measurements(measurements: DataFrame, landing: str, job: StartJob, batches: int = REPLAY_BATCHES) -> None:
     """Backfill a streaming job from archived measurements, delivered unchanged in their order of arrival.
 
-    The job is started for each delivery and stops when it has caught up, as it would under a scheduler.
-    Meanwhile the later deliveries are laid out under hidden names, which the feed ignores.
+    While the job takes one delivery in, the next ones are laid out under hidden names, which the feed ignores.
     """
-    spark = measurements.sparkSession
+    spark, folder = measurements.sparkSession, Folder(measurements.sparkSession, landing)
     first, last = measurements.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     if first is None:
         return
     length = (last - first + timedelta(seconds=1)) / batches
     cuts = [clock_literal(first + length * number) for number in range(batches + 1)]
 
-    def lay_out(number: int) -> int:
+    def lay_out(number: int) -> None:
         delivery = measurements.where((F.col("loaded_at") >= cuts[number]) & (F.col("loaded_at") < cuts[number + 1]))
         delivery.write.parquet(f"{landing}/_{number}")
-        return number
 
+    folder.create()
     with ThreadPoolExecutor(_DELIVERIES_IN_PREPARATION) as pool:
-        for number in pool.map(inheritable_thread_target(spark)(lay_out), range(batches)):
-            Folder(spark, landing).move(f"_{number}", str(number))
-            await_all(job(measurement_feed(spark, landing)))
+        deliveries = [pool.submit(inheritable_thread_target(spark)(lay_out), number) for number in range(batches)]
+        with _running(job(measurement_feed(spark, landing), _REPLAY_INTERVAL)) as queries:
+            for number, delivery in enumerate(deliveries):
+                delivery.result()
+                folder.move(f"_{number}", str(number))
+                for query in queries:
+                    query.processAllAvailable()
 
 
 def replay_extract_lines(lines: DataFrame, landing: str, job: StartJob, batches: int = REPLAY_BATCHES) -> None:
@@ -83,4 +95,4 @@ def replay_extract_lines(lines: DataFrame, landing: str, job: StartJob, batches:
     files = spread(lines, *SITE, F.floor(F.col("line_no") / LINES_PER_FILE)).select("raw_line", *SITE)
     files.write.partitionBy(*SITE).text(landing, lineSep="\n")
     files_per_batch = math.ceil(Folder(lines.sparkSession, landing).file_count() / batches)
-    await_all(job(extract_file_feed(lines.sparkSession, landing, files_per_batch)))
+    await_all(job(extract_file_feed(lines.sparkSession, landing, files_per_batch), None))

@@ -15,7 +15,7 @@ from floorglow.numerics.covariance import CORRELATIONS
 from floorglow.numerics.kriging import KrigingSystem
 from floorglow.numerics.likelihood import Correlations
 from floorglow.numerics.path_loss import PathLossFit
-from floorglow.numerics.search import SHAPE_AXES, Search, start_spectrum
+from floorglow.numerics.search import SHAPE_AXES, Search, start_spectra
 from floorglow.numerics.trend import TERM_COUNTS, Trend
 from tests.support import brute_force
 
@@ -92,7 +92,7 @@ def test_no_small_step_improves_a_fit(family, seed):
     x, y, values = columns(points)
     trend, correlations, no_grid = Trend(trend_name, x, y), Correlations(family, x, y), np.empty(0)
     search = Search(correlations, trend.terms, trend.residuals(values), nugget=None, free_shape=True)
-    best = search.maximise(start_spectrum(correlations, no_grid, None), no_grid, 1.0)._asdict()
+    best = search.maximise(start_spectra(correlations, no_grid, None), no_grid, 1.0)._asdict()
     for name, factor in itertools.product(["sigmasq", "phi", "tausq", "kappa"], [0.97, 1.03]):
         nearby = SimpleNamespace(trend=trend_name, cov_model=family, **best | {name: best[name] * factor})
         if family not in SHAPE_AXES or nearby.kappa <= SHAPE_AXES[family].high:
