@@ -99,7 +99,7 @@ def run_stats_export(
     contacts = frame_contacts(client_extract(tables, client, period), "client")
     stats = SensorStats.split(summarise_days_and_period(contacts, ["client", "id_sensor"]))
     for name, files in _export_files(out, Selection(client), period).items():
-        files.write(getattr(stats, name), spread)
+        files.write(getattr(stats, name))
     return stats
 
 

@@ -74,7 +74,7 @@ class Lookup:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", weight: str | None = None
 ) -> DataFrame:
-    """Join ``rows`` with a :class:`Lookup`, unless its input files are so small that Spark broadcasts it unasked."""
+    """Join ``rows`` with a :class:`Lookup`, or broadcast it unmeasured if even its input files are that small."""
     if estimated_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
-        return rows.join(lookup, list(on), how)
+        return rows.join(F.broadcast(lookup), list(on), how)
     return Lookup(lookup, weight).join_to(rows, on, how)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 # Settings that only take effect when a session starts. A job runs many short queries, so their generated code
 # is kept and shared, and Python call sites are not recorded for each column.
 START_SETTINGS = {
@@ -69,8 +72,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """Return an unused path in the shared folder, and log it."""
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    logger.info("Writing %s to %s", purpose, path)
+    return path
 
 
 def materialise(rows: DataFrame) -> DataFrame:
