@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from floorglow.jobs import extracts, learning, maps, nightly, reach, statistics, training, visit_table
-from floorglow.jobs.scope import UnknownSelection
+from floorglow.jobs.scope import InvalidScope
 from floorglow.plans import all_queries
 from floorglow.session import build_session
 from floorglow.sources.model_store import ModelStore
@@ -157,7 +157,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("a query needs --show or --save")
     try:
         result = _run(arguments)
-    except (UnknownSelection, FileNotFoundError) as error:
+    except (InvalidScope, FileNotFoundError) as error:
         parser.error(str(error))
     if arguments.show and result is not None:
         for rows in [result] if isinstance(result, DataFrame) else result:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorglow.functions.clock import HOUR, clock_literal, seconds_between
-from floorglow.jobs.scope import Period, Selection
+from floorglow.jobs.scope import InvalidScope, Period, Selection
 from floorglow.operators.presence import present_readings
 from floorglow.operators.readings import SENSOR, SITE, assign_by_registry, listed_sensors, readings
 from floorglow.session import materialise
 from floorglow.sources.csv_files import EXTRACT_LAYOUT, read_csv, write_csv
 from floorglow.sources.extract_lines import bad_lines, good_lines, parse_lines
+from floorglow.sources.folders import Folder
 from floorglow.sources.partitions import read_partitions, rebalanced, replace_partitions, write_report
 from floorglow.sources.tables import Tables
 
@@ -46,9 +47,13 @@ class ClientFiles:
         by = list(self._folders())
         filed = rows.withColumns({"client": F.url_encode("client"), "period": F.lit(self.period.label)})
         write_csv(rebalanced(filed, *by), self.root, self.layout, by, self._owned)
+        Folder(rows.sparkSession, f"{self.root}/_periods/{self.period.label}").create()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows in this run's folders."""
+        """The rows in this run's folders. A period that was written may be empty; any other is an error."""
+        written = Folder(spark, f"{self.root}/_periods")
+        if not written.exists(self.period.label):
+            raise InvalidScope(f"{self.root} holds no files for {self.period.label}; latest: {written.names()[-3:]}")
         folders = ", ".join(f"{name} {kind}" for name, kind in self._folders().items())
         stored = self._owned(read_csv(spark, self.root, self.layout, folders))
         return stored.withColumn("client", F.url_decode(F.coalesce("client", F.lit("")))).drop("period")
@@ -56,7 +61,7 @@ class ClientFiles:
 
 def period_readings(tables: Tables, period: Period) -> DataFrame:
     """The readings of a period, whatever site they are stamped with, as the extracts take them."""
-    return readings(tables["measurements"].where(period.contains()).drop("loaded_at"), need_site=False)
+    return readings(period.measurements(tables).drop("loaded_at"), need_site=False)
 
 
 def client_extract(tables: Tables, client: str | None, period: Period) -> DataFrame:
@@ -112,7 +117,7 @@ def run_hourly_slices(
     hours = (end - start) // timedelta(hours=1)
     selection, period = Selection(client, campaign), Period(start, start + timedelta(hours=hours), end_included=False)
     listed, run = listed_sensors(selection.listings(tables["sensors"])), f"{selection.label}_{period.label}"
-    heard = tables["measurements"].where(period.contains()).select("id_sensor", "mac_address", "date_time", "rssi")
+    heard = period.measurements(tables).select("id_sensor", "mac_address", "date_time", "rssi")
     write_report(assign_by_registry(heard, listed).select(*SITE, *heard.columns), out, run)
 
     filled = (

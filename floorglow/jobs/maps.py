@@ -32,7 +32,8 @@ from floorglow.sources.tables import Tables
 
 def write_surfaces(surfaces: DataFrame, path: str, by: Sequence[str], owned: Ownership | None = None) -> None:
     """Write surfaces into folders. A map that could not be made is written too, so it replaces an older one."""
-    replace_partitions(spread(surfaces, *SITE), path, by, owned)
+    # Predictions hardly ever repeat, so building a dictionary of them is wasted work.
+    replace_partitions(spread(surfaces, *SITE), path, by, owned, options={"parquet.enable.dictionary": "false"})
 
 
 def read_surfaces(spark: SparkSession, path: str) -> DataFrame:
@@ -135,22 +136,32 @@ def run_archived_day_maps(
     return surfaces
 
 
-def period_map_inputs(tables: Tables, selection: Selection = Selection()) -> tuple[DataFrame, DataFrame, DataFrame]:
+def period_map_inputs(
+    tables: Tables, selection: Selection = Selection(), period: Period = Period(), extracts: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The fields of the whole extract period, the latest stored models and the modelling grids."""
-    fields = gather_fields(metric_values(extract_stats(tables, selection).period), SITE_METRIC)
+    fields = gather_fields(metric_values(extract_stats(tables, selection, period, extracts).period), SITE_METRIC)
     grids = floor_grids(selection.restrict(tables["outlines"], tables["sensors"]), MODELLING_GRID)
     return fields, latest_models(tables["stored_models"]), grids
 
 
 def run_period_maps(
-    tables: Tables, out: str, client: str | None = None, campaign: int | None = None, pictures: str | None = None
+    tables: Tables,
+    out: str,
+    client: str | None = None,
+    campaign: int | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    extracts: str | None = None,
+    pictures: str | None = None,
 ) -> DataFrame:
     """Map the whole extract period with each site's latest stored model, with the error variance of every cell.
 
     Given a folder of ``pictures``, the maps are also drawn there.
     """
     selection = Selection(client, campaign)
-    surfaces = materialise(krige_surfaces(*period_map_inputs(tables, selection), SITE_METRIC, ["fit_date"]))
+    inputs = period_map_inputs(tables, selection, Period(start, end), extracts)
+    surfaces = materialise(krige_surfaces(*inputs, SITE_METRIC, ["fit_date"]))
     write_surfaces(surfaces, out, SITE_METRIC, lambda folders: selection.restrict(folders, tables["sensors"]))
     if pictures is not None:
         draw_surfaces(tables, with_colour_classes(surfaces), SITE_METRIC, pictures)

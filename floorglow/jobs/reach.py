@@ -15,7 +15,7 @@ from floorglow.sources.tables import Tables
 
 def run_reach_summaries(tables: Tables, out: str, first_day: date | None = None, last_day: date | None = None) -> None:
     """Store one device sketch per site for each day in a range, replacing those days only."""
-    measurements = tables["measurements"].where(Period.of_days(first_day, last_day).contains())
+    measurements = Period.of_days(first_day, last_day).measurements(tables)
     replace_partitions(daily_device_sketches(readings(measurements)), out, ["day"])
 
 

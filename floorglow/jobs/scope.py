@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from floorglow.functions.clock import clock_literal
 from floorglow.operators.joins import join_lookup
 from floorglow.operators.readings import SITE
+from floorglow.sources.tables import DAY_PARTITIONS, Tables
 
 
-class UnknownSelection(ValueError):
-    """The registry does not know the client or campaign that a run names."""
+class InvalidScope(ValueError):
+    """A run names a client, a campaign or a period that does not exist."""
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Period:
 
     def __post_init__(self):
         if self.start and self.end and self.start > self.end:
-            raise ValueError(f"The period starts at {self.start}, after its end at {self.end}")
+            raise InvalidScope(f"The period starts at {self.start}, after its end at {self.end}")
 
     @classmethod
     def of_days(cls, first: date | None, last: date | None) -> Period:
@@ -51,6 +52,11 @@ class Period:
             inside &= F.col(column) <= end if self.end_included else F.col(column) < end
         return inside
 
+    def measurements(self, tables: Tables, column: str = "date_time") -> DataFrame:
+        """The measurements taken, or loaded, in the period."""
+        days = self.start and self.start.date(), self.end and self.end.date()
+        return tables.read("measurements", DAY_PARTITIONS[column], *days).where(self.contains(column))
+
     @property
     def label(self) -> str:
         """The period's name in output folders, such as ``2025-09-26_2025-09-27``."""
@@ -86,17 +92,17 @@ class Selection:
     def checked(self, sensors: DataFrame) -> Selection:
         """The selection with its client, given in any case, spelled as in the registry.
 
-        Raises :class:`UnknownSelection` if the registry lacks the client, or lacks the campaign for that client.
+        Raises :class:`InvalidScope` if the registry lacks the client, or lacks the campaign for that client.
         """
         known = self
         if self.client is not None:
             alike = sensors.where(F.lower("client") == F.lower(F.lit(self.client)))
             closest = alike.orderBy(F.col("client") != self.client, "client").first()
             if closest is None:
-                raise UnknownSelection(f"Unknown client: {self.client}")
+                raise InvalidScope(f"Unknown client: {self.client}")
             known = replace(self, client=closest.client)
         if self.campaign is not None and known.listings(sensors).isEmpty():
-            raise UnknownSelection(f"Unknown campaign: {self.campaign}")
+            raise InvalidScope(f"Unknown campaign: {self.campaign}")
         return known
 
     @property

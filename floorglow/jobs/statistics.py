@@ -63,7 +63,7 @@ def extract_stats(
 
 def lookback_contacts(tables: Tables, selection: Selection, run_date: date, lookback_days: int) -> DataFrame:
     """The screened contacts of the days before ``run_date``, with sensors tied to sites by the registry."""
-    recent = sightings(tables["measurements"].where(Period.before(run_date, lookback_days).contains()), need_site=False)
+    recent = sightings(Period.before(run_date, lookback_days).measurements(tables), need_site=False)
     listed = listed_sensors(selection.restrict(tables["sensors"], tables["sensors"]))
     narrow = recent.select("id_sensor", "mac_address", "day", "second", "rssi")
     return screened_contacts(assign_by_registry(narrow, listed))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +55,11 @@ def run_visit_merge(tables: Tables, out: str, last_load: date | None = None) ->
     recorded in the same commit, so a stopped run resumes at the next load and none is applied twice.
     """
     table = visit_table(tables.spark, out)
-    pending = tables["measurements"].where(Period.of_days(None, last_load).contains("loaded_at"))
-    if merged := table.tags():
-        pending = pending.where(~Period.of_days(None, date.fromisoformat(merged[-1])).contains("loaded_at"))
-    arrivals = load_stretches(pending)
+    merged = table.tags()
+    first_load = date.fromisoformat(merged[-1]) + timedelta(days=1) if merged else None
+    if first_load and last_load and first_load > last_load:
+        return table.read()
+    arrivals = load_stretches(Period.of_days(first_load, last_load).measurements(tables, "loaded_at"))
 
     # One pass over the measurements serves all loads; each merge then opens only its own folder.
     staging = scratch_folder(tables.spark, "loads")

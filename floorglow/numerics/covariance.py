@@ -6,6 +6,8 @@ import math
 
 import numpy as np
 
+from floorglow.numerics.structs import Model
+
 PURE_NUGGET = "pure.nugget"
 GNEITING_SCALE = 0.301187465825
 
@@ -25,6 +27,8 @@ def _matern(t: np.ndarray, kappa: float) -> np.ndarray:
     shortest = squares[squares > 0].min(initial=1.0)
     step = 0.25 / math.sqrt(1 + kappa / 8)
     start = max(math.log(shortest) - 3.7, (math.lgamma(kappa) - 37) / kappa)
+    if kappa > 100:
+        start = max(start, math.log(kappa - 9 * math.sqrt(kappa)))
     nodes = np.arange(start, math.log(kappa + 9 * math.sqrt(kappa) + 40), step)
     weights = step * np.exp(kappa * nodes - np.exp(nodes) - math.lgamma(kappa))
     rho = np.empty_like(squares)
@@ -66,7 +70,7 @@ FAMILIES = [*CORRELATIONS, PURE_NUGGET]
 SHAPED_FAMILIES = ["matern", "powered.exponential", "cauchy"]
 
 
-def correlation(model, distance: np.ndarray) -> np.ndarray:
+def correlation(model: Model, distance: np.ndarray) -> np.ndarray:
     """The correlation of two different values ``distance`` apart under a usable model."""
     if model.cov_model == PURE_NUGGET:
         return np.zeros_like(distance)

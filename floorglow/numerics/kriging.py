@@ -5,11 +5,14 @@ from __future__ import annotations
 import numpy as np
 
 from floorglow.numerics.covariance import correlation, distances
+from floorglow.numerics.structs import Model
 from floorglow.numerics.trend import Trend
 
 
 def square_root(covariance: np.ndarray) -> np.ndarray:
     """An invertible ``L`` with ``L @ L.T == covariance``, also where rounding has left the matrix singular."""
+    if not np.isfinite(covariance).all():
+        raise np.linalg.LinAlgError("The covariance is not finite")
     try:
         return np.linalg.cholesky(covariance)
     except np.linalg.LinAlgError:
@@ -29,7 +32,7 @@ class KrigingSystem:
     generalised least-squares problem is an ordinary one.
     """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, model, trend: Trend):
+    def __init__(self, x: np.ndarray, y: np.ndarray, model: Model, trend: Trend):
         self._x, self._y, self._model, self._trend = x, y, model, trend
         self._root = square_root(self._covariance_with(x, y) + self._own_variance() * np.eye(len(x)))
         self._whiten = np.linalg.inv(self._root)
@@ -37,12 +40,16 @@ class KrigingSystem:
         self._to_coefficients = np.linalg.inv(triangle)
 
     @classmethod
-    def if_suited(cls, x: np.ndarray, y: np.ndarray, model) -> KrigingSystem | None:
-        """The system, unless the places leave the trend open or coincide under a model without a nugget."""
-        if len(x) == 0 or (model.tausq == 0 and len(np.unique(x + 1j * y)) < len(x)):
+    def if_suited(cls, x: np.ndarray, y: np.ndarray, model: Model | None) -> KrigingSystem | None:
+        """The system, unless the places leave the model's trend open, or coincide and it has no nugget."""
+        if model is None or len(x) == 0 or (model.tausq == 0 and len(np.unique(x + 1j * y)) < len(x)):
             return None
         trend = Trend(model.trend, x, y)
-        return cls(x, y, model, trend) if trend.is_independent() else None
+        try:
+            return cls(x, y, model, trend) if trend.is_independent() else None
+        except np.linalg.LinAlgError:
+            # Parameters so extreme that the covariance overflows suit nothing, and must not stop other maps.
+            return None
 
     def _covariance_with(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         return self._model.sigmasq * correlation(self._model, distances(self._x, self._y, x, y))

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from floorglow.numerics.covariance import correlation
 from floorglow.numerics.kriging import KrigingSystem, square_root
+from floorglow.numerics.structs import Grid, Model, Points
+from floorglow.operators.fields import SITE_METRIC
 from floorglow.operators.fieldwise import solve_each, unnest
-from floorglow.operators.interpolation import floor_cells, with_model_and_grid
+from floorglow.operators.interpolation import floor_cells
+from floorglow.operators.readings import SITE
 from floorglow.operators.surfaces import made
 
 DRAWS = 500
@@ -56,7 +59,7 @@ def cell_draws(surfaces: DataFrame, keys: Sequence[str], draws: int = DRAWS, see
     )
 
 
-def _cell_correlation(model, grid, gx: np.ndarray, gy: np.ndarray) -> np.ndarray:
+def _cell_correlation(model: Model, grid: Grid, gx: np.ndarray, gy: np.ndarray) -> np.ndarray:
     """The correlation between cells. On an even grid it depends only on the steps between them."""
     by_steps = correlation(model, np.hypot(grid.xs[:, None] - grid.xs[0], grid.ys - grid.ys[0]))
     return by_steps[np.abs(gx[:, None] - gx), np.abs(gy[:, None] - gy)]
@@ -70,9 +73,8 @@ def surface_draws(
     The errors of neighbouring cells go together, so floor-wide figures vary more than independent draws suggest.
     """
 
-    def draw(map_hash: int, points, model, grid) -> Iterator[dict]:
-        system = model and grid and grid.covered.any() and KrigingSystem.if_suited(points.x, points.y, model)
-        if system:
+    def draw(map_hash: int, points: Points, model: Model | None, grid: Grid) -> Iterator[dict]:
+        if grid.covered.any() and (system := KrigingSystem.if_suited(points.x, points.y, model)):
             gx, gy = floor_cells(grid)
             x, y = grid.xs[gx], grid.ys[gy]
             prediction, _ = system.predict(points.value, x, y)
@@ -82,7 +84,7 @@ def surface_draws(
             yield dict(cells=len(x), draw=np.arange(1, draws + 1, dtype=np.int32), **extent)
 
     solved = solve_each(
-        with_model_and_grid(fields, models, grids).withColumn("map_hash", F.xxhash64(*keys)),
+        fields.join(models, SITE_METRIC).join(grids, SITE).withColumn("map_hash", F.xxhash64(*keys)),
         draw,
         keys,
         takes=["map_hash", "points", "model", "grid"],

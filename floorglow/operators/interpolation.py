@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from floorglow.numerics.covariance import distances
 from floorglow.numerics.kriging import KrigingSystem, weighted
+from floorglow.numerics.structs import Grid, Model, Places, Points
 from floorglow.operators.fields import SITE_METRIC
 from floorglow.operators.fieldwise import Recent, solve_each, unnest
 from floorglow.operators.readings import SITE
@@ -25,29 +26,24 @@ NEGLIGIBLE_DIFFERENCE = 1e-6
 TIED_VARIANCE = 1e-7
 
 
-def floor_cells(grid) -> tuple[np.ndarray, np.ndarray]:
+def floor_cells(grid: Grid) -> tuple[np.ndarray, np.ndarray]:
     """``gx`` and ``gy`` of a grid's covered nodes, row by row."""
     gy, gx = np.divmod(np.flatnonzero(grid.covered), len(grid.xs))
     return gx, gy
 
 
-def _per_node(grid, per_cell: np.ndarray) -> np.ndarray:
+def _per_node(grid: Grid, per_cell: np.ndarray) -> np.ndarray:
     values = np.full(len(grid.covered), np.nan)
     values[grid.covered] = per_cell
     return values
 
 
-def _cell_weights(points, model, grid) -> tuple[np.ndarray, np.ndarray] | tuple[None, None]:
+def _cell_weights(points: Points, model: Model, grid: Grid) -> tuple[np.ndarray, np.ndarray] | tuple[None, None]:
     system = KrigingSystem.if_suited(points.x, points.y, model)
     gx, gy = floor_cells(grid)
     return system.weights(grid.xs[gx], grid.ys[gy]) if system else (None, None)
 
 
-def with_model_and_grid(fields: DataFrame, models: DataFrame, grids: DataFrame) -> DataFrame:
-    """Each field once per model of its site and metric, with its site's grid; either may be missing."""
-    return fields.join(models, SITE_METRIC, "left").join(grids, SITE, "left")
-
-
 def krige_surfaces(
     fields: DataFrame, models: DataFrame, grids: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -58,7 +54,7 @@ def krige_surfaces(
     """
     recent = Recent(size=8)
 
-    def krige(site: int, points, model, grid) -> Iterator[dict]:
+    def krige(site: int, points: Points, model: Model | None, grid: Grid | None) -> Iterator[dict]:
         if model is None or grid is None or not grid.covered.any():
             yield dict(status="no_model" if model is None else "no_outline")
             return
@@ -70,8 +66,9 @@ def krige_surfaces(
             prediction = _per_node(grid, weighted(points.value, weights))
             yield dict(status="made", xs=grid.xs, ys=grid.ys, prediction=prediction, variance=_per_node(grid, variance))
 
+    maps = fields.join(models, SITE_METRIC, "left").join(grids, SITE, "left")
     return solve_each(
-        with_model_and_grid(fields, models, grids).withColumn("point_count", F.size("points.value").cast("long")),
+        maps.withColumn("point_count", F.size("points.value").cast("long")),
         krige,
         keys,
         takes=["id_campaign", "points", "model", "grid"],
@@ -83,7 +80,7 @@ def krige_surfaces(
 def inverse_distance_surfaces(fields: DataFrame, grids: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each field's ``estimate`` over its floor with weights of one over squared distance, which needs no model."""
 
-    def weigh(points, grid) -> Iterator[dict]:
+    def weigh(points: Points, grid: Grid) -> Iterator[dict]:
         gx, gy = floor_cells(grid)
         apart = distances(points.x, points.y, grid.xs[gx], grid.ys[gy])
         on_cell = apart <= SAME_PLACE
@@ -95,7 +92,7 @@ def inverse_distance_surfaces(fields: DataFrame, grids: DataFrame, keys: Sequenc
     return solve_each(fields.join(grids, SITE), weigh, keys, ["points", "grid"], returns)
 
 
-def _leave_one_out(points, model) -> Iterator[dict]:
+def _leave_one_out(points: Points, model: Model | None) -> Iterator[dict]:
     count = len(points.value)
     system = KrigingSystem.if_suited(points.x, points.y, model)
     predicted, variance = system.leave_one_out(points.value) if system else np.full((2, count), np.nan)
@@ -133,12 +130,11 @@ def held_out_rmse(held_out: DataFrame, keys: Sequence[str]) -> DataFrame:
 def fill_gaps(fields: DataFrame, models: DataFrame, places: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A ``value`` for every placed sensor of every field, whose ``source`` is observed, kriged or missing."""
 
-    def fill(points, model, places) -> Iterator[dict]:
+    def fill(points: Points, model: Model | None, places: Places) -> Iterator[dict]:
         silent = ~np.isin(places.id_sensor, points.id_sensor)
         value = np.full(len(silent), np.nan)
         value[~silent] = points.value
-        system = silent.any() and model and KrigingSystem.if_suited(points.x, points.y, model)
-        if system:
+        if silent.any() and (system := KrigingSystem.if_suited(points.x, points.y, model)):
             value[silent], _ = system.predict(points.value, places.x[silent], places.y[silent])
         yield dict(id_sensor=places.id_sensor, value=value, silent=silent)
 
@@ -156,12 +152,14 @@ def fill_gaps(fields: DataFrame, models: DataFrame, places: DataFrame, keys: Seq
 def propose_sensors(places: DataFrame, models: DataFrame, grids: DataFrame, picks: int = 3) -> DataFrame:
     """Per site, the cells to give new sensors: each the least certain one once the earlier picks are in place."""
 
-    def propose(places, model, grid) -> Iterator[dict]:
+    def propose(places: Places, model: Model | None, grid: Grid) -> Iterator[dict]:
         x, y = places.x, places.y
         gx, gy = floor_cells(grid)
         free = np.lexsort([gy, gx])
         system = KrigingSystem.if_suited(x, y, model)
-        for pick in range(1, min(picks, len(free)) + 1 if system else 0):
+        if system is None:
+            return
+        for pick in range(1, min(picks, len(free)) + 1):
             _, variance = system.weights(grid.xs[gx[free]], grid.ys[gy[free]])
             choice = np.argmax(variance >= variance.max() * (1 - TIED_VARIANCE))
             cell, free = free[choice], np.delete(free, choice)
@@ -171,5 +169,5 @@ def propose_sensors(places: DataFrame, models: DataFrame, grids: DataFrame, pick
             if extended := KrigingSystem.if_suited(more_x, more_y, model):
                 system, x, y = extended, more_x, more_y
 
-    sites = places.join(models.where(F.col("model").isNotNull()), SITE).join(grids, SITE)
+    sites = places.join(models, SITE).join(grids, SITE)
     return solve_each(sites, propose, SITE, ["places", "model", "grid"], "pick int, gx int, gy int, variance double")

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
-# Settings that only take effect when a session starts. A job runs many short queries, so their generated code
-# is kept and shared, and Python call sites are not recorded for each column.
+# Settings that only take effect when a session starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A live job would otherwise pile up the checkpoints of its past batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs many short queries: keep and share their generated code, and record no call site per column.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -81,7 +83,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result survives the loss of executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh column identities let the result be joined with the rows that it was derived from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

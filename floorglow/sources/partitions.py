@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,12 @@ def rebalanced(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, by: Sequence[str], owned: Ownership | None = None, file_format: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str],
+    owned: Ownership | None = None,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Write one folder per value of ``by``, replacing only the folders that get rows.
 
@@ -30,16 +35,15 @@ def replace_partitions(
     of ``by``, those that belong to this run; any of them left without rows is replaced by one blank
     record, which the readers skip.
     """
-    spark = rows.sparkSession
-    rerun = bool(Folder(spark, path).names())
-    if rerun and owned is not None:
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
+    if owned is not None and folder.names():
         rows = materialise(rows)
         stored = spark.read.format(file_format).schema(rows.schema).load(path).select(*by)
         emptied = owned(stored.distinct()).subtract(rows.select(*by).distinct())
         rows = rows.unionByName(emptied, allowMissingColumns=True)
-    writer = rows.write.format(file_format).partitionBy(*by).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-    # With nothing to replace, appending saves the commit from swapping folders one at a time.
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite" if rerun else "append").save(path)
+    writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE, **options or {})
+    # Appending commits faster, but would also commit what a stopped run left behind, so it is for new folders only.
+    writer.format(file_format).partitionBy(*by).mode("overwrite" if folder.exists() else "append").save(path)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType | str, by: Sequence[str]) -> DataFrame:

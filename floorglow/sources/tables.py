@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
-from floorglow.functions.clock import clock_literal
-
 SCHEMAS = {
     "measurements": (
         "id_sensor string, date_time timestamp_ntz, id_campaign bigint, vendor string, "
@@ -40,6 +39,9 @@ SCHEMAS = {
     "device_tags": "id_campaign bigint, mac_address string, device_role string",
 }
 
+# The optional partition columns of ``measurements``, by the time whose day they hold.
+DAY_PARTITIONS = {"date_time": "day", "loaded_at": "load_day"}
+
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give rows from any connector the declared columns and types of ``table``.
@@ -48,11 +50,11 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     """
     columns = []
     for declared in StructType.fromDDL(SCHEMAS[table]):
-        column = F.col(declared.name)
-        if declared.dataType == TimestampNTZType() and rows.schema[declared.name].dataType == LongType():
-            column = clock_literal("1970-01-01") + F.expr("INTERVAL '0.001' SECOND") * column
-        columns.append(column.try_cast(declared.dataType).alias(declared.name))
-    return rows.select(columns)
+        value = declared.name
+        if declared.dataType == TimestampNTZType() and rows.schema[value].dataType == LongType():
+            value = f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.001' SECOND * {value}"
+        columns.append(f"try_cast({value} AS {declared.dataType.simpleString()}) AS {declared.name}")
+    return rows.selectExpr(*columns)
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,19 @@ class Tables:
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    def read(
+        self, name: str, partition: str | None = None, first_day: date | None = None, last_day: date | None = None
+    ) -> DataFrame:
+        """A table with its declared columns. If it is stored by the date ``partition``, other days are not opened."""
         if name in self.overrides:
-            return conform(self.overrides[name], name)
-        reader = self.spark.read.format(self.file_format).schema(SCHEMAS[name]).options(**self.options)
-        return reader.load(f"{self.root}/{name}.{self.file_format}")
+            rows = self.overrides[name]
+        else:
+            reader = self.spark.read.format(self.file_format).schema(SCHEMAS[name]).options(**self.options)
+            rows = reader.load(f"{self.root}/{name}.{self.file_format}")
+        if first_day and partition in rows.columns:
+            rows = rows.where(F.col(partition) >= first_day)
+        if last_day and partition in rows.columns:
+            rows = rows.where(F.col(partition) <= last_day)
+        return conform(rows, name)

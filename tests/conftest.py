@@ -36,9 +36,8 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, on which no result may depend.
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            # Tiny inputs never repay the optimising compiler or long plan descriptions.
+            # Tiny inputs never repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.maxPlanStringLength": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

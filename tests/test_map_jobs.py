@@ -13,6 +13,7 @@ import pytest
 
 from floorglow.jobs import maps, nightly
 from floorglow.jobs.extracts import run_visit_extract
+from floorglow.jobs.scope import InvalidScope
 from floorglow.operators.fields import DAILY_FIELD
 from floorglow.operators.surfaces import cells, summarise_surfaces
 from floorglow.pictures.font import lettering
@@ -51,6 +52,8 @@ def test_maps_from_freshly_written_extracts_equal_those_from_the_same_lines(make
     from_files = maps.run_daily_maps(tables, f"{out}/a", "north", 1, extracts=f"{out}/extracts")
     from_lines = maps.run_daily_maps(tables, f"{out}/b")
     assert_same_rows(summarise_surfaces(from_files, DAILY_FIELD), summarise_surfaces(from_lines, DAILY_FIELD))
+    with pytest.raises(InvalidScope, match="no files for 2025-09-29_open"):
+        maps.run_daily_maps(tables, f"{out}/a", start=datetime(2025, 9, 29), extracts=f"{out}/extracts")
 
 
 def test_an_archived_day_is_redrawn_in_metres_for_one_client(spark, make_tables, out, tmp_path):

@@ -85,6 +85,19 @@ def test_a_numerically_singular_model_still_gives_finite_values():
     assert np.isfinite(KrigingSystem.if_suited(x, y, model).predict(values, x + 1, y)).all()
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_a_model_that_overflows_suits_nothing():
+    x, y, _ = columns(random_field(0))
+    model = SimpleNamespace(trend="cte", cov_model="wave", sigmasq=1.0, phi=1e-320, tausq=1.0, kappa=None)
+    assert KrigingSystem.if_suited(x, y, model) is None
+
+
+@pytest.mark.parametrize("kappa", [101, 1e4, 1e7])
+def test_a_very_smooth_matern_approaches_the_gaussian(kappa):
+    t = np.linspace(0, 3, 20)
+    assert abs(CORRELATIONS["matern"](2 * np.sqrt(kappa) * t, kappa) - np.exp(-t * t)).max() < max(1 / kappa, 1e-6)
+
+
 @pytest.mark.parametrize("family", CORRELATIONS)
 @pytest.mark.parametrize("seed", range(4))
 def test_no_small_step_improves_a_fit(family, seed):

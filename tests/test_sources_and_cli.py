@@ -13,6 +13,7 @@ from floorglow.plans import all_queries
 from floorglow.session import shared_folder
 from floorglow.sources.extract_lines import parse_lines, read_text_files
 from floorglow.sources.folders import Folder
+from floorglow.sources.partitions import replace_partitions
 from floorglow.sources.tables import Tables, conform
 from tests.support.compare import assert_same_rows, data_files
 from tests.support.dataset import Dataset
@@ -40,6 +41,13 @@ def test_extract_files_are_read_from_site_folders(spark, tmp_path):
     assert sorted((line.id_campaign, line.status) for line in lines) == [(3, "field_count"), (3, "ok")]
 
 
+def test_what_a_stopped_first_write_left_behind_is_not_committed(spark, out):
+    rows = spark.range(3).selectExpr("id", "1 AS site")
+    rows.drop("site").write.parquet(f"{out}/_temporary/0/task_202501010000_0001_m_000000/site=1")
+    replace_partitions(rows, out, ["site"])
+    assert spark.read.parquet(out).count() == 3
+
+
 def test_a_published_file_is_never_replaced(spark, out):
     folder = Folder(spark, out)
     folder.publish_text("note", "first")
