@@ -22,6 +22,8 @@ SITE_METRIC = ["id_campaign", "metric"]
 ARCHIVE_FIELD = ["id_campaign", "stat_date", "metric"]
 DAILY_FIELD = ["id_campaign", "day", "metric"]
 
+_VALUE_STEP = 2.0**-34
+
 
 def metric_values(stats: DataFrame, metrics: Mapping[str, str] = METRICS) -> DataFrame:
     """One row per row of ``stats`` and ``metric`` that has a ``value`` there."""
@@ -54,6 +56,15 @@ def period_fields(sensor_days: DataFrame, positions: DataFrame) -> DataFrame:
     return gather_fields(metric_values(locate(means, positions)), SITE_METRIC)
 
 
+def steadied(fields: DataFrame) -> DataFrame:
+    """Cut the last digits off the fields' values, so that the same input always gives the same fits.
+
+    Those digits depend on the order in which Spark summed, and a search along a flat likelihood magnifies them.
+    """
+    values = F.transform("points.value", lambda value: F.rint(value / _VALUE_STEP) * _VALUE_STEP)
+    return fields.withColumn("points", F.col("points").withField("value", values))
+
+
 def site_places(positions: DataFrame) -> DataFrame:
     """One row per site, with the ``places`` of all its placed sensors in sensor order."""
     return gather(positions, SITE, ["id_sensor", "x", "y"], "places")

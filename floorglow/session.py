@@ -93,8 +93,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of partitions that keeps the whole cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The number of partitions that keeps all cores busy. A cluster may yet grow, so its shuffle setting counts too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:

@@ -6,6 +6,9 @@ state holds only the devices heard in the last hour and a half.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +17,7 @@ from floorglow.functions.clock import HOUR, timestamp_of
 from floorglow.operators.audits import arrived_late
 from floorglow.operators.readings import DEVICE, readings
 from floorglow.operators.visits import VISIT_GAP
+from floorglow.session import parallelism
 from floorglow.sources.folders import Folder
 from floorglow.sources.partitions import empty_table
 from floorglow.streaming.feeds import start
@@ -27,8 +31,24 @@ VISIT_SCHEMA = (
 _WATERMARK_DELAY = f"{HOUR + 2} seconds"
 # Between whole seconds, so that a silence of exactly the limit joins and one second more does not.
 _SESSION_GAP = f"{VISIT_GAP}.5 seconds"
-# Merges each task's readings into sessions before the shuffle, which a device that floods the feed needs.
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for the start of a query, which copies them; the caller's session then gets its own back."""
+    wanted = {
+        # Merging each task's readings into sessions first keeps a device that floods the feed out of the shuffle.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
+    }
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _as_visits(sessions: DataFrame) -> DataFrame:
@@ -60,16 +80,9 @@ def start_visit_sessions(feed: DataFrame, out: str, interval: str | None = None)
     visits = _as_visits(sessions).writeStream.format("parquet").partitionBy("day").option("path", f"{out}/visits")
     untimely_rows = rows.where(untimely).select(feed.columns)
     set_aside = untimely_rows.writeStream.format("parquet").option("path", f"{out}/set_aside")
-
-    # A query copies the settings when it starts, so the caller's session can have its own value back at once.
-    settings = feed.sparkSession.conf
-    before = settings.get(_MERGE_BEFORE_SHUFFLE)
-    settings.set(_MERGE_BEFORE_SHUFFLE, True)
-    try:
-        writers = {"visits": visits, "set_aside": set_aside}
+    writers = {"visits": visits, "set_aside": set_aside}
+    with _state_settings(feed.sparkSession):
         return [start(writer, f"{out}/progress/{name}", interval) for name, writer in writers.items()]
-    finally:
-        settings.set(_MERGE_BEFORE_SHUFFLE, before)
 
 
 def read_visit_sessions(spark: SparkSession, out: str) -> DataFrame:

@@ -131,6 +131,15 @@ def _flat(site: dict[str, list[dict]]) -> dict[str, list[dict]]:
     return site | dict(sensor_days=[row | same for row in site["sensor_days"]])
 
 
+def _without_nugget(site: int) -> dict[str, list[dict]]:
+    """The two closest sensors agree on the signal, and the two farthest on the stay, so a variogram bin is 0."""
+    rows = shop(site, places=[(0.0, 0.0), (0.2, 0.0), (3.0, 4.0), (6.0, 1.0), (-9.0, -9.0)])
+    values = dict(zip((f"S{site}-{number}" for number in range(5)), [(-50, 3), (-50, 4), (-58, 9), (-61, 6), (-70, 6)]))
+    for row in rows["sensor_days"]:
+        row["mean_rssi"], row["mean_minutes"] = values[row["id_sensor"]]
+    return rows
+
+
 def odd_rows() -> dict[str, list[dict]]:
     on_a_line = shop(902, "", [(float(x), 3.3) for x in range(1, 9)])
     on_a_line["stored_models"] += [model(902, day=2, trend="1st")]
@@ -152,5 +161,6 @@ def odd_rows() -> dict[str, list[dict]]:
         _flat(shop(906)) | dict(outlines=ring(906, [(0, 0), (9, 0), (9, 4), (4, 4), (4, 9), (0, 9), (0, 0)])),
         shop(907, places=PLACES[:2]) | dict(outlines=ring(907, [(0, 0), (9, 9)])),
         shop(908, places=PLACES[:4]) | dict(outlines=[], stored_models=[model(908, cov_model="power")]),
+        _without_nugget(909),
         _wide_site(),
     )
