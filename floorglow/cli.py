@@ -119,8 +119,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running with this trigger, such as '1 minute'; else catch up and stop")
 
     query = commands.add_parser("query", parents=[inputs], help="Run a ready-made query over all sites.")
-    query.add_argument("query", choices=all_queries())
+    query.add_argument("query", choices=all_queries(), metavar="query", help="a name that the queries command lists")
     query.add_argument("--save", help="new folder to write the result to as Parquet")
+    commands.add_parser("queries", help="List the ready-made queries with what each returns.")
     return parser
 
 
@@ -153,6 +154,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("floorglow").setLevel(logging.INFO)
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    if arguments.command == "queries":
+        print("\n".join(f"{name:28}{_summary(query)}" for name, query in all_queries().items()))
+        return
     if arguments.command == "query" and not (arguments.show or arguments.save):
         parser.error("a query needs --show or --save")
     try:

@@ -6,6 +6,7 @@ clock, so no result depends on the session's time zone or on daylight saving.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -27,6 +28,16 @@ def clock_literal(moment: date | str) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """A date literal. Unlike PySpark's own it takes years before 1000, which a reset clock can report."""
+    return F.expr(f"DATE '{day}'")
+
+
+def on_days(days: Iterable[date]) -> Column:
+    """Whether a row's ``day`` is one of ``days``."""
+    return F.col("day").isin([date_literal(day) for day in days])
+
+
 def clock_second(timestamp: Column | str) -> Column:
     """A timestamp cut to whole seconds. Counting from year one makes the cut round down before 1970 too."""
     return (_column(timestamp) - clock_literal("0001-01-01")).cast("long") - _SECONDS_FROM_YEAR_ONE_TO_1970

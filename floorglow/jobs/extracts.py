@@ -141,7 +141,9 @@ def run_hourly_slices(
             *SENSOR,
             slice_start.alias("slice_start"),
             (slice_start + one_hour).alias("slice_end"),
-            *("row_count", "devices", "mean_rssi"),
+            "row_count",
+            "devices",
+            "mean_rssi",
         )
     )
 

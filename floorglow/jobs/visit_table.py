@@ -41,10 +41,13 @@ def merge_stretches(visits: DataFrame, arrivals: DataFrame) -> DataFrame:
     stored = visits.withColumns({"first_second": clock_second("first_seen"), "last_second": clock_second("last_seen")})
     totals = [F.sum("readings").alias("readings"), F.max("last_load").alias("last_load")]
     return merge_into_visits(arrivals.unionByName(stored.select(arrivals.columns)), DEVICE, *totals).select(
-        *(*DEVICE, "day", "visit"),
+        *DEVICE,
+        "day",
+        "visit",
         timestamp_of("first_second").alias("first_seen"),
         timestamp_of("last_second").alias("last_seen"),
-        *("readings", "last_load"),
+        "readings",
+        "last_load",
     )
 
 

@@ -116,7 +116,10 @@ def shared_audiences(readings: DataFrame, campaigns: DataFrame) -> DataFrame:
         .select(
             F.col("a").alias("campaign_a"),
             F.col("b").alias("campaign_b"),
-            *("client", "devices_a", "devices_b", "shared_devices"),
+            "client",
+            "devices_a",
+            "devices_b",
+            "shared_devices",
             (shared / (F.col("devices_a") + F.col("devices_b") - shared)).alias("jaccard"),
         )
     )

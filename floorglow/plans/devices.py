@@ -46,7 +46,9 @@ def collapsed_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's short visits to single sensors, which two minutes of silence end."""
     return visits.sensor_visits(sightings(Tables(spark, data_dir)["measurements"])).select(
-        *(*SENSOR_DEVICE, "day", "visit"),
+        *SENSOR_DEVICE,
+        "day",
+        "visit",
         timestamp_of("first_second").alias("first_seen"),
         timestamp_of("last_second").alias("last_seen"),
         visits.span_seconds().alias("span_seconds"),

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
+from floorglow.functions.clock import date_literal
+
 SCHEMAS = {
     "measurements": (
         "id_sensor string, date_time timestamp_ntz, id_campaign bigint, vendor string, "
@@ -83,7 +85,7 @@ class Tables:
             reader = self.spark.read.format(self.file_format).schema(SCHEMAS[name]).options(**self.options)
             rows = reader.load(f"{self.root}/{name}.{self.file_format}")
         if first_day and partition in rows.columns:
-            rows = rows.where(F.col(partition) >= first_day)
+            rows = rows.where(F.col(partition) >= date_literal(first_day))
         if last_day and partition in rows.columns:
-            rows = rows.where(F.col(partition) <= last_day)
+            rows = rows.where(F.col(partition) <= date_literal(last_day))
         return conform(rows, name)

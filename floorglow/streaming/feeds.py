@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark import inheritable_thread_target
@@ -24,10 +23,8 @@ REPLAY_BATCHES = 3
 LINES_PER_FILE = 10_000
 
 _DELIVERIES_IN_PREPARATION = 2
-_REPLAY_INTERVAL = "50 milliseconds"
 
-# Starts a job on a feed with a trigger interval.
-StartJob = Callable[[DataFrame, str | None], list[StreamingQuery]]
+StartJob = Callable[[DataFrame], list[StreamingQuery]]
 
 
 def measurement_feed(spark: SparkSession, landing: str) -> DataFrame:
@@ -47,28 +44,23 @@ def start(writer: DataStreamWriter, progress: str, interval: str | None) -> Stre
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-@contextmanager
-def _running(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for a job's queries, checking each in turn, and leave none running if one fails."""
     try:
-        yield queries
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
     finally:
         for query in queries:
             query.stop()
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for a job's queries, and leave none running if one fails."""
-    with _running(queries):
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-
-
 def replay_measurements(measurements: DataFrame, landing: str, job: StartJob, batches: int = REPLAY_BATCHES) -> None:
     """Backfill a streaming job from archived measurements, delivered unchanged in their order of arrival.
 
-    While the job takes one delivery in, the next ones are laid out under hidden names, which the feed ignores.
+    The job is started for each delivery and stops once it has caught up, so it never sees half of one. Meanwhile
+    the next deliveries are laid out under hidden names, which the feed ignores.
     """
-    spark, folder = measurements.sparkSession, Folder(measurements.sparkSession, landing)
+    spark = measurements.sparkSession
     first, last = measurements.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     if first is None:
         return
@@ -79,15 +71,12 @@ def replay_measurements(measurements: DataFrame, landing: str, job: StartJob, ba
         delivery = measurements.where((F.col("loaded_at") >= cuts[number]) & (F.col("loaded_at") < cuts[number + 1]))
         delivery.write.parquet(f"{landing}/_{number}")
 
-    folder.create()
     with ThreadPoolExecutor(_DELIVERIES_IN_PREPARATION) as pool:
         deliveries = [pool.submit(inheritable_thread_target(spark)(lay_out), number) for number in range(batches)]
-        with _running(job(measurement_feed(spark, landing), _REPLAY_INTERVAL)) as queries:
-            for number, delivery in enumerate(deliveries):
-                delivery.result()
-                folder.move(f"_{number}", str(number))
-                for query in queries:
-                    query.processAllAvailable()
+        for number, delivery in enumerate(deliveries):
+            delivery.result()
+            Folder(spark, landing).move(f"_{number}", str(number))
+            await_all(job(measurement_feed(spark, landing)))
 
 
 def replay_extract_lines(lines: DataFrame, landing: str, job: StartJob, batches: int = REPLAY_BATCHES) -> None:
@@ -95,4 +84,4 @@ def replay_extract_lines(lines: DataFrame, landing: str, job: StartJob, batches:
     files = spread(lines, *SITE, F.floor(F.col("line_no") / LINES_PER_FILE)).select("raw_line", *SITE)
     files.write.partitionBy(*SITE).text(landing, lineSep="\n")
     files_per_batch = math.ceil(Folder(lines.sparkSession, landing).file_count() / batches)
-    await_all(job(extract_file_feed(lines.sparkSession, landing, files_per_batch), None))
+    await_all(job(extract_file_feed(lines.sparkSession, landing, files_per_batch)))

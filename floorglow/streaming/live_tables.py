@@ -38,13 +38,18 @@ def minute_presence(sensors: DataFrame) -> Rollup:
 
     def reduce(batch: DataFrame) -> DataFrame:
         rows = readings(batch).select(*SENSOR, "mac_address", "day", floor_to("second", MINUTE).alias("minute"))
-        return listed.join_to(rows, SENSOR).distinct().withColumn("minute_start", timestamp_of("minute")).drop("minute")
+        return (
+            listed.join_to(rows, SENSOR)
+            .groupBy("minute", *DEVICE, "day", "threshold")
+            .agg(timestamp_of("minute").alias("minute_start"), F.collect_set("id_sensor").alias("heard_by"))
+            .drop("minute")
+        )
 
     def finish(heard: DataFrame) -> DataFrame:
         highest_threshold = F.max("threshold").alias("threshold")
         return (
             heard.groupBy(*keys, "mac_address")
-            .agg(highest_threshold, F.count_distinct("id_sensor").alias("sensors"))
+            .agg(highest_threshold, F.size(F.array_distinct(F.flatten(F.collect_list("heard_by")))).alias("sensors"))
             .groupBy(*keys)
             .agg(
                 highest_threshold,

@@ -32,6 +32,7 @@ DAMAGED_LINES = {
     "S,-60,2025-09-08 10:00:00,1,D,V,25-9-8,0": "bad_day",
     "S,-60,2025-09-08 10:00:00,1,D,V,2025-0-8,0": "bad_day",
     "S,-060,2025-09-28 02:30:00.05,,null,null,2025-09-08,-1": "ok",
+    "S,-60,0025-09-08 10:00:00,1,D,V,0025-9-8,0": "ok",
     '"S,-0,2024-02-29 23:59:59.999,x,D,,2025-9-8,999999999': "ok",
 }
 

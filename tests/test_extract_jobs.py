@@ -54,7 +54,7 @@ def test_an_extract_rerun_replaces_only_its_own_folders_even_with_nothing(make_t
 
     silent = replace(tables, overrides={"measurements": tables["measurements"].limit(0)})
     assert extracts.run_visit_extract(silent, out, "south & east").count() == 0
-    assert len(csv_records(out)) == 2 * 64
+    assert len(csv_records(out)) == extracts.read_visit_extract(tables.spark, out, Selection(), Period()).count() == 128
     assert data_files(f"{out}/client=north") == others
 
 

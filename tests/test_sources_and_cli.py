@@ -100,6 +100,12 @@ def test_queries_and_live_jobs_run_from_the_command_line(spark, make_tables, out
     assert spark.read.parquet(f"{out}/live/table").count() == 16
 
 
+def test_every_query_is_listed_with_a_description(capsys):
+    cli.main(["queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == all_queries().keys()
+
+
 def test_an_unknown_client_is_a_usage_error(make_tables, out, capsys):
     with pytest.raises(SystemExit):
         choice = ["--run-date", "2025-10-01", "--client", "west"]

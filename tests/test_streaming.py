@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -51,6 +53,14 @@ def test_a_late_row_updates_its_own_day_and_a_replayed_batch_changes_nothing(spa
     assert data_files(f"{out}/table/day=2025-09-30") == next_day
 
 
+def test_a_clock_reset_to_year_one_gets_a_day_like_any_other(spark, make_tables, out):
+    reset = make_tables(measurements=[frame(start=datetime.min)])["measurements"]
+    for batch_id in (0, 1):
+        live_tables.sensor_days().apply(reset, batch_id, out)
+    stored = live_tables.sensor_days().read(spark, out).select("day", "readings").collect()
+    assert list(map(tuple, stored)) == [(date.min, 2)]
+
+
 def test_a_stop_between_state_and_table_loses_and_doubles_nothing(spark, deliver, out, monkeypatch):
     table, write = live_tables.sliding_audience(), rollup.replace_partitions
 
