@@ -56,7 +56,8 @@ class Lookup:
         if self._weight is None:
             return lambda side: side.withColumn("salts", F.lit(SALTS))
         heaviest = self._table.orderBy(F.desc(self._weight)).limit(HEAVY_KEYS)
-        heavy = materialise(heaviest.select(*on, F.lit(parallelism(heaviest.sparkSession)).alias("salts")).distinct())
+        salts = max(SALTS, parallelism(heaviest.sparkSession))
+        heavy = materialise(heaviest.select(*on, F.lit(salts).alias("salts")).distinct())
         return lambda side: side.join(F.broadcast(heavy), list(on), "left").fillna({"salts": 1})
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
