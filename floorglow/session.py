@@ -38,7 +38,7 @@ _SMALL_TABLE_BYTES = 16 * 1024**2
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def build_session(
