@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorglow.llm import mixing
+from floorglow.llm import chat, mixing, quality, vector_search
+from floorglow.llm.additive_model import AdditiveModel
+from floorglow.llm.decontamination import flag_contaminated
 from floorglow.llm.frames import stored
+from floorglow.llm.language_model import score_documents
 from floorglow.llm.near_duplicates import duplicate_classes
 from floorglow.llm.repeats import remove_repeats
 from floorglow.llm.sharding import shuffle_into_shards
+from floorglow.llm.token_shards import write_token_shards
+from floorglow.llm.tokenizer import Tokenizer
+from floorglow.session import scratch_folder
 
 SHARDS = 24
+NEIGHBOURS = 5
+QUERY_SPACING = 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +27,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
+    """The quality classifier, learnt without the first of five folds of the labels so that it can be tested there."""
+    return quality.train_classifier(docs, labels.where(~in_fold(0, 5)))
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one holds."""
     return remove_repeats(read_table(spark, sf_dir, "documents")).select(
@@ -45,6 +63,47 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report.select("doc_id", "size", "rates.source_size", "rates.target", "taken")
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being good, and whether its label was held out from learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    score = quality.quality_score(quality_model(docs, read_table(spark, sf_dir, "labels")))
+    scored = docs.select("doc_id", in_fold(0, 5).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.MIN_SCORE).cast("int"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and digest what can be read back from each example."""
+    template = chat.ChatTemplate()
+    turns = conversations.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
+    read_back = chat.format_conversations(turns, chat.PartVisitor(template)).select(
+        "conv_id",
+        template.read_turns(F.col("formatted")).alias("turns"),
+        template.read_loss_text(F.col("segments")).alias("loss_text"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["content"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds most of a benchmark item, in whatever order."""
+    return flag_contaminated(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best matches, among all vectors, of each vector whose id is divisible by 50."""
+    vectors = vector_search.quantise(read_table(spark, sf_dir, "embeddings"))
+    queries = vectors.where(F.col("vec_id") % QUERY_SPACING == 0)
+    return vector_search.search(vector_search.build_index(vectors), queries, NEIGHBOURS)
+
+
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in a uniform shuffle into 24 shards of equally many rows."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -54,3 +113,16 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return shuffle_into_shards(stored(records, "records"), ["doc_id"], SHARDS).select(
         *records.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a context-tree model and a unigram baseline, one fold of seven held out."""
+    scores = score_documents(read_table(spark, sf_dir, "documents"), training=~in_fold(2, 7))
+    held_out = (~F.col("training")).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as shuffled token shards into the shared folder; each sequence with its place there."""
+    docs = read_table(spark, sf_dir, "documents")
+    return write_token_shards(docs, scratch_folder(spark, "token-shards"), Tokenizer.load())
