@@ -81,7 +81,8 @@ def repeated(rows: DataFrame, times: Column, number: str, most: int) -> DataFram
     first = unused_name(rows, "first_copy")
     shares = rows.withColumn(first, F.explode(F.sequence(F.lit(0), times - 1, F.lit(_COPIES_PER_TASK))))
     numbers = F.sequence(first, F.least(F.col(first) + _COPIES_PER_TASK, times) - 1)
-    return spread(shares, F.xxhash64(F.to_json(F.struct("*")))).withColumn(number, F.explode(numbers)).drop(first)
+    whole_share = F.to_json(F.struct(*map(named, shares.columns)))
+    return spread(shares, whole_share).withColumn(number, F.explode(numbers)).drop(first)
 
 
 def offsets(sizes: DataFrame, within: list[str], order: str, fan: int = 4096) -> DataFrame:
