@@ -22,7 +22,7 @@ class Boosting:
     pairs: int = 8
     pair_bins: int = 16
     pair_cycles: int = 20
-    learning_rate: float = 0.05
+    learning_rate: float = 0.1
     ridge: float = 5.0
 
 
