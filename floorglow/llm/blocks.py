@@ -28,7 +28,7 @@ BLOCK_BYTES = 4 << 20
 _ROW_BYTES = 64
 _GROUPS_PER_TASK = 16
 # A range of keys holds about a million, so forty bits mistake about one in a million for another.
-_TALLY_KEY_BYTES = 5
+_SHORT_KEY_BYTES = 5
 _ANSWERS = "block int, key_range int, answers binary"
 
 
@@ -44,7 +44,7 @@ class Blocks:
 
     @classmethod
     def of(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES, fill_cluster: bool = True) -> Blocks:
-        """Measure ``rows`` and deal them out: with ``fill_cluster``, into at least one block per core."""
+        """Measure ``rows`` and deal them out: with ``fill_cluster``, into enough blocks for all cores."""
         identity = F.xxhash64(*rows.columns)
         total, repeats, most = (
             rows.groupBy(identity)
@@ -59,7 +59,7 @@ class Blocks:
             identity, source = F.xxhash64(identity, "copy"), repeated(counted, F.col("copies"), "copy", most)
         else:
             source = rows
-        least = rows.sparkSession.sparkContext.defaultParallelism if fill_cluster else 1
+        least = parallelism(rows.sparkSession) if fill_cluster else 1
         count = max(least, math.ceil(total / block_bytes))
         dealt = source.select(*rows.columns, identity.alias("row"), F.pmod(identity, count).cast("int").alias("block"))
         return cls(dealt, count)
@@ -82,21 +82,23 @@ class Blocks:
         self,
         report: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
         combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
+        whole_keys: bool = False,
     ) -> DataFrame:
         """Combine what all blocks report about each key, and address the result to each block that reported it.
 
         ``report`` gives a block's sorted distinct hashes and a row of ``int32`` figures for each. ``combine`` gets
-        such rows ordered by key and the start of each key's rows, and gives one ``int64`` per key.
+        such rows ordered by key and the start of each key's rows, and gives one ``int64`` per key. Keys travel
+        shortened unless ``whole_keys`` is set.
         """
-        count = self.count
+        count, width = self.count, 8 if whole_keys else _SHORT_KEY_BYTES
 
         def ask(block):
             keys, figures = report(block)
-            questions, bounds = _questions(block, keys, count, _TALLY_KEY_BYTES)
+            questions, bounds = _questions(block, keys, count, width)
             return questions.append_column("figures", binary_array(figures.astype(np.int32), bounds))
 
         def answer(questions):
-            keys, bounds = _asked_keys(questions, _TALLY_KEY_BYTES)
+            keys, bounds = _asked_keys(questions, width)
             figures = unpack_binary(questions["figures"], np.int32)[0].reshape(len(keys), -1)
             order = np.argsort(keys)
             starts, lengths = runs(keys[order])
