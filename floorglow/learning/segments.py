@@ -72,7 +72,8 @@ def fit_segments(visits: DataFrame, segments: int = SEGMENTS) -> Segmentation |
     vectors = repeatable_layout(visits.groupBy(*FEATURES).count(), count)
     centres = [[0.0] * len(FEATURES)]
     if len(vectors.take(segments + 1)) > segments:
-        k_means = KMeans(k=segments, seed=SEED, weightCol="count", initSteps=segments, maxIter=100, tol=1e-3)
+        # Lloyd's steps always converge, so only the tolerance ends them.
+        k_means = KMeans(k=segments, seed=SEED, weightCol="count", initSteps=segments, maxIter=2**31 - 1, tol=1e-3)
         model = k_means.fit(vectors.withColumn("features", array_to_vector(F.array(*vector))))
         centres = [centre.tolist() for centre in model.clusterCenters()]
     found = _occupied(vectors, vector, centres)

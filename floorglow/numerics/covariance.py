@@ -12,7 +12,10 @@ PURE_NUGGET = "pure.nugget"
 GNEITING_SCALE = 0.301187465825
 
 # For these shapes the Matérn correlation is exp(-t) times a polynomial in t, highest power first.
-_MATERN_POLYNOMIALS = {0.5: [1], 1.5: [1, 1], 2.5: [1 / 3, 1, 1], 3.5: [1 / 15, 2 / 5, 1, 1]}
+MATERN_POLYNOMIALS = {0.5: [1], 1.5: [1, 1], 2.5: [1 / 3, 1, 1], 3.5: [1 / 15, 2 / 5, 1, 1]}
+CUBIC_POLYNOMIAL = [0.75, 0, -3.5, 0, 8.75, -7, 0, 1]
+GNEITING_POLYNOMIAL = [32, 25, 8, 1]
+
 _QUADRATURE_BLOCK = 1024
 
 
@@ -21,16 +24,20 @@ def _matern(t: np.ndarray, kappa: float) -> np.ndarray:
 
     The trapezoid rule over the logarithm of that range is accurate to about 1e-14 and needs no Bessel function.
     """
-    if kappa in _MATERN_POLYNOMIALS:
-        return np.polyval(_MATERN_POLYNOMIALS[kappa], t) * np.exp(-t)
+    if kappa in MATERN_POLYNOMIALS:
+        return np.polyval(MATERN_POLYNOMIALS[kappa], t) * np.exp(-t)
     squares = np.ravel(t * t / 4)
-    shortest = squares[squares > 0].min(initial=1.0)
-    step = 0.25 / math.sqrt(1 + kappa / 8)
-    start = max(math.log(shortest) - 3.7, (math.lgamma(kappa) - 37) / kappa)
+    step, spread = 0.25 / math.sqrt(1 + kappa / 8), 9 * math.sqrt(kappa)
     if kappa > 100:
-        start = max(start, math.log(kappa - 9 * math.sqrt(kappa)))
-    nodes = np.arange(start, math.log(kappa + 9 * math.sqrt(kappa) + 40), step)
-    weights = step * np.exp(kappa * nodes - np.exp(nodes) - math.lgamma(kappa))
+        # Measured from the peak and normalised by their sum, the weights stay exact however large the shape.
+        offsets = np.arange(math.log1p(-spread / kappa), math.log1p((spread + 40) / kappa), step)
+        weights = np.exp(kappa * (offsets - np.expm1(offsets)))
+        nodes, weights = offsets + math.log(kappa), weights / weights.sum()
+    else:
+        shortest = squares[squares > 0].min(initial=1.0)
+        start = max(math.log(shortest) - 3.7, (math.lgamma(kappa) - 37) / kappa)
+        nodes = np.arange(start, math.log(kappa + spread + 40), step)
+        weights = step * np.exp(kappa * nodes - np.exp(nodes) - math.lgamma(kappa))
     rho = np.empty_like(squares)
     for offset in range(0, len(squares), _QUADRATURE_BLOCK):
         block = slice(offset, offset + _QUADRATURE_BLOCK)
@@ -50,7 +57,7 @@ def _circular(t: np.ndarray, _kappa: float) -> np.ndarray:
 
 def _gneiting(t: np.ndarray, _kappa: float) -> np.ndarray:
     u = np.minimum(GNEITING_SCALE * t, 1)
-    return np.polyval([32, 25, 8, 1], u) * (1 - u) ** 8
+    return np.polyval(GNEITING_POLYNOMIAL, u) * (1 - u) ** 8
 
 
 # Each family's correlation at the scaled distance t = h / phi, for the shape kappa.
@@ -60,10 +67,10 @@ CORRELATIONS = {
     "gaussian": lambda t, kappa: np.exp(-t * t),
     "spherical": _spherical,
     "circular": _circular,
-    "cubic": lambda t, kappa: np.polyval([0.75, 0, -3.5, 0, 8.75, -7, 0, 1], np.minimum(t, 1)),
+    "cubic": lambda t, kappa: np.polyval(CUBIC_POLYNOMIAL, np.minimum(t, 1)),
     "wave": lambda t, kappa: np.sinc(t / np.pi),
     "powered.exponential": lambda t, kappa: np.exp(-(t**kappa)),
-    "cauchy": lambda t, kappa: (1 + t * t) ** -kappa,
+    "cauchy": lambda t, kappa: np.exp(-kappa * np.log1p(t * t)),
     "gneiting": _gneiting,
 }
 FAMILIES = [*CORRELATIONS, PURE_NUGGET]

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
 _GRID = 10
-_WALK_STEPS = 32
-_STRAIGHT = np.array([[1, 0], [-1, 0], [0, 1], [0, -1]])
-_DIAGONAL = np.array([[1, 1], [-1, -1], [1, -1], [-1, 1]]) / np.sqrt(2)
+_LEAST_GAIN = 1e-7
+_SHORTEST_STRIDE_METRES = 0.005
+_COMPASS = np.array([[np.cos(angle), np.sin(angle)] for angle in np.arange(8) * np.pi / 4])
 
 
 class PathLossFit:
@@ -24,6 +24,7 @@ class PathLossFit:
     ):
         self._counts, self._x, self._y, self._level = counts, x, y, level
         self._starts = np.cumsum(counts) - counts
+        self._units_per_metre = units_per_metre
         self._to_square_metres = np.repeat(units_per_metre**-2.0, counts)
 
     def power_and_cost(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,24 +35,33 @@ class PathLossFit:
         return power, np.add.reduceat((implied - np.repeat(power, self._counts)) ** 2, self._starts)
 
     def minimise(self, start: Sequence[np.ndarray], low: Sequence[np.ndarray], high: Sequence[np.ndarray]):
-        """``x``, ``y``, power and cost: the best of ``start`` and a grid over the box, then a walk downhill."""
+        """``x``, ``y``, power and cost: the best of ``start`` and a grid over the box, then a walk downhill.
+
+        A transmitter's walk ends when no stride of a few millimetres lowers its cost.
+        """
         low, high = np.array(low), np.array(high)
-        best = np.clip(start, low, high)
-        _, best_cost = self.power_and_cost(best)
+        cell = (high - low) / (_GRID - 1)
+        nodes = (low + cell * np.array(node)[:, None] for node in np.ndindex(_GRID, _GRID))
+        best, stride = self._cheapest(np.clip(start, low, high), nodes, low, high), cell.max(axis=0) / 2
+        while (walking := stride > _SHORTEST_STRIDE_METRES * self._units_per_metre).any():
+            here = best[:, walking]
+            around = (here + way[:, None] * stride[walking] for way in _COMPASS)
+            best[:, walking] = self._only(walking)._cheapest(here, around, low[:, walking], high[:, walking])
+            stride[walking] *= np.where((best[:, walking] != here).any(axis=0), 1.25, 0.4)
+        return (*best, *self.power_and_cost(best))
+
+    def _only(self, chosen: np.ndarray) -> PathLossFit:
+        heard = np.repeat(chosen, self._counts)
+        sensors = self._x[heard], self._y[heard], self._level[heard]
+        return PathLossFit(self._counts[chosen], *sensors, self._units_per_metre[chosen])
 
-        def move_if_better(place: np.ndarray) -> np.ndarray:
+    def _cheapest(self, first: np.ndarray, others: Iterable[np.ndarray], low: np.ndarray, high: np.ndarray):
+        """For each transmitter, the place of lowest cost among ``first`` and the ``others`` moved into the box."""
+        best, (_, best_cost) = first.copy(), self.power_and_cost(first)
+        for place in others:
             place = np.clip(place, low, high)
             _, cost = self.power_and_cost(place)
-            better = cost < best_cost
+            better = cost < best_cost - _LEAST_GAIN
             np.copyto(best, place, where=better)
             np.copyto(best_cost, cost, where=better)
-            return better
-
-        cell = (high - low) / (_GRID - 1)
-        for node in np.ndindex(_GRID, _GRID):
-            move_if_better(low + cell * np.array(node)[:, None])
-        stride = cell.max(axis=0) / 2
-        for step in range(_WALK_STEPS):
-            moved = [move_if_better(best + way[:, None] * stride) for way in (_DIAGONAL if step % 2 else _STRAIGHT)]
-            stride *= np.where(np.any(moved, axis=0), 1.0, 0.5)
-        return (*best, *self.power_and_cost(best))
+        return best

@@ -26,6 +26,8 @@ VARIANTS = {
 def _matern(t: np.ndarray, kappa: float) -> np.ndarray:
     """From the integral of exp(-t cosh u) cosh(kappa u), which is the Bessel function."""
     positive = np.where(t > 0, t, 1.0)
+    if kappa > 20:
+        return np.where(t > 0, _smooth_matern(positive.astype(np.longdouble), np.longdouble(kappa)), 1.0)
     step = 0.1
     bessel = np.exp(-positive) / 2
     for u in np.arange(step, math.asinh((kappa + 60) / positive.min()) + 1, step):
@@ -33,6 +35,15 @@ def _matern(t: np.ndarray, kappa: float) -> np.ndarray:
     return np.where(t > 0, 2 ** (1 - kappa) / math.gamma(kappa) * positive**kappa * bessel * step, 1.0)
 
 
+def _smooth_matern(t: np.ndarray, kappa: np.longdouble) -> np.ndarray:
+    """The same integral around its peak, in logarithms and extended precision, with Stirling's series for gamma."""
+    series = 1 / (12 * kappa) - 1 / (360 * kappa**3) + 1 / (1260 * kappa**5) - 1 / (1680 * kappa**7)
+    log_gamma = (kappa - 0.5) * np.log(kappa) - kappa + math.log(2 * math.pi) / 2 + series
+    peak, step = np.arcsinh(kappa / t), 0.4 / np.sqrt(np.hypot(kappa, t))
+    nodes = (peak + step * number for number in range(-40, 41))
+    return (step * sum(np.exp(kappa * (u + np.log(t / 2)) - t * np.cosh(u) - log_gamma) for u in nodes)).astype(float)
+
+
 def _gneiting(t: np.ndarray, _kappa: float) -> np.ndarray:
     u = 0.301187465825 * t
     return np.where(u < 1, (1 + 8 * u + 25 * u**2 + 32 * u**3) * (1 - u) ** 8, 0)
@@ -42,7 +53,7 @@ RHO = {
     "exponential": lambda t, k: np.exp(-t),
     "gaussian": lambda t, k: np.exp(-(t**2)),
     "powered.exponential": lambda t, k: np.exp(-(t**k)),
-    "cauchy": lambda t, k: 1 / (1 + t**2) ** k,
+    "cauchy": lambda t, k: ((1 + t.astype(np.longdouble) ** 2) ** -k).astype(float),
     "matern": _matern,
     "spherical": lambda t, k: np.where(t < 1, 1 - 1.5 * t + 0.5 * t**3, 0),
     "circular": lambda t, k: 2 / np.pi * (np.arccos(t.clip(max=1)) - t * np.sqrt(1 - t.clip(max=1) ** 2)),

@@ -112,6 +112,21 @@ def test_no_small_step_improves_a_fit(family, seed):
             assert brute_force.log_likelihood(nearby, points) <= best["loglik"] + 1e-3
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_free_shapes_reach_their_gaussian_limit_with_reproducible_parameters(seed):
+    points = random_field(seed, count=14)
+    points["value"] = np.sin(points.x / 6) + np.cos(points.y / 5) + np.random.default_rng(seed).normal(0, 0.003, 14)
+    x, y, values = columns(points)
+    trend, no_grid, fits = Trend("cte", x, y), np.empty(0), {}
+    for family in ("gaussian", "matern", "cauchy"):
+        correlations = Correlations(family, x, y)
+        search = Search(correlations, trend.terms, trend.residuals(values), nugget=None, free_shape=True)
+        fits[family] = fit = search.maximise(start_spectra(correlations, no_grid, None), no_grid, 1.0)
+        model = SimpleNamespace(trend="cte", cov_model=family, **fit._asdict())
+        assert brute_force.log_likelihood(model, points) == pytest.approx(fit.loglik, abs=1e-4)
+        assert fit.loglik >= fits["gaussian"].loglik - 0.005
+
+
 def test_transmitters_in_free_space_are_located():
     sensor_x, sensor_y = np.array([0.0, 1000, 0, 1000, 400]), np.array([0.0, 0, 800, 800, 300])
     truth = np.random.default_rng(5).uniform([100, 450], [900, 700], (50, 2))
