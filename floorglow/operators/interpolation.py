@@ -12,12 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorglow.numerics.covariance import distances
 from floorglow.numerics.kriging import KrigingSystem, weighted
 from floorglow.numerics.structs import Grid, Model, Places, Points
 from floorglow.operators.fields import SITE_METRIC
 from floorglow.operators.fieldwise import Recent, solve_each, unnest
+from floorglow.operators.floors import NODE_COLUMNS
 from floorglow.operators.readings import SITE
+from floorglow.session import spread
 
 NORMAL_95 = 1.96
 SAME_PLACE = 1e-6
@@ -77,19 +78,38 @@ def krige_surfaces(
     )
 
 
-def inverse_distance_surfaces(fields: DataFrame, grids: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each field's ``estimate`` over its floor with weights of one over squared distance, which needs no model."""
+def map_statuses(fields: DataFrame, models: DataFrame, grids: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``status`` and ``point_count`` that :func:`krige_surfaces` would give, without predicting any cell."""
 
-    def weigh(points: Points, grid: Grid) -> Iterator[dict]:
-        gx, gy = floor_cells(grid)
-        apart = distances(points.x, points.y, grid.xs[gx], grid.ys[gy])
-        on_cell = apart <= SAME_PLACE
-        weights = np.where(on_cell.any(axis=0), on_cell, 1 / np.maximum(apart, SAME_PLACE) ** 2)
-        estimate = np.clip(points.value @ weights / weights.sum(axis=0), points.value.min(), points.value.max())
-        yield dict(xs=grid.xs, ys=grid.ys, estimate=_per_node(grid, estimate))
-
-    returns = "xs array<double>, ys array<double>, estimate array<double>"
-    return solve_each(fields.join(grids, SITE), weigh, keys, ["points", "grid"], returns)
+    def judge(points: Points, model: Model | None, has_floor: bool | None) -> Iterator[dict]:
+        if model is None or not has_floor:
+            yield dict(status="no_model" if model is None else "no_outline")
+        else:
+            yield dict(status="made" if KrigingSystem.if_suited(points.x, points.y, model) else "unsuited_model")
+
+    floors = grids.select(*SITE, F.array_contains("grid.covered", True).alias("has_floor"))
+    maps = fields.join(models, SITE_METRIC, "left").join(floors, SITE, "left")
+    counted = maps.withColumn("point_count", F.size("points.value").cast("long"))
+    return solve_each(counted, judge, keys, ["points", "model", "has_floor"], "status string", carry=["point_count"])
+
+
+def inverse_distance_cells(fields: DataFrame, grids: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each field's ``estimate`` at each cell ``gx``, ``gy`` of its floor, by weights of one over squared distance.
+
+    A field's cells and points are paired and summed within the task that holds the field.
+    """
+    nodes = spread(fields.join(grids, SITE), *keys).select(
+        *keys, "points", "grid.xs", "grid.ys", F.posexplode("grid.covered").alias("node", "covered")
+    )
+    points = "inline(arrays_zip(points.x, points.y, points.value)) AS (point_x, point_y, value)"
+    pairs = nodes.where("covered").selectExpr(*keys, "points", *NODE_COLUMNS).selectExpr("*", points)
+    dx, dy = F.col("x") - F.col("point_x"), F.col("y") - F.col("point_y")
+    squared = dx * dx + dy * dy
+    weight = 1 / F.greatest(squared, F.lit(SAME_PLACE**2))
+    on_cell = F.avg(F.when(squared <= SAME_PLACE**2, F.col("value")))
+    estimate = F.coalesce(on_cell, F.sum(weight * F.col("value")) / F.sum(weight))
+    within_values = F.greatest(F.min("value"), F.least(F.max("value"), estimate))
+    return pairs.groupBy(*keys, "gx", "gy").agg(within_values.alias("estimate"))
 
 
 def _leave_one_out(points: Points, model: Model | None) -> Iterator[dict]:

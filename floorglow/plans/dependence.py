@@ -22,8 +22,7 @@ def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empirical_variogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the differences between sensors grow with distance, in 13 bins per site, day and metric."""
-    plain = variograms.variograms(_fields(spark, data_dir), ARCHIVE_FIELD, variograms.PLAIN)
-    return unnest(plain.select(*ARCHIVE_FIELD, *_BINS), *_BINS)
+    return variograms.plain_variograms(_fields(spark, data_dir), ARCHIVE_FIELD)
 
 
 def trend_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def spatial_dependence_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_variogram_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable stored model's semivariance beside the observed one, bin by bin."""
-    plain = variograms.variograms(_fields(spark, data_dir), ARCHIVE_FIELD, variograms.PLAIN)
+    plain = empirical_variogram(spark, data_dir)
     curves = variograms.model_curves(plain, usable_models(Tables(spark, data_dir)["stored_models"]), ARCHIVE_FIELD)
     compared = ["distance", "semivariance", "model_semivariance"]
     return curves.select(*ARCHIVE_FIELD, "bin", "fit_date", "cov_model", *compared)

@@ -21,7 +21,13 @@ from floorglow.operators.fields import (
     site_places,
 )
 from floorglow.operators.floors import MODELLING_GRID, area_nodes, floor_grids
-from floorglow.operators.interpolation import fill_gaps, inverse_distance_surfaces, krige_surfaces, propose_sensors
+from floorglow.operators.interpolation import (
+    fill_gaps,
+    inverse_distance_cells,
+    krige_surfaces,
+    map_statuses,
+    propose_sensors,
+)
 from floorglow.operators.models import latest_models, production_models, usable_models
 from floorglow.operators.sensor_stats import locate
 from floorglow.operators.surfaces import cells
@@ -34,9 +40,13 @@ def _grids(tables: Tables) -> DataFrame:
     return floor_grids(tables["outlines"], MODELLING_GRID)
 
 
-def _archive_surfaces(tables: Tables) -> DataFrame:
+def _archive_inputs(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     fields = archive_fields(tables["sensor_days"], tables["sensor_positions"])
-    return krige_surfaces(fields, latest_models(tables["stored_models"]), _grids(tables), ARCHIVE_FIELD)
+    return fields, latest_models(tables["stored_models"]), _grids(tables)
+
+
+def _archive_surfaces(tables: Tables) -> DataFrame:
+    return krige_surfaces(*_archive_inputs(tables), ARCHIVE_FIELD)
 
 
 def daily_heat_maps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +87,7 @@ def kriging_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmappable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived days and metrics that have no map, and what they lack."""
-    return maps.skipped_maps(_archive_surfaces(Tables(spark, data_dir)), ARCHIVE_FIELD)
+    return maps.skipped_maps(map_statuses(*_archive_inputs(Tables(spark, data_dir)), ARCHIVE_FIELD), ARCHIVE_FIELD)
 
 
 def heat_map_raster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +155,7 @@ def device_count_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily number of nearby devices over each floor, by inverse-distance weighting."""
     tables, keys = Tables(spark, data_dir), ["id_campaign", "stat_date"]
     points = metric_values(locate(tables["sensor_days"], tables["sensor_positions"]), {"devices": "device_count"})
-    weighted = inverse_distance_surfaces(gather_fields(points, keys), _grids(tables), keys)
-    return cells(weighted, keys, "estimate").drop("x", "y")
+    return inverse_distance_cells(gather_fields(points, keys), _grids(tables), keys)
 
 
 def next_sensor_placement(spark: SparkSession, data_dir: str) -> DataFrame:
