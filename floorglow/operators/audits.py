@@ -55,6 +55,12 @@ def registry_positions(sensors: DataFrame) -> DataFrame:
     return typed.select(*SENSOR, "sensor_name", x.alias("x"), y.alias("y")).distinct()
 
 
+def unsurveyed_positions(sensors: DataFrame, positions: DataFrame) -> DataFrame:
+    """The registry's places of the sensors that have no measured one. (0, 0) is a field left blank, not a place."""
+    typed = registry_positions(sensors).where((F.col("x") != 0) | (F.col("y") != 0))
+    return typed.join(positions, SENSOR, "left_anti")
+
+
 def reconcile_registry(sensors: DataFrame, positions: DataFrame, measurements: DataFrame) -> DataFrame:
     """Per site and sensor known to any of the three tables, what each says about it."""
     listings = sensors.where(F.col("id_campaign").isNotNull()).groupBy(*SENSOR).agg(F.count("*").alias("listings"))

@@ -18,8 +18,9 @@ def client_campaign_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plan coordinates typed in at installation, for sites whose sensors have not been measured in."""
-    return audits.registry_positions(Tables(spark, data_dir)["sensors"])
+    """The plan coordinates typed in at installation, for the sensors that have not been measured in."""
+    tables = Tables(spark, data_dir)
+    return audits.unsurveyed_positions(tables["sensors"], tables["sensor_positions"])
 
 
 def sensor_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:

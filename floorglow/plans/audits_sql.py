@@ -15,7 +15,8 @@ SELECT *, placed_sensors > 0 AND has_outline AND production_metrics = 2 AS ready
 
 REGISTRY_POSITIONS = """
 SELECT DISTINCT id_campaign, id_sensor, sensor_name, longitude AS x, latitude AS y
-FROM sensors WHERE id_campaign IS NOT NULL AND isfinite(longitude) AND isfinite(latitude)"""
+FROM sensors ANTI JOIN sensor_positions USING (id_campaign, id_sensor)
+WHERE id_campaign IS NOT NULL AND isfinite(longitude) AND isfinite(latitude) AND (longitude <> 0 OR latitude <> 0)"""
 
 SENSOR_REGISTRY_AUDIT = """
 WITH mentions AS (
