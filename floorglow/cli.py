@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -65,12 +67,15 @@ _OPTIONS: dict[str, tuple[Callable, str]] = {
     "day": (date.fromisoformat, "the day to draw"),
     "first_day": (date.fromisoformat, "first day of the range"),
     "last_day": (date.fromisoformat, "last day of the range"),
-    "last_load": (date.fromisoformat, "the last complete day of loads"),
+    "last_load": (date.fromisoformat, "the last day of loads to merge"),
+    "first_load": (date.fromisoformat, "look for new rows from this day of loads on; by default the newest merged one"),
     "run_date": (date.fromisoformat, "the date that the run stands for"),
     "lookback_days": (int, "days before the run date to use"),
     "days_per_step": (int, "days to publish in one pass"),
     "train": (training.parse_flag, "true to fit models, false to use the latest stored ones"),
     "shoppers_only": (training.parse_flag, "true to leave out staff, equipment and fleeting devices"),
+    "net_stays": (training.parse_flag, "false to let the staff filter count the silence before a visit as stay"),
+    "draw": (training.parse_flag, "false to publish surfaces without pictures"),
     "rerun": (training.parse_flag, "true to redo days that are already published"),
     "extracts": (str, "output folder of the extract command, to read instead of the extract_lines table"),
     "export": (str, "output folder of the export-stats command"),
@@ -80,7 +85,7 @@ _OPTIONS: dict[str, tuple[Callable, str]] = {
     "cov_model": (str, "covariance family of the model to use"),
     "trend": (str, "trend of the model to use"),
     "percent": (float, "central share of signals to keep"),
-    "load": (str, "name under which this load's bad lines are kept"),
+    "load": (str, "name under which this load's lines are kept"),
     "name": (str, "new name for the saved model"),
 }
 
@@ -101,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
     run = argparse.ArgumentParser(add_help=False, parents=[inputs])
     run.add_argument("--out", required=True, help="the job's output folder")
     run.add_argument("--format", default="parquet", help="file format of the input tables")
+    run.add_argument("--readers", type=Path, help="JSON file of reader settings by table name")
     run.add_argument("--models", help="model store to read instead of the stored_models table")
 
     parser = argparse.ArgumentParser(prog="floorglow", description="Indoor presence analytics on Spark.")
@@ -133,7 +139,8 @@ def _run(arguments: argparse.Namespace) -> DataFrame | Sequence[DataFrame] | Non
             result.write.parquet(arguments.save)
         return result
 
-    tables = Tables(spark, arguments.tables, arguments.format)
+    readers = json.loads(arguments.readers.read_text()) if arguments.readers else {}
+    tables = Tables(spark, arguments.tables, arguments.format, readers=readers)
     if arguments.models:
         store = ModelStore(tables, arguments.models)
         if store.version() == 0:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from floorglow.session import materialise
 from floorglow.sources.csv_files import EXTRACT_LAYOUT, read_csv, write_csv
 from floorglow.sources.extract_lines import bad_lines, good_lines, parse_lines
 from floorglow.sources.folders import Folder
-from floorglow.sources.partitions import read_partitions, rebalanced, replace_partitions, write_report
+from floorglow.sources.partitions import Ownership, read_partitions, rebalanced, replace_partitions, write_report
 from floorglow.sources.tables import Tables
 
 SLICE_ROWS_SCHEMA = "id_campaign bigint, id_sensor string, mac_address string, date_time timestamp_ntz, rssi int"
@@ -35,18 +36,19 @@ class ClientFiles:
     def _folders(self) -> dict[str, str]:
         return {"client": "string", **({"id_campaign": "bigint"} if self.per_site else {}), "period": "string"}
 
-    def _owned(self, stored: DataFrame) -> DataFrame:
-        """The stored rows of this run. Client names are URL-encoded there, since not every file system takes them."""
-        own = Selection(campaign=self.selection.campaign).listings(stored.where(F.col("period") == self.period.label))
-        if self.selection.client is None:
-            return own
-        return own.where(F.coalesce("client", F.lit("")) == F.url_encode(F.lit(self.selection.client)))
+    def _owned(self) -> Ownership:
+        """This run's folders. Client names are URL-encoded there, since not every file system takes them."""
+        client, campaign = self.selection.client, self.selection.campaign
+        # The encoding of Spark's url_encode, which differs from Python's in two characters.
+        clients = None if client is None else [quote_plus(client, safe="*").replace("~", "%7E")]
+        campaigns = None if campaign is None else [campaign]
+        return Ownership({"client": clients, "id_campaign": campaigns, "period": [self.period.label]})
 
     def write(self, rows: DataFrame) -> None:
         """Replace this run's folders, and no others, with ``rows``."""
         by = list(self._folders())
         filed = rows.withColumns({"client": F.url_encode("client"), "period": F.lit(self.period.label)})
-        write_csv(rebalanced(filed, *by), self.root, self.layout, by, self._owned)
+        write_csv(rebalanced(filed, *by), self.root, self.layout, by, self._owned())
         Folder(rows.sparkSession, f"{self.root}/_periods/{self.period.label}").create()
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -55,7 +57,8 @@ class ClientFiles:
         if not written.exists(self.period.label):
             raise InvalidScope(f"{self.root} holds no files for {self.period.label}; latest: {written.names()[-3:]}")
         folders = ", ".join(f"{name} {kind}" for name, kind in self._folders().items())
-        stored = self._owned(read_csv(spark, self.root, self.layout, folders))
+        own = self._owned().patterns(spark, self.root, list(self._folders()))
+        stored = read_csv(spark, self.root, self.layout, folders, only=own)
         return stored.withColumn("client", F.url_decode(F.coalesce("client", F.lit("")))).drop("period")
 
 
@@ -78,18 +81,20 @@ def run_visit_extract(
     start: datetime | None = None,
     end: datetime | None = None,
     shoppers_only: bool = False,
+    net_stays: bool = True,
 ) -> DataFrame:
-    """Write each site's visit extract for a period with both ends included, and return its rows.
+    """Write each site's visit extract for a period with both ends included, and return what was written.
 
     It holds the readings of the devices that were inside, without staff and equipment if ``shoppers_only``.
-    The registry ties sensors to sites; a site that several clients list is filed under the one with most listings.
+    Without ``net_stays``, that filter counts the silence before a visit as stay. The registry ties sensors to sites;
+    a site that several clients list is filed under the one with most listings.
     """
     selection, period, sensors = Selection(client, campaign), Period(start, end), tables["sensors"]
     owners = selection.listings(sensors).groupBy(*SITE).agg(F.mode("client", deterministic=True).alias("client"))
-    listed = listed_sensors(sensors).join(owners, SITE)
-    rows = present_readings(period_readings(tables, period), listed, SITE, shoppers_only)
-    ClientFiles(out, EXTRACT_LAYOUT, selection, period, per_site=True).write(rows)
-    return rows
+    listed = listed_sensors(sensors).join(owners.fillna({"client": ""}), SITE)
+    files = ClientFiles(out, EXTRACT_LAYOUT, selection, period, per_site=True)
+    files.write(present_readings(period_readings(tables, period), listed, [*SITE, "client"], shoppers_only, net_stays))
+    return files.read(tables.spark)
 
 
 def read_visit_extract(spark: SparkSession, folder: str, selection: Selection, period: Period) -> DataFrame:
@@ -100,11 +105,11 @@ def read_visit_extract(spark: SparkSession, folder: str, selection: Selection, p
 def run_client_extract(
     tables: Tables, out: str, client: str | None = None, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
-    """Write each client's visit extract for a period whose end is left out, and return its rows."""
+    """Write each client's visit extract for a period whose end is left out, and return what was written."""
     period = Period(start, end, end_included=False)
-    rows = client_extract(tables, client, period)
-    ClientFiles(out, EXTRACT_LAYOUT, Selection(client), period).write(rows)
-    return rows
+    files = ClientFiles(out, EXTRACT_LAYOUT, Selection(client), period)
+    files.write(client_extract(tables, client, period))
+    return files.read(tables.spark)
 
 
 def run_hourly_slices(
@@ -121,7 +126,7 @@ def run_hourly_slices(
     write_report(assign_by_registry(heard, listed).select(*SITE, *heard.columns), out, run)
 
     filled = (
-        read_partitions(tables.spark, out, f"{SLICE_ROWS_SCHEMA}, run string", by=["run"])
+        read_partitions(tables.spark, out, f"{SLICE_ROWS_SCHEMA}, run string")
         .where(F.col("run") == run)
         .groupBy(*SENSOR, F.floor(seconds_between(clock_literal(start), "date_time") / HOUR).alias("hour"))
         .agg(
@@ -151,9 +156,11 @@ def run_hourly_slices(
 def run_extract_load(tables: Tables, out: str, load: str = "all") -> DataFrame:
     """Type the received extract lines into ``lines/`` by site and day, and set bad ones aside in ``quarantine/``.
 
-    Returns every line with its status. Loading the same ``load`` again replaces what it wrote before.
+    Returns every line with its status. Each ``load`` has folders of its own below site and day, so loads may share a
+    day, and loading the same one again replaces just what it wrote before.
     """
     parsed = materialise(parse_lines(tables["extract_lines"]))
-    replace_partitions(rebalanced(good_lines(parsed), *SITE), f"{out}/lines", [*SITE, "day"])
+    lines = rebalanced(good_lines(parsed), *SITE).withColumn("load", F.lit(load))
+    replace_partitions(lines, f"{out}/lines", [*SITE, "day", "load"], Ownership({"load": [load]}))
     write_report(bad_lines(parsed), f"{out}/quarantine", load)
     return parsed.drop("raw_line")

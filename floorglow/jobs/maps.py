@@ -66,18 +66,19 @@ def run_daily_maps(
 ) -> DataFrame:
     """Make each day's signal and stay-time surface from extract files, and write them to ``surfaces/``.
 
-    Maps that cannot be made are listed in ``skipped/`` and do not stop the others.
+    Maps that cannot be made are listed in ``skipped/`` and do not stop the others. A period that ends at midnight
+    leaves the day that begins then alone.
     """
     selection, period = Selection(client, campaign), Period(start, end)
+    of_sites = selection.owns(tables["sensors"], day=period.days())
 
-    def owned(folders: DataFrame) -> DataFrame:
+    def of_whole_days(folders: DataFrame) -> DataFrame:
         whole_days = folders.withColumns({"dawn": F.col("day"), "dusk": F.date_add("day", 1)})
-        covered = whole_days.where(period.contains("dawn") & period.contains("dusk")).select(folders.columns)
-        return selection.restrict(covered, tables["sensors"])
+        return of_sites.narrow(whole_days.where(period.contains("dawn") & period.contains("dusk")))
 
-    stats = extract_stats(tables, selection, period, extracts).daily
+    stats = extract_stats(tables, selection, period.without_closing_midnight(), extracts).daily
     surfaces = materialise(production_surfaces(tables, stats, selection))
-    write_surfaces(surfaces, f"{out}/surfaces", DAILY_FIELD, owned)
+    write_surfaces(surfaces, f"{out}/surfaces", DAILY_FIELD, Ownership(of_sites.values, of_whole_days))
     write_report(skipped_maps(surfaces, DAILY_FIELD), f"{out}/skipped", f"{selection.label}_{period.label}")
     return surfaces
 
@@ -102,7 +103,7 @@ def run_map_pictures(
 ) -> DataFrame:
     """Draw the daily maps as ``<campaign>/<day>/<metric>.png``, turned counter-clockwise, and list the files."""
     selection = Selection(client, campaign)
-    stats = extract_stats(tables, selection, Period(start, end), extracts).daily
+    stats = extract_stats(tables, selection, Period(start, end).without_closing_midnight(), extracts).daily
     return draw_surfaces(tables, production_surfaces(tables, stats, selection), DAILY_FIELD, out, quarter_turns)
 
 
@@ -162,7 +163,7 @@ def run_period_maps(
     selection = Selection(client, campaign)
     inputs = period_map_inputs(tables, selection, Period(start, end), extracts)
     surfaces = materialise(krige_surfaces(*inputs, SITE_METRIC, ["fit_date"]))
-    write_surfaces(surfaces, out, SITE_METRIC, lambda folders: selection.restrict(folders, tables["sensors"]))
+    write_surfaces(surfaces, out, SITE_METRIC, selection.owns(tables["sensors"]))
     if pictures is not None:
         draw_surfaces(tables, with_colour_classes(surfaces), SITE_METRIC, pictures)
     return surfaces

@@ -21,4 +21,4 @@ def run_reach_summaries(tables: Tables, out: str, first_day: date | None = None,
 
 def read_rolling_reach(spark: SparkSession, summaries: str, days: int = REACH_DAYS) -> DataFrame:
     """Each site's estimated audience over the ``days`` up to each stored day."""
-    return rolling_reach(read_partitions(spark, summaries, DAILY_SKETCH_SCHEMA, ["day"]), days)
+    return rolling_reach(read_partitions(spark, summaries, DAILY_SKETCH_SCHEMA), days)

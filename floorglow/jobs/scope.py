@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 from urllib.parse import quote
@@ -9,9 +10,10 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorglow.functions.clock import clock_literal
+from floorglow.functions.clock import clock_literal, date_literal
 from floorglow.operators.joins import join_lookup
 from floorglow.operators.readings import SITE
+from floorglow.sources.partitions import Ownership
 from floorglow.sources.tables import DAY_PARTITIONS, Tables
 
 
@@ -54,8 +56,19 @@ class Period:
 
     def measurements(self, tables: Tables, column: str = "date_time") -> DataFrame:
         """The measurements taken, or loaded, in the period."""
-        days = self.start and self.start.date(), self.end and self.end.date()
-        return tables.read("measurements", DAY_PARTITIONS[column], *days).where(self.contains(column))
+        first, last = (date_literal(end.date()) for end in (self.start or datetime.min, self.end or datetime.max))
+        rows = tables.read("measurements", DAY_PARTITIONS[column], lambda day: day.between(first, last))
+        return rows.where(self.contains(column))
+
+    def without_closing_midnight(self) -> Period:
+        """The period as daily results take it: one that ends at midnight has nothing to say about the new day."""
+        return replace(self, end_included=False) if self.end and self.end.time() == time() else self
+
+    def days(self) -> list[date] | None:
+        """The days that the period touches, or ``None`` if it has an open end."""
+        if not (self.start and self.end):
+            return None
+        return [date.fromordinal(day) for day in range(self.start.toordinal(), self.end.toordinal() + 1)]
 
     @property
     def label(self) -> str:
@@ -89,6 +102,11 @@ class Selection:
         sites = self.listings(sensors).select(*SITE).distinct()
         return join_lookup(rows, sites, SITE, "left_semi").select(rows.columns)
 
+    def owns(self, sensors: DataFrame, **values: Sequence | None) -> Ownership:
+        """The selected sites' folders of an output by ``id_campaign``, within the given ``values`` of other levels."""
+        sites = None if self.campaign is None else [self.campaign]
+        return Ownership({"id_campaign": sites, **values}, lambda folders: self.restrict(folders, sensors))
+
     def checked(self, sensors: DataFrame) -> Selection:
         """The selection with its client, given in any case, spelled as in the registry.
 

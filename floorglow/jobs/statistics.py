@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from floorglow.jobs.extracts import ClientFiles, client_extract, read_visit_extract
 from floorglow.jobs.scope import Period, Selection
-from floorglow.operators.outliers import trim_effects, with_central_limits, within_limits
-from floorglow.operators.readings import SENSOR, SITE, assign_by_registry, listed_sensors, sightings
+from floorglow.operators.outliers import central_trim
+from floorglow.operators.readings import SENSOR, SITE, listed_sensors, sightings
 from floorglow.operators.sensor_stats import (
     LOOKBACK_DAYS,
     extract_contacts,
@@ -61,12 +61,10 @@ def extract_stats(
     return placed_stats(extract_contacts(rows.where(period.contains())), tables["sensor_positions"])
 
 
-def lookback_contacts(tables: Tables, selection: Selection, run_date: date, lookback_days: int) -> DataFrame:
-    """The screened contacts of the days before ``run_date``, with sensors tied to sites by the registry."""
-    recent = sightings(Period.before(run_date, lookback_days).measurements(tables), need_site=False)
+def lookback_contacts(tables: Tables, selection: Selection, period: Period) -> DataFrame:
+    """The screened contacts of a period, with sensors tied to sites by the registry."""
     listed = listed_sensors(selection.restrict(tables["sensors"], tables["sensors"]))
-    narrow = recent.select("id_sensor", "mac_address", "day", "second", "rssi")
-    return screened_contacts(assign_by_registry(narrow, listed))
+    return screened_contacts(sightings(period.measurements(tables), need_site=False), listed)
 
 
 def run_screened_stats(
@@ -78,11 +76,11 @@ def run_screened_stats(
     campaign: int | None = None,
 ) -> SensorStats:
     """Write the look-back statistics without equipment, employees, onlookers and outliers, by period and by day."""
-    selection = Selection(client, campaign)
-    contacts = lookback_contacts(tables, selection, run_date, lookback_days)
+    selection, period = Selection(client, campaign), Period.before(run_date, lookback_days)
+    contacts = lookback_contacts(tables, selection, period)
     stats = SensorStats.split(locate(summarise_days_and_period(contacts, SENSOR), tables["sensor_positions"]))
     for name, rows in stats._asdict().items():
-        write_report(rows, f"{out}/{name}", f"{selection.label}_{Period.before(run_date, lookback_days).label}")
+        write_report(rows, f"{out}/{name}", f"{selection.label}_{period.label}")
     return stats
 
 
@@ -139,7 +137,6 @@ def run_locate_export(
 
 def run_percentile_trim(tables: Tables, out: str, percent: float = 95) -> DataFrame:
     """Write the measurements within the central ``percent`` of their site's signals; return the effect per sensor."""
-    measurements = tables["measurements"]
-    limited = with_central_limits(measurements, percent)
-    write_report(limited.where(within_limits()).select(measurements.columns), out, f"central_{percent:g}")
-    return trim_effects(limited)
+    kept, effects = central_trim(tables["measurements"], percent)
+    write_report(kept, out, f"central_{percent:g}")
+    return effects

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +23,18 @@ VISIT_SCHEMA = (
     "last_seen timestamp_ntz, readings bigint, last_load date"
 )
 
+_STRETCH = [*DEVICE, "last_load", "slot"]
+
 
 def visit_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored visits. Its tags are the loads merged so far."""
+    """The stored visits. Its tags are the loads merged so far, each with the folder of its merged stretches."""
     return VersionedTable(spark, path, VISIT_SCHEMA, day_column="day")
 
 
 def load_stretches(measurements: DataFrame) -> DataFrame:
     """The readings of each load, named by ``last_load``, merged into half-hour stretches."""
     rows = readings(measurements).withColumn("last_load", F.to_date("loaded_at"))
-    return stretches(rows, [*DEVICE, "last_load"], F.count("*").alias("readings")).drop("slot")
+    return stretches(rows, [*DEVICE, "last_load"], F.count("*").alias("readings"))
 
 
 def merge_stretches(visits: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -51,27 +55,45 @@ def merge_stretches(visits: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def run_visit_merge(tables: Tables, out: str, last_load: date | None = None) -> DataFrame:
-    """Merge every load up to ``last_load`` that is not merged yet, oldest first, and return the visit table.
+def _with_gains(loaded: DataFrame, records: Sequence[str]) -> DataFrame:
+    """Add the readings that each stretch has gained, its ``gain``, since the merges that left these ``records``."""
+    if not records:
+        return loaded.withColumn("gain", F.col("readings"))
+    merged = loaded.sparkSession.read.option("recursiveFileLookup", True).parquet(*records)
+    compared = loaded.join(merged.select(*_STRETCH, F.col("readings").alias("merged")), _STRETCH, "left")
+    return compared.select(*loaded.columns, (F.col("readings") - F.coalesce("merged", F.lit(0))).alias("gain"))
+
+
+def run_visit_merge(
+    tables: Tables, out: str, last_load: date | None = None, first_load: date | None = None
+) -> DataFrame:
+    """Merge what is new in the loads up to ``last_load``, oldest first, and return the visit table.
 
-    A load is one complete day of ``loaded_at``. Each merge rewrites only the days that its rows fall on and is
-    recorded in the same commit, so a stopped run resumes at the next load and none is applied twice.
+    A load is one day of ``loaded_at``, and may still be growing. Each merge rewrites only the days that its rows fall
+    on, and records in the same commit which stretches the load had. The next run starts again at the newest merged
+    load, or at ``first_load``, and merges the difference. So a stopped run resumes, and no row counts twice or never.
     """
-    table = visit_table(tables.spark, out)
-    merged = table.tags()
-    first_load = date.fromisoformat(merged[-1]) + timedelta(days=1) if merged else None
+    spark, table = tables.spark, visit_table(tables.spark, out)
+    records = {date.fromisoformat(load): folder for load, folder in table.tags().items()}
+    first_load = first_load or max(records, default=None)
     if first_load and last_load and first_load > last_load:
         return table.read()
-    arrivals = load_stretches(Period.of_days(first_load, last_load).measurements(tables, "loaded_at"))
 
     # One pass over the measurements serves all loads; each merge then opens only its own folder.
-    staging = scratch_folder(tables.spark, "loads")
-    arrivals.write.partitionBy("last_load").parquet(staging)
-    staged = tables.spark.read.schema(arrivals.schema).parquet(staging)
-    days_of_load = defaultdict(list)
-    for load, day in staged.select("last_load", "day").distinct().collect():
+    loaded = load_stretches(Period.of_days(first_load, last_load).measurements(tables, "loaded_at"))
+    reopened = [f"{out}/{folder}" for load, folder in records.items() if load >= first_load]
+    arrivals = _with_gains(loaded, reopened).withColumn("load", F.col("last_load"))
+    staging = scratch_folder(spark, "loads")
+    arrivals.write.partitionBy("load").parquet(staging)
+    staged = spark.read.schema(arrivals.schema).parquet(staging)
+    gains, days_of_load = staged.where(F.col("gain") > 0).withColumn("readings", F.col("gain")), defaultdict(list)
+    for load, day in gains.select("load", "day").distinct().collect():
         days_of_load[load].append(day)
 
+    record = f"loads/{uuid.uuid4().hex}"
+    if days_of_load:
+        staged.select(*_STRETCH, "readings", "load").write.partitionBy("load").parquet(f"{out}/{record}")
     for load, days in sorted(days_of_load.items()):
-        table.replace(merge_stretches(table.read(days), staged.where(F.col("last_load") == load)), days, tag=str(load))
+        visits = merge_stretches(table.read(days), gains.where(F.col("load") == load).drop("load", "slot", "gain"))
+        table.replace(visits, days, {str(load): f"{record}/load={load}"})
     return table.read()

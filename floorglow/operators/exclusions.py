@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorglow.functions.clock import HOUR, second_of_day
 from floorglow.operators.joins import join_lookup
 from floorglow.operators.readings import DEVICE, SITE, sightings
-from floorglow.operators.visits import sensor_visits, span_seconds
+from floorglow.operators.visits import SENSOR_DEVICE, sensor_visits, span_seconds
 
 # Cut-offs of the device rules; durations and times of day are in seconds.
 STAFF_VISIT_NUMBER = 5
@@ -40,29 +42,43 @@ def flag_workers(site_visits: DataFrame) -> DataFrame:
     )
 
 
-def flag_devices(sighted: DataFrame, days_per_device: bool = False) -> DataFrame:
-    """Judge every device in some sightings by its visits to single sensors, and count its ``frames``.
-
-    Fixed equipment stays five hours at one sensor. Employees keep returning to a sensor, arrive before opening
-    time, or stay two hours when the data covers more than three days: the site's days or, with
-    ``days_per_device``, the device's own. Viewers are heard by five sensors at most.
-    """
-    devices = (
-        sensor_visits(sighted)
-        .groupBy(*DEVICE)
+def sensor_habits(sighted: DataFrame, keys: Sequence[str] = SENSOR_DEVICE) -> DataFrame:
+    """Per sensor, device and day: the ``longest`` visit, the ``visits``, the first ``arrival`` and the ``frames``."""
+    return (
+        sensor_visits(sighted, keys)
+        .groupBy(*keys, "day")
         .agg(
             F.max(span_seconds()).alias("longest"),
             F.max("visit").alias("visits"),
             F.min(second_of_day("first_second")).alias("arrival"),
-            F.count_distinct("id_sensor").alias("sensors"),
             F.sum("frames").alias("frames"),
         )
     )
+
+
+def flag_devices(sighted: DataFrame, days_per_device: bool = False) -> DataFrame:
+    """Apply :func:`judge_habits` to every device in some sightings, at the site that they are stamped with."""
+    return judge_habits(sensor_habits(sighted), sighted, days_per_device)
+
+
+def judge_habits(habits: DataFrame, dated: DataFrame, days_per_device: bool = False) -> DataFrame:
+    """Judge every device by its visits to single sensors. ``dated`` is any table of the days on which it was heard.
+
+    Fixed equipment stays five hours at one sensor. Employees keep returning to a sensor, arrive before opening
+    time, or stay two hours when the data covers more than three days: the site's days or, with
+    ``days_per_device``, the device's own. Viewers are heard by five sensors at most.
+    """
+    devices = habits.groupBy(*DEVICE).agg(
+        F.max("longest").alias("longest"),
+        F.max("visits").alias("visits"),
+        F.min("arrival").alias("arrival"),
+        F.count_distinct("id_sensor").alias("sensors"),
+    )
     days = F.count_distinct("day").alias("days")
     if days_per_device:
-        devices = devices.join(sighted.groupBy(*DEVICE).agg(days), DEVICE)
+        devices = devices.join(dated.groupBy(*DEVICE).agg(days), DEVICE)
     else:
-        devices = join_lookup(devices, sighted.groupBy(*SITE).agg(days), SITE)
+        devices = join_lookup(devices, dated.groupBy(*SITE).agg(days), SITE)
     is_employee = (
         (F.col("visits") >= STAFF_VISIT_NUMBER)
         | (F.col("arrival") < OPENING_TIME)
@@ -70,7 +86,6 @@ def flag_devices(sighted: DataFrame, days_per_device: bool = False) -> DataFrame
     )
     flags = devices.select(
         *DEVICE,
-        "frames",
         (F.col("longest") >= FIXED_STAY).alias("is_fixed"),
         is_employee.alias("is_employee"),
         (F.col("sensors") <= VIEWER_SENSORS).alias("is_viewer"),

@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, FractionalType, StringType, StructType
 
-from floorglow.session import estimated_bytes, materialise, parallelism
+from floorglow.session import materialise, parallelism
 
-SALTS = 32
-HEAVY_KEYS = 1000
-
-# Spark's broadcast threshold is meant for compressed files, while lookups are measured uncompressed.
-_COMPRESSION_RATIO = 6
+# A key is heavy if it alone has more rows than this share of an average task's.
+HEAVY_SHARE = 0.25
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -25,7 +22,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:
-    """SQL for a generous count of the bytes that a value takes in a Spark row."""
+    """SQL for the bytes that a value takes in a Spark row."""
     if isinstance(data_type, StringType):
         content = f"octet_length({value})"
     elif isinstance(data_type, StructType):
@@ -34,48 +31,51 @@ def _bytes_of(value: str, data_type: DataType) -> str:
         content = f"aggregate({value}, 8L, (total, item) -> total + {_bytes_of('item', data_type.elementType)})"
     else:
         return "8L"
-    return f"16L + coalesce({content}, 0)"
+    return f"12L + coalesce({content}, 0)"
 
 
 class Lookup:
     """A table that is computed once and measured, to be joined without sending a hot key's rows to one task.
 
-    If it is small it is broadcast, and the large side stays where it is. Otherwise keys are split by a *salt*
-    and the lookup's rows are copied to every part. Where a ``weight`` column tells how many rows each key has,
-    only the heaviest keys are split, but over the whole cluster; without one, every key is split a few ways.
+    If it is small it is broadcast, and the large side stays where it is. Otherwise both sides are shuffled. Where a
+    ``weight`` column tells how many rows each key has, the heavy keys are split by a *salt* and only their lookup
+    rows are copied to every part. Without weights, adaptive execution splits the partitions that turn out too large.
     """
 
     def __init__(self, table: DataFrame, weight: str | None = None):
         self._table = materialise(table)
         self._weight = weight
         row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
-        self._bytes = self._table.selectExpr(f"sum({row_bytes})").first()[0] or 0
-
-    def _salt_counter(self, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-        """A transform that gives either side of the join the number of ``salts`` of each row's key."""
-        if self._weight is None:
-            return lambda side: side.withColumn("salts", F.lit(SALTS))
-        heaviest = self._table.orderBy(F.desc(self._weight)).limit(HEAVY_KEYS)
-        salts = max(SALTS, parallelism(heaviest.sparkSession))
-        heavy = materialise(heaviest.select(*on, F.lit(salts).alias("salts")).distinct())
-        return lambda side: side.join(F.broadcast(heavy), list(on), "left").fillna({"salts": 1})
+        totals = self._table.selectExpr(f"sum({row_bytes})", f"sum({weight or 0})").first()
+        self._bytes, self._total_weight = (total or 0 for total in totals)
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` with the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self._bytes <= _COMPRESSION_RATIO * _broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(self._table), list(on), how)
-        count_salts = self._salt_counter(on)
-        # The partition number parts even exact copies of a row, and a retried task arrives at the same salts.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("salts"))
-        salted = count_salts(rows).select(*rows.columns, salt.alias("salt"))
-        copies = count_salts(self._table).selectExpr("*", "explode(sequence(0, salts - 1)) AS salt").drop("salts")
-        return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+        spark, on = rows.sparkSession, list(on)
+        if self._bytes <= _broadcast_limit(spark):
+            return rows.join(F.broadcast(self._table), on, how)
+        if not self._total_weight:
+            return rows.join(self._table.hint("merge"), on, how)
+
+        # There can be no more heavy keys than tasks divided by the share, so their list may be broadcast.
+        part = HEAVY_SHARE * self._total_weight / parallelism(spark)
+        heavy = self._table.where(F.col(self._weight) > part).groupBy(*on)
+        heavy = F.broadcast(heavy.agg(F.ceil(F.max(self._weight) / part).alias("salts")))
+        # A retried task must arrive at the same salts, so fractions, which depend on the order of a sum, take no part.
+        # The partition number parts even exact copies of a row.
+        exact = [field.name for field in rows.schema if _is_exact(field.dataType)]
+        salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *exact), F.col("salts")), F.lit(0))
+        salted = rows.join(heavy, on, "left").select(*rows.columns, salt.alias("salt"))
+        copies = self._table.join(heavy, on, "left").selectExpr("*", "explode(sequence(0, nvl(salts - 1, 0))) AS salt")
+        return salted.join(copies.drop("salts").hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+def _is_exact(data_type: DataType) -> bool:
+    return isinstance(data_type, AtomicType) and not isinstance(data_type, FractionalType)
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", weight: str | None = None
 ) -> DataFrame:
-    """Join ``rows`` with a :class:`Lookup`, or broadcast it unmeasured if even its input files are that small."""
-    if estimated_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(on), how)
+    """Join ``rows`` with a :class:`Lookup` that is needed only once."""
     return Lookup(lookup, weight).join_to(rows, on, how)

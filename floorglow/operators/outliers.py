@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorglow.operators.joins import join_lookup
+from floorglow.operators.joins import Lookup, join_lookup
 from floorglow.operators.quantiles import (
     LOWER_QUARTILE,
     UPPER_QUARTILE,
@@ -18,6 +18,7 @@ from floorglow.operators.quantiles import (
     value_counts,
 )
 from floorglow.operators.readings import SENSOR, SITE
+from floorglow.session import materialise
 
 LIMITS = ["lower_limit", "upper_limit"]
 FENCE_FACTOR = 1.5
@@ -56,24 +57,31 @@ def with_iqr_limits(measurements: DataFrame) -> DataFrame:
     return join_lookup(rows, fence_counts(value_counts(rows, SITE, "rssi")).select(*SITE, *LIMITS).distinct(), SITE)
 
 
-def with_central_limits(measurements: DataFrame, percent: float = 95) -> DataFrame:
-    """Give every row that has a site and a signal the limits of the central ``percent`` of its site's signals."""
+def central_trim(measurements: DataFrame, percent: float = 95) -> tuple[DataFrame, DataFrame]:
+    """The rows within the central ``percent`` of their site's signals, and the trim's effect on each sensor.
+
+    The effect is the rows below, within and above the limits, and the mean of those within. Like the limits it comes
+    from counts per sensor and signal level.
+    """
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
     rows = _with_signal(measurements)
     tail = (100 - Fraction(percent).limit_denominator(1000)) / 200
-    shares = {"lower_limit": tail, "upper_limit": 1 - tail}
-    return join_lookup(rows, exact_quantiles(value_counts(rows, SITE, "rssi"), SITE, "rssi", shares), SITE)
-
-
-def trim_effects(limited: DataFrame) -> DataFrame:
-    """Per site and sensor: the rows below, within and above the limits, and the mean of those within."""
-    return limited.groupBy(*SENSOR, *LIMITS).agg(
-        F.count_if(F.col("rssi") < F.col("lower_limit")).alias("rows_below"),
-        F.count_if(within_limits()).alias("rows_kept"),
-        F.count_if(F.col("rssi") > F.col("upper_limit")).alias("rows_above"),
-        F.avg(F.when(within_limits(), F.col("rssi"))).alias("trimmed_mean"),
+    counts = materialise(value_counts(rows, SENSOR, "rssi"))
+    limits = Lookup(exact_quantiles(counts, SITE, "rssi", {"lower_limit": tail, "upper_limit": 1 - tail}))
+
+    def total(where: Column, of: Column = F.col("weight")) -> Column:
+        return F.sum(F.when(where, of).otherwise(0))
+
+    per_sensor = limits.join_to(counts, SITE).groupBy(*SENSOR, *LIMITS)
+    signal_kept = total(within_limits(), F.col("weight") * F.col("rssi"))
+    effects = per_sensor.agg(
+        total(F.col("rssi") < F.col("lower_limit")).alias("rows_below"),
+        total(within_limits()).alias("rows_kept"),
+        total(F.col("rssi") > F.col("upper_limit")).alias("rows_above"),
+        F.try_divide(signal_kept, total(within_limits())).alias("trimmed_mean"),
     )
+    return limits.join_to(rows, SITE).where(within_limits()).select(measurements.columns), effects
 
 
 def flag_field_outliers(points: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorglow.functions.clock import MINUTE, seconds_between
-from floorglow.operators.exclusions import flag_devices
+from floorglow.operators.exclusions import judge_habits, sensor_habits
 from floorglow.operators.joins import join_lookup
 from floorglow.operators.outliers import LIMITS, fence_counts, within_limits
 from floorglow.operators.quantiles import MEDIAN, exact_quantiles, value_counts
@@ -64,14 +64,18 @@ def frame_contacts(extract: DataFrame, owner: str) -> DataFrame:
     return contacts.withColumn("span_minutes", span / MINUTE).drop("first_second", "last_second")
 
 
-def screened_contacts(sightings: DataFrame) -> DataFrame:
+def screened_contacts(sightings: DataFrame, listed: DataFrame) -> DataFrame:
     """Contacts from raw sightings, by visits to single sensors, without excluded devices and signal outliers.
 
-    Devices are judged first, on compact visits, so the always-on ones are gone before any ping is sorted.
-    Visits keep the length they had before outliers were removed.
+    Devices are judged first, on compact visits, at each site under which the sensor is ``listed``. A second scan takes
+    the sightings of the others, so always-on devices are gone before any ping is sorted. Visits keep the length they
+    had before outliers were removed.
     """
-    verdicts = flag_devices(sightings).select(*DEVICE, "frames", "excluded")
-    theirs = join_lookup(sightings, verdicts, DEVICE, weight="frames").where(~F.col("excluded"))
+    pair = ["id_sensor", "mac_address"]
+    habits = materialise(join_lookup(sensor_habits(sightings, pair), listed, ["id_sensor"]))
+    admitted = habits.join(judge_habits(habits, habits).where(~F.col("excluded")), DEVICE, "left_semi")
+    admitted = admitted.groupBy(*SENSOR_DEVICE).agg(F.sum("frames").alias("frames"))
+    theirs = join_lookup(sightings.select(*pair, "day", "second", "rssi"), admitted, pair, weight="frames")
     pings = materialise(
         mark_moments(collapse_pings(theirs), SENSOR_DEVICE, SENSOR_VISIT_GAP).select(
             *SENSOR, *_VISIT, "rssi", (span_seconds() / MINUTE).alias("span_minutes")

@@ -9,8 +9,10 @@ FROM numbered"""
 
 SHOPPER_EXTRACT = f"""{VISIT_EXTRACT}
 SEMI JOIN (SELECT id_campaign, mac_address
-           FROM (SELECT id_campaign, mac_address, day, visit, sum(gap) AS permanency FROM numbered GROUP BY ALL)
-           GROUP BY ALL HAVING max(visit) < 5 AND max(permanency) BETWEEN 30 AND 7200)
+           FROM (SELECT id_campaign, mac_address, day, visit,
+                        date_diff('second', min(date_time), max(date_time)) AS stay
+                 FROM numbered GROUP BY ALL)
+           GROUP BY ALL HAVING max(visit) < 5 AND max(stay) BETWEEN 30 AND 7200)
     USING (id_campaign, mac_address)"""
 
 CLIENT_VISIT_EXTRACT = f"""

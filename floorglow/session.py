@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -34,7 +36,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-_SMALL_TABLE_BYTES = 16 * 1024**2
+_SETTINGS_LOCK = threading.RLock()
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -87,9 +89,21 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's optimiser expects ``rows`` to have, going by their input files. It runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+@contextmanager
+def session_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to what starts inside the block, one thread at a time; then the session gets its own back."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in wanted}
+        try:
+            for name, value in wanted.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -104,8 +118,3 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     Adaptive execution sizes partitions by bytes and would hand such small rows to a few tasks.
     """
     return rows.repartition(parallelism(rows.sparkSession), *keys)
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Spread a table that is too small for its scan to be split over the cores; leave a larger one where it is."""
-    return spread(rows, *rows.columns) if estimated_bytes(rows) < _SMALL_TABLE_BYTES else rows

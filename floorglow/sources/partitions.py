@@ -3,17 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import product
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from floorglow.session import materialise
 from floorglow.sources.folders import Folder
 
 MAX_ROWS_PER_FILE = 2_000_000
 
-Ownership = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Ownership:
+    """The folders of an output that belong to a run.
+
+    ``values`` names the run's values at some folder levels, and folders of other values are not even listed. A level
+    without any is open. ``narrow`` picks the run's own among the rest, given as rows of their values.
+    """
+
+    values: Mapping[str, Sequence | None]
+    narrow: Callable[[DataFrame], DataFrame] = lambda folders: folders
+
+    def patterns(self, spark: SparkSession, path: str, by: Sequence[str]) -> list[str]:
+        """Glob patterns for the existing folders that ``values`` allows."""
+        folder_name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        levels = [
+            [f"{name}=*"] if self.values.get(name) is None else [folder_name(name, str(v)) for v in self.values[name]]
+            for name in by
+        ]
+        return [f"{path}/{folder}" for folder in filter(Folder(spark, path).matches, map("/".join, product(*levels)))]
+
+    def files(self, spark: SparkSession, path: str, by: Sequence[str]) -> set[str]:
+        """The data files now in those folders."""
+        patterns = self.patterns(spark, path, by)
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return set(map(unquote, listed.load(patterns).inputFiles())) if patterns else set()
 
 
 def rebalanced(rows: DataFrame, *by: str) -> DataFrame:
@@ -31,33 +58,39 @@ def replace_partitions(
 ) -> None:
     """Write one folder per value of ``by``, replacing only the folders that get rows.
 
-    A rerun may have no rows for a folder that it filled before. ``owned`` picks, from the stored values
-    of ``by``, those that belong to this run; any of them left without rows is replaced by one blank
-    record, which the readers skip.
+    A rerun may have no rows for a folder that it filled before. If that is ``owned``, it gets an empty result.
     """
-    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
-    if owned is not None and folder.names():
-        rows = materialise(rows)
-        stored = spark.read.format(file_format).schema(rows.schema).load(path).select(*by)
-        emptied = owned(stored.distinct()).subtract(rows.select(*by).distinct())
-        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    spark = rows.sparkSession
+    is_new = not Folder(spark, path).exists()
+    earlier = set() if is_new or owned is None else owned.files(spark, path, by)
     writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE, **options or {})
     # Appending commits faster, but would also commit what a stopped run left behind, so it is for new folders only.
-    writer.format(file_format).partitionBy(*by).mode("overwrite" if folder.exists() else "append").save(path)
+    writer.format(file_format).partitionBy(*by).mode("append" if is_new else "overwrite").save(path)
+
+    if untouched := earlier and earlier & owned.files(spark, path, by):
+        stored = spark.read.format(file_format).schema(rows.schema).option("basePath", path).load(sorted(untouched))
+        folders = stored.select(*by, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct()
+        nothing = empty_table(spark, rows.drop(*by).schema).write.format(file_format).mode("overwrite")
+        for outdated in owned.narrow(folders).toLocalIterator():
+            nothing.save(unquote(outdated.folder))
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType | str, by: Sequence[str]) -> DataFrame:
+def read_partitions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet output of :func:`replace_partitions`; one that was never written is empty."""
-    if not Folder(spark, path).exists():
-        return empty_table(spark, schema)
-    names = empty_table(spark, schema).columns
-    stored = spark.read.schema(schema).parquet(path)
-    return stored.dropna(how="all", subset=[name for name in names if name not in by]).select(names)
+    empty = empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(empty.columns) if Folder(spark, path).exists() else empty
+
+
+def read_folders(spark: SparkSession, path: str, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+    """Read those of some ``folders`` of a Parquet output that exist, without listing any other."""
+    empty = empty_table(spark, schema)
+    paths = [f"{path}/{folder}" for folder in filter(Folder(spark, path).exists, folders)]
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(empty.columns) if paths else empty
 
 
 def write_report(rows: DataFrame, path: str, run: str) -> None:
     """Write a run's report to ``<path>/run=<run>``, replacing the report of an earlier equal run."""
-    replace_partitions(rows.withColumn("run", F.lit(run)), path, ["run"], lambda runs: runs.where(F.col("run") == run))
+    replace_partitions(rows.withColumn("run", F.lit(run)), path, ["run"], Ownership({"run": [run]}))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
-from floorglow.functions.clock import date_literal
-
 SCHEMAS = {
     "measurements": (
         "id_sensor string, date_time timestamp_ntz, id_campaign bigint, vendor string, "
@@ -44,6 +41,8 @@ SCHEMAS = {
 # The optional partition columns of ``measurements``, by the time whose day they hold.
 DAY_PARTITIONS = {"date_time": "day", "loaded_at": "load_day"}
 
+_FILE_FORMATS = {"parquet", "orc", "avro", "csv", "json", "xml"}
+
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give rows from any connector the declared columns and types of ``table``.
@@ -63,7 +62,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 class Tables:
     """The input tables, stored as ``<root>/<name>.<file_format>`` and read as ``tables["name"]``.
 
-    ``overrides`` supplies single tables from elsewhere: a database connector, a catalog, a model store.
+    ``readers`` gives single tables reader settings of their own: a ``format`` or a ``catalog_table``, and any options
+    of that source, such as ``path``. ``overrides`` supplies single tables as DataFrames.
     """
 
     spark: SparkSession
@@ -71,21 +71,23 @@ class Tables:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    readers: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
-    def read(
-        self, name: str, partition: str | None = None, first_day: date | None = None, last_day: date | None = None
-    ) -> DataFrame:
-        """A table with its declared columns. If it is stored by the date ``partition``, other days are not opened."""
-        if name in self.overrides:
-            rows = self.overrides[name]
-        else:
-            reader = self.spark.read.format(self.file_format).schema(SCHEMAS[name]).options(**self.options)
-            rows = reader.load(f"{self.root}/{name}.{self.file_format}")
-        if first_day and partition in rows.columns:
-            rows = rows.where(F.col(partition) >= date_literal(first_day))
-        if last_day and partition in rows.columns:
-            rows = rows.where(F.col(partition) <= date_literal(last_day))
-        return conform(rows, name)
+    def read(self, name: str, partition: str = "", wanted: Callable[[Column], Column] | None = None) -> DataFrame:
+        """A table with its declared columns. If it is stored by ``partition``, only ``wanted`` values are opened."""
+        rows = self.overrides[name] if name in self.overrides else self._load(name)
+        return conform(rows.where(wanted(F.col(partition))) if partition in rows.columns else rows, name)
+
+    def _load(self, name: str) -> DataFrame:
+        options = dict(self.readers.get(name, self.options))
+        source, catalog_table = options.pop("format", self.file_format), options.pop("catalog_table", None)
+        if catalog_table:
+            return self.spark.read.options(**options).table(catalog_table)
+        reader = self.spark.read.format(source)
+        # Connectors know their own schema and place.
+        if source in _FILE_FORMATS:
+            reader = reader.schema(SCHEMAS[name]).option("path", f"{self.root}/{name}.{source}")
+        return reader.options(**options).load()

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from floorglow.functions.clock import clock_literal
 from floorglow.operators.readings import SITE
-from floorglow.session import spread
+from floorglow.session import parallelism, session_settings, spread
 from floorglow.sources.extract_lines import TEXT_FILE_SCHEMA
 from floorglow.sources.folders import Folder
 from floorglow.sources.tables import SCHEMAS
@@ -24,6 +24,14 @@ LINES_PER_FILE = 10_000
 
 _DELIVERIES_IN_PREPARATION = 2
 
+# State that no watermark releases would outgrow the executors' memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 StartJob = Callable[[DataFrame], list[StreamingQuery]]
 
 
@@ -38,10 +46,16 @@ def extract_file_feed(spark: SparkSession, landing: str, files_per_batch: int |
     return spark.readStream.schema(TEXT_FILE_SCHEMA).options(**limit).text(landing, lineSep="\n")
 
 
-def start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, progress: str, interval: str | None, lasting_state: bool = False) -> StreamingQuery:
     """Start a query that resumes from ``progress``. Without an ``interval`` it stops once it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    spark, trigger = writer._spark, {"processingTime": interval} if interval else {"availableNow": True}
+    settings = {
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
+        # Merging each task's readings into sessions first keeps a device that floods the feed out of the shuffle.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+    with session_settings(spark, settings | (_STATE_ON_DISK if lasting_state else {})):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

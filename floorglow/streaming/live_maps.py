@@ -13,37 +13,47 @@ from floorglow.operators.interpolation import krige_surfaces
 from floorglow.operators.models import production_models
 from floorglow.operators.readings import SENSOR, SITE, readings
 from floorglow.operators.sensor_stats import locate
-from floorglow.sources.partitions import read_partitions
+from floorglow.sources.partitions import read_folders, read_partitions, replace_partitions
 from floorglow.sources.tables import Tables
 from floorglow.streaming.feeds import start
-from floorglow.streaming.live_tables import mean_signal, signal_totals
-from floorglow.streaming.rollup import BatchFolders
 
 LIVE_MAP_SCHEMA = (
     "id_campaign bigint, day date, status string, xs array<double>, ys array<double>, "
     "prediction array<double>, variance array<double>"
 )
+_STATE_SCHEMA = (
+    "id_campaign bigint, id_sensor string, day date, readings bigint, rssi_sum bigint, changed boolean, batch bigint"
+)
 
 
 def update_live_maps(batch: DataFrame, batch_id: int, tables: Tables, out: str) -> None:
-    """Add a batch to the sensors' daily totals and redraw the sites whose newest day it has rows for."""
-    totals = locate(readings(batch).groupBy(*SENSOR, "day").agg(*signal_totals()), tables["sensor_positions"])
-    state = BatchFolders(tables.spark, f"{out}/state", totals.schema)
-    state.write(totals, batch_id)
-    days = state.days(batch_id)
-    if not days:
-        return
+    """Add a batch to the sensors' totals and redraw the sites whose newest day it has rows for.
+
+    The state is one row per sensor, for its site's newest day only. Each batch derives its own from the one before, so
+    a replay starts from the same state again.
+    """
+
+    def state_after(number: int) -> DataFrame:
+        return read_folders(tables.spark, f"{out}/state", _STATE_SCHEMA, [f"batch={number}"]).drop("batch")
+
+    positions = tables["sensor_positions"]
+    arrived = readings(batch).groupBy(*SENSOR, "day").agg(F.count("*").alias("readings"), F.sum("rssi").alias("rssi_sum"))
+    arrived = arrived.join(positions, SENSOR, "left_semi").withColumn("changed", F.lit(True))
     site = Window.partitionBy(*SITE)
-    newest = F.max("day").over(site)
-    newest_of_batch = F.max(F.when(F.col("batch") == batch_id, F.col("day"))).over(site)
-    points = (
-        state.read([day for day in state.days() if day >= min(days)])
-        .withColumn("redrawn", (F.col("day") == newest) & (newest == newest_of_batch))
-        .where("redrawn")
-        .groupBy(*SENSOR, "day", "x", "y", F.lit("signal").alias("metric"))
-        .agg(mean_signal().alias("value"))
+    totals = (
+        arrived.unionByName(state_after(batch_id - 1).withColumn("changed", F.lit(False)))
+        .groupBy(*SENSOR, "day")
+        .agg(*(F.sum(name).alias(name) for name in ("readings", "rssi_sum")), F.max("changed").alias("changed"))
+        .withColumn("newest", F.max("day").over(site))
+        .where(F.col("day") == F.col("newest"))
+        .withColumns({"changed": F.max("changed").over(site), "batch": F.lit(batch_id)})
     )
-    models, grids = production_models(tables["stored_models"]), floor_grids(tables["outlines"], MODELLING_GRID)
+    replace_partitions(totals.drop("newest"), f"{out}/state", ["batch"])
+
+    redrawn = state_after(batch_id).where("changed")
+    signal = {"metric": F.lit("signal"), "value": F.col("rssi_sum") / F.col("readings")}
+    points, models = locate(redrawn, positions).withColumns(signal), production_models(tables["stored_models"])
+    grids = floor_grids(tables["outlines"].join(redrawn, SITE, "left_semi"), MODELLING_GRID)
     write_surfaces(krige_surfaces(gather_fields(points, DAILY_FIELD), models, grids, DAILY_FIELD), f"{out}/maps", SITE)
 
 
@@ -55,4 +65,4 @@ def start_live_maps(feed: DataFrame, tables: Tables, out: str, interval: str | N
 
 def read_live_maps(spark: SparkSession, out: str) -> DataFrame:
     """The current surface of every site, or the reason why its newest day has none."""
-    return read_partitions(spark, f"{out}/maps", LIVE_MAP_SCHEMA, SITE)
+    return read_partitions(spark, f"{out}/maps", LIVE_MAP_SCHEMA)

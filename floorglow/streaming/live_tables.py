@@ -1,4 +1,8 @@
-"""Live tables over the measurement feed: presence, sensor days, the sliding audience and long-stay alerts."""
+"""Live tables over the measurement feed: presence, sensor days, the sliding audience and long-stay alerts.
+
+Exact counts need sets in the state. Each is bounded by what one shop can hear in a day or less, and is merged on the
+map side, so a device that floods the feed adds one member.
+"""
 
 from __future__ import annotations
 
@@ -17,14 +21,9 @@ AUDIENCE_WINDOW = 30 * MINUTE
 AUDIENCE_SLIDE = 10 * MINUTE
 
 
-def signal_totals() -> list[Column]:
-    """The count and sum of readings, from which batches combine into a mean."""
-    return [F.count("*").alias("readings"), F.sum("rssi").alias("rssi_sum")]
-
-
-def mean_signal() -> Column:
-    """The mean over rows of :func:`signal_totals`."""
-    return F.sum("rssi_sum") / F.sum("readings")
+def _audience() -> list[Column]:
+    devices = F.size(F.collect_set("mac_address")).cast("long")
+    return [F.count("*").alias("readings"), F.avg("rssi").alias("mean_rssi"), devices.alias("devices")]
 
 
 def minute_presence(sensors: DataFrame) -> Rollup:
@@ -36,83 +35,56 @@ def minute_presence(sensors: DataFrame) -> Rollup:
     listed = Lookup(listed_sensors(sensors).withColumn("threshold", threshold))
     keys = [*SITE, "day", "minute_start"]
 
-    def reduce(batch: DataFrame) -> DataFrame:
-        rows = readings(batch).select(*SENSOR, "mac_address", "day", floor_to("second", MINUTE).alias("minute"))
-        return (
-            listed.join_to(rows, SENSOR)
-            .groupBy("minute", *DEVICE, "day", "threshold")
-            .agg(timestamp_of("minute").alias("minute_start"), F.collect_set("id_sensor").alias("heard_by"))
-            .drop("minute")
-        )
+    def merge(feed: DataFrame) -> DataFrame:
+        minute_start = timestamp_of(floor_to("second", MINUTE)).alias("minute_start")
+        rows = listed.join_to(readings(feed).select(*SENSOR, "mac_address", "day", minute_start), SENSOR)
+        heard = F.collect_set(F.struct("mac_address", "id_sensor"))
+        return rows.groupBy(*keys).agg(F.max("threshold").alias("threshold"), heard["mac_address"].alias("heard"))
 
-    def finish(heard: DataFrame) -> DataFrame:
-        highest_threshold = F.max("threshold").alias("threshold")
-        return (
-            heard.groupBy(*keys, "mac_address")
-            .agg(highest_threshold, F.size(F.array_distinct(F.flatten(F.collect_list("heard_by")))).alias("sensors"))
-            .groupBy(*keys)
-            .agg(
-                highest_threshold,
-                F.count("*").alias("devices_heard"),
-                F.count_if(F.col("sensors") > F.col("threshold")).alias("devices_inside"),
-            )
-        )
+    def finish(minutes: DataFrame) -> DataFrame:
+        # A device is listed once per sensor, so in order it is inside if it comes again a threshold further on.
+        inside = F.filter("heard", lambda device, place: device == F.get("heard", (place + F.col("threshold")).cast("int")))
+        counts = {"devices_heard": F.col("heard"), "devices_inside": inside}
+        distinct = {name: F.size(F.array_distinct(devices)).cast("long") for name, devices in counts.items()}
+        return minutes.withColumn("heard", F.sort_array("heard")).withColumns(distinct).drop("heard")
 
     schema = (
         "id_campaign bigint, minute_start timestamp_ntz, threshold bigint, devices_heard bigint, "
         "devices_inside bigint, day date"
     )
-    return Rollup(keys, reduce, finish, schema)
+    return Rollup(keys, merge, finish, schema)
 
 
 def sensor_days() -> Rollup:
     """Per site, sensor and day: the readings, their mean signal, the exact number of devices and the last time."""
     keys = [*SENSOR, "day"]
 
-    def reduce(batch: DataFrame) -> DataFrame:
-        last_seen = F.max("date_time").alias("last_seen")
-        return readings(batch).groupBy(*keys, "mac_address").agg(*signal_totals(), last_seen)
-
-    def finish(devices: DataFrame) -> DataFrame:
-        return devices.groupBy(*keys).agg(
-            F.sum("readings").alias("readings"),
-            mean_signal().alias("mean_rssi"),
-            F.count_distinct("mac_address").alias("devices"),
-            F.max("last_seen").alias("last_seen"),
-        )
+    def merge(feed: DataFrame) -> DataFrame:
+        return readings(feed).groupBy(*keys).agg(*_audience(), F.max("date_time").alias("last_seen"))
 
     schema = (
         "id_campaign bigint, id_sensor string, day date, readings bigint, mean_rssi double, devices bigint, "
         "last_seen timestamp_ntz"
     )
-    return Rollup(keys, reduce, finish, schema)
+    return Rollup(keys, merge, lambda merged: merged, schema)
 
 
 def sliding_audience() -> Rollup:
     """Per site and half hour, every ten minutes: the exact number of devices, the readings and their mean signal."""
-    keys = [*SITE, "day", "window_start", "window_end"]
 
-    def reduce(batch: DataFrame) -> DataFrame:
-        # Readings are totalled per slide first, so it is totals that are copied into the overlapping windows.
-        slide = floor_to("second", AUDIENCE_SLIDE).alias("slide")
-        slides = readings(batch).groupBy(*DEVICE, slide).agg(*signal_totals())
-        window = F.window(timestamp_of("slide"), f"{AUDIENCE_WINDOW} seconds", f"{AUDIENCE_SLIDE} seconds")
+    def merge(feed: DataFrame) -> DataFrame:
+        window = F.window("date_time", f"{AUDIENCE_WINDOW} seconds", f"{AUDIENCE_SLIDE} seconds")
+        return readings(feed).groupBy(*SITE, window).agg(*_audience())
+
+    def finish(windows: DataFrame) -> DataFrame:
         start, end = F.col("window.start"), F.col("window.end")
-        ends = {"window_start": start, "window_end": end, "day": F.to_date(start)}
-        return slides.withColumn("window", window).withColumns(ends).drop("slide", "window")
-
-    def finish(devices: DataFrame) -> DataFrame:
-        return devices.groupBy(*keys).agg(
-            F.count_distinct("mac_address").alias("devices"),
-            F.sum("readings").alias("readings"),
-            mean_signal().alias("mean_rssi"),
-        )
+        return windows.withColumns({"window_start": start, "window_end": end, "day": F.to_date(start)}).drop("window")
 
     schema = (
         "id_campaign bigint, window_start timestamp_ntz, window_end timestamp_ntz, devices bigint, readings bigint, "
         "mean_rssi double, day date"
     )
-    return Rollup(keys, reduce, finish, schema)
+    return Rollup([*SITE, "day", "window_start"], merge, finish, schema)
 
 
 def long_stay_alerts() -> Rollup:
@@ -122,14 +94,15 @@ def long_stay_alerts() -> Rollup:
     """
     keys = [*DEVICE, "day"]
 
-    def reduce(batch: DataFrame) -> DataFrame:
-        return readings(batch).select(*keys, "second").distinct()
+    def merge(feed: DataFrame) -> DataFrame:
+        return readings(feed).groupBy(*keys).agg(F.collect_set("second").alias("seconds"))
 
-    def finish(seconds: DataFrame) -> DataFrame:
+    def finish(device_days: DataFrame) -> DataFrame:
+        long_enough = device_days.where(F.array_max("seconds") - F.array_min("seconds") > STAFF_STAY)
         stayed = F.col("second") - F.col("first_second")
         rules = {"staff": stayed > STAFF_STAY, "fixed": stayed >= FIXED_STAY}
         return (
-            mark_moments(seconds, DEVICE)
+            mark_moments(long_enough.select(*keys, F.explode("seconds").alias("second")), DEVICE)
             .groupBy(*keys, timestamp_of("first_second").alias("first_seen"))
             .agg(*(timestamp_of(F.min(F.when(due, F.col("second")))).alias(alert) for alert, due in rules.items()))
             .unpivot([*keys, "first_seen"], list(rules), "alert", "alert_at")
@@ -140,4 +113,4 @@ def long_stay_alerts() -> Rollup:
         "id_campaign bigint, mac_address string, first_seen timestamp_ntz, alert string, "
         "alert_at timestamp_ntz, day date"
     )
-    return Rollup(keys, reduce, finish, schema)
+    return Rollup(keys, merge, finish, schema)

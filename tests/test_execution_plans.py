@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from floorglow.jobs.extracts import run_visit_extract
 from floorglow.jobs.scope import Period
-from floorglow.operators.presence import device_stretches
+from floorglow.jobs.statistics import run_percentile_trim, run_screened_stats, run_stats_export
+from floorglow.operators.presence import device_stretches, hearings
 from floorglow.operators.readings import DEVICE, readings
 from floorglow.operators.visits import stretches
 from floorglow.plans import audience, audits, cleaning, dependence, devices, floors, maps
@@ -27,6 +30,8 @@ RELATIONAL = [
     audience.hourly_occupancy,
     audience.area_dwell,
     audits.sensor_outages,
+    dependence.empirical_variogram,
+    maps.device_count_map,
 ]
 
 
@@ -69,7 +74,7 @@ def test_a_device_that_floods_the_feed_shrinks_to_its_half_hours(spark):
         "-60 AS rssi",
         "TIMESTAMP_NTZ '2025-09-29' + INTERVAL '0.432' SECOND * id AS date_time",
     )
-    assert stretches(readings(flood), DEVICE).count() == device_stretches(readings(flood)).count() == 48
+    assert stretches(readings(flood), DEVICE).count() == device_stretches(hearings(readings(flood))).count() == 48
 
 
 def test_a_period_opens_only_its_own_days_of_a_partitioned_table(spark, make_tables, out):
@@ -81,3 +86,26 @@ def test_a_period_opens_only_its_own_days_of_a_partitioned_table(spark, make_tab
     that_day = Period.of_days(date(2025, 9, 29), date(2025, 9, 29)).measurements(Tables(spark, out))
     assert [row.asDict() for row in that_day.collect()] == [frame()]
     assert Period.of_days(None, date(2025, 9, 30)).measurements(Tables(spark, out)).count() == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        run_visit_extract,
+        run_percentile_trim,
+        lambda tables, out: run_stats_export(tables, out).daily,
+        lambda tables, out: run_screened_stats(tables, out, date(2025, 10, 1)).daily,
+    ],
+)
+def test_without_broadcasts_a_job_scans_the_measurements_twice_at_most(no_broadcast, make_tables, out, job):
+    tables = Tables(no_broadcast, make_tables(**shop(1)).root)
+    measurements, rows_read = tables["measurements"], no_broadcast.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = measurements.mapInArrow(count, measurements.schema)
+    assert job(replace(tables, overrides={"measurements": counted}), out).collect()
+    assert rows_read.value <= 2 * measurements.count()

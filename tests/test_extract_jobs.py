@@ -13,16 +13,18 @@ from floorglow.jobs import extracts, statistics
 from floorglow.jobs.reach import read_rolling_reach, run_reach_summaries
 from floorglow.jobs.scope import Period, Selection
 from floorglow.jobs.visit_table import run_visit_merge, visit_table
+from floorglow.operators.presence import present_readings
+from floorglow.operators.readings import listed_sensors
 from floorglow.sources.folders import Folder
 from tests.support.compare import assert_same_rows, data_files
 from tests.support.odd_rows import AWKWARD_VENDORS, DAMAGED_LINES, odd_rows
-from tests.support.tables import NOON, combined, frame, listing, numbered_lines, shop
+from tests.support.tables import NOON, combined, extract_line, frame, listing, numbered_lines, shop
 
 DAY = 86400
 
 
 def csv_records(folder: str) -> list[list[str]]:
-    lines = [line for path in data_files(folder) for line in path.read_text().splitlines() if line]
+    lines = [line for path in data_files(folder) for line in path.read_text().splitlines()]
     return sorted(csv.reader(lines))
 
 
@@ -38,10 +40,11 @@ def test_extract_files_have_the_eight_fields_and_both_ends_of_the_period(make_ta
     ]
 
 
-def test_awkward_text_and_times_survive_the_extract_files(spark, make_tables, out):
-    rows = extracts.run_visit_extract(make_tables(**odd_rows()), out).drop("second").toArrow()
+def test_awkward_text_and_times_survive_the_extract_files(make_tables, out):
+    tables = make_tables(**odd_rows())
+    rows = present_readings(extracts.period_readings(tables, Period()), listed_sensors(tables["sensors"])).toArrow()
     assert set(AWKWARD_VENDORS) <= set(rows["vendor"].to_pylist())
-    assert_same_rows(extracts.read_visit_extract(spark, out, Selection(), Period()), rows)
+    assert_same_rows(extracts.run_visit_extract(tables, out).drop("client"), rows.drop_columns("second"))
 
 
 def test_an_extract_rerun_replaces_only_its_own_folders_even_with_nothing(make_tables, out):
@@ -58,6 +61,19 @@ def test_an_extract_rerun_replaces_only_its_own_folders_even_with_nothing(make_t
     assert data_files(f"{out}/client=north") == others
 
 
+@pytest.mark.parametrize("client", ["", "007", "é ~*{a,b}/%20"])
+def test_an_empty_rerun_leaves_no_record_whatever_the_names(spark, make_tables, tmp_path, client):
+    out = str(tmp_path / "my files 100%")
+    assert extracts.run_visit_extract(make_tables(**shop(1, client)), out, client).count() == 64
+    assert extracts.run_visit_extract(make_tables(), out, client).count() == spark.read.text(out).count() == 0
+
+
+def test_the_staff_filter_can_count_the_silence_before_a_visit(make_tables, out):
+    tables = make_tables(measurements=[frame(at=at) for at in (0, 60, 9000, 9060)], sensors=[listing("S0")])
+    assert extracts.run_visit_extract(tables, out, shoppers_only=True).count() == 4
+    assert extracts.run_visit_extract(tables, out, shoppers_only=True, net_stays=False).count() == 0
+
+
 def test_a_client_extract_leaves_out_the_end_of_its_period(make_tables, out):
     frames = [frame(at=0), frame(at=10), frame("S1")]
     tables = make_tables(measurements=frames, sensors=[listing("S0", None), listing("S1", 2, "south")])
@@ -96,6 +112,17 @@ def test_loading_extract_lines_twice_adds_no_duplicates(spark, make_tables, out)
     ]
 
 
+def test_loads_that_share_a_day_keep_all_lines_and_a_rerun_replaces_only_itself(spark, make_tables, out):
+    def load(name: str, lines: list[str]) -> list[list[str]]:
+        extracts.run_extract_load(make_tables(extract_lines=numbered_lines(7, lines)), out, name)
+        stored = [spark.read.parquet(f"{out}/lines").select("load"), spark.read.parquet(f"{out}/quarantine").select("run")]
+        return [sorted(name for (name,) in table.collect()) for table in stored]
+
+    load("early", [extract_line(frame()), "cut,off"])
+    assert load("late", [extract_line(frame(at=5))] * 2) == [["early", "late", "late"], ["early"]]
+    assert load("early", []) == [["late", "late"], []]
+
+
 def test_hourly_slices_start_with_the_period_and_keep_their_rows(spark, make_tables, out):
     tables = make_tables(measurements=[frame(at=at) for at in (599, 600, 4199, 7800)], sensors=[listing("S0")] * 2)
     slices = extracts.run_hourly_slices(tables, out, NOON + timedelta(minutes=10), NOON + timedelta(minutes=150))
@@ -141,13 +168,24 @@ def test_late_loads_repair_their_days_and_leave_other_days_alone(spark, late_loa
 
     assert visits_in(run_visit_merge(late_loads, out)) == [(29, 0, 1), (29, 1, 3), (30, 0, 1)]
     assert table.read([next_day]).inputFiles() == untouched
-    assert table.tags() == ["2025-09-29", "2025-09-30", "2025-10-01", "2025-10-02"]
+    assert list(table.tags()) == ["2025-09-29", "2025-09-30", "2025-10-01", "2025-10-02"]
 
     before = data_files(out)
     run_visit_merge(late_loads, out)
     assert data_files(out) == before
 
 
+def test_rows_that_join_a_load_after_its_merge_still_count_once(make_tables, out, tmp_path):
+    by_noon = [frame(at=0), frame(at=DAY), frame(at=3000, delay=DAY)]
+    later = [frame(at=DAY), frame(at=DAY + 5), frame(at=1500, delay=DAY + 9000), frame(at=2 * DAY)]
+    everything = make_tables(measurements=by_noon + later)
+    run_visit_merge(make_tables(measurements=by_noon), out)
+    assert_same_rows(run_visit_merge(everything, out), run_visit_merge(everything, str(tmp_path / "at once")))
+
+    backdated = make_tables(measurements=[*by_noon, *later, frame(at=1)])
+    assert visits_in(run_visit_merge(backdated, out, first_load=NOON.date())) == [(1, 0, 1), (29, 0, 4), (30, 0, 3)]
+
+
 def test_a_merge_that_stops_before_its_commit_is_resumed(late_loads, out, tmp_path, monkeypatch):
     publish = Folder.publish_text
 

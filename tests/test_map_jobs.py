@@ -13,12 +13,12 @@ import pytest
 
 from floorglow.jobs import maps, nightly
 from floorglow.jobs.extracts import run_visit_extract
-from floorglow.jobs.scope import InvalidScope
+from floorglow.jobs.scope import InvalidScope, Selection
 from floorglow.operators.fields import DAILY_FIELD
 from floorglow.operators.surfaces import cells, summarise_surfaces
 from floorglow.pictures.font import lettering
 from tests.support.compare import assert_same_rows, data_files
-from tests.support.tables import PLACES, combined, model, shop
+from tests.support.tables import PLACES, combined, extract_line, frame, model, numbered_lines, ring, shop
 
 FIRST_DAY, SECOND_DAY = date(2025, 9, 29), date(2025, 9, 30)
 INK, PAPER = 100, 101
@@ -46,6 +46,16 @@ def test_a_rerun_replaces_only_its_own_maps_and_retires_those_without_data(spark
     assert sorted(map(tuple, left)) == [(1, FIRST_DAY), (1, SECOND_DAY), (2, SECOND_DAY)]
 
 
+@pytest.mark.parametrize("job", [maps.run_daily_maps, maps.run_map_pictures])
+def test_a_day_from_midnight_to_midnight_leaves_the_next_day_alone(make_tables, out, job):
+    on_the_stroke = numbered_lines(1, [extract_line(frame("S1-0", start=datetime(2025, 9, 30)))], first=1000)
+    tables = make_tables(**combined(shop(1), dict(extract_lines=on_the_stroke)))
+    job(tables, out, start=datetime(2025, 9, 30), end=datetime(2025, 10, 1))
+    next_day = data_files(out)
+    made = job(tables, out, start=datetime(2025, 9, 29), end=datetime(2025, 9, 30))
+    assert {row.day for row in made.select("day").collect()} == {FIRST_DAY} and next_day < data_files(out)
+
+
 def test_maps_from_freshly_written_extracts_equal_those_from_the_same_lines(make_tables, out):
     tables = make_tables(**shop(1))
     run_visit_extract(tables, f"{out}/extracts", "north", 1)
@@ -79,8 +89,22 @@ def decode_png(path: Path) -> np.ndarray:
 
 
 def shows_text(pixels: np.ndarray, text: str) -> bool:
-    ink, (rows, columns) = np.pad(pixels == INK, (0, 300)), np.nonzero(lettering(text, 2))
-    return any(ink[row + rows - rows[0], column + columns - columns[0]].all() for row, column in np.argwhere(ink))
+    """Whether the text is somewhere in the picture, with no other ink in its box."""
+    ink, dots = np.pad(pixels == INK, 300), lettering(text, 2)
+    corners = np.argwhere(ink) - np.argwhere(dots)[0]
+    return any(np.array_equal(ink[top:, left:][: dots.shape[0], : dots.shape[1]], dots) for top, left in corners)
+
+
+def test_every_legend_entry_is_readable_however_the_legend_is_laid_out(make_tables, tmp_path):
+    ends = [dict(legend_x2=1.0), dict(legend_y2=1.0), {}, dict(legend_x2=8.1, legend_y2=-9.0)]
+    sites = [shop(site, days=1) for site in range(len(ends))]
+    for site, (tables, end) in enumerate(zip(sites, ends)):
+        tables["campaigns"][0] |= end
+        tables["areas"] = [row for n in range(8) for row in ring(site, [(n, 0), (n + 1, 0), (n, 9)], area=f"Aisle {n}")]
+    maps.run_map_pictures(make_tables(**combined(*sites)), str(tmp_path))
+    for site in range(len(ends)):
+        pixels = decode_png(tmp_path / f"{site}/2025-09-29/signal.png")
+        assert all(shows_text(pixels, f"{n + 1}. Aisle {n}") for n in range(8))
 
 
 def test_pictures_are_turned_and_lettered_upright(make_tables, tmp_path):
@@ -125,3 +149,18 @@ def test_a_half_written_day_is_not_published_and_the_run_resumes(spark, make_tab
     assert nightly.run_nightly(tables, out, FIRST_DAY, FIRST_DAY, rerun=True).count() == 2
     assert files_of(SECOND_DAY) == second_files and not files_of(FIRST_DAY) & first_files
     assert_same_rows(nightly.published_maps(spark, out).read(), resumed)
+
+
+def test_one_clients_day_is_published_only_once_its_pictures_exist(spark, make_tables, out, monkeypatch):
+    tables = make_tables(**combined(shop(1, days=1), shop(2, "south", days=1)))
+
+    def stop(*_) -> None:
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(nightly, "draw_surfaces", stop)
+        nightly.run_nightly(tables, out, client="south")
+    assert nightly.published_maps(spark, out, Selection("south")).days() == []
+    assert {row.id_campaign for row in nightly.run_nightly(tables, out, client="south").collect()} == {2}
+    assert data_files(f"{out}/pictures") == {Path(out, f"pictures/2/2025-09-29/{name}.png") for name in ("signal", "time")}
+    assert nightly.published_maps(spark, out).days() == []

@@ -72,26 +72,35 @@ def test_long_stays_can_be_judged_by_the_days_of_the_device_itself(make_tables):
 
 @pytest.mark.parametrize("weight", [None, "rows"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_joins_like_a_plain_one(no_broadcast, monkeypatch, how, weight):
-    monkeypatch.setattr(joins, "HEAVY_KEYS", 4)
+def test_a_salted_lookup_joins_like_a_plain_one(no_broadcast, how, weight):
     rows = no_broadcast.range(300).selectExpr("nullif(id % 7, 6) AS key", "id div 2 AS value")
     table = no_broadcast.range(8).selectExpr("nullif(id div 2, 3) AS key", "id AS rows", "array(struct('x')) AS more")
     salted = joins.Lookup(table, weight).join_to(rows, ["key"], how)
     assert Counter(map(str, salted.collect())) == Counter(map(str, rows.join(table, "key", how).collect()))
 
 
-@pytest.mark.parametrize("weight", [None, "key"])
-def test_a_lookup_too_large_to_broadcast_spreads_even_copies_of_one_row(no_broadcast, weight):
+def test_a_lookup_too_large_to_broadcast_spreads_even_copies_of_one_heavy_row(no_broadcast):
     no_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "1kb")
     no_broadcast.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     copies = no_broadcast.range(4000, numPartitions=40).selectExpr("id div 4000 AS key")
 
     def partitions_used(text_length: int) -> int:
-        table = no_broadcast.range(1).selectExpr("id AS key", f"repeat('x', {text_length}) AS text")
-        return joins.Lookup(table, weight).join_to(copies, ["key"]).select(F.spark_partition_id()).distinct().count()
+        table = no_broadcast.range(1).selectExpr("id AS key", "4000 AS rows", f"repeat('x', {text_length}) AS text")
+        return joins.Lookup(table, "rows").join_to(copies, ["key"]).select(F.spark_partition_id()).distinct().count()
 
     assert partitions_used(100) == 40
-    assert 1 < partitions_used(10_000) <= 4
+    assert 1 < partitions_used(2_000) <= 4
+
+
+def test_salts_do_not_depend_on_fractions(no_broadcast):
+    no_broadcast.conf.set("spark.sql.adaptive.enabled", "false")
+    lookup = joins.Lookup(no_broadcast.range(1).selectExpr("id AS key", "200 AS rows"), "rows")
+
+    def routes(rounding_error: float) -> list:
+        rows = no_broadcast.range(200).selectExpr("id", "id div 200 AS key", f"id + {rounding_error}D AS total")
+        return sorted(lookup.join_to(rows, ["key"]).select("id", F.spark_partition_id()).collect())
+
+    assert routes(0.0) == routes(1e-12)
 
 
 def test_tiles_give_every_pair_once(spark):

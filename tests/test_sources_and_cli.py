@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 from unittest.mock import MagicMock
 
@@ -100,6 +101,19 @@ def test_queries_and_live_jobs_run_from_the_command_line(spark, make_tables, out
     assert spark.read.parquet(f"{out}/live/table").count() == 16
 
 
+def test_each_table_can_have_reader_settings_of_its_own(spark, make_tables, tmp_path, out):
+    tables = make_tables(**shop(1))
+    readers = {
+        "measurements": dict(format="csv", sep=";", header="true", path=str(tmp_path / "feed")),
+        "sensors": dict(catalog_table="registry_for_the_test"),
+    }
+    tables["measurements"].write.save(**readers["measurements"])
+    tables["sensors"].createOrReplaceTempView("registry_for_the_test")
+    (tmp_path / "readers.json").write_text(json.dumps(readers))
+    cli.main(["extract", "--tables", str(tmp_path), "--readers", str(tmp_path / "readers.json"), "--out", out])
+    assert spark.read.text(out).count() == 64
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     cli.main(["queries"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

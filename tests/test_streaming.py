@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from floorglow.operators.joins import Lookup
 from floorglow.sources.tables import SCHEMAS
 from floorglow.streaming import feeds, ingest, live_maps, live_tables, rollup, sessions
 from tests.support.compare import data_files
@@ -37,28 +37,57 @@ def seconds(moment) -> int:
     return int((moment - NOON).total_seconds())
 
 
-def test_a_late_row_updates_its_own_day_and_a_replayed_batch_changes_nothing(spark, batch, out):
-    table = live_tables.sensor_days()
+@pytest.fixture
+def deliver_twice(deliver, monkeypatch):
+    """Deliver frames, stop the job after it has written their batch but before it commits, and let it replay them."""
 
-    def stored() -> list[tuple]:
-        rows = table.read(spark, out).collect()
-        return sorted((row.id_sensor, row.day.day, row.readings, row.devices, seconds(row.last_seen)) for row in rows)
+    def run(job, *frames) -> None:
+        write = rollup.replace_partitions
+
+        def write_and_stop(*arguments) -> None:
+            write(*arguments)
+            raise OSError("stopped for the test")
+
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+            patched.setattr(rollup, "replace_partitions", write_and_stop)
+            deliver(job, *frames)
+        deliver(job)
+
+    return run
 
-    table.apply(batch(frame(at=50), frame("S1"), frame(at=DAY)), 0, out)
+
+def test_a_late_row_updates_its_own_day_and_a_replayed_batch_changes_nothing(spark, deliver, deliver_twice, out):
+    table = live_tables.sensor_days()
+    job = partial(table.start, out=out)
+    deliver(job, frame(at=50), frame("S1"), frame(at=DAY))
     next_day = data_files(f"{out}/table/day=2025-09-30")
-    for _ in range(2):
-        table.apply(batch(frame(at=10), frame(device="E", at=20)), 1, out)
-        assert stored() == [("S0", 29, 3, 2, 50), ("S0", 30, 1, 1, DAY), ("S1", 29, 1, 1, 0)]
-    table.apply(batch(frame(rssi=-90)), 2, out)
+    deliver_twice(job, frame(at=10), frame(device="E", at=20))
+    deliver(job, frame(rssi=-90))
+    rows = table.read(spark, out).collect()
+    stored = sorted((row.id_sensor, row.day.day, row.readings, row.devices, seconds(row.last_seen)) for row in rows)
+    assert stored == [("S0", 29, 3, 2, 50), ("S0", 30, 1, 1, DAY), ("S1", 29, 1, 1, 0)]
     assert data_files(f"{out}/table/day=2025-09-30") == next_day
 
 
-def test_a_clock_reset_to_year_one_gets_a_day_like_any_other(spark, make_tables, out):
-    reset = make_tables(measurements=[frame(start=datetime.min)])["measurements"]
-    for batch_id in (0, 1):
-        live_tables.sensor_days().apply(reset, batch_id, out)
-    stored = live_tables.sensor_days().read(spark, out).select("day", "readings").collect()
-    assert list(map(tuple, stored)) == [(date.min, 2)]
+def test_a_clock_reset_to_year_one_gets_a_day_like_any_other(spark, make_tables, deliver, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(rollup, "SNAPSHOT_BATCHES", 2)
+    reset, table = make_tables(measurements=[frame(start=datetime.min)])["measurements"], live_tables.sensor_days()
+    for _ in range(2):
+        reset.write.mode("append").parquet(str(tmp_path / "landing"))
+        deliver(partial(table.start, out=out))
+    assert list(map(tuple, table.read(spark, out).select("day", "readings").collect())) == [(date.min, 2)]
+
+
+def test_no_batch_reads_earlier_ones_and_a_snapshot_spares_readers_them(spark, deliver, out, monkeypatch):
+    monkeypatch.setattr(rollup, "SNAPSHOT_BATCHES", 2)
+    table = live_tables.sensor_days()
+    for sensor in ("S0", "S1"):
+        deliver(partial(table.start, out=out), frame(sensor), frame("S2"))
+    for path in data_files(f"{out}/table"):
+        path.write_text("damaged for the test")
+    deliver(partial(table.start, out=out), frame("S2", device="E"))
+    rows = table.read(spark, out, [NOON.date()]).select("id_sensor", "readings", "devices").collect()
+    assert sorted(map(tuple, rows)) == [("S0", 1, 1), ("S1", 1, 1), ("S2", 3, 2)]
 
 
 def test_a_stop_between_state_and_table_loses_and_doubles_nothing(spark, deliver, out, monkeypatch):
@@ -81,26 +110,26 @@ def test_a_stop_between_state_and_table_loses_and_doubles_nothing(spark, deliver
     assert windows == [(-1200, 1, 2), (-600, 2, 3), (0, 2, 3), (600, 1, 1)]
 
 
-def test_a_late_row_merges_alerts_and_none_that_is_superseded_remains(spark, batch, out):
+def test_a_late_row_merges_alerts_and_none_that_is_superseded_remains(spark, deliver, out):
     alerts = live_tables.long_stay_alerts()
+    job = partial(alerts.start, out=out)
 
     def stored() -> list[tuple]:
         rows = alerts.read(spark, out).collect()
         return sorted((seconds(row.first_seen), row.alert, seconds(row.alert_at)) for row in rows)
 
-    alerts.apply(batch(*(frame(at=at) for at in range(0, 20000, 1500) if at != 9000)), 0, out)
+    deliver(job, *(frame(at=at) for at in range(0, 20000, 1500) if at != 9000))
     assert stored() == [(0, "staff", 7500), (10500, "staff", 18000)]
-    alerts.apply(batch(frame(at=9000), frame(at=0)), 1, out)
+    deliver(job, frame(at=9000), frame(at=0))
     assert stored() == [(0, "fixed", 18000), (0, "staff", 7500)]
 
 
-def test_ingest_drops_resent_frames_and_quarantines_with_a_reason(spark, batch, out):
-    known = Lookup(spark.createDataFrame([("S0", True)], "id_sensor string, known boolean"))
+def test_ingest_drops_resent_frames_and_quarantines_with_a_reason(spark, make_tables, deliver, deliver_twice, out):
+    job = partial(ingest.start_measurement_ingest, sensors=make_tables(sensors=[listing("S0")])["sensors"], out=out)
     invalid = [frame(site=None), frame(device=None), frame(rssi=None), frame("stranger")]
-    ingest.ingest_measurements(batch(frame(), frame(), frame(at=0.5)), 0, known, out)
-    for _ in range(2):
-        ingest.ingest_measurements(batch(frame(delay=30 * DAY), frame(rssi=-99), *invalid), 1, known, out)
-    frames = ingest.clean_frames(spark, out).read().collect()
+    deliver(job, frame(), frame(), frame(at=0.5))
+    deliver_twice(job, frame(delay=30 * DAY), frame(rssi=-99), *invalid)
+    frames = ingest.clean_frames(spark, out).collect()
     assert sorted((row.batch, row.date_time.microsecond, row.rssi) for row in frames) == [
         (0, 0, -60),
         (0, 500_000, -60),
@@ -135,8 +164,11 @@ def test_live_maps_follow_the_newest_day_and_leave_unchanged_sites_alone(spark,
     live_maps.update_live_maps(tables["measurements"], 0, tables, out)
     assert stored() == [(1, 30, "made"), (2, 30, "made")]
     second_site = data_files(f"{out}/maps/id_campaign=2")
-    live_maps.update_live_maps(batch(frame("S1-0", at=2 * DAY), frame("S2-0", site=2)), 1, tables, out)
-    assert stored() == [(1, 1, "unsuited_model"), (2, 30, "made")]
+    arrivals = [frame("S1-0", at=2 * DAY), frame("S2-0", site=2), frame("S2-0", site=2, start=datetime(2000, 1, 1))]
+    for _ in range(2):
+        live_maps.update_live_maps(batch(*arrivals), 1, tables, out)
+        assert stored() == [(1, 1, "unsuited_model"), (2, 30, "made")]
+    assert spark.read.parquet(f"{out}/state/batch=1").groupBy().sum("readings").first()[0] == 1 + 32
     assert data_files(f"{out}/maps/id_campaign=2") == second_site
 
 
