@@ -38,9 +38,10 @@ _VECTOR = "shingles binary, weights binary, shared double, total double"
 class Similarity:
     """What makes two texts near duplicates, and how candidates are found.
 
-    Words are runs of anything but white space, with A to Z in lower case. A shingle held by ``df`` of ``n`` documents
-    weighs its count in the text times ``idf_floor + log(n / df) / log(n)``. Without the floor, a text copied
-    thousands of times would lose the weight of just those shingles that make its copies alike.
+    Words are runs of anything but white space, with A to Z in lower case. A shingle that a text has ``tf`` times and
+    ``df`` of ``n`` documents hold weighs ``(1 + log(tf)) * (idf_floor + log(n / df) / log(n))``. Plain counts would let
+    one endlessly repeated line make unrelated texts alike. Without the floor, a text copied thousands of times would
+    lose the weight of just those shingles that its copies share.
 
     The default bands miss a pair at the threshold once in 14,000 times, and one at 0.9 less than once in a billion.
     """
@@ -122,7 +123,7 @@ def _weigh(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFra
     def vectors(block, answers):
         shingles, text, number, counts = _count_shingles(block, similarity.shingle_words)
         holders = received(answers, np.int64)[number]
-        weights = counts * (similarity.idf_floor + 1 - np.log(holders) / np.log(documents))
+        weights = (1 + np.log(counts)) * (similarity.idf_floor + 1 - np.log(holders) / np.log(documents))
         is_shared = (holders > 1) & (weights > 0)
         total = np.bincount(text, weights, len(block)).astype(np.float64)
         shared = np.bincount(text, weights * is_shared, len(block)).astype(np.float64)

@@ -22,7 +22,8 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
 
     counts = [shingles(text) for _, text in rows]
     holders = Counter(shingle for count in counts for shingle in count)
-    vectors = [Counter({s: n * (2 - math.log(holders[s], len(rows))) for s, n in count.items()}) for count in counts]
+    idf = {shingle: 2 - math.log(count, len(rows)) for shingle, count in holders.items()}
+    vectors = [Counter({s: (1 + math.log(n)) * idf[s] for s, n in count.items()}) for count in counts]
     classes = [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         overlap = sum(min(vectors[a][s], vectors[b][s]) for s in vectors[a].keys() & vectors[b].keys())
@@ -74,5 +75,10 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert in_any_order(kept.select("doc_id", "source").collect()) == [(20, "c"), (3, "a"), (9, "c"), (None, None)]
 
 
+def test_one_endlessly_repeated_line_does_not_make_texts_alike(spark):
+    docs = documents(spark, [(number, prose(number) + " Read more." * 2000) for number in range(3)])
+    assert not any(row.is_duplicate for row in duplicate_classes(docs).collect())
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
