@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorglow.operators.joins import join_lookup
 from floorglow.session import materialise, spread
 
 TILE = 64
@@ -15,22 +16,22 @@ TILE = 64
 def member_pairs(groups: DataFrame, keep: Sequence[str], tile: int = TILE) -> DataFrame:
     """The pairs ``a < b`` of each row's sorted array ``members``, with its ``keep`` columns.
 
-    Arrays are cut into tiles that are spread over the cluster before they are expanded, so no input row makes
-    one task write more than ``tile`` squared pairs.
+    Arrays are cut into tiles, which are shuffled and then paired by a join. So no task makes all the tile pairs of
+    one array, and no row of the join expands into more than ``tile`` squared pairs.
     """
-    starts = F.sequence(F.lit(1), F.size("members"), F.lit(tile))
+    size = F.size("members")
     tiles = (
-        groups.where(F.size("members") > 1)
-        .withColumn("first_start", F.explode(starts))
-        .withColumn("second_start", F.explode(F.sequence("first_start", F.size("members"), F.lit(tile))))
-        .select(
-            *keep,
-            F.slice("members", F.col("first_start"), tile).alias("firsts"),
-            F.slice("members", F.col("second_start"), tile).alias("seconds"),
-        )
+        groups.where(size > 1)
+        .withColumn("group", F.sha2(F.to_json(F.struct(*keep, "members")), 256))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(tile))))
+        .select("group", *keep, "start", size.alias("end"), F.slice("members", F.col("start"), tile).alias("tile"))
     )
+    tiles = spread(tiles, "group", "start")
+    later_start = F.explode(F.sequence("start", "end", F.lit(tile))).alias("start")
+    firsts = tiles.select("group", *keep, later_start, F.col("tile").alias("firsts"))
+    seconds = tiles.select("group", "start", F.col("tile").alias("seconds")).distinct()
     return (
-        spread(tiles, *tiles.columns)
+        firsts.join(seconds.hint("shuffle_hash"), ["group", "start"])
         .select(*keep, F.explode("firsts").alias("a"), "seconds")
         .select(*keep, "a", F.explode("seconds").alias("b"))
         .where(F.col("a") < F.col("b"))
@@ -39,8 +40,8 @@ def member_pairs(groups: DataFrame, keep: Sequence[str], tile: int = TILE) -> Da
 
 def _hook_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node that it knows, itself included."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    hooked = edges.join(lowest, F.col("low") == F.col("node"), "left")
+    # A star's centre is the low end of all its edges, so this join must be one that can split a hot key.
+    hooked = join_lookup(edges, edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest"), ["low"], "left")
     return hooked.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
