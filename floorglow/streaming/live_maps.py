@@ -37,7 +37,8 @@ def update_live_maps(batch: DataFrame, batch_id: int, tables: Tables, out: str)
         return read_folders(tables.spark, f"{out}/state", _STATE_SCHEMA, [f"batch={number}"]).drop("batch")
 
     positions = tables["sensor_positions"]
-    arrived = readings(batch).groupBy(*SENSOR, "day").agg(F.count("*").alias("readings"), F.sum("rssi").alias("rssi_sum"))
+    sums = [F.count("*").alias("readings"), F.sum("rssi").alias("rssi_sum")]
+    arrived = readings(batch).groupBy(*SENSOR, "day").agg(*sums)
     arrived = arrived.join(positions, SENSOR, "left_semi").withColumn("changed", F.lit(True))
     site = Window.partitionBy(*SITE)
     totals = (

@@ -43,7 +43,8 @@ def minute_presence(sensors: DataFrame) -> Rollup:
 
     def finish(minutes: DataFrame) -> DataFrame:
         # A device is listed once per sensor, so in order it is inside if it comes again a threshold further on.
-        inside = F.filter("heard", lambda device, place: device == F.get("heard", (place + F.col("threshold")).cast("int")))
+        further = F.col("threshold").cast("int")
+        inside = F.filter("heard", lambda device, place: device == F.get("heard", place + further))
         counts = {"devices_heard": F.col("heard"), "devices_inside": inside}
         distinct = {name: F.size(F.array_distinct(devices)).cast("long") for name, devices in counts.items()}
         return minutes.withColumn("heard", F.sort_array("heard")).withColumns(distinct).drop("heard")

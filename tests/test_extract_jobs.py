@@ -115,8 +115,8 @@ def test_loading_extract_lines_twice_adds_no_duplicates(spark, make_tables, out)
 def test_loads_that_share_a_day_keep_all_lines_and_a_rerun_replaces_only_itself(spark, make_tables, out):
     def load(name: str, lines: list[str]) -> list[list[str]]:
         extracts.run_extract_load(make_tables(extract_lines=numbered_lines(7, lines)), out, name)
-        stored = [spark.read.parquet(f"{out}/lines").select("load"), spark.read.parquet(f"{out}/quarantine").select("run")]
-        return [sorted(name for (name,) in table.collect()) for table in stored]
+        stored = [spark.read.parquet(f"{out}/{part}").collect() for part in ("lines", "quarantine")]
+        return [sorted(row[-1] for row in rows) for rows in stored]
 
     load("early", [extract_line(frame()), "cut,off"])
     assert load("late", [extract_line(frame(at=5))] * 2) == [["early", "late", "late"], ["early"]]

@@ -162,5 +162,6 @@ def test_one_clients_day_is_published_only_once_its_pictures_exist(spark, make_t
         nightly.run_nightly(tables, out, client="south")
     assert nightly.published_maps(spark, out, Selection("south")).days() == []
     assert {row.id_campaign for row in nightly.run_nightly(tables, out, client="south").collect()} == {2}
-    assert data_files(f"{out}/pictures") == {Path(out, f"pictures/2/2025-09-29/{name}.png") for name in ("signal", "time")}
+    pictures = Path(out, "pictures")
+    assert data_files(pictures) == {pictures / f"2/2025-09-29/{metric}.png" for metric in ("signal", "time")}
     assert nightly.published_maps(spark, out).days() == []
