@@ -5,9 +5,9 @@ given context of preceding bytes. Its Krichevsky-Trofimov estimate of all its tr
 product of its children's weighted probabilities, the children being the same decision under contexts one byte
 longer. A new bit is then predicted by all depths, each with the posterior weight that the training bits give it.
 
-A *gram* is a byte with its ``DEPTH`` predecessors, held as one number in which later bytes are more significant. The
-tree is cut at depth two. A branch below the cut has at most 256 cubed grams, and the crown above it 256 squared,
-however large the corpus, so each is worked on in one task.
+A *gram* is a byte with as many predecessors as the tree is deep, held as one number in which later bytes are more
+significant. The tree is cut at depth two. However large the corpus, the crown above the cut has at most 256 squared
+entries, and at the default depth a branch below it has at most 256 cubed, so each is worked on in one task.
 """
 
 from __future__ import annotations
@@ -23,25 +23,26 @@ from floorglow.llm.frames import stored
 from floorglow.session import spread
 
 DEPTH = 4
+DEPTHS = range(2, 7)
 
 _CUT = 2
 _BITS = range(8)
 _BRANCH_GROUPS_PER_CORE = 16
 
 
-def gram_log_probabilities(counts: DataFrame) -> DataFrame:
-    """For each distinct ``gram`` and its training ``count``, which may be 0, the ``log10`` probability of its last byte."""
+def gram_log_probabilities(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """The ``log10`` probability of the last byte of each ``gram``, given their training ``count``, which may be 0."""
 
     def columns(name: str, kind: str = "") -> list[str]:
         return [f"{name}_{bit}{kind}" for bit in _BITS]
 
     groups = _BRANCH_GROUPS_PER_CORE * counts.sparkSession.sparkContext.defaultParallelism
-    branch = F.shiftright("gram", 8 * (DEPTH - _CUT)).bitwiseAND(256**_CUT - 1)
+    branch = F.shiftright("gram", 8 * (depth - _CUT)).bitwiseAND(256**_CUT - 1)
     grouped = spread(counts.select("gram", "count", F.pmod(F.xxhash64(branch), groups).alias("group")), "group")
     schema = ", ".join(["gram long", "count long", *columns("chance", " double"), *columns("evidence", " double")])
-    branches = stored(grouped.groupBy("group").applyInArrow(_weigh_branches, schema), "context-branches")
+    branches = grouped.groupBy("group").applyInArrow(lambda rows: _weigh_branches(rows, depth), schema)
 
-    branches = branches.withColumn("pair", F.shiftright("gram", 8 * (DEPTH - _CUT + 1)))
+    branches = stored(branches, "context-branches").withColumn("pair", F.shiftright("gram", 8 * (depth - _CUT + 1)))
     pairs = branches.groupBy("pair").agg(*(F.sum(name).alias(name) for name in ["count", *columns("evidence")]))
     schema = ", ".join(["pair long", *columns("own", " double"), *columns("deeper", " double")])
     crown = pairs.withColumn("crown", F.lit(0)).groupBy("crown").applyInArrow(_weigh_crown, schema)
@@ -49,18 +50,18 @@ def gram_log_probabilities(counts: DataFrame) -> DataFrame:
     return branches.join(F.broadcast(crown), "pair").select("gram", log10.alias("log10"))
 
 
-def _weigh_branches(rows: pa.Table) -> pa.Table:
+def _weigh_branches(rows: pa.Table, depth: int) -> pa.Table:
     """Each gram's eight bits as predicted by the depths below the cut, and the evidence for the crown."""
     rows = rows.sort_by("gram")
     grams, counts = rows["gram"].to_numpy(), rows["count"].to_numpy()
     columns = {"gram": grams, "count": counts}
     for bit in _BITS:
-        columns[f"chance_{bit}"], _, columns[f"evidence_{bit}"] = _climb(grams, counts, None, bit, DEPTH, _CUT)
+        columns[f"chance_{bit}"], _, columns[f"evidence_{bit}"] = _climb(grams, counts, None, bit, depth, _CUT)
     return pa.table(columns)
 
 
 def _weigh_crown(rows: pa.Table) -> pa.Table:
-    """For each bit of each pair of bytes, the crown's ``own`` part of the prediction and the weight left for ``deeper``."""
+    """Per bit of each pair of bytes, the crown's ``own`` part of the prediction and the weight of the ``deeper``."""
     rows = rows.sort_by("pair")
     pairs, counts = rows["pair"].to_numpy(), rows["count"].to_numpy()
     columns = {"pair": pairs}

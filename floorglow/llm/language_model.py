@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from floorglow.llm.arrays import bounds_of, mix, ranges, runs
 from floorglow.llm.blocks import BLOCK_BYTES, Blocks, received
-from floorglow.llm.context_tree import DEPTH, gram_log_probabilities
+from floorglow.llm.context_tree import DEPTH, DEPTHS, gram_log_probabilities
 from floorglow.llm.frames import ids_and_texts, stored
 from floorglow.llm.text import eight_bytes_from, lower_ascii, small_batches, split_words, text_bytes, text_portions
 
@@ -31,13 +32,13 @@ _PENDING_COUNTS = 2_000_000
 _Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def score_documents(docs: DataFrame, training: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, depth: int = DEPTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Learn from the rows where ``training`` is true, and score every row. A to Z count as lower case.
 
     Each row gives ``doc_id``, ``training`` and these:
 
-    * ``score``, the context-tree model's log10 probability of the text's bytes and its end; ``n_bytes``; and
-      ``bits_per_byte``, the code length divided by the bytes and the end.
+    * ``score``, the context-tree model's log10 probability of the text's bytes and its end, from contexts of up to
+      ``depth`` bytes; ``n_bytes``; and ``bits_per_byte``, the code length divided by the bytes and the end.
     * ``base_score``, the log10 probability under an add-one unigram model with one extra entry for unknown tokens.
       Tokens are the runs of anything but ASCII white space and one end. ``n_tokens`` counts them, ``n_known`` those
       seen in training, and ``train_tokens`` all of the training rows.
@@ -46,6 +47,9 @@ def score_documents(docs: DataFrame, training: Column, block_bytes: int = BLOCK_
     returned each time. Without training rows every byte costs eight bits. Other columns are ignored, and no rows give
     no rows.
     """
+    if depth not in DEPTHS:
+        raise ValueError(f"depth must be from {DEPTHS[0]} to {DEPTHS[-1]}, not {depth}")
+    grams_of = partial(_grams, depth=depth)
     texts = ids_and_texts(docs, F.coalesce(training, F.lit(False)).alias("training"))
     vocabulary = stored(_count(texts.where("training"), _tokens).toDF("key", "value"), "vocabulary")
     train_tokens, distinct_tokens = vocabulary.agg(F.sum("value"), F.count("*")).fillna(0).first()
@@ -54,16 +58,16 @@ def score_documents(docs: DataFrame, training: Column, block_bytes: int = BLOCK_
     def gram_key(grams: pa.Array) -> pa.Array:
         return pa.array(mix(grams.to_numpy()).view(np.int64))
 
-    grams = gram_log_probabilities(_count(texts, _grams).toDF("gram", "count"))
+    grams = gram_log_probabilities(_count(texts, grams_of).toDF("gram", "count"), depth)
     grams = stored(grams.select(gram_key("gram").alias("key"), F.col("log10").alias("value")), "context-tree")
 
     blocks = Blocks.of(texts, block_bytes)
-    gram_answers = blocks.look_up(lambda block: np.sort(mix(_distinct(block, _grams))), grams)
+    gram_answers = blocks.look_up(lambda block: np.sort(mix(_distinct(block, grams_of))), grams)
     token_answers = blocks.look_up(lambda block: _distinct(block, _tokens), vocabulary)
     answers = gram_answers.withColumn("of_grams", F.lit(True)).union(token_answers.withColumn("of_grams", F.lit(False)))
     sums = blocks.map_with(
         answers,
-        _sum_scores,
+        partial(_sum_scores, grams_of=grams_of),
         "doc_id long, training boolean, n_bytes long, score double, n_tokens long, n_known long, log_counts double",
     )
     log_denominator = math.log10(train_tokens + distinct_tokens + 1)
@@ -75,10 +79,10 @@ def score_documents(docs: DataFrame, training: Column, block_bytes: int = BLOCK_
     return sums.withColumns(derived).drop("log_counts")
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = text_bytes(texts, before=BOUNDARY * DEPTH, after=BOUNDARY)
-    grams = eight_bytes_from(lower_ascii(data)) & np.uint64(256 ** (DEPTH + 1) - 1)
-    return np.delete(grams, ranges(bounds[1:] - DEPTH, np.full(len(texts), DEPTH))), np.diff(bounds) - DEPTH
+def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = text_bytes(texts, before=BOUNDARY * depth, after=BOUNDARY)
+    grams = eight_bytes_from(lower_ascii(data)) & np.uint64(256 ** (depth + 1) - 1)
+    return np.delete(grams, ranges(bounds[1:] - depth, np.full(len(texts), depth))), np.diff(bounds) - depth
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +129,7 @@ def _distinct(block: pa.Table, symbols_of: _Symbols) -> np.ndarray:
     return _tallied(_in_portions(block, symbols_of)[0])[0]
 
 
-def _sum_scores(block: pa.Table, answers: pa.Table) -> pa.Table:
+def _sum_scores(block: pa.Table, answers: pa.Table, grams_of: _Symbols) -> pa.Table:
     def looked_up(symbols_of: _Symbols, key_of, of_grams: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The values of the distinct symbols, each occurrence's number among them, and the occurrences per text."""
         symbols, counts = _in_portions(block, symbols_of)
@@ -136,7 +140,7 @@ def _sum_scores(block: pa.Table, answers: pa.Table) -> pa.Table:
         return values, encoded.indices.to_numpy(), counts
 
     columns = {"doc_id": block["doc_id"], "training": block["training"]}
-    log10, number, counts = looked_up(_grams, mix, True)
+    log10, number, counts = looked_up(grams_of, mix, True)
     columns |= {"n_bytes": counts - 1, "score": np.add.reduceat(log10[number], bounds_of(counts)[:-1])}
     seen, number, counts = looked_up(_tokens, np.asarray, False)
     starts = bounds_of(counts)[:-1]

@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from floorglow.llm.context_tree import DEPTH
 from floorglow.llm.language_model import score_documents
 from tests.llm.corpus import documents, odd_documents, prose, with_clashes
 
@@ -16,19 +15,20 @@ from tests.llm.corpus import documents, odd_documents, prose, with_clashes
 class SequentialTree:
     """The textbook coder, which updates the estimated and weighted probabilities along one path per bit."""
 
-    def __init__(self):
+    def __init__(self, depth: int):
+        self.depth = depth
         self.nodes = defaultdict(lambda: dict(counts=[0, 0], estimated=0.0, children=0.0, weighted=0.0))
 
     def log_probability(self, text: bytes, learn: bool) -> float:
-        padded, total = b"\xff" * DEPTH + text + b"\xff", 0.0
-        for at in range(DEPTH, len(padded)):
+        padded, total = b"\xff" * self.depth + text + b"\xff", 0.0
+        for at in range(self.depth, len(padded)):
             bits = f"{padded[at]:08b}"
             for known, bit in enumerate(map(int, bits)):
                 change = 0.0
-                for depth in range(DEPTH, -1, -1):
+                for depth in range(self.depth, -1, -1):
                     node = self.nodes[padded[at - depth : at], bits[:known]]
                     estimated = node["estimated"] + math.log((node["counts"][bit] + 0.5) / (sum(node["counts"]) + 1))
-                    children = estimated if depth == DEPTH else node["children"] + change
+                    children = estimated if depth == self.depth else node["children"] + change
                     weighted = max(estimated, children) + math.log((1 + math.exp(-abs(estimated - children))) / 2)
                     change = weighted - node["weighted"]
                     if learn:
@@ -38,10 +38,12 @@ class SequentialTree:
         return total
 
 
-def test_scores_are_those_of_the_sequential_coder_and_of_plain_counting(spark):
-    rows = [(n, prose(n % 25, 12).title()) for n in range(40)] + [(i, text and text[:150]) for i, text in odd_documents()]
+@pytest.mark.parametrize("depth", [2, 4, 6])
+def test_scores_are_those_of_the_sequential_coder_and_of_plain_counting(spark, depth):
+    rows = [(n, prose(n % 25, 12).title()) for n in range(40)]
+    rows += [(doc_id, text and text[:150]) for doc_id, text in odd_documents()]
     texts = [(doc_id, doc_id is not None and doc_id % 3 != 0, (text or "").encode().lower()) for doc_id, text in rows]
-    tree, seen = SequentialTree(), Counter()
+    tree, seen = SequentialTree(depth), Counter()
     for text in (text for _, training, text in texts if training):
         tree.log_probability(text, learn=True)
         seen.update([*text.split(), None])
@@ -50,9 +52,10 @@ def test_scores_are_those_of_the_sequential_coder_and_of_plain_counting(spark):
         counts = [seen[token] for token in [*text.split(), None]]
         base = sum(math.log10((count + 1) / (seen.total() + len(seen) + 1)) for count in counts)
         score = tree.log_probability(text, learn=False) / math.log(10)
-        expected.append((doc_id or 0, score, training, len(text), len(counts), sum(map(bool, counts)), seen.total(), base))
+        known = sum(map(bool, counts))
+        expected.append((doc_id or 0, score, training, len(text), len(counts), known, seen.total(), base))
 
-    scores = score_documents(with_clashes(documents(spark, rows)), F.col("doc_id") % 3 != 0, block_bytes=2000)
+    scores = score_documents(with_clashes(documents(spark, rows)), F.col("doc_id") % 3 != 0, depth, block_bytes=2000)
     names = ["doc_id", "score", "training", "n_bytes", "n_tokens", "n_known", "train_tokens", "base_score"]
     for found, wanted in zip(sorted(scores.fillna(0).select(names).collect()), sorted(expected), strict=True):
         assert tuple(found) == pytest.approx(wanted, rel=1e-8)
