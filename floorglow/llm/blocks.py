@@ -26,7 +26,7 @@ from floorglow.session import parallelism
 BLOCK_BYTES = 4 << 20
 
 _ROW_BYTES = 64
-_GROUPS_PER_TASK = 16
+_GROUPS_PER_TASK = 128
 # A range of keys holds about a million, so forty bits mistake about one in a million for another.
 _SHORT_KEY_BYTES = 5
 _ANSWERS = "block int, key_range int, answers binary"

@@ -68,15 +68,15 @@ def with_rates(docs: DataFrame, rates: DataFrame, name: str) -> DataFrame:
     return docs.join(lookup, F.col("source").eqNullSafe(F.col(name)["source"]))
 
 
-def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, keys: Sequence[str] = ("doc_id", "text")) -> DataFrame:
     """Emit each document ``floor(rate)`` times, and once more with probability equal to the rate's fraction.
 
-    The draw is a hash of ``seed``, ``doc_id`` and ``source``, so reruns and retried tasks agree, and so do rows
-    with the same id and source, null included. All columns pass through unchanged, and no rows give no rows.
+    The draw is a hash of ``seed``, ``source`` and the columns ``keys``, which may be null. So reruns and retried
+    tasks agree, and so do repeated rows. All columns pass through unchanged, and no rows give no rows.
     """
     mixing, copy = unused_name(docs, "mixing"), unused_name(docs, "copy")
     rate = F.col(mixing)["rate"]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source"), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source", *keys), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     most = math.ceil(rates.agg(F.max("rate")).first()[0] or 0)
     return repeated(with_rates(docs, rates, mixing), copies, copy, most).drop(mixing, copy)

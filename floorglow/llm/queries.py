@@ -58,7 +58,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     sizes = read_table(spark, sf_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
     sizes = stored(sizes.withColumn("row", F.monotonically_increasing_id()), "sizes")
     rates = mixing.source_rates(sizes, F.col("size"), mixing.cyclic_weights())
-    taken = mixing.mix(sizes, rates).groupBy("row").agg(F.sum("size").alias("taken"))
+    taken = mixing.mix(sizes, rates, keys=["doc_id", "size"]).groupBy("row").agg(F.sum("size").alias("taken"))
     report = mixing.with_rates(sizes, rates, "rates").join(taken, "row", "left").fillna({"taken": 0})
     return report.select("doc_id", "size", "rates.source_size", "rates.target", "taken")
 
@@ -72,7 +72,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and digest what can be read back from each example."""
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, and digest what can be read back."""
     template = chat.ChatTemplate()
     turns = conversations.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
     read_back = chat.format_conversations(turns, chat.PartVisitor(template)).select(
@@ -116,10 +116,10 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's log10 probability under a context-tree model and a unigram baseline, one fold of seven held out."""
+    """Each document's log10 probability under a context tree and a unigram baseline, one fold of seven held out."""
     scores = score_documents(read_table(spark, sf_dir, "documents"), training=~in_fold(2, 7))
-    held_out = (~F.col("training")).alias("held_out")
-    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), *baseline, "score", "bits_per_byte")
 
 
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
