@@ -126,7 +126,8 @@ def format_turns(turns: DataFrame, visitor: PartVisitor = PartVisitor(), trained
         return F.struct("turn", *(piece[name].alias(name) for name in ("kind", "uri", "tokens")))
 
     parts = F.coalesce("parts", F.array().cast(f"array<{PART_TYPE}>"))
-    opening = F.concat(F.lit(template.turn_start + template.role_start), template.escape(role), F.lit(template.role_end))
+    before_role, after_role = F.lit(template.turn_start + template.role_start), F.lit(template.role_end)
+    opening = F.concat(before_role, template.escape(role), after_role)
     first, last = (F.array(segment(text, F.lit(False))) for text in (opening, F.lit(template.turn_end)))
     return turns.select("conv_id", "turn", "role", F.transform(parts, visitor.visit).alias("pieces")).select(
         "conv_id",

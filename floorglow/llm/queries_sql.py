@@ -2,9 +2,9 @@
 
 TOP_INNER_PRODUCTS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
     SELECT asked.vec_id AS query_id, vectors.vec_id, list_inner_product(asked.vector, vectors.vector)::BIGINT AS score
     FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 50 = 0) AS asked

@@ -9,14 +9,12 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +24,7 @@ from floorglow.llm.feistel import permuted
 from floorglow.llm.frames import broadcast_if_small, ids_and_texts, offsets, releasing_shuffles, stored
 from floorglow.llm.tokenizer import Tokenizer
 from floorglow.sources.folders import Folder
+from floorglow.sources.task_files import file_system, publish_file
 
 SEQUENCE_LENGTH = 2048
 SHARD_SEQUENCES = 4096
@@ -139,7 +138,7 @@ def write_token_shards(
 
 def read_token_shards(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences of a written folder in training order from ``first_slot`` on. It needs no Spark session."""
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = file_system(uri)
     with files.open_input_stream(f"{folder}/{MANIFEST}") as stream:
         manifest = Manifest(**json.loads(stream.read()))
     first_shard, skipped = divmod(min(first_slot, manifest.sequences), manifest.shard_sequences)
@@ -169,14 +168,8 @@ def _pack_block(block: pa.Table, tokenizer: Tokenizer, length: int) -> pa.Table:
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    """Write one shard's sequences, which arrive in order, under a draft name and then publish the file."""
-    first = next(batches, None)
-    if first is None:
-        return
-    files, folder = FileSystem.from_uri(uri)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    with files.open_output_stream(draft) as stream:
-        for batch in chain([first], batches):
-            stream.write(unpack_binary(batch["tokens"])[0])
-    files.move(draft, f"{folder}/{SHARD_NAME % first['shard'][0].as_py()}")
-    yield first.select(["shard"])[:1]
+    """Write one shard's sequences, which arrive in order."""
+    if (first := next(batches, None)) is not None:
+        pieces = (unpack_binary(batch["tokens"])[0] for batch in chain([first], batches))
+        publish_file(f"{uri}/{SHARD_NAME % first['shard'][0].as_py()}", pieces)
+        yield first.select(["shard"])[:1]

@@ -83,7 +83,8 @@ def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     They are the end of a run of ASCII letters, the start of the last white space before a visible character, that
     white space's end too unless it is a blank, and both sides of each end mark.
     """
-    letter, space, visible = (translated(data, kind).view(bool) for kind in (_ASCII_LETTER, _ASCII_SPACE, _SURELY_VISIBLE))
+    kinds = _ASCII_LETTER, _ASCII_SPACE, _SURELY_VISIBLE
+    letter, space, visible = (translated(data, kind).view(bool) for kind in kinds)
     last_space = space[:-1] & visible[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128) | last_space & (data[:-1] != ord(" "))

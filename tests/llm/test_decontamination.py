@@ -45,7 +45,7 @@ def test_excerpts_are_tiled_like_whole_documents_even_behind_a_useless_filter(sp
         [word for start in range(0, 40, 4) for word in (*ITEM[start : start + 4], "but")],
     ]
     docs = documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
-    expected = [(number, coverage, by_brute_force(ITEM, texts[number], 5)) for number, coverage in enumerate([1, 1, 0.5])]
+    expected = [(n, coverage, by_brute_force(ITEM, texts[n], 5)) for n, coverage in enumerate([1, 1, 0.5])]
     for bits in (decontamination.MAX_FILTER_BITS, 64):
         monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", bits)
         matches = benchmark_matches(docs, benchmark(spark, [(7, " ".join(ITEM)), (8, prose(9))])).collect()

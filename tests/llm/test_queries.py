@@ -57,7 +57,8 @@ def test_language_model_scores(session, sql):
 
 def test_quality_scores_are_accurate_where_labels_were_held_out(session, sql):
     sql.register("scores", queries.quality_scores(session, data_folder("sf0.01")).toArrow())
-    recalls = sql.sql("SELECT avg((predicted = quality)::INT) FROM scores NATURAL JOIN labels WHERE held_out GROUP BY quality")
+    held_out = sql.sql("FROM scores JOIN labels USING (doc_id) WHERE held_out")
+    recalls = held_out.aggregate("avg((predicted = quality)::INT)", "quality")
     assert [recall >= 0.9 for (recall,) in recalls.fetchall()] == [True, True]
 
 

@@ -49,8 +49,8 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(text, limi
 
 def test_odd_rows_and_the_exact_threshold(spark):
     alphabet = "".join(map(chr, range(48, 98)))
-    rows = [(5, f"<{alphabet}>"), (6, alphabet[:49]), (7, f"é{alphabet}é{alphabet}"), (8, alphabet[:25]), (9, alphabet[25:])]
-    rows += [(3, prose(1) + prose(1)), *odd_documents()]
+    rows = [(5, f"<{alphabet}>"), (6, alphabet[:49]), (7, f"é{alphabet}é{alphabet}")]
+    rows += [(8, alphabet[:25]), (9, alphabet[25:]), (3, prose(1) + prose(1)), *odd_documents()]
     assert collected(remove_repeats(with_clashes(documents(spark, rows)))) == by_brute_force(rows, 50)
 
 
@@ -58,7 +58,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
 def test_crowded_passages_and_rows_are_split_without_changing_the_result(spark, length):
     common = prose(0, 25)
     rows = [(90 - n, f"{prose(n, 9)} {common[n % 7 :]} {prose(n % 5, 9)}") for n in range(60)]
-    rows += [(200, prose(77, 40))] * 40 + [(150, prose(77, 30)), (300, "ab" * 40_000), (299, "ab" * 30), (301, "ba" * 99)]
+    rows += [(200, prose(77, 40))] * 40 + [(150, prose(77, 30))]
+    rows += [(300, "ab" * 40_000), (299, "ab" * 30), (301, "ba" * 99)]
     result = remove_repeats(documents(spark, rows), length, group_segments=2, block_bytes=8000)
     assert collected(result) == by_brute_force(rows, length)
 

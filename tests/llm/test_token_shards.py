@@ -58,7 +58,8 @@ def test_documents_come_back_whole_from_the_shards(spark, tokenizer, tmp_path):
     for row in index:
         shard = (tmp_path / "a b" / Path(row.path).name).read_bytes()
         assert shard[row.byte_offset : row.byte_offset + 128] == stored[row.slot].tobytes() == row.tokens
-        for doc_id, part in zip(row.doc_ids, np.split(stored[row.slot][: row.n_tokens], row.doc_starts[1:]), strict=True):
+        parts = np.split(stored[row.slot][: row.n_tokens], row.doc_starts[1:])
+        for doc_id, part in zip(row.doc_ids, parts, strict=True):
             ids += part.tolist()
             if ids[-1] == tokenizer.end_id:
                 recovered.append((doc_id, tokenizer.encoding.decode(ids[:-1])))
