@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +26,12 @@ from floorglow.llm.blocks import BLOCK_BYTES, Blocks, received
 from floorglow.llm.frames import ids_and_texts, named, stored, text_digest, unused_name
 from floorglow.llm.text import ngram_hashes, split_words, text_portions
 from floorglow.operators.graphs import connected_components
+from floorglow.operators.joins import join_lookup
 from floorglow.session import spread
 
 _DRAW_BITS = 13
 _SAMPLED_AT_ONCE = 512
+_TILE_BYTES = 1 << 20
 _ROUNDING = 1e-9
 
 _VECTOR = "shingles binary, weights binary, shared double, total double"
@@ -72,11 +75,12 @@ def duplicate_classes(
     )
     components = connected_components(_links(stored(signed, "signatures"), similarity.threshold))
 
-    classed = members.join(components.withColumnRenamed("node", "digest"), "digest", "left")
-    classed = classed.withColumn("component", F.coalesce("component", "digest"))
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
-    leaders = classed.groupBy("component").agg(F.min(precedence).alias("leader"))
-    return classed.join(leaders, "component").select(
+    classed = join_lookup(members, components.withColumnRenamed("node", "digest"), ["digest"], "left")
+    classed = classed.withColumn("component", F.coalesce("component", "digest"))
+    leaders = classed.groupBy("component").agg(F.min(precedence).alias("leader"), F.count("*").alias("rows"))
+    led = join_lookup(classed, leaders.where(F.col("rows") > 1), ["component"], "left", weight="rows")
+    return led.withColumn("leader", F.coalesce("leader", precedence)).select(
         "doc_id",
         "digest",
         F.col("leader.doc_id").alias("class_id"),
@@ -175,10 +179,10 @@ class WeightedSampler:
         return chosen
 
 
-def _vectors_in(batch: pa.RecordBatch, prefix: str = "") -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    shingles, bounds = unpack_binary(batch[f"{prefix}shingles"], np.uint64)
-    weights, _ = unpack_binary(batch[f"{prefix}weights"], np.float64)
-    return ((shingles[start:end], weights[start:end]) for start, end in zip(bounds, bounds[1:]))
+def _vectors_in(rows: pa.RecordBatch | pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    shingles, bounds = unpack_binary(rows["shingles"], np.uint64)
+    weights, _ = unpack_binary(rows["weights"], np.float64)
+    return [(shingles[start:end], weights[start:end]) for start, end in zip(bounds, bounds[1:])]
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -200,24 +204,53 @@ def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
         yield batch.append_column("buckets", list_array(buckets.view(np.int64), bounds))
 
 
-def _similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of digests ``a``, ``b`` whose weighted Jaccard similarity reaches the threshold."""
+def _verify_tile(rows: pa.Table, threshold: float) -> pa.Table:
+    """For each probe ``b`` and each other circle, one member ``a`` that shares a band with it and is similar enough."""
+    vectors, is_probe = _vectors_in(rows), rows["is_probe"].to_numpy()
+    shared, total = rows["shared"].to_numpy(), rows["total"].to_numpy()
+    buckets = pc.list_flatten(rows["buckets"]).to_numpy().reshape(len(rows), -1)
+    circle = rows["circle"].combine_chunks().dictionary_encode().indices.to_numpy()
+    links = {}
+    for probe in np.flatnonzero(is_probe):
+        shingles, weights = vectors[probe]
+        # The overlap at which the overlap divided by the union reaches the threshold.
+        needed = (threshold / (1 + threshold) - _ROUNDING) * (total + total[probe])
+        possible = ~is_probe & (circle != circle[probe]) & (np.minimum(shared, shared[probe]) >= needed)
+        for member in np.flatnonzero(possible & (buckets == buckets[probe]).any(axis=1)):
+            if (probe, circle[member]) not in links:
+                its_shingles, its_weights = vectors[member]
+                place = np.minimum(np.searchsorted(shingles, its_shingles), len(shingles) - 1)
+                if np.minimum(its_weights, weights[place])[shingles[place] == its_shingles].sum() >= needed[member]:
+                    links[probe, circle[member]] = member, probe
+    members, probes = np.array(list(links.values()), np.int64).reshape(-1, 2).T
+    return pa.table({"a": rows["digest"].take(members), "b": rows["digest"].take(probes)})
+
+
+def _verify(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Within each ``panel``, compare the texts that probe (``is_probe``) with all its texts, and store the links.
+
+    Probes and members are dealt into tiles of bounded size and one task takes two tiles, so pairs never become rows.
+    """
 
-    def side(name: str) -> DataFrame:
-        columns = (F.col(part).alias(f"{name}_{part}") for part in ("shingles", "weights", "total"))
-        return vectors.select(F.col("digest").alias(name), *columns)
+    def tiles(size: Column) -> Column:
+        return F.ceil(F.sum(size) / _TILE_BYTES)
 
-    def verify(batches):
-        for batch in batches:
-            overlap = np.empty(len(batch))
-            sides = zip(_vectors_in(batch, "a_"), _vectors_in(batch, "b_"))
-            for row, ((a, a_weights), (b, b_weights)) in enumerate(sides):
-                place = np.minimum(np.searchsorted(b, a), len(b) - 1)
-                overlap[row] = np.minimum(a_weights, b_weights[place])[b[place] == a].sum()
-            union = batch["a_total"].to_numpy() + batch["b_total"].to_numpy() - overlap
-            yield batch.select(["a", "b"]).filter(overlap >= (threshold - _ROUNDING) * union)
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_tile = F.pmod(F.xxhash64("digest"), F.col(f"{own}_tiles")).alias(f"{own}_tile")
+        every_other_tile = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile")
+        role = F.lit(own == "probe").alias("is_probe")
+        return rows.select("panel", "digest", "circle", own_tile, every_other_tile, role)
 
-    return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(verify, "a binary, b binary")
+    seats = stored(seats, "panels")
+    sizes = seats.groupBy("panel").agg(
+        tiles(F.col("size")).alias("member_tiles"),
+        tiles(F.when(F.col("is_probe"), F.col("size"))).alias("probe_tiles"),
+        F.count("*").alias("texts"),
+    )
+    seats = join_lookup(seats, sizes.where(F.col("probe_tiles") > 0), ["panel"], weight="texts")
+    tiled = dealt(seats, "member", "probe").unionByName(dealt(seats.where("is_probe"), "probe", "member"))
+    grouped = tiled.join(vectors, "digest").groupBy("panel", "member_tile", "probe_tile")
+    return stored(grouped.applyInArrow(lambda rows: _verify_tile(rows, threshold), "a binary, b binary"), "links")
 
 
 def _links(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -226,34 +259,28 @@ def _links(vectors: DataFrame, threshold: float) -> DataFrame:
     Each text is first compared with its buckets' centres, the members with the least private weight, and joins the
     *circle* of the best centre that it resembles. That settles a group of copies in one comparison each. What remains
     are pairs from different circles, and each of those has a *stray*: a member outside the bucket's largest circle.
+    All buckets with the same largest circle are then probed together by their strays.
     """
-    centrality = F.struct((F.col("total") - F.col("shared")).alias("private"), "total", "digest")
-    texts = vectors.select("digest", "shared", "total", "buckets", centrality.alias("centrality"))
-    entries = texts.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    centres = entries.groupBy("bucket").agg(F.min("centrality").alias("centre"), F.count("*").alias("members"))
-    entries = stored(entries.join(centres.where(F.col("members") > 1).drop("members"), "bucket"), "buckets")
-
-    outer = entries.where(F.col("digest") != F.col("centre.digest"))
-    spokes = outer.select(F.col("digest").alias("a"), F.col("centre.digest").alias("b")).distinct()
-    first_links = stored(_similar(spokes, vectors, threshold), "links")
-
-    resembled = first_links.join(texts.select(F.col("digest").alias("b"), "centrality"), "b")
+    centrality = F.struct((F.col("total") - F.col("shared")).alias("private"), "total", "digest").alias("centrality")
+    size = (2 * F.octet_length("shingles") + 8 * F.size("buckets")).alias("size")
+    entries = vectors.select("digest", size, centrality, F.explode("buckets").alias("bucket"))
+    centres = entries.groupBy("bucket").agg(F.min("centrality")["digest"].alias("centre"), F.count("*").alias("texts"))
+    entries = join_lookup(entries.drop("centrality"), centres.where(F.col("texts") > 1), ["bucket"], weight="texts")
+    entries = stored(entries.drop("texts"), "buckets").withColumn("is_probe", F.col("digest") == F.col("centre"))
+    around_centres = entries.selectExpr("centre AS panel", "digest", "digest AS circle", "size", "is_probe")
+    first_links = _verify(around_centres.distinct(), vectors, threshold)
+
+    resembled = first_links.join(vectors.select(F.col("digest").alias("b"), centrality), "b")
     circles = resembled.groupBy(F.col("a").alias("digest")).agg(F.min("centrality")["digest"].alias("circle"))
-    placed = outer.join(circles, "digest", "left").select(
-        "bucket", "digest", "shared", "total", F.coalesce("circle", "digest").alias("circle")
-    )
-    sizes = placed.groupBy("bucket", "circle").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "circle"))["circle"].alias("largest"))
-    placed = placed.join(largest, "bucket").withColumn("is_stray", F.col("circle") != F.col("largest"))
-    stray, other = placed.where("is_stray").alias("stray"), placed.alias("other")
-    most_overlap = F.least("stray.shared", "other.shared")
-    rest = (
-        stray.join(other, "bucket")
-        .where(F.col("stray.circle") != F.col("other.circle"))
-        .where(~F.col("other.is_stray") | (F.col("stray.digest") < F.col("other.digest")))
-        .where(most_overlap >= (threshold - _ROUNDING) * (F.col("stray.total") + F.col("other.total") - most_overlap))
-        .select(F.col("other.digest").alias("a"), F.col("stray.digest").alias("b"))
-        .distinct()
+    others = entries.where(~F.col("is_probe")).join(circles, "digest", "left")
+    others = others.withColumn("circle", F.coalesce("circle", "digest"))
+    circle_sizes = others.groupBy("bucket", "circle").count()
+    largest = circle_sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "circle"))["circle"].alias("panel"),
+        F.count("*").alias("circles"),
+        F.sum("count").alias("texts"),
     )
-    links = first_links.unionByName(_similar(rest, vectors, threshold))
+    divided = join_lookup(others, largest.where(F.col("circles") > 1), ["bucket"], weight="texts")
+    around_circles = divided.selectExpr("panel", "digest", "circle", "size", "circle != panel AS is_probe")
+    links = first_links.unionByName(_verify(around_circles.distinct(), vectors, threshold))
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -32,7 +32,7 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
             for member in (joined := classes[a] | classes[b]):
                 classes[member] = joined
     ids = [doc_id for doc_id, _ in rows]
-    smallest = [min((ids[member] for member in members if ids[member] is not None), default=None) for members in classes]
+    smallest = [min({ids[member] for member in members} - {None}, default=None) for members in classes]
     return in_any_order(zip(ids, smallest))
 
 
@@ -53,7 +53,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
         assert agreement == pytest.approx(similarity, abs=0.04)
 
 
-def test_classes_are_the_components_of_all_similar_pairs(spark):
+def test_classes_are_the_components_of_all_similar_pairs(spark, monkeypatch):
+    monkeypatch.setattr("floorglow.llm.near_duplicates._TILE_BYTES", 8000)
     texts, drifting = [], words(1, 200)
     for step in range(25):
         drifting = edited(drifting, step, 1 + step % 5)
@@ -69,7 +70,8 @@ def test_classes_are_the_components_of_all_similar_pairs(spark):
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     near = " ".join(edited(words(1, 200), 0, 1))
     rows = [(3, prose(1, 200), "b"), (3, prose(1, 200), "a"), (4, near, "a"), (None, prose(2), None), (9, None, "c")]
-    docs = with_clashes(documents(spark, rows + [(number, prose(5), "c") for number in range(20, 60)] + [(10, "", "c")]))
+    rows += [(number, prose(5), "c") for number in range(20, 60)] + [(10, "", "c")]
+    docs = with_clashes(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.schema == docs.schema
     assert in_any_order(kept.select("doc_id", "source").collect()) == [(20, "c"), (3, "a"), (9, "c"), (None, None)]
