@@ -22,9 +22,9 @@ class Folder:
         """Whether the folder, or the given path inside it, exists."""
         return self._files.exists(self._child(name))
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any path inside the folder matches a glob pattern."""
-        return bool(self._files.globStatus(self._child(pattern)))
+    def has_matches(self) -> bool:
+        """Whether anything matches the path as a glob pattern."""
+        return bool(self._files.globStatus(self._path))
 
     def create(self) -> None:
         """Make the folder unless it exists."""

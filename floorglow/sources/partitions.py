@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
 from urllib.parse import unquote
@@ -15,6 +17,13 @@ from floorglow.sources.folders import Folder
 
 MAX_ROWS_PER_FILE = 2_000_000
 
+_EMPTIED_AT_ONCE = 16
+
+
+def _literal(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 @dataclass(frozen=True)
 class Ownership:
@@ -34,7 +43,8 @@ class Ownership:
             [f"{name}=*"] if self.values.get(name) is None else [folder_name(name, str(v)) for v in self.values[name]]
             for name in by
         ]
-        return [f"{path}/{folder}" for folder in filter(Folder(spark, path).matches, map("/".join, product(*levels)))]
+        patterns = ("/".join([_literal(path), *folders]) for folders in product(*levels))
+        return [pattern for pattern in patterns if Folder(spark, pattern).has_matches()]
 
     def files(self, spark: SparkSession, path: str, by: Sequence[str]) -> set[str]:
         """The data files now in those folders."""
@@ -67,12 +77,14 @@ def replace_partitions(
     # Appending commits faster, but would also commit what a stopped run left behind, so it is for new folders only.
     writer.format(file_format).partitionBy(*by).mode("append" if is_new else "overwrite").save(path)
 
+    def write_nothing(folder: str) -> None:
+        empty_table(spark, rows.drop(*by).schema).write.format(file_format).mode("overwrite").save(folder)
+
     if untouched := earlier and earlier & owned.files(spark, path, by):
-        stored = spark.read.format(file_format).schema(rows.schema).option("basePath", path).load(sorted(untouched))
+        stored = spark.read.load(sorted(map(_literal, untouched)), file_format, rows.schema, basePath=path)
         folders = stored.select(*by, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct()
-        nothing = empty_table(spark, rows.drop(*by).schema).write.format(file_format).mode("overwrite")
-        for outdated in owned.narrow(folders).toLocalIterator():
-            nothing.save(unquote(outdated.folder))
+        with ThreadPoolExecutor(_EMPTIED_AT_ONCE) as pool:
+            list(pool.map(write_nothing, (unquote(row.folder) for row in owned.narrow(folders).toLocalIterator())))
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -46,9 +46,11 @@ def extract_file_feed(spark: SparkSession, landing: str, files_per_batch: int |
     return spark.readStream.schema(TEXT_FILE_SCHEMA).options(**limit).text(landing, lineSep="\n")
 
 
-def start(writer: DataStreamWriter, progress: str, interval: str | None, lasting_state: bool = False) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, interval: str | None, lasting_state: bool = False
+) -> StreamingQuery:
     """Start a query that resumes from ``progress``. Without an ``interval`` it stops once it has caught up."""
-    spark, trigger = writer._spark, {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     settings = {
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
         # Merging each task's readings into sessions first keeps a device that floods the feed out of the shuffle.

@@ -61,7 +61,7 @@ def update_live_maps(batch: DataFrame, batch_id: int, tables: Tables, out: str)
 def start_live_maps(feed: DataFrame, tables: Tables, out: str, interval: str | None = None) -> list[StreamingQuery]:
     """Keep one surface per site in ``maps/``. Positions, outlines and models are read afresh for every batch."""
     writer = feed.writeStream.foreachBatch(lambda batch, batch_id: update_live_maps(batch, batch_id, tables, out))
-    return [start(writer, f"{out}/progress", interval)]
+    return [start(feed.sparkSession, writer, f"{out}/progress", interval)]
 
 
 def read_live_maps(spark: SparkSession, out: str) -> DataFrame:

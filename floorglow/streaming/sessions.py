@@ -59,7 +59,7 @@ def start_visit_sessions(feed: DataFrame, out: str, interval: str | None = None)
     untimely_rows = rows.where(untimely).select(feed.columns)
     set_aside = untimely_rows.writeStream.format("parquet").option("path", f"{out}/set_aside")
     writers = {"visits": visits, "set_aside": set_aside}
-    return [start(writer, f"{out}/progress/{name}", interval) for name, writer in writers.items()]
+    return [start(feed.sparkSession, writer, f"{out}/progress/{name}", interval) for name, writer in writers.items()]
 
 
 def read_visit_sessions(spark: SparkSession, out: str) -> DataFrame:
