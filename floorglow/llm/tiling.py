@@ -63,11 +63,16 @@ def _longest_matches(pattern: list[int | None], text: list[int | None], search_l
     longest, matches = search_length, []
     for in_text, value in _running_hashes(text, search_length) if starts_by_hash else ():
         for in_pattern in starts_by_hash.get(value, ()):
-            length, room = 0, min(len(pattern) - in_pattern, len(text) - in_text)
+            length, room = search_length, min(len(pattern) - in_pattern, len(text) - in_text)
             if room < longest or (in_pattern and in_text and pattern[in_pattern - 1] == text[in_text - 1] is not None):
                 continue
+            if pattern[in_pattern : in_pattern + length] != text[in_text : in_text + length]:
+                continue
             while length < room and pattern[in_pattern + length] == text[in_text + length] is not None:
                 length += 1
+            if length > 2 * search_length:
+                # Longer windows hit less often, which matters most in repetitive text.
+                return _longest_matches(pattern, text, length)
             if length > longest:
                 longest, matches = length, []
             if length == longest:
