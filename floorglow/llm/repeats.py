@@ -9,8 +9,9 @@ that equal windows always meet in one small group:
    segments that hold it. Neighbouring stretches of a copied text have the same home and travel as one passage.
 3. Each group gets a suffix array and its Burrows-Wheeler transform, from which interval expansion finds the equal
    windows. Hashes only route text; bytes decide what is equal.
-4. An anchor held by very many segments is split over several groups. Each settles its own repeats, and the few
-   windows that it leaves open are compared with those of the others by an aggregation.
+4. The group of an anchor held by very many segments is split into parts, and the windows that come first in their
+   part stay *open*. A final pass searches these alone, with each window as its own anchor and its earliest holder as
+   home. The home's passage goes to every part, so nothing stays open again.
 """
 
 from __future__ import annotations
@@ -52,9 +53,10 @@ _INDEXED_AT_ONCE = 1 << 17
 _SPLIT_BITS = 6
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
-_PLACE = "block int, place int, doc_id long, start long"
-_PASSAGES = f"{_PLACE}, bytes binary, group long, is_split boolean, task int"
-_FINDINGS = f"{_PLACE}, length long, open_bytes binary"
+_ORIGIN = ["origin_block", "place", "start"]
+_PLACE = "origin_block int, place int, start long, doc_id long"
+_PASSAGES = f"{_PLACE}, text binary, group long, stays_open boolean, task int"
+_FINDINGS = f"{_PLACE}, length long, text binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
 
 
@@ -73,12 +75,29 @@ def remove_repeats(
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
     blocks = Blocks.of(ids_and_texts(docs), block_bytes)
-    routes = blocks.tally(partial(_report_anchors, length=min_length), partial(_route, group_segments=group_segments))
-    passages = blocks.map_with(routes, partial(_cut_passages, length=min_length, tasks=blocks.count), _PASSAGES)
-    searched = blocks.grouped(passages, "task").applyInArrow(lambda rows: _search_groups(rows, min_length), _FINDINGS)
-    findings = stored(searched, "repeats")
-    settled = findings.where(F.col("open_bytes").isNull()).select("block", "place", "start", "length")
-    return blocks.map_with(settled.unionByName(_settle_open_windows(findings, min_length)), _cut_out, _RESULT)
+    findings = _find_repeats(blocks, _Pass(min_length, group_segments, is_final=False))
+    still_open = findings.where(F.col("text").isNotNull()).drop("length")
+    if not still_open.isEmpty():
+        final = _Pass(min_length, group_segments, is_final=True)
+        findings = findings.unionByName(_find_repeats(Blocks.of(still_open, block_bytes // 8), final))
+    repeats = findings.where(F.col("text").isNull()).select(*_ORIGIN, "length")
+    return blocks.map_with(repeats.withColumnRenamed("origin_block", "block"), _cut_out, _RESULT)
+
+
+class _Pass(NamedTuple):
+    """A search of the documents or, if it ``is_final``, of the runs of open windows that were cut from them."""
+
+    length: int
+    group_segments: int
+    is_final: bool
+
+
+def _find_repeats(blocks: Blocks, search: _Pass) -> DataFrame:
+    """The runs of repeated windows, and with their ``text`` the open ones, by their origin in the documents' blocks."""
+    routes = blocks.tally(partial(_report_anchors, search=search), partial(_route, search=search), search.is_final)
+    passages = blocks.map_with(routes, partial(_cut_passages, search=search, tasks=blocks.count), _PASSAGES)
+    groups = blocks.grouped(passages, "task")
+    return stored(groups.applyInArrow(lambda rows: _search_groups(rows, search.length), _FINDINGS), "repeats")
 
 
 class _Stretches(NamedTuple):
@@ -91,9 +110,8 @@ class _Stretches(NamedTuple):
     segment: np.ndarray
 
 
-def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor, never 0, of each whole window of ``data``."""
-    size = round(_ANCHOR_SHARE * length)
+def _window_anchors(data: np.ndarray, length: int, size: int) -> np.ndarray:
+    """The smallest hash, never 0, of the ``size``-byte strings in each whole window of ``data``."""
     loads = (eight_bytes_from(data) << np.uint64(8 * max(8 - size, 0))) * GOLDEN
     loads ^= loads >> 32
     hashes = np.zeros(len(data) - size + 1, np.uint64)
@@ -112,13 +130,15 @@ def _starts_window(sizes: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return np.repeat(np.tile([True, False], len(sizes)), np.column_stack([windows, sizes - windows]).reshape(-1))
 
 
-def _find_stretches(block: pa.Table, length: int) -> _Stretches:
+def _find_stretches(block: pa.Table, search: _Pass) -> _Stretches:
+    length = search.length
+    anchor_size = length if search.is_final else round(_ANCHOR_SHARE * length)
     data, bounds = text_bytes(block["text"])
     sizes = np.diff(bounds)
     is_window = _starts_window(sizes, np.maximum(sizes - length + 1, 0) * block["doc_id"].is_valid().to_numpy())
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for first in range(0, len(data) - length + 1, _HASHED_AT_ONCE):
-        anchors = _window_anchors(data[first : first + _HASHED_AT_ONCE + length - 1], length)
+        anchors = _window_anchors(data[first : first + _HASHED_AT_ONCE + length - 1], length, anchor_size)
         anchors *= is_window[first : first + len(anchors)]
         starts, windows = runs(anchors)
         real = anchors[starts] > 0
@@ -129,46 +149,67 @@ def _find_stretches(block: pa.Table, length: int) -> _Stretches:
     return _Stretches(start, windows, mix(anchor), place, np.maximum(segment.astype(np.int32), 1))
 
 
-def _report_anchors(block: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The block's anchors, each with the number of segments that hold it and the smallest of them."""
-    stretches = _find_stretches(block, length)
-    anchors, number = np.unique(stretches.anchor, return_inverse=True)
-    holdings = np.sort(number << 32 | stretches.segment)
-    holdings = holdings[changes(holdings)]
-    firsts, segments = runs(holdings >> 32)
-    return anchors, np.column_stack([segments, holdings[firsts] & 0xFFFFFFFF])
+def _least(columns: list[np.ndarray], starts: np.ndarray) -> list[np.ndarray]:
+    """The lexicographically smallest row of each run of ``int32`` rows."""
+    least, lengths, is_tied = [], np.diff(starts, append=len(columns[0])), True
+    for column in columns:
+        least.append(np.minimum.reduceat(np.where(is_tied, column, np.iinfo(np.int32).max), starts))
+        is_tied &= column == np.repeat(least[-1], lengths)
+    return least
 
 
-def _route(reports: np.ndarray, starts: np.ndarray, group_segments: int) -> np.ndarray:
+def _report_anchors(block: pa.Table, search: _Pass) -> tuple[np.ndarray, np.ndarray]:
+    """The block's anchors, each with the number of segments that hold it and the best claim to be its home."""
+    stretches = _find_stretches(block, search)
+    anchors, number = np.unique(stretches.anchor, return_inverse=True)
+    holdings = number << 32 | stretches.segment
+    order = np.argsort(holdings)
+    order = order[changes(holdings[order])]
+    claim = [stretches.segment[order]]
+    if search.is_final:
+        doc_id = block["doc_id"].to_numpy()[stretches.place[order]]
+        claim = [doc_id >> 32, (doc_id & 0xFFFFFFFF) - (1 << 31), *claim]
+    firsts, segments = runs(number[order])
+    return anchors, np.column_stack([segments, *_least(claim, firsts)])
+
+
+def _route(reports: np.ndarray, starts: np.ndarray, search: _Pass) -> np.ndarray:
     """0 for an anchor of one segment; else its home, and in the low bits how often its group is halved."""
-    segments = np.add.reduceat(reports[:, 0], starts, dtype=np.int64)
-    home = np.minimum.reduceat(reports[:, 1], starts).astype(np.int64)
-    halvings = np.frexp((segments - 1) // group_segments)[1]
+    counts, *claim = reports.T
+    segments, home = np.add.reduceat(counts, starts, dtype=np.int64), _least(claim, starts)[-1].astype(np.int64)
+    halvings = np.frexp((segments - 1) // search.group_segments)[1]
     return np.where(segments > 1, home << _SPLIT_BITS | halvings, 0)
 
 
-def _cut_passages(block: pa.Table, answers: pa.Table, length: int, tasks: int) -> pa.Table:
-    """The block's shared stretches with their groups, joined where neighbours have the same group."""
-    stretches = _find_stretches(block, length)
+def _cut_passages(block: pa.Table, answers: pa.Table, search: _Pass, tasks: int) -> pa.Table:
+    """The block's shared stretches with their groups, joined where neighbours go the same way."""
+    stretches = _find_stretches(block, search)
     route = received(answers, np.int64)[np.unique(stretches.anchor, return_inverse=True)[1]]
-    start, windows, _, place, segment = (column[route > 0] for column in stretches)
-    route = route[route > 0]
+    route, start, windows, _, row, segment = (column[route > 0] for column in (route, *stretches))
     parts = 1 << (route & ((1 << _SPLIT_BITS) - 1))
-    group = mix(mix(route).view(np.int64) + segment % parts)
+    part, copies = segment % parts, np.where(search.is_final & (segment == route >> _SPLIT_BITS), parts, 1)
     # Along touching stretches, the start keeps step with the number of windows before it.
-    firsts, _ = runs(group, start - bounds_of(windows)[:-1])
-    start, place, sizes = start[firsts], place[firsts], np.add.reduceat(windows, firsts) + length - 1
+    firsts, _ = runs(route, part, copies, start - bounds_of(windows)[:-1])
+    sizes = np.repeat(np.add.reduceat(windows, firsts) + search.length - 1, copies[firsts])
+    sent = np.repeat(firsts, copies[firsts])
+    group = mix(mix(route[sent]).view(np.int64) + ranges(part[firsts], copies[firsts]) % parts[sent])
+
     data, bounds = text_bytes(block["text"])
+    start, row = start[sent], row[sent]
+    if search.is_final:
+        origin_block, place, shift = (block[name].to_numpy()[row] for name in _ORIGIN)
+    else:
+        origin_block, place, shift = block["block"].to_numpy()[row], row.astype(np.int32), 0
     copied = [data[ranges(start[some], sizes[some])] for some in portions(sizes, _INDEXED_AT_ONCE)]
     columns = {
-        "block": block["block"].take(place),
-        "place": place.astype(np.int32),
-        "doc_id": block["doc_id"].take(place),
-        "start": start - bounds[place],
-        "bytes": binary_array(np.concatenate([data[:0], *copied]), bounds_of(sizes)),
-        "group": group[firsts].view(np.int64),
-        "is_split": parts[firsts] > 1,
-        "task": (group[firsts] % np.uint64(tasks)).astype(np.int32),
+        "origin_block": origin_block,
+        "place": place,
+        "start": shift + start - bounds[row],
+        "doc_id": block["doc_id"].take(row),
+        "text": binary_array(np.concatenate([data[:0], *copied]), bounds_of(sizes)),
+        "group": group.view(np.int64),
+        "stays_open": (parts[sent] > 1) & (not search.is_final),
+        "task": (group % np.uint64(tasks)).astype(np.int32),
     }
     return pa.table(columns)
 
@@ -177,48 +218,32 @@ def _search_groups(passages: pa.Table, length: int) -> pa.Table:
     """Index a task's groups, several small ones at a time."""
     passages = passages.sort_by("group")
     edges = np.append(runs(passages["group"].to_numpy())[0], len(passages))
-    group_sizes = np.diff(unpack_binary(passages["bytes"])[1][edges])
+    group_sizes = np.diff(unpack_binary(passages["text"])[1][edges])
     batches = (passages[edges[some.start] : edges[some.stop]] for some in portions(group_sizes, _INDEXED_AT_ONCE))
     return pa.concat_tables(_search(batch, length) for batch in batches)
 
 
 def _search(passages: pa.Table, length: int) -> pa.Table:
-    """The runs of repeated windows; and, with their bytes, the runs that a split group leaves open."""
-    data, bounds = unpack_binary(passages["bytes"])
+    """The runs of repeated windows; and, with their text, the runs that a split group leaves open."""
+    data, bounds = unpack_binary(passages["text"])
     sizes = np.diff(bounds)
     is_window = _starts_window(sizes, sizes - length + 1)
     document = np.where(is_window, np.repeat(passages["doc_id"].to_numpy(), sizes), _NO_DOCUMENT)
     is_repeat = is_window & (smallest_label_of_equals(data, document, length) < document)
-    is_open = is_window & ~is_repeat & np.repeat(passages["is_split"].to_numpy(), sizes)
+    is_open = is_window & ~is_repeat & np.repeat(passages["stays_open"].to_numpy(), sizes)
 
-    def findings(flags: np.ndarray, with_bytes: bool) -> pa.Table:
+    def findings(flags: np.ndarray, with_text: bool) -> pa.Table:
         starts, windows = true_runs(flags)
         passage, covered = np.searchsorted(bounds, starts, "right") - 1, windows + length - 1
-        columns = {name: passages[name].take(passage) for name in ("block", "place", "doc_id")}
+        columns = {name: passages[name].take(passage) for name in ("origin_block", "place", "doc_id")}
         columns |= {"start": passages["start"].to_numpy()[passage] + starts - bounds[passage], "length": covered}
-        if with_bytes:
-            return pa.table(columns | {"open_bytes": binary_array(data[ranges(starts, covered)], bounds_of(covered))})
-        return pa.table(columns | {"open_bytes": pa.nulls(len(starts), pa.binary())})
+        if with_text:
+            return pa.table(columns | {"text": binary_array(data[ranges(starts, covered)], bounds_of(covered))})
+        return pa.table(columns | {"text": pa.nulls(len(starts), pa.binary())})
 
     return pa.concat_tables([findings(is_repeat, False), findings(is_open, True)])
 
 
-def _settle_open_windows(findings: DataFrame, length: int) -> DataFrame:
-    """The windows that come first in their own part of a split group, but not in all its parts."""
-    cut = F.transform(
-        F.sequence(F.lit(1), F.col("length").cast("int") - length + 1),
-        lambda first: F.substring("open_bytes", first, length),
-    )
-    windows = (
-        findings.where(F.col("open_bytes").isNotNull())
-        .select("block", "place", "doc_id", "start", F.posexplode(cut).alias("shift", "window"))
-        .select("block", "place", "doc_id", (F.col("start") + F.col("shift")).alias("start"), "window")
-    )
-    earliest = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"))
-    later = windows.join(earliest, "window").where(F.col("doc_id") > F.col("earliest"))
-    return later.select("block", "place", "start", F.lit(length).cast("long").alias("length"))
-
-
 def _cut_out(block: pa.Table, repeats: pa.Table) -> pa.Table:
     """Merge each row's repeats into maximal runs and keep the bytes between them."""
     data, bounds = text_bytes(block["text"])
