@@ -23,7 +23,7 @@ from floorglow.operators.sensor_stats import (
 )
 from floorglow.session import materialise, spread
 from floorglow.sources.csv_files import DAILY_STATS_LAYOUT, PERIOD_STATS_LAYOUT, read_csv, write_csv
-from floorglow.sources.extract_lines import good_lines, parse_lines
+from floorglow.sources.extract_lines import good_lines_by_second
 from floorglow.sources.partitions import write_report
 from floorglow.sources.tables import Tables
 
@@ -55,10 +55,10 @@ def extract_stats(
     visit extract wrote there for the same selection and period.
     """
     if extracts is None:
-        rows = good_lines(parse_lines(selection.restrict(tables["extract_lines"], tables["sensors"])))
+        rows, dealt_by = good_lines_by_second(selection.restrict(tables["extract_lines"], tables["sensors"])), ["stamp"]
     else:
-        rows = read_visit_extract(tables.spark, extracts, selection, period)
-    return placed_stats(extract_contacts(rows.where(period.contains())), tables["sensor_positions"])
+        rows, dealt_by = read_visit_extract(tables.spark, extracts, selection, period), []
+    return placed_stats(extract_contacts(rows.where(period.contains()), dealt_by=dealt_by), tables["sensor_positions"])
 
 
 def lookback_contacts(tables: Tables, selection: Selection, period: Period) -> DataFrame:

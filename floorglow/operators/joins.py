@@ -13,6 +13,7 @@ from floorglow.session import materialise, parallelism
 
 # A key is heavy if it alone has more rows than this share of an average task's.
 HEAVY_SHARE = 0.25
+HASHED_BYTES = 64 << 20
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -46,19 +47,22 @@ class Lookup:
         self._table = materialise(table)
         self._weight = weight
         row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
-        totals = self._table.selectExpr(f"sum({row_bytes})", f"sum({weight or 0})").first()
-        self._bytes, self._total_weight = (total or 0 for total in totals)
+        totals = self._table.selectExpr(f"sum({row_bytes})", f"sum({weight or 0})", f"max({weight or 0})").first()
+        self._bytes, self._total_weight, self._largest_weight = (total or 0 for total in totals)
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` with the lookup; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         spark, on = rows.sparkSession, list(on)
         if self._bytes <= _broadcast_limit(spark):
             return rows.join(F.broadcast(self._table), on, how)
-        if not self._total_weight:
-            return rows.join(self._table.hint("merge"), on, how)
+        # Hashing the lookup saves sorting the large side, but a task's share must then fit in its memory.
+        share = self._bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        method = "shuffle_hash" if share <= HASHED_BYTES else "merge"
+        part = HEAVY_SHARE * self._total_weight / parallelism(spark)
+        if self._largest_weight <= part:
+            return rows.join(self._table.hint(method), on, how)
 
         # There can be no more heavy keys than tasks divided by the share, so their list may be broadcast.
-        part = HEAVY_SHARE * self._total_weight / parallelism(spark)
         heavy = self._table.where(F.col(self._weight) > part).groupBy(*on)
         heavy = F.broadcast(heavy.agg(F.ceil(F.max(self._weight) / part).alias("salts")))
         # A retried task must arrive at the same salts, so fractions, which depend on the order of a sum, take no part.
@@ -67,7 +71,7 @@ class Lookup:
         salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id(), *exact), F.col("salts")), F.lit(0))
         salted = rows.join(heavy, on, "left").select(*rows.columns, salt.alias("salt"))
         copies = self._table.join(heavy, on, "left").selectExpr("*", "explode(sequence(0, nvl(salts - 1, 0))) AS salt")
-        return salted.join(copies.drop("salts").hint("merge"), [*on, "salt"], how).drop("salt")
+        return salted.join(copies.drop("salts").hint(method), [*on, "salt"], how).drop("salt")
 
 
 def _is_exact(data_type: DataType) -> bool:

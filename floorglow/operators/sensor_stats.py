@@ -35,13 +35,14 @@ def _contacts(pings: DataFrame, owner: str, strong: Column, *measures: Column) -
     )
 
 
-def extract_contacts(extract: DataFrame, median_scope: Sequence[str] = SITE) -> DataFrame:
+def extract_contacts(extract: DataFrame, median_scope: Sequence[str] = SITE, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Contacts from the rows of a visit extract, as the map jobs use them.
 
     Rows of one instant merge into a ping. A ping is strong, so near its sensor, if it reaches the median
-    signal of its ``median_scope``.
+    signal of its ``median_scope``. If the rows are already ``dealt_by`` columns in which a ping's rows agree,
+    naming those saves the shuffle.
     """
-    pings = materialise(extract.groupBy(*SENSOR, *_VISIT, "date_time").agg(F.avg("rssi").alias("rssi")))
+    pings = materialise(extract.groupBy(*SENSOR, *_VISIT, "date_time", *dealt_by).agg(F.avg("rssi").alias("rssi")))
     medians = exact_quantiles(value_counts(pings, median_scope, "rssi"), median_scope, "rssi", {"median": MEDIAN})
     contacts = _contacts(
         join_lookup(pings, medians, median_scope),
