@@ -7,6 +7,9 @@ and no documents give no rows; the operators' own docstrings say how each treats
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floorglow.llm import mixing
@@ -17,7 +20,7 @@ from floorglow.llm.quality import drop_low_quality
 from floorglow.llm.queries import quality_model, read_table
 from floorglow.llm.token_shards import write_token_shards
 from floorglow.llm.tokenizer import Tokenizer
-from floorglow.session import scratch_folder
+from floorglow.session import build_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +57,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, with the shards going to a folder of the caller's choice."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards in training order.")
+    parser.add_argument("--tables", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the shards")
+    parser.add_argument("--vocabulary", help="a .tiktoken rank file; by default the one in TOKENIZER_DIR")
+    parser.add_argument("--key", type=int, default=0, help="chooses the training order")
+    arguments = parser.parse_args(argv)
+    tokenizer = Tokenizer.load(arguments.vocabulary)
+    mixed = run(build_session("corpus pipeline"), arguments.tables, STAGES[:-1])
+    write_token_shards(mixed, arguments.out, tokenizer, arguments.key)
+
+
+if __name__ == "__main__":
+    main()
