@@ -71,12 +71,12 @@ class Blocks:
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to each block."""
-        return self.grouped(self.rows, "block").applyInArrow(lambda block: work(block.sort_by("row")), schema)
+        return self.grouped(self.rows, "block").applyInArrow(lambda block: work(_prepared(block)), schema)
 
     def map_with(self, notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to each block and to the ``notes`` that name it in their column ``block``."""
         both = self.grouped(self.rows, "block").cogroup(self.grouped(notes, "block"))
-        return both.applyInArrow(lambda block, its_notes: work(block.sort_by("row"), its_notes), schema)
+        return both.applyInArrow(lambda block, its_notes: work(_prepared(block), its_notes), schema)
 
     def tally(
         self,
@@ -135,6 +135,12 @@ def received(answers: pa.Table, dtype) -> np.ndarray:
     return unpack_binary(answers.sort_by("key_range")["answers"], dtype)[0]
 
 
+def _prepared(block: pa.Table) -> pa.Table:
+    """The block in its fixed order. Arrow would keep what earlier work has freed, where numpy cannot use it."""
+    pa.default_memory_pool().release_unused()
+    return block.sort_by("row")
+
+
 def _questions(block: pa.Table, keys: np.ndarray, count: int, width: int) -> tuple[pa.Table, np.ndarray]:
     """One row for each of ``count`` ranges that has keys, with their ``width`` low bytes; and the rows' bounds."""
     key_range = ((keys >> 32) * np.uint64(count) >> 32).astype(np.int32)

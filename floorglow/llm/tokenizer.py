@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from floorglow.llm.arrays import binary_array, bounds_of, ranges
+from floorglow.llm.arrays import binary_array, unpack_binary
 from floorglow.llm.text import WHITE_SPACE, text_bytes, translated
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -21,8 +21,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _END = b"\xff"
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_LENGTH = 32
+_REMEMBERED_BYTES = 3 << 20
 # The pattern's matcher runs out of stack on runs of a million characters, so longer pieces are encoded in parts.
 _LONGEST_PIECE = 100_000
 
@@ -40,7 +39,7 @@ class Tokenizer:
         self.ranks = ranks
         self.end_id = max(ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
 
     @classmethod
     def load(cls, path: str | None = None) -> Tokenizer:
@@ -56,12 +55,14 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> np.ndarray:
         """The ids of valid UTF-8 texts one after the other, with ``end_id`` after each. Null is empty."""
         data, bounds = text_bytes(texts, after=_END)
-        pieces = binary_array(data, _safe_cuts(data, bounds)).dictionary_encode()
-        remembered = self._remembered.get
-        encoded = [remembered(piece) or self._encode_piece(piece) for piece in pieces.dictionary.to_numpy(False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
-        number = pieces.indices.to_numpy()
-        return np.frombuffer(b"".join(encoded), self.dtype)[ranges(bounds_of(lengths)[number], lengths[number])]
+        # The pieces known from earlier calls go first, so they keep their numbers and only the new ones follow.
+        known, cut = len(self._known_pieces), binary_array(data, _safe_cuts(data, bounds))
+        pieces = pa.concat_arrays([self._known_pieces, cut]).dictionary_encode()
+        new_ids = pa.array(map(self._encode_piece, pieces.dictionary[known:].to_numpy(False)), pa.binary())
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        remembered = np.searchsorted(unpack_binary(pieces.dictionary)[1], _REMEMBERED_BYTES) - 1
+        self._known_pieces, self._known_ids = pieces.dictionary[:remembered], ids[:remembered]
+        return unpack_binary(ids.take(pieces.indices[known:]), self.dtype)[0]
 
     def _encode_piece(self, piece: bytes) -> bytes:
         ids = array(self.dtype.char)
@@ -71,10 +72,7 @@ class Tokenizer:
             text = piece.decode()
             for first in range(0, len(text), _LONGEST_PIECE):
                 ids.extend(self.encoding.encode_ordinary(text[first : first + _LONGEST_PIECE]))
-        packed = ids.tobytes()
-        if len(piece) <= _REMEMBERED_LENGTH and len(self._remembered) < _REMEMBERED_PIECES:
-            self._remembered[piece] = packed
-        return packed
+        return ids.tobytes()
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
