@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from floorglow.llm import queries, queries_sql
 from floorglow.llm.frames import stored
+from floorglow.llm.token_shards import SEQUENCE_LENGTH, read_token_shards
 from tests.llm.corpus import data_folder, documents, odd_documents, with_clashes
 from tests.llm.test_mixing import reshared
 from tests.llm.test_repeats import by_brute_force as repeats_by_brute_force
@@ -102,3 +103,8 @@ def test_the_pipeline_on_empty_tables(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{data_folder('sf0.001')}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_readable_shards(spark, out):
+    corpus_pipeline.main(["--tables", data_folder("sf0.001"), "--out", out, "--key", "5"])
+    assert {len(sequence) for sequence in read_token_shards(out)} == {SEQUENCE_LENGTH}
