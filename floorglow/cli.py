@@ -24,6 +24,7 @@ from floorglow.streaming import feeds, ingest, live_maps, live_tables, sessions
 JOBS: dict[str, Callable] = {
     "extract": extracts.run_visit_extract,
     "client-extract": extracts.run_client_extract,
+    "pull": extracts.run_pull,
     "hourly-slices": extracts.run_hourly_slices,
     "load-extracts": extracts.run_extract_load,
     "merge-visits": visit_table.run_visit_merge,

@@ -112,6 +112,25 @@ def run_client_extract(
     return files.read(tables.spark)
 
 
+def run_pull(
+    tables: Tables,
+    out: str,
+    client: str | None = None,
+    campaign: int | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Copy a period's raw measurements, both ends included, once for each client and site that lists their sensor."""
+    selection, period = Selection(client, campaign), Period(start, end)
+    listed = selection.listings(tables["sensors"]).where(F.isnotnull("id_campaign")).select("client", *SENSOR)
+    columns = ["client", *SENSOR, "mac_address", "date_time", "rssi", "stamped_campaign", "vendor"]
+    rows = assign_by_registry(period.measurements(tables), listed.distinct()).select(columns)
+    run = f"{selection.label}_{period.label}"
+    write_report(rows, out, run)
+    written = read_partitions(tables.spark, out, rows.withColumn("run", F.lit(run)).schema)
+    return written.where(F.col("run") == run).drop("run")
+
+
 def run_hourly_slices(
     tables: Tables, out: str, start: datetime, end: datetime, client: str | None = None, campaign: int | None = None
 ) -> DataFrame:

@@ -61,10 +61,10 @@ def extract_stats(
     return placed_stats(extract_contacts(rows.where(period.contains()), dealt_by=dealt_by), tables["sensor_positions"])
 
 
-def lookback_contacts(tables: Tables, selection: Selection, period: Period) -> DataFrame:
+def lookback_contacts(tables: Tables, selection: Selection, period: Period, days_apart: bool = False) -> DataFrame:
     """The screened contacts of a period, with sensors tied to sites by the registry."""
     listed = listed_sensors(selection.restrict(tables["sensors"], tables["sensors"]))
-    return screened_contacts(sightings(period.measurements(tables), need_site=False), listed)
+    return screened_contacts(sightings(period.measurements(tables), need_site=False), listed, days_apart)
 
 
 def run_screened_stats(

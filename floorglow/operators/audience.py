@@ -15,10 +15,15 @@ from floorglow.operators.visits import span_seconds
 from floorglow.session import materialise
 
 
+def is_shoppers_visit() -> Column:
+    """Whether a judged visit is that of a device that was inside and passes the staff filter."""
+    device = Window.partitionBy(*DEVICE)
+    return F.col("passes") & ~is_no_shopper(F.max("visit").over(device), F.max(span_seconds()).over(device))
+
+
 def daily_footfall(judged_visits: DataFrame) -> DataFrame:
     """Per site and day: the devices heard, the shoppers among them, and the length of the shoppers' visits."""
-    device = Window.partitionBy(*DEVICE)
-    is_shopper = F.col("passes") & ~is_no_shopper(F.max("visit").over(device), F.max(span_seconds()).over(device))
+    is_shopper = is_shoppers_visit()
     span = F.col("shopper_span")
     # A device has exactly one visit 0 a day, so counting those counts devices.
     counts = (

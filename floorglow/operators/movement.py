@@ -15,10 +15,13 @@ from floorglow.operators.floors import rings, sensor_areas
 from floorglow.operators.joins import join_lookup
 from floorglow.operators.readings import DEVICE, SENSOR, SITE
 from floorglow.operators.visits import VISIT_GAP, device_days
-from floorglow.session import spread
+from floorglow.session import materialise, spread
 
 SENSORS_FOR_CENTRE = 3
 SENSORS_FOR_FIT = 4
+# A route is common if this many visits follow it, and one in so many of all.
+ROUTE_VISITS = 5
+ROUTE_ONE_IN = 20
 
 _DEVICE_MINUTE = [*DEVICE, "minute_start"]
 _READING = [*DEVICE, "id_sensor", "day", "second", "rssi"]
@@ -72,6 +75,43 @@ def sensor_transitions(readings: DataFrame) -> DataFrame:
     )
 
 
+def common_routes(readings: DataFrame, visits: DataFrame, positions: DataFrame, areas: DataFrame) -> DataFrame:
+    """The sequences of two or more numbered areas that many of a site's ``visits`` reach in that order.
+
+    A visit reaches an area when it is first nearest to a placed sensor there. Routes grow by one stop per pass, and
+    only common ones grow further, since no route has more followers than its beginning.
+    """
+    visits = materialise(visits.select(*DEVICE, "day", "first_second", "last_second"))
+    totals = visits.groupBy(*SITE).agg(F.count("*").alias("total"))
+    area_no = F.row_number().over(Window.partitionBy(*SITE).orderBy("area"))
+    numbers = areas.select(*SITE, "area").distinct().withColumn("area_no", area_no)
+    placed = join_lookup(readings.select(_READING), positions.select(*SENSOR), SENSOR, "left_semi")
+    during = F.col("second").between(F.col("first_second"), F.col("last_second"))
+    moments = _moments(placed).join(visits, [*DEVICE, "day"]).where(during)
+    followers = (
+        join_lookup(moments, sensor_areas(positions, areas).join(numbers, [*SITE, "area"]), SENSOR)
+        .groupBy(*DEVICE, "first_second", "area_no")
+        .agg(F.min("second").alias("second"))
+        .groupBy(*DEVICE, "first_second")
+        .agg(F.collect_list(F.struct("area_no", "second")).alias("ahead"))
+        .withColumn("route", F.lit(None).cast("string"))
+    )
+    found, keys, count = None, [*SITE, "route"], F.col("visits")
+    while True:
+        ahead = F.filter("ahead", lambda later: later["second"] > F.col("stop.second")).alias("ahead")
+        route = F.concat_ws(">", "route", "stop.area_no").alias("route")
+        grown = materialise(followers.withColumn("stop", F.explode("ahead")).select(*DEVICE, route, ahead))
+        counts = grown.groupBy(*keys).agg(F.count("*").alias("visits"), F.count_distinct(*DEVICE).alias("devices"))
+        is_common = (count >= ROUTE_VISITS) & (count * ROUTE_ONE_IN >= F.col("total"))
+        common = materialise(counts.join(totals, SITE).where(is_common))
+        found = common if found is None else found.unionByName(common)
+        if common.isEmpty():
+            break
+        followers = grown.join(common.hint("shuffle_hash"), keys, "left_semi")
+    stops, share = F.size(F.split("route", ">")).alias("stops"), (count / F.col("total")).alias("share")
+    return found.select(*keys, stops, "visits", "devices", share).where(F.col("stops") > 1)
+
+
 def minute_centres(readings: DataFrame, positions: DataFrame) -> DataFrame:
     """Per device and minute: the power-weighted centre of the placed sensors that heard it, and what they ``heard``.
 

@@ -65,17 +65,19 @@ def frame_contacts(extract: DataFrame, owner: str) -> DataFrame:
     return contacts.withColumn("span_minutes", span / MINUTE).drop("first_second", "last_second")
 
 
-def screened_contacts(sightings: DataFrame, listed: DataFrame) -> DataFrame:
+def screened_contacts(sightings: DataFrame, listed: DataFrame, days_apart: bool = False) -> DataFrame:
     """Contacts from raw sightings, by visits to single sensors, without excluded devices and signal outliers.
 
     Devices are judged first, on compact visits, at each site under which the sensor is ``listed``. A second scan takes
     the sightings of the others, so always-on devices are gone before any ping is sorted. Visits keep the length they
-    had before outliers were removed.
+    had before outliers were removed. With ``days_apart``, each day of a site is screened as if it were a site.
     """
     pair = ["id_sensor", "mac_address"]
     habits = materialise(join_lookup(sensor_habits(sightings, pair), listed, ["id_sensor"]))
+    if days_apart:
+        habits, pair = habits.withColumn("id_campaign", F.struct(*SITE, "day")), [*pair, "day"]
     admitted = habits.join(judge_habits(habits, habits).where(~F.col("excluded")), DEVICE, "left_semi")
-    admitted = admitted.groupBy(*SENSOR_DEVICE).agg(F.sum("frames").alias("frames"))
+    admitted = admitted.groupBy(*SITE, *pair).agg(F.sum("frames").alias("frames"))
     theirs = join_lookup(sightings.select(*pair, "day", "second", "rssi"), admitted, pair, weight="frames")
     pings = materialise(
         mark_moments(collapse_pings(theirs), SENSOR_DEVICE, SENSOR_VISIT_GAP).select(
@@ -86,7 +88,8 @@ def screened_contacts(sightings: DataFrame, listed: DataFrame) -> DataFrame:
     cut_offs = exact_quantiles(kept_counts, [*SITE, *LIMITS], "rssi", {"median": MEDIAN})
     kept = join_lookup(pings, cut_offs, SITE).where(within_limits())
     span = F.max("span_minutes").alias("span_minutes")
-    return _contacts(kept, "id_campaign", F.col("rssi") >= F.col("median"), span)
+    contacts = _contacts(kept, "id_campaign", F.col("rssi") >= F.col("median"), span)
+    return contacts.withColumn("id_campaign", F.col("id_campaign.id_campaign")) if days_apart else contacts
 
 
 def _statistics() -> list[Column]:

@@ -54,3 +54,11 @@ def device_trilateration(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     centres = movement.minute_centres(readings(tables["measurements"]), tables["sensor_positions"])
     return movement.trilaterate(centres, tables["sensor_positions"], tables["campaigns"])
+
+
+def visit_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes through each shop's numbered areas that its shoppers commonly take."""
+    tables = Tables(spark, data_dir)
+    heard = readings(tables["measurements"])
+    visits = judged_visits(heard).withColumn("by_shopper", audience.is_shoppers_visit()).where("by_shopper")
+    return movement.common_routes(heard, visits, tables["sensor_positions"], tables["areas"])

@@ -86,8 +86,13 @@ class Tables:
         source, catalog_table = options.pop("format", self.file_format), options.pop("catalog_table", None)
         if catalog_table:
             return self.spark.read.options(**options).table(catalog_table)
-        reader = self.spark.read.format(source)
         # Connectors know their own schema and place.
-        if source in _FILE_FORMATS:
-            reader = reader.schema(SCHEMAS[name]).option("path", f"{self.root}/{name}.{source}")
-        return reader.options(**options).load()
+        if source not in _FILE_FORMATS:
+            return self.spark.read.load(format=source, **options)
+        options.setdefault("path", f"{self.root}/{name}.{source}")
+        schema = StructType.fromDDL(SCHEMAS[name])
+        if source == "csv" and str(options.get("header")).lower() == "true":
+            # Spark matches CSV fields by position, so the declared types are put in the header's order.
+            header = self.spark.read.load(format=source, **options).schema
+            schema = StructType([schema[found.name] if found.name in schema.names else found for found in header])
+        return self.spark.read.load(format=source, schema=schema, **options)

@@ -24,6 +24,7 @@ from floorglow.operators.readings import sightings
 from floorglow.operators.sensor_network import sensor_links
 from floorglow.operators.surfaces import cells, hot_zones
 from floorglow.operators.visits import merge_into_visits
+from floorglow.plans.audience import visit_routes
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, ring, shop
 
@@ -183,3 +184,16 @@ def test_draws_do_not_depend_on_the_order_of_rows_or_on_other_maps(make_tables):
     original = draws(site)
     assert draws(site | dict(sensor_days=site["sensor_days"][:7:-1])) == original
     assert all(ours != theirs for ours, theirs in zip(original, draws(site, seed=10)))
+
+
+def test_routes_follow_first_arrivals_and_areas_reached_together_have_no_order(spark, make_tables):
+    squares = {"a": 0, "b": 2, "c": 4, "d": 4}
+    areas = [row for name, x in squares.items() for row in ring(1, [(x, 0), (x + 1, 0), (x + 1, 1), (x, 1)], area=name)]
+    positions = [dict(id_campaign=1, id_sensor=name, x=squares[name] + 0.5, y=0.5) for name in "abc"]
+    walks = ["abac"] * 5 + ["ac", "ca"]
+    frames = [frame(sensor, f"D{n}", 15 * step) for n, walk in enumerate(walks) for step, sensor in enumerate(walk)]
+    frames += [frame("b", "D5", 0, rssi=-70), frame("c", "D5", 40), frame("b", "D6", 40)]
+    routes = visit_routes(spark, make_tables(measurements=frames, sensor_positions=positions, areas=areas).root)
+    expected = {"1>2": 6, "1>3": 6, "1>4": 6, "2>3": 5, "2>4": 5, "1>2>3": 5, "1>2>4": 5}
+    found = {row.route: (row.visits, row.share) for row in routes.collect()}
+    assert found == {route: (visits, visits / 7) for route, visits in expected.items()}
