@@ -47,10 +47,10 @@ def skipped_maps(surfaces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return skipped.select(*keys, F.col("point_count").alias("points"), F.col("status").alias("reason"))
 
 
-def production_surfaces(tables: Tables, daily_stats: DataFrame, selection: Selection = Selection()) -> DataFrame:
-    """Coloured surfaces of daily statistics on the production grid, under each site's production models."""
+def production_surfaces(tables: Tables, daily_stats: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Coloured surfaces of daily statistics on the outlines' production grids, under each site's production models."""
     fields = gather_fields(metric_values(daily_stats), DAILY_FIELD)
-    grids = floor_grids(selection.restrict(tables["outlines"], tables["sensors"]), PRODUCTION_GRID)
+    grids = floor_grids(outlines, PRODUCTION_GRID)
     surfaces = krige_surfaces(fields, production_models(tables["stored_models"]), grids, DAILY_FIELD, ["fit_date"])
     return with_colour_classes(surfaces.drop("variance"))
 
@@ -77,18 +77,39 @@ def run_daily_maps(
         return of_sites.narrow(whole_days.where(period.contains("dawn") & period.contains("dusk")))
 
     stats = extract_stats(tables, selection, period.without_closing_midnight(), extracts).daily
-    surfaces = materialise(production_surfaces(tables, stats, selection))
+    outlines = selection.restrict(tables["outlines"], tables["sensors"])
+    surfaces = materialise(production_surfaces(tables, stats, outlines))
     write_surfaces(surfaces, f"{out}/surfaces", DAILY_FIELD, Ownership(of_sites.values, of_whole_days))
     write_report(skipped_maps(surfaces, DAILY_FIELD), f"{out}/skipped", f"{selection.label}_{period.label}")
     return surfaces
 
 
-def draw_surfaces(
-    tables: Tables, surfaces: DataFrame, keys: Sequence[str], out: str, quarter_turns: int = QUARTER_TURNS
-) -> DataFrame:
-    """Publish coloured surfaces as pictures with their site's areas, and return the list of files."""
+def _draw(tables: Tables, filed: DataFrame, keys: Sequence[str], out: str, **options) -> DataFrame:
     areas = label_areas(tables["areas"], tables["campaigns"])
-    return materialise(publish_pictures(surfaces, areas, keys, Folder(tables.spark, out).uri(), quarter_turns))
+    return materialise(publish_pictures(filed, areas, keys, Folder(tables.spark, out).uri(), **options))
+
+
+def draw_surfaces(tables: Tables, surfaces: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+    """Draw coloured surfaces with their site's areas as ``<key>/.../<key>.png``, and return the list of files."""
+    return _draw(tables, surfaces.withColumn("path", F.concat(F.concat_ws("/", *keys), F.lit(".png"))), keys, out)
+
+
+def draw_daily_maps(tables: Tables, surfaces: DataFrame, out: str, quarter_turns: int = QUARTER_TURNS) -> DataFrame:
+    """Draw daily surfaces into ``client=<client>/campaign=<campaign>/``, and return the list of files.
+
+    A day's signal map is named like ``2025-09-26.png`` and its stay-time map like ``2025_09_26.png``. The client is
+    the one in ``campaigns``; the folders of sites that are not set up there lie under ``no-client/``.
+    """
+    clients = tables["campaigns"].groupBy(*SITE).agg(F.min("client").alias("client"))
+    separator = F.when(F.col("metric") == "signal", "-").otherwise("_")
+    file_name = F.concat(F.replace(F.col("day").cast("string"), F.lit("-"), separator), F.lit(".png"))
+    client_folder = F.coalesce(F.concat(F.lit("client="), F.url_encode("client")), F.lit("no-client"))
+    filed = (
+        surfaces.join(clients.hint("shuffle_hash"), SITE, "left")
+        .withColumn("file_name", file_name)
+        .withColumn("path", F.format_string("%s/campaign=%d/%s", client_folder, "id_campaign", "file_name"))
+    )
+    return _draw(tables, filed, DAILY_FIELD, out, quarter_turns=quarter_turns, carry=["client", "file_name"])
 
 
 def run_map_pictures(
@@ -101,10 +122,11 @@ def run_map_pictures(
     extracts: str | None = None,
     quarter_turns: int = QUARTER_TURNS,
 ) -> DataFrame:
-    """Draw the daily maps as ``<campaign>/<day>/<metric>.png``, turned counter-clockwise, and list the files."""
+    """Draw the daily maps into their clients' folders, turned counter-clockwise, and list the files."""
     selection = Selection(client, campaign)
     stats = extract_stats(tables, selection, Period(start, end).without_closing_midnight(), extracts).daily
-    return draw_surfaces(tables, production_surfaces(tables, stats, selection), DAILY_FIELD, out, quarter_turns)
+    outlines = selection.restrict(tables["outlines"], tables["sensors"])
+    return draw_daily_maps(tables, production_surfaces(tables, stats, outlines), out, quarter_turns)
 
 
 def run_archived_day_maps(

@@ -54,6 +54,12 @@ def with_colour_classes(surfaces: DataFrame) -> DataFrame:
     )
 
 
+def hottest_node() -> Column:
+    """The first node, row by row, at which a surface that has its extremes is highest but for rounding."""
+    at_peak = F.transform("prediction", lambda value: F.col("max_prediction") - value < FLAT_RANGE)
+    return F.array_position(at_peak, True) - 1
+
+
 def summarise_surfaces(surfaces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per surface made, with its points, its cells and the range and mean of its predictions."""
     on_floor = F.array_compact("prediction")

@@ -71,8 +71,16 @@ def stored_model_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nightly_heat_map_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The maps that the scheduled run publishes for every day of raw measurements."""
-    return run_nightly(Tables(spark, data_dir), scratch_folder(spark, "nightly"))
+    """The surfaces that the scheduled run publishes for every day of raw measurements."""
+    published = run_nightly(Tables(spark, data_dir), scratch_folder(spark, "nightly"), draw=False)
+    return published.select(*DAILY_FIELD, "points", "cells", "min_prediction", "mean_prediction", "max_prediction")
+
+
+def nightly_picture_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pictures that the scheduled run puts into the clients' folders, each with the pixel of its highest cell."""
+    published = run_nightly(Tables(spark, data_dir), scratch_folder(spark, "nightly-pictures"))
+    described = ["client", "file_name", "points", "cells", "legend_entries", "hot_left", "hot_top"]
+    return published.select(*DAILY_FIELD, *described)
 
 
 def heat_map_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def test_every_legend_entry_is_readable_however_the_legend_is_laid_out(make_tabl
         tables["areas"] = [row for n in range(8) for row in ring(site, [(n, 0), (n + 1, 0), (n, 9)], area=f"Aisle {n}")]
     maps.run_map_pictures(make_tables(**combined(*sites)), str(tmp_path))
     for site in range(len(ends)):
-        pixels = decode_png(tmp_path / f"{site}/2025-09-29/signal.png")
+        pixels = decode_png(tmp_path / f"client=north/campaign={site}/2025-09-29.png")
         assert all(shows_text(pixels, f"{n + 1}. Aisle {n}") for n in range(8))
 
 
@@ -114,8 +114,12 @@ def test_pictures_are_turned_and_lettered_upright(make_tables, tmp_path):
     sizes = {path: path.stat().st_size for path in data_files(folder)}
     assert {folder / row.path: row.file_bytes for row in listed} == sizes
     assert len(listed) == 4
+    assert {(row.client, row.cells, row.legend_entries) for row in listed} == {("north", 6400, 1), (None, 6400, 0)}
+    for row in listed:
+        around = decode_png(folder / row.path)[row.hot_top - 1 : row.hot_top + 2, row.hot_left - 1 : row.hot_left + 2]
+        assert set(around.flat) - {INK} == {INK - 1}
 
-    pixels = decode_png(folder / "1/2025-09-29/signal.png")
+    pixels = decode_png(folder / "client=north/campaign=1/2025-09-29.png")
     assert pixels.shape == (1000, 1000)
     floor = pixels[:940]
     # The signal falls along x, which a quarter turn points upwards, and the area's border at x = 5 lies level.
@@ -136,7 +140,7 @@ def test_a_half_written_day_is_not_published_and_the_run_resumes(spark, make_tab
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(nightly, "write_surfaces", stop_after_writing_the_second_day)
         nightly.run_nightly(tables, out, days_per_step=1)
-    assert nightly.published_maps(spark, out).days() == [FIRST_DAY]
+    assert nightly.map_ledger(spark, out).days() == [FIRST_DAY]
 
     def files_of(day: date) -> set[Path]:
         return {path for path in data_files(out) if f"day={day}" in path.parts}
@@ -148,20 +152,53 @@ def test_a_half_written_day_is_not_published_and_the_run_resumes(spark, make_tab
     second_files = files_of(SECOND_DAY)
     assert nightly.run_nightly(tables, out, FIRST_DAY, FIRST_DAY, rerun=True).count() == 2
     assert files_of(SECOND_DAY) == second_files and not files_of(FIRST_DAY) & first_files
-    assert_same_rows(nightly.published_maps(spark, out).read(), resumed)
+    assert_same_rows(nightly.published_maps(spark, out), resumed)
 
 
-def test_one_clients_day_is_published_only_once_its_pictures_exist(spark, make_tables, out, monkeypatch):
-    tables = make_tables(**combined(shop(1, days=1), shop(2, "south", days=1)))
+def picture_files(out: str) -> dict[str, int]:
+    """Each picture's path with its inode, which changes whenever it is drawn again."""
+    folder = Path(out, "pictures")
+    return {str(path.relative_to(folder)): path.stat().st_ino for path in data_files(folder)}
+
+
+def stop(*_) -> None:
+    raise KeyboardInterrupt
 
-    def stop(*_) -> None:
-        raise KeyboardInterrupt
 
+def test_one_clients_day_is_published_only_once_its_pictures_exist(spark, make_tables, out, monkeypatch):
+    tables = make_tables(**combined(shop(1, days=1), shop(2, "south", days=1)))
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(nightly, "draw_surfaces", stop)
+        patched.setattr(nightly, "draw_daily_maps", stop)
         nightly.run_nightly(tables, out, client="south")
-    assert nightly.published_maps(spark, out, Selection("south")).days() == []
+    assert nightly.published_maps(spark, out).isEmpty()
     assert {row.id_campaign for row in nightly.run_nightly(tables, out, client="south").collect()} == {2}
-    pictures = Path(out, "pictures")
-    assert data_files(pictures) == {pictures / f"2/2025-09-29/{metric}.png" for metric in ("signal", "time")}
-    assert nightly.published_maps(spark, out).days() == []
+    assert picture_files(out).keys() == {f"client=south/campaign=2/{day}.png" for day in ("2025-09-29", "2025_09_29")}
+    assert {row.id_campaign for row in nightly.map_ledger(spark, out).read().collect()} == {2}
+
+
+def test_partial_runs_add_up_to_the_full_run_and_redo_nothing(spark, make_tables, out, monkeypatch):
+    handed_over = shop(2)
+    handed_over["campaigns"][0]["client"] = "../süd 1"
+    unmappable = [shop(4) | dict(outlines=[]), shop(5) | dict(measurements=[])]
+    tables = make_tables(**combined(shop(1), handed_over, shop(3) | dict(campaigns=[]), *unmappable))
+    full = nightly.run_nightly(tables, f"{out}-full").toArrow()
+
+    assert nightly.run_nightly(tables, out, SECOND_DAY, client="../süd 1").count() == 2
+    first = picture_files(out)
+    assert {Path(path).parent for path in first} == {Path("client=..%2Fs%C3%BCd+1/campaign=2")}
+    nightly.run_nightly(tables, out, campaign=3, draw=False)
+    assert_same_rows(nightly.run_nightly(tables, out), full)
+    pictures = picture_files(out)
+    assert first.items() < pictures.items() and sorted(pictures) == sorted(full["path"].to_pylist())
+    for path in pictures:
+        assert Path(out, "pictures", path).read_bytes() == Path(f"{out}-full/pictures", path).read_bytes()
+    reported = nightly.map_ledger(spark, out).read().where("status != 'made'").collect()
+    assert {(row.id_campaign, row.status) for row in reported} == {(4, "no_outline"), (5, "no_points")}
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(nightly, "draw_daily_maps", stop)
+        nightly.run_nightly(tables, out, last_day=FIRST_DAY, rerun=True, client="north")
+    assert nightly.published_maps(spark, out).count() == full.num_rows - 2
+    assert_same_rows(nightly.run_nightly(tables, out), full)
+    redrawn = {path for path, _ in picture_files(out).items() - pictures.items()}
+    assert redrawn == {f"client=north/campaign=1/{day}.png" for day in ("2025-09-29", "2025_09_29")}

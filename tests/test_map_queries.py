@@ -112,6 +112,17 @@ def test_nightly_heat_map_run(dataset):
     assert_matches(dataset, maps.nightly_heat_map_run, expected.reset_index())
 
 
+def test_every_nightly_map_is_published_as_its_clients_picture(dataset):
+    entries = dataset.sql("SELECT id_campaign, count(DISTINCT area) AS legend_entries FROM areas GROUP BY ALL")
+    expected = dataset.result(maps.nightly_heat_map_run).merge(dataset.table("campaigns"), how="left")
+    expected = expected.merge(entries, how="left").fillna({"legend_entries": 0})
+    names = {"signal": "%Y-%m-%d.png", "time": "%Y_%m_%d.png"}
+    expected["file_name"] = [day.strftime(names[metric]) for day, metric in zip(expected.day, expected.metric)]
+    actual = dataset.result(maps.nightly_picture_publishing)
+    assert actual.pop("hot_left").between(0, 999).all() and actual.pop("hot_top").between(0, 999).all()
+    assert_same_rows(actual.fillna({"client": ""}), expected[actual.columns].fillna({"client": ""}))
+
+
 def test_stream_live_heat_map(dataset):
     stats = dataset.sql(f"""
         WITH {shared_sql.READINGS}
