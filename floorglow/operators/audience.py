@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorglow.functions.clock import HOUR, MINUTE, floor_to, timestamp_of
 from floorglow.operators.exclusions import is_no_shopper
-from floorglow.operators.graphs import member_pairs
+from floorglow.operators.graphs import member_pairs, set_fingerprints
 from floorglow.operators.joins import join_lookup
 from floorglow.operators.quantiles import MEDIAN, quantile, rank_values
 from floorglow.operators.readings import DEVICE, SITE
@@ -101,19 +101,20 @@ def shared_audiences(readings: DataFrame, campaigns: DataFrame) -> DataFrame:
     """For every two sites of a client that share devices: both audiences, the overlap and its Jaccard index.
 
     Devices seen at the same set of sites are counted together first, so a set is expanded once, and only into
-    pairs that the result holds.
+    pairs that the result holds. Not even an address that is seen everywhere has its sites gathered in one task.
     """
     audiences = join_lookup(readings.select(*DEVICE).distinct(), campaigns.select(*SITE, "client"), SITE)
-    site_sets = materialise(
-        audiences.groupBy("client", "mac_address")
-        .agg(F.sort_array(F.collect_list("id_campaign")).alias("members"))
-        .groupBy("client", "members")
-        .agg(F.count("*").alias("devices"))
+    members, device = materialise(audiences.withColumnRenamed("id_campaign", "member")), ["client", "mac_address"]
+    examples = (
+        set_fingerprints(members, device)
+        .where(F.col("size") > 1)
+        .groupBy("client", "size", "fingerprint")
+        .agg(F.min("mac_address").alias("mac_address"), F.count("*").alias("devices"))
     )
-    sizes = site_sets.select(F.explode("members").alias("site"), "devices").groupBy("site").agg(F.sum("devices"))
+    sizes = members.groupBy("member").count()
     shared = F.col("shared_devices")
     return (
-        member_pairs(site_sets, ["client", "devices"])
+        member_pairs(join_lookup(members, examples, device, weight="size"), [*device, "devices"])
         .groupBy("a", "b", "client")
         .agg(F.sum("devices").alias("shared_devices"))
         .join(sizes.toDF("a", "devices_a"), "a")

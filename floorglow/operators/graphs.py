@@ -13,28 +13,29 @@ from floorglow.session import materialise, spread
 TILE = 64
 
 
-def member_pairs(groups: DataFrame, keep: Sequence[str], tile: int = TILE) -> DataFrame:
-    """The pairs ``a < b`` of each row's sorted array ``members``, with its ``keep`` columns.
+def set_fingerprints(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's ``size`` and a 128-bit ``fingerprint`` of its set, given one row per distinct ``member``."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in range(2)]
+    return members.groupBy(*group).agg(F.count("*").alias("size"), F.array(halves).alias("fingerprint"))
 
-    Arrays are cut into tiles, which are shuffled and then paired by a join. So no task makes all the tile pairs of
-    one array, and no row of the join expands into more than ``tile`` squared pairs.
+
+def member_pairs(members: DataFrame, group: Sequence[str], tile: int = TILE) -> DataFrame:
+    """Each group's pairs ``a < b``, given one row per distinct ``member`` with the ``size`` of its group.
+
+    Members are hashed into tiles of about ``tile``, which are then paired by a join. So no task holds a whole group,
+    and a row of the join expands into about ``tile`` squared pairs at most.
     """
-    size = F.size("members")
-    tiles = (
-        groups.where(size > 1)
-        .withColumn("group", F.sha2(F.to_json(F.struct(*keep, "members")), 256))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(tile))))
-        .select("group", *keep, "start", size.alias("end"), F.slice("members", F.col("start"), tile).alias("tile"))
-    )
-    tiles = spread(tiles, "group", "start")
-    later_start = F.explode(F.sequence("start", "end", F.lit(tile))).alias("start")
-    firsts = tiles.select("group", *keep, later_start, F.col("tile").alias("firsts"))
-    seconds = tiles.select("group", "start", F.col("tile").alias("seconds")).distinct()
+    count = F.ceil(F.col("size") / tile)
+    dealt = members.groupBy(*group, count.alias("tiles"), F.pmod(F.xxhash64("member"), count).alias("tile"))
+    tiles = dealt.agg(F.collect_list("member").alias("seconds"))
+    firsts = tiles.selectExpr(*group, "tile AS own", "seconds AS firsts", "explode(sequence(tile, tiles - 1)) AS tile")
     return (
-        firsts.join(seconds.hint("shuffle_hash"), ["group", "start"])
-        .select(*keep, F.explode("firsts").alias("a"), "seconds")
-        .select(*keep, "a", F.explode("seconds").alias("b"))
-        .where(F.col("a") < F.col("b"))
+        spread(firsts, *group, "tile")
+        .join(tiles.hint("shuffle_hash"), [*group, "tile"])
+        .withColumn("a", F.explode("firsts"))
+        .withColumn("b", F.explode("seconds"))
+        .where((F.col("own") != F.col("tile")) | (F.col("a") < F.col("b")))
+        .select(*group, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorglow.functions.clock import MINUTE, floor_to
-from floorglow.operators.graphs import connected_components, member_pairs
+from floorglow.operators.graphs import connected_components, member_pairs, set_fingerprints
 from floorglow.operators.joins import join_lookup
 from floorglow.operators.readings import listed_sensors, readings
 from floorglow.session import materialise
@@ -17,15 +17,26 @@ WIDEST_PLAIN_EVENT = 64
 _EVENT = ["minute", "mac_address"]
 
 
-def _witnessed_pairs(heard: DataFrame) -> DataFrame:
-    """Pairs of sensors, each with devices that both heard in one minute.
+def _first_witnesses(events: DataFrame, sensor_set: str) -> DataFrame:
+    """Three devices settle every link within a set of sensors, so further devices of the same set are left out."""
+    place = F.row_number().over(Window.partitionBy(sensor_set).orderBy("mac_address"))
+    return events.withColumn("place", place).where(F.col("place") <= DEVICES_PER_LINK).drop("place")
 
-    Three devices settle every link within a set of sensors, so further devices of the same set are not expanded.
-    """
+
+def _witnessed_pairs(heard: DataFrame) -> DataFrame:
+    """Pairs of sensors, each with devices that both heard in one minute. Every event is narrow enough for one row."""
     members = F.sort_array(F.array_distinct(F.flatten(F.collect_list("sensors")))).alias("members")
     events = heard.groupBy(*_EVENT).agg(members).select("mac_address", "members").distinct()
-    place = F.row_number().over(Window.partitionBy("members").orderBy("mac_address"))
-    return member_pairs(events.withColumn("place", place).where(F.col("place") <= DEVICES_PER_LINK), ["mac_address"])
+    firsts = _first_witnesses(events, "members").withColumn("a", F.explode("members"))
+    return firsts.select("mac_address", "a", F.explode("members").alias("b")).where(F.col("a") < F.col("b"))
+
+
+def _flood_pairs(flooded: DataFrame) -> DataFrame:
+    """What ``_witnessed_pairs`` gives, for events of any width that come as one row per ``id_sensor``."""
+    members = materialise(flooded.select(*_EVENT, F.col("id_sensor").alias("member")).distinct())
+    sets = set_fingerprints(members, _EVENT).groupBy("mac_address", "size", "fingerprint")
+    examples = _first_witnesses(sets.agg(F.min("minute").alias("minute")), "fingerprint")
+    return member_pairs(join_lookup(members, examples, _EVENT, weight="size"), _EVENT).drop("minute")
 
 
 def _add_flood_witnesses(witnessed: DataFrame, floods: DataFrame) -> DataFrame:
@@ -44,8 +55,7 @@ def _add_flood_witnesses(witnessed: DataFrame, floods: DataFrame) -> DataFrame:
     )
     devices = flooded.groupBy("id_sensor").agg(F.count_distinct("mac_address").alias("devices"))
     often_flooded = flooded.join(devices.where(F.col("devices") >= DEVICES_PER_LINK), "id_sensor", "left_semi")
-    by_floods_alone = _witnessed_pairs(often_flooded.withColumn("sensors", F.array("id_sensor")))
-    return witnessed.unionByName(seconded.drop("minute")).unionByName(by_floods_alone)
+    return witnessed.unionByName(seconded.drop("minute")).unionByName(_flood_pairs(often_flooded))
 
 
 def sensor_links(heard: DataFrame, widest_plain_event: int = WIDEST_PLAIN_EVENT) -> DataFrame:

@@ -105,7 +105,7 @@ def test_salts_do_not_depend_on_fractions(no_broadcast):
 
 
 def test_tiles_give_every_pair_once(spark):
-    groups = spark.createDataFrame([(size, list(range(size))) for size in range(11)], "size int, members array<int>")
+    groups = spark.createDataFrame([(size, n) for size in range(11) for n in range(size)], "size int, member int")
     expected = [dict(size=size, a=a, b=b) for size in range(11) for a, b in itertools.combinations(range(size), 2)]
     assert_same_rows(graphs.member_pairs(groups, ["size"], tile=3), expected)
 
