@@ -5,6 +5,11 @@ from floorglow.plans.shared_sql import READINGS, RING_COVERS, SENSORS_AND_AREAS,
 _INSIDE_VISITS = f"""{VISITS_AND_PRESENCE},
 inside AS (SELECT v.* FROM visits v JOIN presence USING (id_campaign, mac_address) WHERE passes)"""
 
+_JUDGED_DEVICES = f"""{VISITS_AND_PRESENCE},
+devices AS (
+    SELECT id_campaign, mac_address, passes AND max(visit) < 5 AND max(span_seconds) BETWEEN 30 AND 7200 AS shopper
+    FROM visits JOIN presence USING (id_campaign, mac_address) GROUP BY id_campaign, mac_address, passes)"""
+
 
 def _moments(rows: str) -> str:
     return f"""
@@ -17,10 +22,7 @@ moments AS (
 
 
 DAILY_FOOTFALL = f"""
-WITH {VISITS_AND_PRESENCE},
-devices AS (
-    SELECT id_campaign, mac_address, passes AND max(visit) < 5 AND max(span_seconds) BETWEEN 30 AND 7200 AS shopper
-    FROM visits JOIN presence USING (id_campaign, mac_address) GROUP BY id_campaign, mac_address, passes)
+WITH {_JUDGED_DEVICES}
 SELECT id_campaign, day, count(DISTINCT mac_address) AS devices_heard,
        count(DISTINCT mac_address) FILTER (shopper) AS shoppers, shoppers / devices_heard AS capture_rate,
        count(*) FILTER (shopper) AS visits, avg(span_seconds / 60) FILTER (shopper) AS mean_minutes,
@@ -67,6 +69,31 @@ SELECT id_campaign, day, area, count(DISTINCT mac_address) AS devices,
        sum(CASE WHEN wait <= 1800 THEN wait ELSE 0 END)::BIGINT AS dwell_seconds
 FROM moments JOIN sensors_and_areas USING (id_campaign, id_sensor) WHERE covered GROUP BY ALL"""
 
+VISIT_ROUTES = f"""
+WITH RECURSIVE {_JUDGED_DEVICES}, {SENSORS_AND_AREAS},
+placed AS (SELECT * FROM readings SEMI JOIN sensor_positions USING (id_campaign, id_sensor)),
+{_moments("placed")},
+shopping AS (
+    SELECT *, count(*) OVER (PARTITION BY id_campaign) AS total
+    FROM visits JOIN devices USING (id_campaign, mac_address) WHERE shopper),
+area_numbers AS (
+    SELECT *, row_number() OVER (PARTITION BY id_campaign ORDER BY area) AS area_no
+    FROM (SELECT DISTINCT id_campaign, area FROM areas)),
+reached AS MATERIALIZED (
+    SELECT id_campaign, mac_address, first_seen, total, area_no, min(seen_at) AS reached_at
+    FROM shopping JOIN moments USING (id_campaign, mac_address, day)
+    JOIN sensors_and_areas USING (id_campaign, id_sensor) JOIN area_numbers USING (id_campaign, area)
+    WHERE covered AND seen_at BETWEEN first_seen AND last_seen GROUP BY ALL),
+followed AS (
+    SELECT id_campaign, mac_address, first_seen, total, area_no::VARCHAR AS route, 1 AS stops, reached_at FROM reached
+    UNION ALL
+    SELECT id_campaign, mac_address, first_seen, total, route || '>' || area_no, stops + 1, later.reached_at
+    FROM followed JOIN reached later USING (id_campaign, mac_address, first_seen, total)
+    WHERE later.reached_at > followed.reached_at)
+SELECT id_campaign, route, stops, count(*) AS visits, count(DISTINCT mac_address) AS devices, count(*) / total AS share
+FROM followed WHERE stops > 1 GROUP BY id_campaign, route, stops, total
+HAVING count(*) >= 5 AND 20 * count(*) >= total"""
+
 SENSOR_TRANSITIONS = f"""
 WITH {READINGS}, {_moments("readings")}
 SELECT *, moves / sum(moves) OVER (PARTITION BY id_campaign, from_sensor) AS share
