@@ -30,13 +30,17 @@ _BITS = range(8)
 _BRANCH_GROUPS_PER_CORE = 16
 
 
-def gram_log_probabilities(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """The ``log10`` probability of the last byte of each ``gram``, given their training ``count``, which may be 0."""
+def gram_log_probabilities(counts: DataFrame, depth: int = DEPTH, least_groups: int = 1) -> DataFrame:
+    """The ``log10`` probability of the last byte of each ``gram``, given their training ``count``, which may be 0.
+
+    A task holds one group of branches at a time. Let ``least_groups`` follow the corpus, so that a group's size does
+    not depend on how many cores the cluster has at the moment.
+    """
 
     def columns(name: str, kind: str = "") -> list[str]:
         return [f"{name}_{bit}{kind}" for bit in _BITS]
 
-    groups = _BRANCH_GROUPS_PER_CORE * counts.sparkSession.sparkContext.defaultParallelism
+    groups = max(least_groups, _BRANCH_GROUPS_PER_CORE * counts.sparkSession.sparkContext.defaultParallelism)
     branch = F.shiftright("gram", 8 * (depth - _CUT)).bitwiseAND(256**_CUT - 1)
     grouped = spread(counts.select("gram", "count", F.pmod(F.xxhash64(branch), groups).alias("group")), "group")
     schema = ", ".join(["gram long", "count long", *columns("chance", " double"), *columns("evidence", " double")])

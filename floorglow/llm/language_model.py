@@ -58,10 +58,10 @@ def score_documents(docs: DataFrame, training: Column, depth: int = DEPTH, block
     def gram_key(grams: pa.Array) -> pa.Array:
         return pa.array(mix(grams.to_numpy()).view(np.int64))
 
-    grams = gram_log_probabilities(_count(texts, grams_of).toDF("gram", "count"), depth)
+    blocks = Blocks.of(texts, block_bytes)
+    grams = gram_log_probabilities(_count(texts, grams_of).toDF("gram", "count"), depth, least_groups=blocks.count)
     grams = stored(grams.select(gram_key("gram").alias("key"), F.col("log10").alias("value")), "context-tree")
 
-    blocks = Blocks.of(texts, block_bytes)
     gram_answers = blocks.look_up(lambda block: np.sort(mix(_distinct(block, grams_of))), grams)
     token_answers = blocks.look_up(lambda block: _distinct(block, _tokens), vocabulary)
     answers = gram_answers.withColumn("of_grams", F.lit(True)).union(token_answers.withColumn("of_grams", F.lit(False)))
