@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorglow.session import scratch_folder, session_settings, spread
+from floorglow.sources.folders import Folder
 
 BROADCAST_BYTES = 8 << 20
 
@@ -44,8 +47,25 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a compressed table in the shared folder, where they outlive any executor."""
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def stored_once(spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that this or an earlier application has finished under ``name`` in ``folder``; else ``compute`` it.
+
+    Each attempt has a path of its own, which a marker file names once it is complete, so a stopped one is never read.
+    """
+    markers, marker = Folder(spark, folder), f"{name}.done"
+    if markers.exists(marker):
+        return spark.read.parquet(f"{folder}/{markers.read_text(marker)}")
+    attempt = f"{name}-{uuid.uuid4().hex[:12]}"
+    table = _written(compute(), f"{folder}/{attempt}")
+    markers.publish_text(marker, attempt)
+    return table
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
     # Small row groups keep the writer's and the readers' buffers small when single values are large.
     options = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
     with releasing_shuffles(spark):
