@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorglow.llm import mixing
 from floorglow.llm.decontamination import drop_contaminated
-from floorglow.llm.frames import stored
+from floorglow.llm.frames import stored_once
 from floorglow.llm.near_duplicates import drop_near_duplicates
 from floorglow.llm.quality import drop_low_quality
 from floorglow.llm.queries import quality_model, read_table
@@ -57,11 +58,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
+def run(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] | None = None, work: str | None = None
+) -> DataFrame:
+    """Apply the stages, by default ``STAGES``, to ``documents``. Each result is written as Parquet and read again.
+
+    Given the ``work`` folder of a stopped run on the same tables, the stages that it finished are not run again.
+    """
+    work = work or scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in stages:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES if stages is None else stages, start=1):
+        docs = stored_once(spark, work, f"{number}-{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -70,11 +77,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token shards in training order.")
     parser.add_argument("--tables", required=True, help="folder of the tables documents, labels and benchmark")
     parser.add_argument("--out", required=True, help="new folder for the shards")
+    parser.add_argument("--work", help="shared folder for the stages' results; name it again to resume a stopped run")
     parser.add_argument("--vocabulary", help="a .tiktoken rank file; by default the one in TOKENIZER_DIR")
     parser.add_argument("--key", type=int, default=0, help="chooses the training order")
     arguments = parser.parse_args(argv)
     tokenizer = Tokenizer.load(arguments.vocabulary)
-    mixed = run(build_session("corpus pipeline"), arguments.tables, STAGES[:-1])
+    mixed = run(build_session("corpus pipeline"), arguments.tables, STAGES[:-1], arguments.work)
     write_token_shards(mixed, arguments.out, tokenizer, arguments.key)
 
 
