@@ -105,6 +105,24 @@ def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, out):
+    folder, started = data_folder("sf0.001"), []
+
+    def keeping(condition: str):
+        def stage(_spark, docs, _folder):
+            started.append(condition)
+            return docs.where(condition)
+
+        return "filter", stage
+
+    even, failing, by_three = "doc_id % 2 = 0", "assert_true(doc_id < 50, 'stopped') IS NULL", "doc_id % 3 = 0"
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, [keeping(even), keeping(failing)], out)
+    resumed = corpus_pipeline.run(spark, folder, [keeping(even), keeping(by_three)], out)
+    assert started == [even, failing, by_three]
+    assert_same_rows(resumed, queries.read_table(spark, folder, "documents").where("doc_id % 6 = 0"))
+
+
 def test_the_command_line_writes_readable_shards(spark, out):
     corpus_pipeline.main(["--tables", data_folder("sf0.001"), "--out", out, "--key", "5"])
     assert {len(sequence) for sequence in read_token_shards(out)} == {SEQUENCE_LENGTH}
