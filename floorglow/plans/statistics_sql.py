@@ -9,8 +9,12 @@ kept AS (
           FROM parsed_lines WHERE status = 'ok' GROUP BY ALL)
     WINDOW same_visit AS (PARTITION BY id_campaign, mac_address, day, visit))"""
 
-_SCREENED_PINGS = f"""
-{registered("id_campaign", "date_time >= TIMESTAMP '2025-09-28' AND date_time < TIMESTAMP '2025-10-04'")},
+_LOOKBACK_PERIOD = "date_time >= TIMESTAMP '2025-09-28' AND date_time < TIMESTAMP '2025-10-04'"
+
+
+def _screened_pings(period: str) -> str:
+    return f"""
+{registered("id_campaign", period)},
 complete AS (SELECT * FROM registered WHERE mac_address IS NOT NULL AND rssi IS NOT NULL),
 {exclusions("complete")},
 kept AS (
@@ -32,10 +36,15 @@ FROM (SELECT *, rssi >= median(rssi) OVER (PARTITION BY id_campaign) AS strong F
 JOIN sensor_positions USING (id_campaign, id_sensor) GROUP BY ALL"""
 
 
+def screened_stats(period: str, keys: str = "id_campaign, id_sensor") -> str:
+    """The placed statistics of the measurements in a ``period``, without excluded devices and signal outliers."""
+    return _placed_stats(_screened_pings(period), keys)
+
+
 SENSOR_DAILY_STATS = _placed_stats(_EXTRACT_PINGS, "id_campaign, id_sensor, day")
 SENSOR_PERIOD_STATS = _placed_stats(_EXTRACT_PINGS, "id_campaign, id_sensor")
-LEGACY_SENSOR_STATS = _placed_stats(_SCREENED_PINGS, "id_campaign, id_sensor")
-LEGACY_SENSOR_DAILY_STATS = _placed_stats(_SCREENED_PINGS, "id_campaign, id_sensor, day")
+LEGACY_SENSOR_STATS = screened_stats(_LOOKBACK_PERIOD)
+LEGACY_SENSOR_DAILY_STATS = screened_stats(_LOOKBACK_PERIOD, "id_campaign, id_sensor, day")
 
 SENSOR_STATS_EXPORT = f"""
 WITH {extract("client", REPORTING_PERIOD)}

@@ -1,0 +1,4 @@
+import os
+
+# A threaded OpenBLAS solve can hang in a process that has started Spark. This must precede numpy's import.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
