@@ -9,7 +9,9 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
+from floorglow.jobs import maps
 from floorglow.jobs.nightly import run_nightly
+from floorglow.operators.sensor_stats import locate
 from floorglow.session import bounded_tasks, shared_folder
 from tests.support.tables import shop
 
@@ -52,3 +54,12 @@ def test_larger_files_get_more_tasks_and_the_session_gets_its_settings_back(spar
     with bounded_tasks(spark.read.parquet(out)):
         assert int(spark.conf.get("spark.sql.shuffle.partitions")) >= np.ceil(4_000_000 * 8 / (4 << 20))
     assert spark.conf.getAll == before
+
+
+def test_no_prediction_is_shuffled_on_the_way_to_a_picture(make_tables, out, monkeypatch, capsys):
+    tables = make_tables(**shop(1))
+    stats = locate(tables["sensor_days"].withColumnRenamed("stat_date", "day"), tables["sensor_positions"])
+    monkeypatch.setattr(maps, "materialise", lambda rows: rows)
+    maps.draw_daily_maps(tables, maps.production_surfaces(tables, stats, tables["outlines"]), out).explain("formatted")
+    shuffled = "".join(re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out))
+    assert "colour_class#" in shuffled and not re.search(r"\bprediction#", shuffled)
