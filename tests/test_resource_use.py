@@ -12,6 +12,7 @@ import pytest
 from floorglow.jobs import maps
 from floorglow.jobs.nightly import run_nightly
 from floorglow.operators.sensor_stats import locate
+from floorglow.pictures.canvas import Canvas
 from floorglow.session import bounded_tasks, shared_folder
 from tests.support.tables import shop
 
@@ -63,3 +64,16 @@ def test_no_prediction_is_shuffled_on_the_way_to_a_picture(make_tables, out, mon
     maps.draw_daily_maps(tables, maps.production_surfaces(tables, stats, tables["outlines"]), out).explain("formatted")
     shuffled = "".join(re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out))
     assert "colour_class#" in shuffled and not re.search(r"\bprediction#", shuffled)
+
+
+@pytest.mark.parametrize("quarter_turns", range(-1, 5))
+def test_a_painted_canvas_turns_without_copying_and_clips_its_lettering(quarter_turns):
+    cells, rows, columns = np.arange(6, dtype=np.uint8).reshape(2, 3), np.array([0, 1, 1, 1]), np.array([0, 0, 1, 2])
+    canvas = Canvas(4, ["#123456"] * 6)
+    canvas.paint(cells, rows, columns, quarter_turns)
+    painted, expected = canvas.pixels, np.rot90(cells[rows][:, columns], quarter_turns)
+    canvas.rotate(quarter_turns)
+    for place in (-1, 3 + 4j, -9, 9j):
+        canvas.stamp(np.ones((2, 2), dtype=bool), place)
+    expected[0, 0] = expected[3, 3] = 6
+    assert np.shares_memory(canvas.pixels, painted) and np.array_equal(canvas.pixels, expected)
