@@ -9,7 +9,7 @@ from floorglow.functions.clock import MINUTE, floor_to
 from floorglow.operators.graphs import connected_components, member_pairs, set_fingerprints
 from floorglow.operators.joins import join_lookup
 from floorglow.operators.readings import listed_sensors, readings
-from floorglow.session import materialise
+from floorglow.session import bounded_tasks, materialise, shuffle_partitions
 
 DEVICES_PER_LINK = 3
 WIDEST_PLAIN_EVENT = 64
@@ -17,17 +17,19 @@ WIDEST_PLAIN_EVENT = 64
 _EVENT = ["minute", "mac_address"]
 
 
-def _first_witnesses(events: DataFrame, sensor_set: str) -> DataFrame:
+def _first_witnesses(events: DataFrame, *sensor_set: str) -> DataFrame:
     """Three devices settle every link within a set of sensors, so further devices of the same set are left out."""
-    place = F.row_number().over(Window.partitionBy(sensor_set).orderBy("mac_address"))
+    place = F.row_number().over(Window.partitionBy(*sensor_set).orderBy("mac_address"))
     return events.withColumn("place", place).where(F.col("place") <= DEVICES_PER_LINK).drop("place")
 
 
 def _witnessed_pairs(heard: DataFrame) -> DataFrame:
     """Pairs of sensors, each with devices that both heard in one minute. Every event is narrow enough for one row."""
     members = F.sort_array(F.array_distinct(F.flatten(F.collect_list("sensors")))).alias("members")
-    events = heard.groupBy(*_EVENT).agg(members).select("mac_address", "members").distinct()
-    firsts = _first_witnesses(events, "members").withColumn("a", F.explode("members"))
+    events = heard.groupBy(*_EVENT).agg(members).select("mac_address", "members", F.get("members", 0).alias("lowest"))
+    # Events grow into their pairs, so their partitions must not be merged by size. Sets that begin alike share many.
+    dealt = events.repartition(shuffle_partitions(heard.sparkSession), "lowest").distinct()
+    firsts = _first_witnesses(dealt, "lowest", "members").withColumn("a", F.explode("members"))
     return firsts.select("mac_address", "a", F.explode("members").alias("b")).where(F.col("a") < F.col("b"))
 
 
@@ -76,19 +78,20 @@ def sensor_links(heard: DataFrame, widest_plain_event: int = WIDEST_PLAIN_EVENT)
 
 def cluster_sensors(measurements: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each reporting sensor's cluster of linked sensors, and the site under which most of those are listed."""
-    # The stamped site only cuts an event into parts of one shop's size; it has no bearing on the links.
-    heard = materialise(
-        readings(measurements, need_site=False)
-        .groupBy(floor_to("second", MINUTE).alias("minute"), "mac_address", "id_campaign")
-        .agg(F.collect_set("id_sensor").alias("sensors"))
-    )
-    components = connected_components(sensor_links(heard)).toDF("id_sensor", "cluster_id")
-    members = materialise(
-        heard.select(F.explode("sensors").alias("id_sensor"))
-        .distinct()
-        .join(components, "id_sensor", "left")
-        .withColumn("cluster_id", F.coalesce("cluster_id", "id_sensor"))
-    )
+    with bounded_tasks(measurements):
+        # The stamped site only cuts an event into parts of one shop's size; it has no bearing on the links.
+        heard = materialise(
+            readings(measurements, need_site=False)
+            .groupBy(floor_to("second", MINUTE).alias("minute"), "mac_address", "id_campaign")
+            .agg(F.collect_set("id_sensor").alias("sensors"))
+        )
+        components = connected_components(sensor_links(heard)).toDF("id_sensor", "cluster_id")
+        members = materialise(
+            heard.select(F.explode("sensors").alias("id_sensor"))
+            .distinct()
+            .join(components, "id_sensor", "left")
+            .withColumn("cluster_id", F.coalesce("cluster_id", "id_sensor"))
+        )
     listed = listed_sensors(sensors).withColumnRenamed("id_campaign", "likely_campaign")
     likely = (
         members.join(listed, "id_sensor")

@@ -11,6 +11,7 @@ import pytest
 
 from floorglow.jobs import maps
 from floorglow.jobs.nightly import run_nightly
+from floorglow.operators.sensor_network import cluster_sensors
 from floorglow.operators.sensor_stats import locate
 from floorglow.pictures.canvas import Canvas
 from floorglow.session import bounded_tasks, shared_folder
@@ -77,3 +78,9 @@ def test_a_painted_canvas_turns_without_copying_and_clips_its_lettering(quarter_
         canvas.stamp(np.ones((2, 2), dtype=bool), place)
     expected[0, 0] = expected[3, 3] = 6
     assert np.shares_memory(canvas.pixels, painted) and np.array_equal(canvas.pixels, expected)
+
+
+def test_sensor_pairs_are_made_in_small_tasks(make_tables, checkpoints):
+    tables = make_tables(**shop(1))
+    assert cluster_sensors(tables["measurements"], tables["sensors"]).count() == 8
+    assert {split for columns, split in checkpoints if {"sensors", "high"} & set(columns)} == {"4m"}
