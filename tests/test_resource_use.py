@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,6 +12,7 @@ import pytest
 
 from floorglow.jobs import maps
 from floorglow.jobs.nightly import run_nightly
+from floorglow.numerics.covariance import CORRELATIONS
 from floorglow.operators.sensor_network import cluster_sensors
 from floorglow.operators.sensor_stats import locate
 from floorglow.pictures.canvas import Canvas
@@ -84,3 +86,14 @@ def test_sensor_pairs_are_made_in_small_tasks(make_tables, checkpoints):
     tables = make_tables(**shop(1))
     assert cluster_sensors(tables["measurements"], tables["sensors"]).count() == 8
     assert {split for columns, split in checkpoints if {"sensors", "high"} & set(columns)} == {"4m"}
+
+
+def test_the_matern_quadrature_works_in_one_buffer():
+    distances = np.linspace(0.1, 5, 1024)
+    tracemalloc.start()
+    try:
+        CORRELATIONS["matern"](distances, 4.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * distances.nbytes
