@@ -16,8 +16,9 @@ from floorglow.numerics.covariance import CORRELATIONS
 from floorglow.operators.sensor_network import cluster_sensors
 from floorglow.operators.sensor_stats import locate
 from floorglow.pictures.canvas import Canvas
+from floorglow.plans import streams
 from floorglow.session import bounded_tasks, shared_folder
-from tests.support.tables import shop
+from tests.support.tables import frame, listing, shop
 
 
 def shuffles(rows, capsys) -> list[str]:
@@ -97,3 +98,9 @@ def test_the_matern_quadrature_works_in_one_buffer():
     finally:
         tracemalloc.stop()
     assert peak < 100 * distances.nbytes
+
+
+def test_a_backfill_leaves_state_that_the_next_start_need_not_replay(spark, make_tables, kept_files):
+    tables = make_tables(measurements=[frame(), frame(delay=9000)], sensors=[listing("S0")])
+    assert streams.stream_measurement_ingest(spark, tables.root).count() == 1
+    assert kept_files("**/*.zip") and not kept_files("**/*.changelog")
