@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from floorglow.jobs import maps
+from floorglow.jobs import extracts, maps
 from floorglow.jobs.nightly import run_nightly
 from floorglow.numerics.covariance import CORRELATIONS
 from floorglow.operators.sensor_network import cluster_sensors
@@ -104,3 +104,8 @@ def test_a_backfill_leaves_state_that_the_next_start_need_not_replay(spark, make
     tables = make_tables(measurements=[frame(), frame(delay=9000)], sensors=[listing("S0")])
     assert streams.stream_measurement_ingest(spark, tables.root).count() == 1
     assert kept_files("**/*.zip") and not kept_files("**/*.changelog")
+
+
+def test_the_extract_keeps_its_hearings_compact(make_tables, out, checkpoints, kept_files):
+    assert extracts.run_visit_extract(make_tables(**shop(1)), out).count() == 64
+    assert kept_files("*.zstd.parquet") and not [columns for columns, _ in checkpoints if "minutes" in columns]
