@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from floorglow.functions.clock import MINUTE, floor_to, second_of_day, timestamp_of
 from floorglow.operators.readings import DEVICE, SENSOR
+from floorglow.session import spread_scan
 
 VISIT_GAP = 1800
 SENSOR_VISIT_GAP = 119
@@ -136,18 +137,31 @@ def sensor_visits(sightings: DataFrame, keys: Sequence[str] = SENSOR_DEVICE) ->
 def sweep_visit_gaps(readings: DataFrame, gap_limits: Sequence[int]) -> DataFrame:
     """Per site and limit of silence, how many visits there would be and how long they would last.
 
-    A longer limit only joins visits of the shortest one, so the readings are read and shuffled once.
+    No limit splits a stretch as short as the shortest one, so one sorted pass over those finds the visits of all.
     """
-    shortest = min(gap_limits)
-    finest = merge_into_visits(stretches(readings, DEVICE, width=shortest), DEVICE, max_gap=shortest)
-    per_limit = finest.withColumn("gap_limit", F.explode(F.lit(list(gap_limits))))
+    parts = spread_scan(stretches(readings, DEVICE, width=min(gap_limits)), *DEVICE, "day", scanned=readings)
+    in_order = device_days(DEVICE).orderBy("first_second")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    silences = {
+        "before": F.col("first_second") - F.lag("last_second").over(in_order),
+        "after": F.lead("first_second").over(in_order) - F.col("last_second"),
+    }
+
+    def closed_visit(limit: int) -> Column:
+        opens, closes = (F.isnull(side) | (F.col(side) > limit) for side in silences)
+        span = F.col("last_second") - F.max(F.when(opens, F.col("first_second"))).over(so_far)
+        return F.struct(F.lit(limit).alias("gap_limit"), closes.alias("closes"), span.alias("span"))
+
     return (
-        merge_into_visits(per_limit, [*DEVICE, "gap_limit"], max_gap=F.col("gap_limit"))
+        parts.withColumns(silences)
+        .withColumn("by_limit", F.array(*map(closed_visit, dict.fromkeys(gap_limits))))
+        .select("id_campaign", F.inline("by_limit"))
+        .where("closes")
         .groupBy("id_campaign", "gap_limit")
         .agg(
             F.count("*").alias("visits"),
-            F.count_if(span_seconds() == 0).alias("instant_visits"),
-            F.avg(span_seconds()).alias("mean_span"),
-            F.max(span_seconds()).alias("max_span"),
+            F.count_if(F.col("span") == 0).alias("instant_visits"),
+            F.avg("span").alias("mean_span"),
+            F.max("span").alias("max_span"),
         )
     )

@@ -16,7 +16,7 @@ from floorglow.numerics.covariance import CORRELATIONS
 from floorglow.operators.sensor_network import cluster_sensors
 from floorglow.operators.sensor_stats import locate
 from floorglow.pictures.canvas import Canvas
-from floorglow.plans import streams
+from floorglow.plans import devices, streams
 from floorglow.session import bounded_tasks, shared_folder
 from tests.support.tables import frame, listing, shop
 
@@ -109,3 +109,9 @@ def test_a_backfill_leaves_state_that_the_next_start_need_not_replay(spark, make
 def test_the_extract_keeps_its_hearings_compact(make_tables, out, checkpoints, kept_files):
     assert extracts.run_visit_extract(make_tables(**shop(1)), out).count() == 64
     assert kept_files("*.zstd.parquet") and not [columns for columns, _ in checkpoints if "minutes" in columns]
+
+
+def test_the_gap_sweep_sorts_once_for_all_limits(spark, make_tables, capsys):
+    devices.visit_gap_sweep(spark, make_tables(**shop(1)).root).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.MULTILINE)) == 1 and "REPARTITION_BY_NUM" in plan
