@@ -13,12 +13,13 @@ import pytest
 from floorglow.jobs import extracts, maps
 from floorglow.jobs.nightly import run_nightly
 from floorglow.numerics.covariance import CORRELATIONS
+from floorglow.numerics.likelihood import Correlations, GridLikelihood
 from floorglow.operators.sensor_network import cluster_sensors
 from floorglow.operators.sensor_stats import locate
 from floorglow.pictures.canvas import Canvas
 from floorglow.plans import devices, streams
 from floorglow.session import bounded_tasks, shared_folder
-from tests.support.tables import frame, listing, shop
+from tests.support.tables import PLACES, frame, listing, shop
 
 
 def shuffles(rows, capsys) -> list[str]:
@@ -115,3 +116,12 @@ def test_the_gap_sweep_sorts_once_for_all_limits(spark, make_tables, capsys):
     devices.visit_gap_sweep(spark, make_tables(**shop(1)).root).explain("formatted")
     plan = capsys.readouterr().out
     assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.MULTILINE)) == 1 and "REPARTITION_BY_NUM" in plan
+
+
+def test_a_free_and_a_fixed_nugget_share_the_decomposition_of_their_start_grid(monkeypatch):
+    x, y = np.array(PLACES).T
+    spectrum = Correlations("spherical", x, y).spectrum([0.5], np.array([2.0, 6.0]))
+    free, fixed = (GridLikelihood(np.ones((len(x), 1)), x - x.mean()) for _ in range(2))
+    scores, nuggets = free.score_ratios(spectrum, np.ones(1))
+    monkeypatch.delattr(np.linalg, "eigh")
+    assert fixed.score(spectrum, nuggets[1], nuggets[1, 0])[1] == pytest.approx(scores[1])
