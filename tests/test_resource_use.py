@@ -12,6 +12,8 @@ import pytest
 
 from floorglow.jobs import extracts, maps
 from floorglow.jobs.nightly import run_nightly
+from floorglow.jobs.scope import Period, Selection
+from floorglow.jobs.statistics import lookback_contacts
 from floorglow.numerics.covariance import CORRELATIONS
 from floorglow.numerics.likelihood import Correlations, GridLikelihood
 from floorglow.operators.sensor_network import cluster_sensors
@@ -125,3 +127,8 @@ def test_a_free_and_a_fixed_nugget_share_the_decomposition_of_their_start_grid(m
     scores, nuggets = free.score_ratios(spectrum, np.ones(1))
     monkeypatch.delattr(np.linalg, "eigh")
     assert fixed.score(spectrum, nuggets[1], nuggets[1, 0])[1] == pytest.approx(scores[1])
+
+
+def test_screening_checkpoints_neither_habits_nor_pings(make_tables, checkpoints):
+    assert lookback_contacts(make_tables(**shop(1)), Selection(), Period(), days_apart=True).count() > 0
+    assert not [columns for columns, _ in checkpoints if {"arrival", "rssi"} & set(columns)]
