@@ -110,7 +110,8 @@ def run_client_extract(
     """Write each client's visit extract for a period whose end is left out, and return what was written."""
     period = Period(start, end, end_included=False)
     files = ClientFiles(out, EXTRACT_LAYOUT, Selection(client), period)
-    files.write(client_extract(tables, client, period))
+    with bounded_tasks(period.measurements(tables)):
+        files.write(client_extract(tables, client, period))
     return files.read(tables.spark)
 
 

@@ -132,3 +132,15 @@ def test_a_free_and_a_fixed_nugget_share_the_decomposition_of_their_start_grid(m
 def test_screening_checkpoints_neither_habits_nor_pings(make_tables, checkpoints):
     assert lookback_contacts(make_tables(**shop(1)), Selection(), Period(), days_apart=True).count() > 0
     assert not [columns for columns, _ in checkpoints if {"arrival", "rssi"} & set(columns)]
+
+
+def test_a_clients_extract_is_sorted_and_written_in_small_tasks(spark, make_tables, out, monkeypatch):
+    sizes, write = [], extracts.write_csv
+
+    def record(*arguments) -> None:
+        sizes.append(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+        write(*arguments)
+
+    monkeypatch.setattr(extracts, "write_csv", record)
+    assert extracts.run_client_extract(make_tables(**shop(1)), out).count() == 64
+    assert sizes == ["8m"]
