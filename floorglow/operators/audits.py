@@ -17,6 +17,7 @@ from floorglow.operators.readings import (
     listed_sensors,
     readings,
 )
+from floorglow.session import spread_scan
 
 PLAUSIBLE_RSSI = (-100, -1)
 ADDRESS_PATTERN = r"\A[0-9A-F]{2}(?::[0-9A-F]{2}){5}\z"
@@ -88,11 +89,16 @@ def reconcile_registry(sensors: DataFrame, positions: DataFrame, measurements: D
 def feed_quality(measurements: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per sensor and load day: the rows that are incomplete, malformed, unlisted, late or repeated.
 
-    Copies of a frame are merged first, so each distinct frame is checked once.
+    Copies of a frame are merged first, so each distinct frame is checked once. They are too rare to be worth looking
+    for before the shuffle.
     """
     frame = ["date_time", "id_campaign", "vendor", "mac_address", "rssi"]
-    frames = measurements.groupBy("id_sensor", F.to_date("loaded_at").alias("load_day"), *frame).agg(
-        F.count("*").alias("row_count"), F.count_if(arrived_late()).alias("late")
+    load_day, hour = F.to_date("loaded_at").alias("load_day"), floor_to(clock_second("date_time"), HOUR).alias("hour")
+    rows = measurements.select("id_sensor", load_day, hour, *frame, arrived_late().alias("late"))
+    frames = (
+        spread_scan(rows, "id_sensor", "hour")
+        .groupBy("id_sensor", "load_day", "hour", *frame)
+        .agg(F.count("*").alias("row_count"), F.count_if("late").alias("late"))
     )
 
     def rows_where(fault: Column) -> Column:

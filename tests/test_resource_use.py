@@ -19,7 +19,7 @@ from floorglow.numerics.likelihood import Correlations, GridLikelihood
 from floorglow.operators.sensor_network import cluster_sensors
 from floorglow.operators.sensor_stats import locate
 from floorglow.pictures.canvas import Canvas
-from floorglow.plans import devices, streams
+from floorglow.plans import audits, devices, streams
 from floorglow.session import bounded_tasks, shared_folder
 from tests.support.tables import PLACES, frame, listing, shop
 
@@ -144,3 +144,8 @@ def test_a_clients_extract_is_sorted_and_written_in_small_tasks(spark, make_tabl
     monkeypatch.setattr(extracts, "write_csv", record)
     assert extracts.run_client_extract(make_tables(**shop(1)), out).count() == 64
     assert sizes == ["8m"]
+
+
+def test_the_audit_shuffles_frames_before_it_merges_them(spark, make_tables, capsys):
+    audit = audits.measurement_quality_audit(spark, make_tables(**shop(1)).root)
+    assert "REPARTITION_BY_NUM" in shuffles(audit, capsys)[0]
