@@ -46,14 +46,21 @@ def _cell_weights(points: Points, model: Model, grid: Grid) -> tuple[np.ndarray,
 
 
 def krige_surfaces(
-    fields: DataFrame, models: DataFrame, grids: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()
+    fields: DataFrame,
+    models: DataFrame,
+    grids: DataFrame,
+    keys: Sequence[str],
+    carry: Sequence[str] = (),
+    with_variance: bool = True,
 ) -> DataFrame:
     """The ``prediction`` and error ``variance`` of every field over its floor, under each of its ``models``.
 
     ``keys`` identify a surface. ``status`` is ``made``, or it says why the arrays are null: ``no_model`` (none, or
-    not usable), ``no_outline`` (none, or it covers no node) or ``unsuited_model``.
+    not usable), ``no_outline`` (none, or it covers no node) or ``unsuited_model``. Unless ``with_variance`` is set,
+    that layer, which is half of a surface's bytes, is left out.
     """
     recent = Recent(size=8)
+    layers = ["prediction", "variance"] if with_variance else ["prediction"]
 
     def krige(site: int, points: Points, model: Model | None, grid: Grid | None) -> Iterator[dict]:
         if model is None or grid is None or not grid.covered.any():
@@ -64,8 +71,9 @@ def krige_surfaces(
         if weights is None:
             yield dict(status="unsuited_model")
         else:
-            prediction = _per_node(grid, weighted(points.value, weights))
-            yield dict(status="made", xs=grid.xs, ys=grid.ys, prediction=prediction, variance=_per_node(grid, variance))
+            per_cell = dict(prediction=weighted(points.value, weights), variance=variance)
+            per_node = {name: _per_node(grid, per_cell[name]) for name in layers}
+            yield dict(status="made", xs=grid.xs, ys=grid.ys, **per_node)
 
     maps = fields.join(models, SITE_METRIC, "left").join(grids, SITE, "left")
     return solve_each(
@@ -73,7 +81,7 @@ def krige_surfaces(
         krige,
         keys,
         takes=["id_campaign", "points", "model", "grid"],
-        returns="status string, xs array<double>, ys array<double>, prediction array<double>, variance array<double>",
+        returns="status string, " + ", ".join(f"{name} array<double>" for name in ("xs", "ys", *layers)),
         carry=[*carry, "point_count"],
     )
 

@@ -149,3 +149,10 @@ def test_a_clients_extract_is_sorted_and_written_in_small_tasks(spark, make_tabl
 def test_the_audit_shuffles_frames_before_it_merges_them(spark, make_tables, capsys):
     audit = audits.measurement_quality_audit(spark, make_tables(**shop(1)).root)
     assert "REPARTITION_BY_NUM" in shuffles(audit, capsys)[0]
+
+
+def test_production_surfaces_never_carry_a_variance(make_tables, capsys):
+    tables = make_tables(**shop(1))
+    stats = locate(tables["sensor_days"].withColumnRenamed("stat_date", "day"), tables["sensor_positions"])
+    maps.production_surfaces(tables, stats, tables["outlines"]).explain("formatted")
+    assert "variance" not in capsys.readouterr().out.replace(tables.root, "")
