@@ -156,3 +156,17 @@ def test_production_surfaces_never_carry_a_variance(make_tables, capsys):
     stats = locate(tables["sensor_days"].withColumnRenamed("stat_date", "day"), tables["sensor_positions"])
     maps.production_surfaces(tables, stats, tables["outlines"]).explain("formatted")
     assert "variance" not in capsys.readouterr().out.replace(tables.root, "")
+
+
+def test_trends_share_the_determinants_of_their_start_grid(monkeypatch):
+    x, y = np.array(PLACES).T
+    spectrum, stacks, log = Correlations("spherical", x, y).spectrum([0.5], np.array([2.0, 6.0])), [], np.log
+
+    def counted_log(values, **options):
+        stacks.append(np.ndim(values) == 3)
+        return log(values, **options)
+
+    monkeypatch.setattr(np, "log", counted_log)
+    for terms in (np.ones((len(x), 1)), np.column_stack([np.ones(len(x)), x, y])):
+        assert np.isfinite(GridLikelihood(terms, x * y).score_ratios(spectrum, np.ones(1))).all()
+    assert sum(stacks) == 1
