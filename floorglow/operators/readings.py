@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from floorglow.functions.clock import clock_second
 from floorglow.operators.joins import join_lookup
+from floorglow.session import spread_scan
 
 SIGNAL_FLOOR = -75
 
@@ -44,8 +45,13 @@ def assign_by_registry(measurements: DataFrame, listed: DataFrame) -> DataFrame:
     return join_lookup(measurements.withColumnRenamed("id_campaign", "stamped_campaign"), listed, ["id_sensor"])
 
 
-def collapse_pings(rows: DataFrame) -> DataFrame:
-    """One *ping* per site, sensor, device and second, with its number of ``frames`` and their mean ``rssi``."""
+def collapse_pings(rows: DataFrame, dealt: bool = False) -> DataFrame:
+    """One *ping* per site, sensor, device and second, with its number of ``frames`` and their mean ``rssi``.
+
+    Few frames share a second, so they are shuffled before they are merged, unless already ``dealt`` to small tasks.
+    """
+    if not dealt:
+        rows = spread_scan(rows, *SENSOR, "mac_address", "day")
     return rows.groupBy(*SENSOR, "mac_address", "day", "second").agg(
         F.count("*").alias("frames"), F.avg("rssi").alias("rssi")
     )

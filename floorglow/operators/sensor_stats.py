@@ -92,7 +92,7 @@ def _screen(sightings: DataFrame, listed: DataFrame, days_apart: bool) -> DataFr
     admitted = admitted.groupBy(*SITE, *pair).agg(F.sum("frames").alias("frames"))
     theirs = join_lookup(sightings.select(*pair, "day", "second", "rssi"), admitted, pair, weight="frames")
     pings = materialise_compact(
-        mark_moments(collapse_pings(theirs), SENSOR_DEVICE, SENSOR_VISIT_GAP).select(
+        mark_moments(collapse_pings(theirs, dealt=True), SENSOR_DEVICE, SENSOR_VISIT_GAP).select(
             *SENSOR, *_VISIT, "rssi", (span_seconds() / MINUTE).alias("span_minutes")
         )
     )

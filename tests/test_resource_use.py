@@ -170,3 +170,8 @@ def test_trends_share_the_determinants_of_their_start_grid(monkeypatch):
     for terms in (np.ones((len(x), 1)), np.column_stack([np.ones(len(x)), x, y])):
         assert np.isfinite(GridLikelihood(terms, x * y).score_ratios(spectrum, np.ones(1))).all()
     assert sum(stacks) == 1
+
+
+def test_frames_are_shuffled_once_before_they_merge_into_pings(spark, make_tables, capsys):
+    [shuffle] = shuffles(devices.collapsed_pings(spark, make_tables(**shop(1)).root), capsys)
+    assert "REPARTITION_BY_NUM" in shuffle
