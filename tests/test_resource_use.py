@@ -16,6 +16,8 @@ from floorglow.jobs.scope import Period, Selection
 from floorglow.jobs.statistics import lookback_contacts
 from floorglow.numerics.covariance import CORRELATIONS
 from floorglow.numerics.likelihood import Correlations, GridLikelihood
+from floorglow.operators.presence import sweep_signal_floors
+from floorglow.operators.readings import sightings
 from floorglow.operators.sensor_network import cluster_sensors
 from floorglow.operators.sensor_stats import locate
 from floorglow.pictures.canvas import Canvas
@@ -175,3 +177,16 @@ def test_trends_share_the_determinants_of_their_start_grid(monkeypatch):
 def test_frames_are_shuffled_once_before_they_merge_into_pings(spark, make_tables, capsys):
     [shuffle] = shuffles(devices.collapsed_pings(spark, make_tables(**shop(1)).root), capsys)
     assert "REPARTITION_BY_NUM" in shuffle
+
+
+def test_the_floor_sweep_scans_the_sightings_once(spark, make_tables):
+    measurements, rows_read = make_tables(**shop(1))["measurements"], spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    swept = sweep_signal_floors(sightings(measurements.mapInArrow(count, measurements.schema)), [-85, -75])
+    assert sorted(map(tuple, swept.collect())) == [(1, -85, 64, 2, 5, 2), (1, -75, 64, 2, 5, 2)]
+    assert rows_read.value == 64
