@@ -124,11 +124,12 @@ def summarise_visits(readings: DataFrame) -> DataFrame:
 def sensor_visits(sightings: DataFrame, keys: Sequence[str] = SENSOR_DEVICE) -> DataFrame:
     """The short visits of devices to single sensors, numbered from 1, ended by two minutes of silence.
 
-    ``pings`` counts the distinct seconds heard, which each minute holds as the bits of one number.
+    ``pings`` counts the distinct seconds heard, which each minute holds as the bits of one number. A sensor hears
+    most devices only once or twice a minute, so the sightings are shuffled first, once for all steps.
     """
     second_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("second", F.lit(MINUTE)).cast("int"))
     per_minute = [F.bit_count(F.bit_or(second_bit)).alias("pings"), F.count("*").alias("frames")]
-    minutes = stretches(sightings, keys, *per_minute, width=MINUTE)
+    minutes = stretches(spread_scan(sightings, *keys, "day"), keys, *per_minute, width=MINUTE)
     totals = [F.sum(name).alias(name) for name in ("pings", "frames")]
     visits = merge_into_visits(minutes, keys, *totals, max_gap=SENSOR_VISIT_GAP)
     return visits.withColumn("visit", F.col("visit") + 1)

@@ -190,3 +190,8 @@ def test_the_floor_sweep_scans_the_sightings_once(spark, make_tables):
     swept = sweep_signal_floors(sightings(measurements.mapInArrow(count, measurements.schema)), [-85, -75])
     assert sorted(map(tuple, swept.collect())) == [(1, -85, 64, 2, 5, 2), (1, -75, 64, 2, 5, 2)]
     assert rows_read.value == 64
+
+
+def test_sensor_visits_take_one_shuffle(spark, make_tables, capsys):
+    [shuffle] = shuffles(devices.sensor_visits(spark, make_tables(**shop(1)).root), capsys)
+    assert "REPARTITION_BY_NUM" in shuffle
