@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorglow.functions.clock import clock_second
-from floorglow.operators.joins import join_lookup
+from floorglow.operators.joins import HASHED_BYTES, Lookup
 from floorglow.session import spread_scan
 
 SIGNAL_FLOOR = -75
@@ -37,12 +37,22 @@ def listed_sensors(sensors: DataFrame, owner: str = "id_campaign") -> DataFrame:
     return sensors.where(F.col(owner).isNotNull()).select(owner, "id_sensor").distinct()
 
 
+def registry_lookup(listed: DataFrame) -> Lookup:
+    """The ``listed`` sensors, ready to be joined to what they heard.
+
+    A sensor logs far more than its listing takes, so the registry goes to the measurements while a task could hash
+    all of it, which is about a million listings. Only for a larger one are the measurements shuffled.
+    """
+    return Lookup(listed, broadcast_bytes=HASHED_BYTES)
+
+
 def assign_by_registry(measurements: DataFrame, listed: DataFrame) -> DataFrame:
     """Give each measurement once to every owner under which its sensor is ``listed``.
 
     The site that the sensor itself stamped on the row is kept as ``stamped_campaign``.
     """
-    return join_lookup(measurements.withColumnRenamed("id_campaign", "stamped_campaign"), listed, ["id_sensor"])
+    stamped = measurements.withColumnRenamed("id_campaign", "stamped_campaign")
+    return registry_lookup(listed).join_to(stamped, ["id_sensor"])
 
 
 def collapse_pings(rows: DataFrame, dealt: bool = False) -> DataFrame:
